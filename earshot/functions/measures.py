@@ -21,6 +21,12 @@ def rmse(prediction: str, actual: str = "count") -> Column:
     return F.expr(f"sqrt(avg(pow({prediction} - {actual}, 2)))")
 
 
+def hit_positions(listed: str, true: str) -> Column:
+    """The ascending positions, from 1, at which the list first names each of the true tracks."""
+    hits = f"array_intersect({listed}, {true})"
+    return F.expr(f"sort_array(transform({hits}, hit -> int(array_position({listed}, hit))))")
+
+
 def hits_within(positions: str, cutoff: int | str) -> Column:
     """How many hit positions lie in the first ``cutoff`` places."""
     return F.expr(f"size(filter({positions}, position -> position <= {cutoff}))")

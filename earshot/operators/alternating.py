@@ -88,13 +88,14 @@ def sweeps(
 def solve_users(
     pairs: DataFrame, tracks: DataFrame, setting: Setting, piece_pairs: int = PIECE_PAIRS
 ) -> DataFrame:
-    """The ``id``, best ``vector`` and ``loss`` of each user in ``pairs``, given fixed tracks.
+    """The ``id``, ``n_pairs``, best ``vector`` and ``loss`` of each user, given fixed tracks.
 
     For the implicit model, all of ``tracks`` that a user did not play count as not wanted.
     """
     blocks = _Blocks.deal(pairs, setting, piece_pairs)
     users = blocks.solve("user", blocks.side("user"), blocks.address(tracks, "left"))
-    return users.selectExpr("id", "vector", "error + penalty AS loss")
+    sizes = pairs.groupBy(F.expr("user_id AS id")).agg(F.expr("count(*) AS n_pairs"))
+    return users.join(sizes, "id").selectExpr("id", "n_pairs", "vector", "error + penalty AS loss")
 
 
 @dataclass(frozen=True)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.arrays import list_sizes, rows_to_lists, to_lists, to_matrix
 from earshot.functions.draws import draw
+from earshot.functions.measures import score_recall
 from earshot.functions.trees import find_leaves, grow_tree, search_leaves
 from earshot.operators.exact_search import exact_search
 from earshot.operators.frames import elementwise
@@ -62,6 +63,7 @@ class Forest:
     n_vectors: int
     n_shards: int
     n_trees: int
+    origin: str | None = None
 
     @classmethod
     def build(
@@ -70,9 +72,13 @@ class Forest:
         home: Output,
         n_trees: int = TREES,
         seed: int = SEED,
+        origin: str | None = None,
         shard_rows: int = BLOCK_ROWS,
     ) -> Forest:
-        """Grow a forest and store it in ``home``, in place of an earlier one."""
+        """Grow a forest and store it in ``home``, in place of an earlier one.
+
+        ``origin`` is kept with it, for callers to tell later what it was grown from.
+        """
         if n_trees < 1:
             raise ValueError(f"a forest needs at least one tree, not {n_trees}")
         n_vectors = corpus.count()
@@ -84,15 +90,14 @@ class Forest:
         vectors = home.table("vectors", sharded.select("shard", slot.alias("slot"), "id", "vector"))
         leaves = home.table("leaves", _grow_leaves(vectors, n_shards, n_trees, seed))
         sizes = {"n_vectors": n_vectors, "n_shards": n_shards, "n_trees": n_trees}
-        home.note("forest", sizes)
-        return cls(vectors, leaves, **sizes)
+        home.note("forest", {**sizes, "origin": origin})
+        return cls(vectors, leaves, **sizes, origin=origin)
 
     @classmethod
-    def load(cls, home: Output) -> Forest:
-        """The forest that :meth:`build` stored in ``home``."""
-        if not (sizes := home.noted("forest")):
-            raise FileNotFoundError(f"{home.folder} holds no complete forest")
-        return cls(home.read("vectors"), home.read("leaves"), **sizes)
+    def load(cls, home: Output) -> Forest | None:
+        """The forest that :meth:`build` stored in ``home``, or None if there is no complete one."""
+        facts = home.noted("forest")
+        return cls(home.read("vectors"), home.read("leaves"), **facts) if facts else None
 
     def first_trees(self, n_trees: int) -> Forest:
         """The smaller forest that the same seed would have grown."""
@@ -134,6 +139,13 @@ class Forest:
         return stage(routes).selectExpr("explode(shards) AS block", "id", "vector")
 
 
+def recall_per_query(found: DataFrame, exact: DataFrame) -> DataFrame:
+    """Per query, ``n_found`` and the ``recall``: the share of those that belong in the exact list."""
+    bars = exact.selectExpr("id", "try_element_at(scores, -1) AS bar")
+    recall = score_recall("scores", "bar").alias("recall")
+    return found.join(bars, "id").select("id", F.expr("size(scores) AS n_found"), recall)
+
+
 def _assign_shards(corpus: DataFrame, n_vectors: int, n_shards: int, seed: int) -> DataFrame:
     """Order the corpus along a tree grown from a bounded sample, and cut it into equal shards."""
     if n_shards <= 1:

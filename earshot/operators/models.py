@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from earshot.functions.measures import predicted_count
 from earshot.functions.vectors import dot, is_usable
@@ -13,23 +13,12 @@ from earshot.operators.exact_search import exact_search
 from earshot.operators.frames import stack
 from earshot.operators.plays import KINDS, distinct_ids
 from earshot.operators.skew import lookup
-from earshot.settings import Setting
+from earshot.session import side_by_side
+from earshot.settings import EXPLICIT, IMPLICIT, Setting
 from earshot.sources.outputs import Output
 from earshot.sources.tables import Data, read_tables
 
 
-def stored_vectors(factors: DataFrame, kind: str, setting: Setting) -> DataFrame:
-    """``id`` and ``vector`` of the users or tracks that a stored factor table has usable ones for."""
-    column = "features" if setting.implicit else "count_features"
-    usable = factors.where(is_usable(column, setting.rank))
-    return usable.selectExpr(f"{kind}_id AS id", f"{column} AS vector")
-
-
-def vectors_of_users(vectors: DataFrame, plays: DataFrame) -> DataFrame:
-    """The user vectors whose user occurs in ``plays``."""
-    return vectors.join(distinct_ids(plays, "user").toDF("id"), "id", "semi")
-
-
 @dataclass(frozen=True)
 class FactorModel:
     """Two frames of ``id`` and ``vector``, and the setting that they were fitted with."""
@@ -39,42 +28,50 @@ class FactorModel:
     setting: Setting
 
     @classmethod
-    def stored(cls, spark: SparkSession, data: Data, setting: Setting) -> FactorModel:
-        """The implicit or explicit model in the tables ``user_factors`` and ``track_factors``."""
-        tables = read_tables(spark, data, "user_factors", "track_factors")
-        users, tracks = (stored_vectors(table, kind, setting) for table, kind in zip(tables, KINDS))
-        return cls(users, tracks, setting)
+    def stored_implicit(cls, spark: SparkSession, data: Data, dims: int) -> FactorModel:
+        """The model in the ``features`` of the tables ``user_factors`` and ``track_factors``."""
+        return cls(*_stored_sides(spark, data, "features", dims), replace(IMPLICIT, rank=dims))
+
+    @classmethod
+    def stored_explicit(cls, spark: SparkSession, data: Data, dims: int) -> FactorModel:
+        """The model in the ``count_features`` of the same tables."""
+        return cls(*_stored_sides(spark, data, "count_features", dims), replace(EXPLICIT, rank=dims))
 
     @classmethod
     def load(cls, home: Output) -> FactorModel:
         """The model that :meth:`save` put in ``home``."""
         if not (setting := home.noted("setting")):
             raise FileNotFoundError(f"{home.folder} holds no complete model")
-        entries = home.read("vectors").selectExpr("kind", "label AS id", "features AS vector")
-        users, tracks = (entries.where(f"kind = '{kind}'").drop("kind") for kind in KINDS)
-        return cls(users, tracks, Setting(**setting))
+        return cls(home.read("users"), home.read("tracks"), Setting(**setting))
 
     def save(self, home: Output) -> FactorModel:
         """Store vectors and setting in place of an earlier model, and return the model as stored."""
+        sides = {"users": self.users, "tracks": self.tracks}
+        columns = ("id", "CAST(vector AS array<float>) AS vector")
         home.note("setting", {})
-        home.table("vectors", self.entries())
+        users, tracks = side_by_side(
+            home.spark, lambda name: home.table(name, sides[name].selectExpr(*columns)), sides
+        )
         home.note("setting", asdict(self.setting))
-        return self.load(home)
+        return FactorModel(users, tracks, self.setting)
 
     def entries(self) -> DataFrame:
         """All vectors in one table of ``kind``, ``label`` and ``features``."""
         both = stack("kind", {"user": self.users, "track": self.tracks})
-        return both.selectExpr("kind", "id AS label", "CAST(vector AS array<float>) AS features")
+        return both.toDF("kind", "label", "features")
+
+    def on_known_tracks(self, plays: DataFrame) -> DataFrame:
+        """The rows whose track the model could recommend."""
+        return on_tracks(plays, self.tracks)
 
-    def covered(self, plays: DataFrame) -> DataFrame:
-        """The rows whose user and track both have a vector."""
-        plays = lookup(plays, self.users.selectExpr("id AS user_id"), "user_id", "semi")
-        return lookup(plays, self.tracks.selectExpr("id AS track_id"), "track_id", "semi")
+    def predict(self, plays: DataFrame, cold: Literal["null", "drop"] = "null") -> DataFrame:
+        """Add each row's ``score`` and the count ``prediction``.
 
-    def predict(self, plays: DataFrame) -> DataFrame:
-        """Add each row's ``score`` and the count ``prediction``; both are null for a cold start."""
-        rows = lookup(plays, self.users.toDF("user_id", "user_vector"), "user_id", "left")
-        rows = lookup(rows, self.tracks.toDF("track_id", "track_vector"), "track_id", "left")
+        A row whose user or track has no vector is a cold start. It gets nulls, or is dropped.
+        """
+        how = {"null": "left", "drop": "inner"}[cold]
+        rows = lookup(plays, self.users.toDF("user_id", "user_vector"), "user_id", how)
+        rows = lookup(rows, self.tracks.toDF("track_id", "track_vector"), "track_id", how)
         score = dot("user_vector", "track_vector", self.setting.rank)
         scored = rows.select(*plays.columns, score.alias("score"))
         return scored.withColumn("prediction", predicted_count("score"))
@@ -87,8 +84,40 @@ class FactorModel:
         With ``audience``, only users who occur there get a list. Pairs in ``heard`` are left out.
         """
         users = self.users if audience is None else vectors_of_users(self.users, audience)
-        if heard is not None:
-            heard = heard.select(F.col("user_id").alias("id"), F.col("track_id").alias("neighbor"))
-            if audience is not None:
-                heard = lookup(heard, distinct_ids(audience, "user").toDF("id"), "id", "semi")
-        return exact_search(users, self.tracks, k, heard)
+        excluded = None if heard is None else exclusions(heard, audience)
+        return exact_search(users, self.tracks, k, excluded)
+
+
+def stored_vectors(factors: DataFrame, kind: str, column: str, dims: int) -> DataFrame:
+    """``id`` and ``vector`` of the users or tracks with a usable vector in a stored factor table."""
+    usable = factors.where(is_usable(column, dims))
+    return usable.selectExpr(f"{kind}_id AS id", f"{column} AS vector")
+
+
+def vectors_of_users(vectors: DataFrame, plays: DataFrame) -> DataFrame:
+    """The user vectors whose user occurs in ``plays``."""
+    return vectors.join(distinct_ids(plays, "user").toDF("id"), "id", "semi")
+
+
+def on_tracks(plays: DataFrame, tracks: DataFrame) -> DataFrame:
+    """The rows whose track is among the given track vectors."""
+    return lookup(plays, tracks.selectExpr("id AS track_id"), "track_id", "semi")
+
+
+def exclusions(heard: DataFrame, audience: DataFrame | None = None) -> DataFrame:
+    """Heard pairs in the form in which a search excludes them, of the ``audience`` only if given."""
+    if audience is not None:
+        heard = lookup(heard, distinct_ids(audience, "user"), "user_id", "semi")
+    return heard.selectExpr("user_id AS id", "track_id AS neighbor")
+
+
+def export_users(users: DataFrame, test: DataFrame, output: Output) -> dict[str, DataFrame]:
+    """Write the vectors of all users and of those in ``test`` as two text files; return both."""
+    exports = {"all_users": users, "test_users": vectors_of_users(users, test)}
+    side_by_side(output.spark, lambda name: output.vector_file(name, exports[name]), exports)
+    return exports
+
+
+def _stored_sides(spark: SparkSession, data: Data, column: str, dims: int) -> list[DataFrame]:
+    tables = read_tables(spark, data, "user_factors", "track_factors")
+    return [stored_vectors(table, kind, column, dims) for table, kind in zip(tables, KINDS)]

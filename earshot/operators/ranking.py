@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.measures import average_precision, hits_within
-from earshot.operators.frames import first_rows
+from earshot.operators.frames import first_rows, one_row_each
 from earshot.operators.models import FactorModel
 from earshot.operators.plays import track_audiences
 from earshot.operators.skew import lookup
+from earshot.sources.tables import HELD_OUT
 
 
 def served_tracks(served: DataFrame) -> DataFrame:
@@ -83,6 +84,11 @@ def mean_measures(judged: DataFrame, k: int, *groups: str) -> DataFrame:
     )
 
 
+def split_measures(judged: DataFrame, k: int) -> DataFrame:
+    """The :func:`mean_measures` of both held-out splits, null for one without users."""
+    return one_row_each(mean_measures(judged, k, "split"), ["n_users"], split=HELD_OUT)
+
+
 def without_heard(lists: DataFrame, plays: DataFrame) -> DataFrame:
     """The lists without nulls, repeats and played tracks, and ``n_heard``: how many were played."""
     listed = place_in_list(plays.select("user_id", "track_id"), lists).where("pos IS NOT NULL")

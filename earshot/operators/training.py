@@ -14,8 +14,9 @@ from earshot.functions.draws import draw
 from earshot.operators.alternating import sweeps
 from earshot.operators.dictionaries import Dictionaries
 from earshot.operators.models import FactorModel
-from earshot.operators.plays import KINDS, distinct_pairs, pair_totals
-from earshot.session import ceil_div, side_by_side
+from earshot.operators.plays import KINDS, PAIR, distinct_pairs, pair_totals
+from earshot.operators.sampling import split_rows, split_sizes
+from earshot.session import ceil_div, side_by_side, together
 from earshot.settings import Setting
 from earshot.sources.staging import stage
 
@@ -45,14 +46,12 @@ class TrainingSet:
     def of(cls, plays: DataFrame, dictionaries: Dictionaries | None = None) -> TrainingSet:
         """Number the plays by the given dictionaries, or else by their own."""
         dictionaries = dictionaries or Dictionaries.fit(plays)
-        numbered = dictionaries.renumber(plays.select("user_id", "track_id", "count"))
+        numbered = dictionaries.renumber(plays.select(*PAIR, "count"))
         pairs = stage(pair_totals(numbered))
-        summaries = (
-            pairs.selectExpr("sum(n_rows)", "count(*)"),
-            dictionaries.entries().selectExpr("max(n_rows)", "max(idx)"),
-        )
-        (n_rows, n_pairs), (heaviest, last) = side_by_side(
-            plays.sparkSession, lambda summary: summary.fillna(0).first(), summaries
+        (n_rows, n_pairs), (heaviest, last) = together(
+            plays.sparkSession,
+            pairs.selectExpr("sum(n_rows)", "count(*)").fillna(0).first,
+            dictionaries.entries().selectExpr("max(n_rows)", "max(idx)").fillna(0).first,
         )
         suits = n_pairs > 0 and heaviest <= MOST_ROWS_OF_ONE_ID and last < _MOST_IDS
         return cls(dictionaries, pairs, n_rows, n_pairs, suits)
@@ -80,6 +79,11 @@ class TrainingSet:
         )
         return FactorModel(users, tracks, model.setting)
 
+    def numbered_tracks(self, tracks: DataFrame) -> DataFrame:
+        """Those of the given track vectors that occur in the plays, with numbers for their ids."""
+        known = tracks.join(self.dictionaries.side("track"), F.expr("id = track_id"))
+        return known.selectExpr("track_idx AS id", "vector")
+
     def _fit_with_spark_ml(self, setting: Setting, seed: int) -> list[DataFrame]:
         # Repeats of a pair weigh on the explicit loss just as that many copies of their mean do.
         rating = "count" if setting.implicit else "explode(array_repeat(count / n_rows, int(n_rows)))"
@@ -112,6 +116,30 @@ class TrainingSet:
         return [side.withColumn("vector", narrowed) for side in (last.users, last.tracks)]
 
 
+@dataclass(frozen=True)
+class Holdout:
+    """One play file divided at random into a training set and two held-out shares."""
+
+    training: TrainingSet
+    held_out: DataFrame
+    sizes: dict[str, int]
+
+    @classmethod
+    def of(cls, plays: DataFrame, seed: int) -> Holdout:
+        """Split 60/20/20, with users and tracks numbered on the whole file."""
+        plays = split_rows(plays, seed).select("split", *PAIR, "count")
+        training, sizes = together(
+            plays.sparkSession,
+            lambda: TrainingSet.of(plays.where("split = 'train'"), Dictionaries.fit(plays)),
+            lambda: split_sizes(plays),
+        )
+        return cls(training, plays.where("split != 'train'"), sizes)
+
+    def share(self, split: str) -> DataFrame:
+        """The plays of the ``validation`` or the ``test`` share."""
+        return self.held_out.where(F.col("split") == split).drop("split")
+
+
 def _block_count(n_rows: int) -> int:
     """It follows from the data alone, because the random start of Spark ML depends on it."""
     balanced = 1 << max(1, isqrt(n_rows // 2000).bit_length() - 1)

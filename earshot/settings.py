@@ -38,6 +38,7 @@ class Setting:
 SEED = 42
 LIST_LENGTH = 500
 SUGGESTIONS = 10
+USER_FRACTION = 0.3
 
 # The settings of the two models in production.
 IMPLICIT = Setting(rank=20, reg_param=0.1, alpha=10.0, iterations=10)

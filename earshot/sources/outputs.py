@@ -52,14 +52,14 @@ class Output:
         """A folder inside this one."""
         return replace(self, folder=self.path(name))
 
-    def progress(self, data: Data, tables: Sequence[str], *options: object) -> Output:
-        """The folder for resumable work on these inputs with these options.
-
-        Its name follows from both, so work that was saved for other inputs is never picked up.
-        """
+    def fingerprint(self, data: Data, tables: Sequence[str], *options: object) -> str:
+        """A short name that changes whenever one of the input ``tables`` or ``options`` does."""
         stamps = [files.stamp(self.spark, table_path(data, table)) for table in tables]
-        identity = repr((self.job, stamps, options))
-        return self.child(f"progress/{hashlib.sha256(identity.encode()).hexdigest()[:16]}")
+        return hashlib.sha256(repr((stamps, options)).encode()).hexdigest()[:16]
+
+    def progress(self, data: Data, tables: Sequence[str], *options: object) -> Output:
+        """The folder for resumable work. Work saved for other inputs or options lies elsewhere."""
+        return self.child(f"progress/{self.job}-{self.fingerprint(data, tables, *options)}")
 
     def table(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write ``frame`` as Parquet in place of an earlier one, and return it as written."""

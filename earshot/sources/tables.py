@@ -15,6 +15,7 @@ Data = str | os.PathLike | Mapping[str, str | os.PathLike]
 
 SPLITS = ("train", "validation", "test")
 HELD_OUT = ("validation", "test")
+PLAY_TABLES = ("plays_train", "plays_validation", "plays_test")
 
 # The row number that an export from pandas leaves in a play file.
 EXPORT_INDEX = "__index_level_0__"
@@ -84,7 +85,7 @@ def read_splits(spark: SparkSession, data: Data, splits: Sequence[str] = SPLITS)
 
 def read_train_and_held_out(spark: SparkSession, data: Data) -> tuple[DataFrame, DataFrame]:
     """The training plays, and the plays of both held-out splits with their ``split``."""
-    train, *held_out = read_tables(spark, data, *(f"plays_{split}" for split in SPLITS))
+    train, *held_out = read_tables(spark, data, *PLAY_TABLES)
     return train, stack("split", dict(zip(HELD_OUT, held_out)))
 
 

@@ -29,6 +29,11 @@ def read_lines(spark: SparkSession, data: Data, table: str) -> DataFrame:
     return numbered.rows.select("line_no", "features")
 
 
+def read_vectors(spark: SparkSession, data: Data, table: str, dims: int) -> DataFrame:
+    """The :func:`valid_vectors` of a vector file."""
+    return valid_vectors(read_lines(spark, data, table), dims)
+
+
 def decode_lines(lines: DataFrame, dims: int) -> DataFrame:
     """Add each line's ``status``, its number of ``dims`` and, if it is ok, its ``vector``.
 
@@ -37,7 +42,7 @@ def decode_lines(lines: DataFrame, dims: int) -> DataFrame:
     """
     finite = is_finite("vector")
     usable = is_usable("vector", dims)
-    return lines.withColumn("vector", parse_numbers("features")).withColumns(
+    return _with_numbers(lines).withColumns(
         {
             "status": F.when(usable, "ok").when(finite, "wrong_length").otherwise("malformed"),
             "dims": F.when(finite, F.size("vector")),
@@ -48,6 +53,10 @@ def decode_lines(lines: DataFrame, dims: int) -> DataFrame:
 
 def valid_vectors(lines: DataFrame, dims: int) -> DataFrame:
     """``id`` and ``vector`` of the lines that hold exactly ``dims`` finite numbers."""
+    valid = _with_numbers(lines).where(is_usable("vector", dims))
+    return valid.selectExpr("line_no AS id", "vector")
+
+
+def _with_numbers(lines: DataFrame) -> DataFrame:
     # Behind a generator the line is parsed once; a pushed-down filter would parse it per condition.
-    parsed = F.explode(F.array(parse_numbers("features"))).alias("vector")
-    return lines.select(F.col("line_no").alias("id"), parsed).where(is_usable("vector", dims))
+    return lines.withColumn("vector", F.explode(F.array(parse_numbers("features"))))
