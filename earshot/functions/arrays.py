@@ -18,6 +18,8 @@ def list_sizes(column: ListColumn) -> np.ndarray:
 
 def to_matrix(column: ListColumn) -> np.ndarray:
     """A column of equally long, finite vectors as a matrix of doubles."""
+    if not len(column):
+        return np.empty((0, 0))
     sizes = list_sizes(column)
     numbers = np.asarray(pc.list_flatten(column), dtype=np.float64)
     if sizes.min() != sizes.max() or sizes.min() == 0 or not np.isfinite(numbers).all():

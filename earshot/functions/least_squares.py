@@ -6,6 +6,8 @@ a vector ``x``. The matrices for parts of one user's plays add up to the matrix
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 _FULL_EXCHANGES = 3
@@ -13,6 +15,14 @@ _MOST_EXCHANGES = 10_000
 _TOLERANCE = 1e-11
 
 
+class Solutions(NamedTuple):
+    """For each problem, its best vector and that vector's error and penalty."""
+
+    vectors: np.ndarray
+    errors: np.ndarray
+    penalties: np.ndarray
+
+
 def error_matrices(
     others: np.ndarray, weights: np.ndarray, targets: np.ndarray, constants: np.ndarray
 ) -> np.ndarray:
@@ -30,17 +40,14 @@ def error_matrices(
 
 def minimise(
     problems: np.ndarray, shared: np.ndarray, ridges: np.ndarray, nonnegative: bool
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Minimise each error, with ``shared`` added to ``A``, plus the penalty ``ridge * x.x``.
-
-    Returns the best vectors, their errors and their penalties.
-    """
+) -> Solutions:
+    """Minimise each error, with ``shared`` added to ``A``, plus the penalty ``ridge * x.x``."""
     a, b = problems[:, :-1, :-1] + shared, problems[:, -1, :-1]
     np.einsum("nii->ni", a)[:] += ridges[:, None]
     x = solve_nonnegative(a, b) if nonnegative else np.linalg.solve(a, b[:, :, None])[:, :, 0]
     penalties = ridges * np.einsum("nk,nk->n", x, x)
     # At either kind of minimum xAx equals bx, which leaves c - bx as error plus penalty.
-    return x, problems[:, -1, -1] - np.einsum("nk,nk->n", b, x) - penalties, penalties
+    return Solutions(x, problems[:, -1, -1] - np.einsum("nk,nk->n", b, x) - penalties, penalties)
 
 
 def solve_nonnegative(a: np.ndarray, b: np.ndarray) -> np.ndarray:

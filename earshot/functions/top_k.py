@@ -56,7 +56,8 @@ def best_matches(
     passes is scored exactly. No dot product exceeds the product of the lengths, so once the longest
     vectors have set a bar, the screen skips those that are too short to reach it.
     """
-    k = min(k, len(block))
+    if not (k := min(k, len(block))):
+        return no_matches(len(queries), 0)
     order, lengths = _longest_first(block, k + (list_sizes(excluded).max() if excluded else 0))
     scale = lengths[0] or 1.0
     columns = np.ascontiguousarray(block[order].T / scale, dtype=np.float32)
@@ -78,7 +79,8 @@ def best_matches(
         rough[blank[batch]] = -order[:width]
         if excluded:
             bans = excluded.take(batch)
-            at, banned = pc.list_parent_indices(bans).to_numpy(), column_of[bans.flatten().to_numpy()]
+            at = pc.list_parent_indices(bans).to_numpy()
+            banned = column_of[bans.flatten().to_numpy()]
             rough[at[banned < width], banned[banned < width]] = -np.inf
         bars[batch] = np.maximum(bars[batch], _reached_k_times(rough, k))
         return rough
@@ -93,8 +95,8 @@ def best_matches(
         width = reach[batch].max()
         passed = np.flatnonzero(screen(batch, width) >= np.float32(bars[batch, None] - error))
         at, column = np.divmod(passed.astype(np.int32), np.int32(width))
-        sizes = np.bincount(at, minlength=len(batch))
-        found[batch], scores[batch] = rank_candidates(queries[batch], block, order[column], sizes, k)
+        rows, sizes = order[column], np.bincount(at, minlength=len(batch))
+        found[batch], scores[batch] = rank_candidates(queries[batch], block, rows, sizes, k)
     return found, scores
 
 

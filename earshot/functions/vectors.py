@@ -47,6 +47,6 @@ def parse_numbers(line: str) -> Column:
     return F.when(F.col(line).rlike(_LINE), items)
 
 
-def number_array(values: Iterable[float], element_type: str) -> Column:
-    """A constant array of numbers, handed to Spark as one literal however long it is."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{element_type}>")
+def array_literal(numbers: Iterable[float], element_type: str) -> str:
+    """SQL for a constant array of numbers, which Spark takes as one literal however long it is."""
+    return f"CAST(split('{','.join(map(str, numbers))}', ',') AS array<{element_type}>)"

@@ -5,7 +5,8 @@ loss, take pairs that were added up beforehand, and divide one huge user or trac
 
 Each side is dealt into blocks once. In a step, every vector of the fixed side travels once to each
 block that needs it, and a task solves one block. An id with too many pairs lies in several blocks;
-these return their parts of its problem, which are added up and solved afterwards.
+these return their parts of its problem, which are added up and solved afterwards. The result of
+each step is staged, so a lost executor costs one step's work at most.
 """
 
 from __future__ import annotations
@@ -22,17 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.arrays import list_sizes, padded_batches, rows_to_lists, to_matrix
-from earshot.functions.least_squares import error_matrices, minimise
-from earshot.operators.frames import elementwise
+from earshot.functions.least_squares import Solutions, error_matrices, minimise
+from earshot.operators.frames import elementwise, union_all
 from earshot.operators.plays import KINDS
 from earshot.operators.skew import lookup
-from earshot.session import ceil_div, side_by_side, task_slots
+from earshot.session import ID_RATINGS, ceil_div, task_slots, together
 from earshot.settings import Setting
 from earshot.sources.staging import discard, stage
 
-PIECE_PAIRS = 1 << 16
-
-_FEWEST_BLOCK_PAIRS = 1 << 12
+_FEWEST_BLOCK_PAIRS = 1 << 14
 _MOST_BLOCK_PAIRS = 1 << 20
 _BATCH_PAIRS = 1 << 13
 
@@ -40,62 +39,67 @@ _OTHER = {"user": "track", "track": "user"}
 _SOLUTION = "vector array<double>, error double, penalty double"
 
 # What a pair adds to the error, as in error_matrices, and how often it counts towards the penalty.
-_IMPLICIT_TERMS = {
-    "weight": "{alpha}D * count",
-    "target": "1 + {alpha}D * count",
-    "constant": "1 + {alpha}D * count",
-    "strength": "1",
+_TERMS = {
+    "implicit": {
+        "weight": "{alpha}D * count",
+        "target": "1 + {alpha}D * count",
+        "constant": "1 + {alpha}D * count",
+        "strength": "1",
+    },
+    "explicit": {
+        "weight": "n_rows",
+        "target": "count",
+        "constant": "squares",
+        "strength": "n_rows",
+    },
 }
-_EXPLICIT_TERMS = {"weight": "n_rows", "target": "count", "constant": "squares", "strength": "n_rows"}
 
 
 class Sweep(NamedTuple):
-    """The vectors after solving all users and then all tracks, and how well they fit."""
+    """``id``, ``vector``, ``error`` and ``penalty`` after solving all users and then all tracks."""
 
     users: DataFrame
     tracks: DataFrame
-    squared_error: float
-    loss: float
+
+    def losses(self) -> tuple[float, float]:
+        """The loss, and the part of it that is squared error."""
+        # The tracks were solved last, so their errors are those of the finished sweep.
+        parts = self.tracks.select("error", "penalty").union(self.users.selectExpr("0D", "penalty"))
+        error, penalty = parts.selectExpr("greatest(sum(error), 0D)", "sum(penalty)").first()
+        return error + penalty, error
 
 
-def sweeps(
-    pairs: DataFrame, tracks: DataFrame, setting: Setting, piece_pairs: int = PIECE_PAIRS
-) -> Iterator[Sweep]:
-    """Alternate ``setting.iterations`` times, starting from the vectors of the tracks in ``pairs``.
+def sweeps(pairs: DataFrame, start: DataFrame, setting: Setting) -> Iterator[Sweep]:
+    """Alternate ``setting.iterations`` times, from a ``start`` vector for each track in ``pairs``.
 
     ``pairs`` is as :func:`earshot.operators.plays.pair_totals` gives it. The vectors of a sweep can
     be read until the next one is asked for; those of the last stay.
     """
-    blocks = _Blocks.deal(pairs, setting, piece_pairs)
+    blocks = _Blocks.deal(pairs, setting)
     sides = {kind: blocks.side(kind).persist() for kind in KINDS}
     try:
-        tracks = blocks.address(tracks, "inner")
-        for iteration in range(setting.iterations):
-            users = blocks.solve("user", sides["user"], tracks)
-            discard(tracks)
-            tracks = blocks.solve("track", sides["track"], users)
-            parts = tracks.select("error", "penalty").union(users.selectExpr("0D", "penalty"))
-            error, penalty = parts.selectExpr("sum(error)", "sum(penalty)").fillna(0.0).first()
-            error = max(error, 0.0)
-            yield Sweep(users.select("id", "vector"), tracks.select("id", "vector"), error, error + penalty)
-            if iteration + 1 < setting.iterations:
-                discard(users)
+        users, tracks = [], [blocks.address(start, "inner")]
+        for _ in range(setting.iterations):
+            discard(*users)
+            users = blocks.solve("user", sides["user"], union_all(tracks))
+            discard(*tracks)
+            tracks = blocks.solve("track", sides["track"], union_all(users))
+            yield Sweep(_solved(union_all(users)), _solved(union_all(tracks)))
     finally:
         for side in sides.values():
             side.unpersist()
 
 
-def solve_users(
-    pairs: DataFrame, tracks: DataFrame, setting: Setting, piece_pairs: int = PIECE_PAIRS
-) -> DataFrame:
+def solve_users(pairs: DataFrame, tracks: DataFrame, setting: Setting) -> DataFrame:
     """The ``id``, ``n_pairs``, best ``vector`` and ``loss`` of each user, given fixed tracks.
 
     For the implicit model, all of ``tracks`` that a user did not play count as not wanted.
     """
-    blocks = _Blocks.deal(pairs, setting, piece_pairs)
-    users = blocks.solve("user", blocks.side("user"), blocks.address(tracks, "left"))
+    blocks = _Blocks.deal(pairs, setting)
+    users = union_all(blocks.solve("user", blocks.side("user"), blocks.address(tracks, "left")))
     sizes = pairs.groupBy(F.expr("user_id AS id")).agg(F.expr("count(*) AS n_pairs"))
-    return users.join(sizes, "id").selectExpr("id", "n_pairs", "vector", "error + penalty AS loss")
+    solved = _solved(users).join(sizes, "id")
+    return solved.selectExpr("id", "n_pairs", "vector", "error + penalty AS loss")
 
 
 @dataclass(frozen=True)
@@ -108,43 +112,49 @@ class _Blocks:
     setting: Setting
 
     @classmethod
-    def deal(cls, pairs: DataFrame, setting: Setting, piece_pairs: int) -> _Blocks:
+    def deal(cls, pairs: DataFrame, setting: Setting) -> _Blocks:
         spark = pairs.sparkSession
+        piece_pairs = ID_RATINGS.of(spark)
         degrees = {kind: pairs.groupBy(f"{kind}_id").agg(F.expr("count(*) AS n")) for kind in KINDS}
-        extents = side_by_side(
-            spark, lambda side: side.selectExpr("sum(n)", "max(n)").fillna(0).first(), degrees.values()
-        )
+        totals = (side.selectExpr("sum(n)", "max(n)").fillna(0) for side in degrees.values())
+        extents = together(spark, *(total.first for total in totals))
         n_pairs = extents[0][0]
-        n_blocks = max(
-            ceil_div(n_pairs, _MOST_BLOCK_PAIRS),
-            min(task_slots(spark), n_pairs // min(piece_pairs, _FEWEST_BLOCK_PAIRS) + 1),
-        )
+        busy = min(task_slots(spark), n_pairs // min(piece_pairs, _FEWEST_BLOCK_PAIRS) + 1)
+        n_blocks = max(busy, ceil_div(n_pairs, _MOST_BLOCK_PAIRS))
+
+        # A divided id is sent to every block, which wastes little only if it has that many pairs.
+        piece_pairs = max(piece_pairs, n_blocks)
         has_divided = {kind: most > piece_pairs for kind, (_, most) in zip(KINDS, extents)}
+        dealt = pairs
         for kind, other in _OTHER.items():
             if has_divided[kind]:
-                pieces = degrees[kind].selectExpr(f"{kind}_id", f"ceil(n / {piece_pairs}) AS pieces")
-                pairs = lookup(pairs, stage(pieces.where("pieces > 1")), f"{kind}_id", "left")
+                heavy = degrees[kind].where(f"n > {piece_pairs}")
+                pieces = heavy.selectExpr(f"{kind}_id", f"ceil(n / {piece_pairs}) AS pieces")
+                dealt = lookup(dealt, stage(pieces), f"{kind}_id", "left", like=pairs)
             else:
-                pairs = pairs.withColumn("pieces", F.expr("bigint(NULL)"))
+                dealt = dealt.selectExpr("*", "bigint(NULL) AS pieces")
             piece = f"pmod(xxhash64({other}_id), coalesce(pieces, 1))"
-            pairs = pairs.selectExpr(
+            dealt = dealt.selectExpr(
                 "* EXCEPT (pieces)",
                 f"int(pmod(hash({kind}_id) + {piece}, {n_blocks})) AS {kind}_block",
                 f"pieces IS NOT NULL AS {kind}_divided",
             )
-        return cls(pairs, n_blocks, has_divided, setting)
+        return cls(dealt, n_blocks, has_divided, setting)
 
     def side(self, kind: str) -> DataFrame:
-        """One row per id and block, with its pairs there and the other side's blocks that read it."""
+        """A row per id and block, with its pairs there and the other side's blocks that read it."""
         other = _OTHER[kind]
-        terms = _IMPLICIT_TERMS if self.setting.implicit else _EXPLICIT_TERMS
+        terms = (
+            f"double({term.format(alpha=self.setting.alpha)}) AS {name}"
+            for name, term in _TERMS[self.setting.model].items()
+        )
         pairs = self.pairs.selectExpr(
             f"{kind}_block AS block",
             f"{kind}_id AS id",
             f"{kind}_divided AS divided",
             f"{other}_block AS reader",
             f"{other}_id AS other",
-            *(f"double({term.format(alpha=self.setting.alpha)}) AS {name}" for name, term in terms.items()),
+            *terms,
         )
         return (
             pairs.repartitionById(self.n_blocks, "block")
@@ -160,30 +170,37 @@ class _Blocks:
 
     def address(self, tracks: DataFrame, how: str) -> DataFrame:
         """Tell given track vectors which user blocks read them."""
-        by_track = self.pairs.groupBy(F.expr("track_id AS id"))
-        readers = by_track.agg(F.expr("collect_set(user_block) AS readers"))
+        by_track = self.pairs.selectExpr("track_id AS id", "user_block").distinct().groupBy("id")
+        readers = by_track.agg(F.expr("collect_list(user_block) AS readers"))
         return stage(tracks.select("id", "vector").join(readers, "id", how))
 
-    def solve(self, kind: str, side: DataFrame, fixed: DataFrame) -> DataFrame:
-        """The best vectors of one side, staged, given the addressed vectors of the other."""
+    def solve(self, kind: str, side: DataFrame, fixed: DataFrame) -> list[DataFrame]:
+        """Staged tables with the best vectors of one side, given the addressed ones of the other.
+
+        They also hold the parts of divided ids, which have no vector and no readers.
+        """
         rank, implicit = self.setting.rank, self.setting.implicit
         # Unplayed pairs enter the implicit error through one matrix (Hu, Koren and Volinsky, 2008).
         shared = _gram_matrix(fixed, rank) if implicit else np.zeros((rank, rank))
-        id_column = f"id {dict(side.dtypes)['id']}"
+        solution = f"id {dict(side.dtypes)['id']}, {_SOLUTION}"
 
         sent = fixed.selectExpr("explode(readers) AS block", "id", "vector")
-        met = side.groupBy("block").cogroup(sent.repartitionById(self.n_blocks, "block").groupBy("block"))
-        schema = f"{id_column}, {_SOLUTION}, readers array<int>, part array<double>"
-        solved = stage(met.applyInArrow(partial(_solve_block, shared, implicit), schema))
+        sent = sent.repartitionById(self.n_blocks, "block")
+        met = side.groupBy("block").cogroup(sent.groupBy("block"))
+        schema = f"{solution}, readers array<int>, part array<double>"
+        whole = stage(met.applyInArrow(partial(_solve_block, shared, implicit), schema))
         if not self.has_divided[kind]:
-            return solved
+            return [whole]
+
+        problems = elementwise(whole, "id", "part", "sum")
+        divided = problems.mapInArrow(partial(_solve_parts, shared, implicit), solution)
+        everywhere = f"sequence(0, {self.n_blocks - 1}) AS readers"
+        no_part = "CAST(NULL AS array<double>) AS part"
+        return [whole, stage(divided.selectExpr("*", everywhere, no_part))]
 
-        problems = elementwise(solved, "id", "part", "sum")
-        rest = problems.mapInArrow(partial(_solve_parts, shared, implicit), f"{id_column}, {_SOLUTION}")
-        rest = rest.withColumn("readers", F.expr(f"sequence(0, {self.n_blocks - 1})"))
-        whole = stage(solved.where("part IS NULL").drop("part").unionByName(rest))
-        discard(solved)
-        return whole
+
+def _solved(rows: DataFrame) -> DataFrame:
+    return rows.where("vector IS NOT NULL").select("id", "vector", "error", "penalty")
 
 
 def _gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:
@@ -204,18 +221,22 @@ def _solve_block(shared: np.ndarray, implicit: bool, side: pa.Table, fixed: pa.T
     divided, vectors = side["divided"].to_numpy(), to_matrix(fixed["vector"])
 
     rank = len(shared)
-    solutions, errors, penalties = np.empty((len(side), rank)), *np.empty((2, len(side)))
+    found = Solutions(np.empty((len(side), rank)), np.empty(len(side)), np.empty(len(side)))
     parts = [None] * len(side)
     for rows, places, real in padded_batches(list_sizes(side["pairs"]), _BATCH_PAIRS, least=rank):
         problems = error_matrices(
             vectors[others[places]], weights[places] * real, targets[places] * real, constants[rows]
         )
-        solutions[rows], errors[rows], penalties[rows] = minimise(problems, shared, ridges[rows], implicit)
+        for column, values in zip(found, minimise(problems, shared, ridges[rows], implicit)):
+            column[rows] = values
         for row, problem in zip(rows[divided[rows]], problems[divided[rows]]):
             parts[row] = np.append(problem, ridges[row])
-    solved = _solution_table(side["id"], solutions, errors, penalties)
+
+    solved = _solution_table(side["id"], found)
     solved = solved.append_column("readers", side["readers"].cast(pa.list_(pa.int32())))
-    return solved.append_column("part", pa.array(parts, pa.list_(pa.float64())))
+    unsolved = pa.table({"id": side["id"], "part": pa.array(parts, pa.list_(pa.float64()))})
+    both = [solved.filter(~divided), unsolved.filter(divided)]
+    return pa.concat_tables(both, promote_options="default")
 
 
 def _solve_parts(
@@ -224,11 +245,10 @@ def _solve_parts(
     for batch in batches:
         numbers = to_matrix(batch["part"])
         problems = numbers[:, :-1].reshape(len(numbers), len(shared) + 1, -1)
-        solved = minimise(problems, shared, numbers[:, -1], implicit)
-        yield from _solution_table(batch["id"], *solved).to_batches()
+        found = minimise(problems, shared, numbers[:, -1], implicit)
+        yield from _solution_table(batch["id"], found).to_batches()
 
 
-def _solution_table(
-    ids: pa.Array, vectors: np.ndarray, errors: np.ndarray, penalties: np.ndarray
-) -> pa.Table:
-    return pa.table({"id": ids, "vector": rows_to_lists(vectors), "error": errors, "penalty": penalties})
+def _solution_table(ids: pa.Array, found: Solutions) -> pa.Table:
+    columns = [ids, rows_to_lists(found.vectors), found.errors, found.penalties]
+    return pa.table(columns, names=["id", "vector", "error", "penalty"])

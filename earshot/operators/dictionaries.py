@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from earshot.operators.frames import stack
 from earshot.operators.numbering import number_rows
-from earshot.operators.plays import KINDS
-from earshot.operators.skew import lookup
+from earshot.operators.plays import KINDS, lookup_pair
 from earshot.session import side_by_side
 
 
@@ -29,7 +28,7 @@ class Dictionaries:
         """Number the ids from 0, those with most rows (``n_rows``) first and ties by label."""
 
         def fit_kind(kind: str) -> DataFrame:
-            return _number_labels(label_counts(plays, kind))
+            return _number_labels(_label_counts(plays, kind))
 
         return cls(dict(zip(KINDS, side_by_side(plays.sparkSession, fit_kind, KINDS))))
 
@@ -46,13 +45,17 @@ class Dictionaries:
         """One dictionary as ``<kind>_id`` and ``<kind>_idx``."""
         return self.by_kind[kind].selectExpr(f"label AS {kind}_id", f"idx AS {kind}_idx")
 
+    def only(self, kind: str, labels: DataFrame) -> Dictionaries:
+        """The dictionaries, with that of ``kind`` narrowed to a frame of labels."""
+        narrowed = self.by_kind[kind].join(labels.toDF("label"), "label", "semi")
+        return Dictionaries(self.by_kind | {kind: narrowed})
+
     def encode(self, plays: DataFrame, strict: bool = False) -> DataFrame:
         """Add ``user_idx`` and ``track_idx``.
 
         Rows with a null or unseen id are skipped, or with ``strict`` raise :class:`UnseenIdError`.
         """
-        for kind in KINDS:
-            plays = lookup(plays, self.side(kind), f"{kind}_id", "left" if strict else "inner")
+        plays = lookup_pair(plays, *map(self.side, KINDS), "left" if strict else "inner")
         if strict and (row := plays.where("user_idx IS NULL OR track_idx IS NULL").first()):
             kind = "user" if row.user_idx is None else "track"
             raise UnseenIdError(f"{kind}_id {row[f'{kind}_id']!r} is not in the {kind} dictionary")
@@ -60,9 +63,8 @@ class Dictionaries:
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add ``user_id`` and ``track_id`` to rows that hold ``user_idx`` and ``track_idx``."""
-        for kind in KINDS:
-            rows = lookup(rows, self.side(kind), f"{kind}_idx")
-        return rows
+        by_number = (self.side(kind).select(f"{kind}_idx", f"{kind}_id") for kind in KINDS)
+        return lookup_pair(rows, *by_number)
 
     def renumber(self, plays: DataFrame) -> DataFrame:
         """Put the numbers in place of ``user_id`` and ``track_id``, skipping unseen ids."""
@@ -77,18 +79,17 @@ class Dictionaries:
 
         def extend_kind(kind: str) -> DataFrame:
             known = self.by_kind[kind]
-            seen = label_counts(events.select("event_id", f"{kind}_id").distinct(), kind)
-            new = seen.join(known.select("label", "idx"), "label", "left").where("idx IS NULL")
+            seen = _label_counts(events.select("event_id", f"{kind}_id").distinct(), kind)
+            new = _number_labels(seen.join(known, "label", "anti"))
             (start,) = known.selectExpr("coalesce(max(idx) + 1, 0)").first()
-            return _number_labels(new.drop("idx")).selectExpr("label", f"idx + {start} AS idx")
+            return new.selectExpr("label", f"idx + {start} AS idx")
 
         return Dictionaries(dict(zip(KINDS, side_by_side(events.sparkSession, extend_kind, KINDS))))
 
 
-def label_counts(plays: DataFrame, kind: str, *groups: str) -> DataFrame:
-    """Each user or track id as ``label``, with its ``n_rows`` per value of the ``groups``."""
-    labels = plays.selectExpr(*groups, f"{kind}_id AS label").where("label IS NOT NULL")
-    return labels.groupBy(*groups, "label").agg(F.expr("count(*) AS n_rows"))
+def _label_counts(plays: DataFrame, kind: str) -> DataFrame:
+    labels = plays.selectExpr(f"{kind}_id AS label").where("label IS NOT NULL")
+    return labels.groupBy("label").agg(F.expr("count(*) AS n_rows"))
 
 
 def _number_labels(counts: DataFrame) -> DataFrame:

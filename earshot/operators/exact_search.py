@@ -1,14 +1,14 @@
 """Exact search for the largest dot products.
 
 Queries and corpus are frames with a unique ``id`` of any sortable type and a finite ``vector``. The
-answer has a row per query: its ``id``, its ``neighbors`` best first with ties by ascending id, and
-their ``scores``.
+answer has a row per query: its ``id`` and ``vector``, its ``neighbors`` best first with ties by
+ascending id, and their ``scores``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 from math import isfinite
 
@@ -18,24 +18,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.arrays import list_sizes, to_lists, to_matrix
-from earshot.functions.top_k import best_matches
-from earshot.functions.vectors import dot, norm, number_array
+from earshot.functions.top_k import Matches, best_matches
+from earshot.functions.vectors import array_literal, dot, norm
 from earshot.operators.frames import first_rows, row_counts
 from earshot.operators.numbering import number_rows
 from earshot.operators.skew import lookup
-from earshot.operators.tiles import (
-    BLOCK_ROWS,
-    empty_lists,
-    merge_lists,
-    ranked_lists,
-    search_tiles,
-    visit_counts,
-)
-from earshot.session import ceil_div
-from earshot.sources.staging import stage
+from earshot.operators.tiles import ANSWER, merge_lists, search_tiles, visit_counts
+from earshot.session import BLOCK_ROWS, ceil_div
+from earshot.sources.staging import discard, stage
 
 # Covers the floating-point error in a product of two lengths.
 _LENGTH_SLACK = 1 + 1e-9
+_LOWEST_IDS = 1 << 10
 
 
 def exact_search(
@@ -43,14 +37,14 @@ def exact_search(
 ) -> DataFrame:
     """Each query's best ``k``, without the pairs of ``id`` and ``neighbor`` in ``excluded``."""
     n_queries, size = row_counts(queries, corpus)
-    return ExactIndex.build(corpus, size).search(queries, k, excluded, n_queries)
+    return ExactIndex.build(corpus, size).search(queries, k, n_queries, excluded)
 
 
 def search_one(corpus: DataFrame, query: Sequence[float], k: int) -> DataFrame:
     """The ``k`` best corpus rows for one given vector, with their ``pos`` and ``score``."""
     if not len(query) or not all(map(isfinite, query)):
         raise ValueError("a query must consist of finite numbers")
-    scored = corpus.withColumn("query", number_array(query, "double"))
+    scored = corpus.selectExpr("*", f"{array_literal(map(float, query), 'double')} AS query")
     scored = scored.withColumn("score", dot("vector", "query", len(query))).drop("query")
     return first_rows(scored, [F.desc("score"), "id"], k)
 
@@ -62,38 +56,44 @@ class ExactIndex:
     Every query visits block 0. Its k-th score there is a floor, and it goes on only to the blocks
     whose longest vector could still reach that floor (Teflioudi, Gemulla and Mykytiuk, 2015). The
     result is that of scoring everything; the more lengths vary, the less work it takes.
+
+    ``longest`` has the greatest length in some of the later blocks. Block 0 also holds all ids up
+    to ``low_id``: they win the tie for an all-zero query, which would otherwise visit every block.
     """
 
     rows: DataFrame
-    n_blocks: int
-    later_lengths: Sequence[float] = ()
+    n_blocks: int = 1
+    longest: Mapping[int, float] = field(default_factory=dict)
+    low_id: object = None
 
     @classmethod
-    def build(
-        cls, corpus: DataFrame, size: int | None = None, block_rows: int = BLOCK_ROWS
-    ) -> ExactIndex:
-        """Cut a corpus into blocks. Giving its ``size`` saves counting it."""
-        n_blocks = ceil_div(corpus.count() if size is None else size, block_rows)
-        if n_blocks <= 1:
-            return cls(corpus.selectExpr("0 AS block", "id", "vector"), n_blocks)
-        measured = corpus.select("id", "vector", norm("vector").alias("length"))
-        rows = number_rows(measured, [F.desc("length"), "id"], "place").rows
-        rows = rows.withColumn("block", F.expr(f"int(place DIV {block_rows})"))
-        longest = sorted(rows.where("block > 0").groupBy("block").max("length").collect())
-        return cls(rows.select("block", "id", "vector"), n_blocks, [top for _, top in longest])
+    def build(cls, corpus: DataFrame, size: int | None = None) -> ExactIndex:
+        """Cut a corpus into blocks. An upper bound on its ``size`` saves counting it."""
+        block_rows = BLOCK_ROWS.of(corpus.sparkSession)
+        if (corpus.count() if size is None else size) <= block_rows:
+            return cls(corpus.selectExpr("0 AS block", "id", "vector"))
+        measured = stage(corpus.select("id", "vector", norm("vector").alias("length")))
+        lowest = measured.select("id").orderBy("id").limit(min(_LOWEST_IDS, block_rows // 2 + 1))
+        (low_id,) = lowest.agg(F.max("id")).first()
+        placed = number_rows(measured, [F.col("id") > low_id, F.desc("length"), "id"], "place")
+        discard(measured)
+
+        n_blocks = ceil_div(placed.size, block_rows)
+        rows = placed.rows.selectExpr("*", f"int(place DIV {block_rows}) AS block")
+        starts = [block * block_rows for block in _milestones(n_blocks)]
+        longest = rows.where(F.col("place").isin(starts)).select("block", "length").collect()
+        return cls(rows.select("block", "id", "vector"), n_blocks, dict(sorted(longest)), low_id)
 
     def search(
         self,
         queries: DataFrame,
         k: int,
-        excluded: DataFrame | None = None,
         n_queries: int | None = None,
+        excluded: DataFrame | None = None,
     ) -> DataFrame:
-        """As :func:`exact_search`. Giving ``n_queries`` saves counting them."""
+        """As :func:`exact_search`. An upper bound ``n_queries`` saves counting them."""
         if k < 1:
             raise ValueError(f"the number of results must be positive, not {k}")
-        if self.n_blocks == 0:
-            return empty_lists(queries, self.rows).drop("block")
         if excluded is not None:
             places = self.rows.selectExpr("id AS neighbor", "block")
             excluded = lookup(excluded.select("id", "neighbor"), places, "neighbor")
@@ -101,42 +101,57 @@ class ExactIndex:
         visits = queries.selectExpr("0 AS block", "id", "vector", "double('-inf') AS floor")
         counts = {0: queries.count() if n_queries is None else n_queries}
         lists = self._visit(visits, counts, k, excluded)
-        if self.n_blocks > 1:
-            lists = stage(lists.withColumn("floor", F.expr(f"get(scores, {k - 1})")))
-            onward = self._onward_visits(queries, lists)
-            if not (counts := visit_counts(onward)):
-                return lists.drop("block", "floor")
-            lists = lists.drop("floor").unionByName(self._visit(onward, counts, k, excluded))
-        return merge_lists(lists, self.n_blocks, k)
-
-    def _onward_visits(self, queries: DataFrame, first_lists: DataFrame) -> DataFrame:
-        floors = first_lists.selectExpr("id", "coalesce(floor, double('-inf')) AS floor")
-        measured = queries.select("id", "vector", (norm("vector") * _LENGTH_SLACK).alias("length"))
-        reachable = F.filter(
-            number_array(self.later_lengths, "double"),
-            lambda longest: longest * F.col("length") >= F.col("floor"),
-        )
-        reach = measured.join(floors, "id").withColumn("last", F.size(reachable)).where("last > 0")
-        return stage(reach).selectExpr("explode(sequence(1, last)) AS block", "id", "vector", "floor")
+        if self.n_blocks <= 1:
+            return lists.select(*ANSWER)
+
+        lists = stage(self._with_reach(lists, k))
+        finished, unfinished = lists.where("last = 0").select(*ANSWER), lists.where("last > 0")
+        onward = "explode(sequence(1, last)) AS block"
+        visits = unfinished.selectExpr(onward, "id", "vector", "floor")
+        if not (counts := visit_counts(visits)):
+            return finished
+        parts = self._visit(visits, counts, k, excluded).union(unfinished.select("block", *ANSWER))
+        return finished.union(merge_lists(parts, max(counts) + 1, k))
+
+    def _with_reach(self, lists: DataFrame, k: int) -> DataFrame:
+        """Add to the lists from block 0 their ``floor`` and the ``last`` block worth a visit."""
+        lists = lists.selectExpr("*", f"coalesce(get(scores, {k - 1}), double('-inf')) AS floor")
+        lists = lists.withColumn("length", norm("vector") * _LENGTH_SLACK)
+        longest = array_literal(self.longest.values(), "double")
+        n_reached = f"size(filter({longest}, longest -> longest * length >= floor))"
+        last = F.expr(f"{array_literal([*self.longest, self.n_blocks], 'int')}[{n_reached}] - 1")
+        tie_is_won = F.expr("length = 0") & (F.get("neighbors", k - 1) <= self.low_id)
+        return lists.withColumn("last", F.when(tie_is_won, 0).otherwise(last))
 
     def _visit(
         self, visits: DataFrame, counts: dict[int, int], k: int, excluded: DataFrame | None
     ) -> DataFrame:
         if excluded is not None:
             # Per block, so that no set can outgrow a block however much a query excludes.
-            relevant = excluded.where(F.col("block").between(min(counts), max(counts)))
+            relevant = excluded.where(f"block BETWEEN {min(counts)} AND {max(counts)}")
             sets = relevant.groupBy("id", "block").agg(F.expr("collect_set(neighbor) AS excluded"))
             visits = visits.join(sets.hint("merge"), ["id", "block"], "left")
-        return search_tiles(visits, self.rows, counts, k, partial(_search_block, k))
+        return search_tiles(visits, self.rows, counts, k, partial(_open_block, k))
+
 
+def _milestones(n_blocks: int) -> Iterator[int]:
+    """Later blocks at gaps of a tenth, so that a short list tells closely how far to go."""
+    block = 1
+    while block < n_blocks:
+        yield block
+        block += ceil_div(block, 10)
 
-def _search_block(k: int, visitors: pa.Table, block: pa.Table) -> pa.Table:
+
+def _open_block(k: int, block: pa.Table) -> tuple[pa.Array, Callable[[pa.RecordBatch], Matches]]:
     block = block.sort_by("id")
-    ids = block["id"].combine_chunks()
-    excluded = None
-    if "excluded" in visitors.column_names:
-        rows = pc.index_in(pc.list_flatten(visitors["excluded"]), ids).combine_chunks()
-        excluded = to_lists(rows, list_sizes(visitors["excluded"]))
-    queries, vectors = to_matrix(visitors["vector"]), to_matrix(block["vector"])
-    matches = best_matches(queries, vectors, k, excluded, visitors["floor"].to_numpy())
-    return ranked_lists(visitors, ids, matches)
+    ids, vectors = block["id"].combine_chunks(), to_matrix(block["vector"])
+
+    def search(visitors: pa.RecordBatch) -> Matches:
+        excluded = None
+        if "excluded" in visitors.column_names:
+            rows = pc.index_in(pc.list_flatten(visitors["excluded"]), ids)
+            excluded = to_lists(rows, list_sizes(visitors["excluded"]))
+        floors = visitors["floor"].to_numpy()
+        return best_matches(to_matrix(visitors["vector"]), vectors, k, excluded, floors)
+
+    return ids, search

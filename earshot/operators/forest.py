@@ -10,38 +10,34 @@ Queries, corpus and answers are shaped as in :mod:`earshot.operators.exact_searc
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.arrays import list_sizes, rows_to_lists, to_lists, to_matrix
 from earshot.functions.draws import draw
 from earshot.functions.measures import score_recall
+from earshot.functions.top_k import Matches
 from earshot.functions.trees import find_leaves, grow_tree, search_leaves
-from earshot.operators.exact_search import exact_search
+from earshot.operators.exact_search import ExactIndex
 from earshot.operators.frames import elementwise
 from earshot.operators.numbering import number_rows
-from earshot.operators.tiles import (
-    BLOCK_ROWS,
-    empty_lists,
-    merge_lists,
-    ranked_lists,
-    search_tiles,
-    visit_counts,
-)
-from earshot.session import ceil_div, task_slots
+from earshot.operators.tiles import empty_lists, merge_lists, search_tiles, visit_counts
+from earshot.session import BLOCK_ROWS, ceil_div, task_slots
 from earshot.settings import SEED, TREES
 from earshot.sources.outputs import Output
-from earshot.sources.staging import stage
+from earshot.sources.staging import stage, staging_scope
 
 LEAF_ROWS = 64
 
 _LEAVES_PER_LANDMARK = 16
+_LANDMARK_ROWS = LEAF_ROWS * _LEAVES_PER_LANDMARK
 _LANDMARK_BITS = 32
 _TRUNK_CELLS_PER_SHARD = 8
 _TRUNK_ROWS_PER_CELL = 64
@@ -54,16 +50,21 @@ _LEAVES = "shard int, tree int, leaf int, centroid array<float>, slots array<int
 class Forest:
     """A stored index.
 
-    ``vectors`` holds the corpus once, each row with its ``shard`` and its ``slot`` there. ``leaves``
-    holds the ``centroid`` and the ``slots`` of each ``leaf`` of each ``tree`` of each ``shard``.
+    ``vectors`` holds the corpus once, each row with its ``shard``. ``leaves`` holds the
+    ``centroid`` and the ``slots`` of each ``leaf`` of each ``tree`` of each ``shard``; a slot is a
+    vector's place in its shard by id.
+
+    With several shards, the ``router`` finds a query's best landmarks, which are means of adjacent
+    leaves. Landmarks that do not fit one task have a forest of their own, a thousand times smaller.
     """
 
     vectors: DataFrame
     leaves: DataFrame
+    router: ExactIndex | Forest | None
     n_vectors: int
     n_shards: int
     n_trees: int
-    origin: str | None = None
+    origin: str | None
 
     @classmethod
     def build(
@@ -73,7 +74,6 @@ class Forest:
         n_trees: int = TREES,
         seed: int = SEED,
         origin: str | None = None,
-        shard_rows: int = BLOCK_ROWS,
     ) -> Forest:
         """Grow a forest and store it in ``home``, in place of an earlier one.
 
@@ -82,22 +82,25 @@ class Forest:
         if n_trees < 1:
             raise ValueError(f"a forest needs at least one tree, not {n_trees}")
         n_vectors = corpus.count()
-        n_shards = ceil_div(n_vectors, shard_rows)
-        sharded = _assign_shards(corpus.select("id", "vector"), n_vectors, n_shards, seed)
-        slot = F.row_number().over(Window.partitionBy("shard").orderBy("id")) - 1
+        n_shards = ceil_div(n_vectors, BLOCK_ROWS.of(home.spark))
 
         home.note("forest", {})
-        vectors = home.table("vectors", sharded.select("shard", slot.alias("slot"), "id", "vector"))
+        with staging_scope():
+            sharded = _assign_shards(corpus.select("id", "vector"), n_vectors, n_shards, seed)
+            vectors = home.table("vectors", sharded.select("shard", "id", "vector"))
         leaves = home.table("leaves", _grow_leaves(vectors, n_shards, n_trees, seed))
-        sizes = {"n_vectors": n_vectors, "n_shards": n_shards, "n_trees": n_trees}
-        home.note("forest", {**sizes, "origin": origin})
-        return cls(vectors, leaves, **sizes, origin=origin)
+        router = _build_router(leaves, home, seed) if n_shards > 1 else None
+        facts = {"n_vectors": n_vectors, "n_shards": n_shards, "n_trees": n_trees, "origin": origin}
+        home.note("forest", facts)
+        return cls(vectors, leaves, router, **facts)
 
     @classmethod
     def load(cls, home: Output) -> Forest | None:
         """The forest that :meth:`build` stored in ``home``, or None if there is no complete one."""
-        facts = home.noted("forest")
-        return cls(home.read("vectors"), home.read("leaves"), **facts) if facts else None
+        if not (facts := home.noted("forest")):
+            return None
+        router = _load_router(home) if facts["n_shards"] > 1 else None
+        return cls(home.read("vectors"), home.read("leaves"), router, **facts)
 
     def first_trees(self, n_trees: int) -> Forest:
         """The smaller forest that the same seed would have grown."""
@@ -106,50 +109,58 @@ class Forest:
         return replace(self, leaves=self.leaves.where(f"tree < {n_trees}"), n_trees=n_trees)
 
     def search(self, queries: DataFrame, k: int, n_queries: int | None = None) -> DataFrame:
-        """Exactly ``k`` distinct neighbors per query (all if fewer), in their true order."""
+        """Exactly ``k`` distinct neighbors per query (all if fewer), in their true order.
+
+        An upper bound ``n_queries`` saves counting them.
+        """
         if k < 1:
             raise ValueError(f"the number of results must be positive, not {k}")
         if self.n_shards == 0:
-            return empty_lists(queries, self.vectors).drop("block")
+            return empty_lists(queries, self.vectors)
         if self.n_shards == 1:
             visits = queries.selectExpr("0 AS block", "id", "vector")
             counts = {0: queries.count() if n_queries is None else n_queries}
         else:
-            visits = self._route(queries.select("id", "vector"), k)
+            visits = self._route(queries, k, n_queries)
             counts = visit_counts(visits)
-        index = self.vectors.unionByName(self.leaves, allowMissingColumns=True)
-        search = partial(_search_shard, k, self.n_trees)
-        lists = search_tiles(visits, index.withColumnRenamed("shard", "block"), counts, k, search)
+        shards = self.vectors.unionByName(self.leaves, allowMissingColumns=True)
+        shards = shards.withColumnRenamed("shard", "block")
+        lists = search_tiles(visits, shards, counts, k, partial(_open_shard, k, self.n_trees))
         return merge_lists(lists, self.n_shards, k)
 
-    def _route(self, queries: DataFrame, k: int) -> DataFrame:
-        """Send each query to the shards of its best landmarks, which are means of nearby leaves."""
-        landmark = f"shiftleft(bigint(shard), {_LANDMARK_BITS}) + leaf DIV {_LEAVES_PER_LANDMARK}"
-        centroids = self.leaves.where("tree = 0").selectExpr(f"{landmark} AS id", "centroid AS vector")
-        landmarks = stage(elementwise(centroids, "id", "vector", "avg"))
-
+    def _route(self, queries: DataFrame, k: int, n_queries: int | None) -> DataFrame:
+        """Send each query to the shards of its best landmarks."""
         shard_rows = self.n_vectors // self.n_shards
-        most_per_shard = ceil_div(2 * (shard_rows + 1), LEAF_ROWS * _LEAVES_PER_LANDMARK)
+        most_per_shard = ceil_div(2 * (shard_rows + 1), _LANDMARK_ROWS)
         to_fill_the_list = most_per_shard * (ceil_div(k, shard_rows) - 1)
-        for_recall = 2 * self.n_trees * ceil_div(2 * k, LEAF_ROWS * _LEAVES_PER_LANDMARK)
-        nearest = exact_search(queries, landmarks, to_fill_the_list + for_recall)
+        for_recall = 2 * self.n_trees * ceil_div(2 * k, _LANDMARK_ROWS)
+        nearest = self.router.search(queries, to_fill_the_list + for_recall, n_queries)
 
         shards = f"transform(neighbors, landmark -> int(shiftright(landmark, {_LANDMARK_BITS})))"
-        routes = queries.join(nearest.selectExpr("id", f"array_distinct({shards}) AS shards"), "id")
-        return stage(routes).selectExpr("explode(shards) AS block", "id", "vector")
+        routes = stage(nearest.selectExpr("id", "vector", f"array_distinct({shards}) AS shards"))
+        return routes.selectExpr("explode(shards) AS block", "id", "vector")
 
 
-def recall_per_query(found: DataFrame, exact: DataFrame) -> DataFrame:
-    """Per query, ``n_found`` and the ``recall``: the share of those that belong in the exact list."""
-    bars = exact.selectExpr("id", "try_element_at(scores, -1) AS bar")
+def last_scores(exact: DataFrame) -> DataFrame:
+    """Per query, the ``bar`` that a result must reach to belong in its exact list."""
+    return exact.selectExpr("id", "try_element_at(scores, -1) AS bar")
+
+
+def recall_per_query(found: DataFrame, bars: DataFrame) -> DataFrame:
+    """Per query, ``n_found`` and ``recall``: the share that reaches its :func:`last_scores`."""
     recall = score_recall("scores", "bar").alias("recall")
     return found.join(bars, "id").select("id", F.expr("size(scores) AS n_found"), recall)
 
 
+def mean_recall(found: DataFrame, bars: DataFrame) -> float | None:
+    """The mean of :func:`recall_per_query`, None without any results."""
+    return recall_per_query(found, bars).selectExpr("avg(recall)").first()[0]
+
+
 def _assign_shards(corpus: DataFrame, n_vectors: int, n_shards: int, seed: int) -> DataFrame:
     """Order the corpus along a tree grown from a bounded sample, and cut it into equal shards."""
     if n_shards <= 1:
-        return corpus.withColumn("shard", F.lit(0))
+        return corpus.selectExpr("*", "0 AS shard")
     n_cells = n_shards * _TRUNK_CELLS_PER_SHARD
     wanted = min(n_cells * _TRUNK_ROWS_PER_CELL, _MOST_TRUNK_ROWS)
     drawn = corpus.where(draw(seed, "trunk", "id") < wanted / n_vectors)
@@ -162,8 +173,9 @@ def _assign_shards(corpus: DataFrame, n_vectors: int, n_shards: int, seed: int)
     def cell(vectors: pa.Array) -> pa.Array:
         return pa.array(find_leaves(levels, _direction_and_length(to_matrix(vectors), unit)))
 
-    placed = number_rows(corpus.withColumn("cell", cell("vector")), ["cell", "id"], "place").rows
-    return placed.withColumn("shard", F.expr(f"int(place * {n_shards} DIV {n_vectors})"))
+    in_cells = stage(corpus.withColumn("cell", cell("vector")))
+    placed = number_rows(in_cells, ["cell", "id"], "place").rows
+    return placed.selectExpr("*", f"int(place * {n_shards} DIV {n_vectors}) AS shard")
 
 
 def _direction_and_length(vectors: np.ndarray, unit: float) -> np.ndarray:
@@ -179,12 +191,12 @@ def _grow_leaves(vectors: DataFrame, n_shards: int, n_trees: int, seed: int) ->
 
     def grow(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
         shard, hand = divmod(key[0].as_py(), hands)
-        block = to_matrix(rows.sort_by("slot")["vector"])
+        block = to_matrix(rows.sort_by("id")["vector"])
         trees = range(hand, n_trees, hands)
         return pa.concat_tables(_leaf_table(block, shard, tree, seed) for tree in trees)
 
     tasks = f"explode(sequence(shard * {hands}, (shard + 1) * {hands} - 1)) AS task"
-    shared_out = vectors.selectExpr(tasks, "slot", "vector").repartitionById(n_shards * hands, "task")
+    shared_out = vectors.selectExpr(tasks, "id", "vector").repartitionById(n_shards * hands, "task")
     return shared_out.groupBy("task").applyInArrow(grow, _LEAVES)
 
 
@@ -203,10 +215,27 @@ def _leaf_table(block: np.ndarray, shard: int, number: int, seed: int) -> pa.Tab
     )
 
 
-def _search_shard(k: int, n_trees: int, visitors: pa.Table, index: pa.Table) -> pa.Table:
-    vectors = index.filter(index["slot"].is_valid()).sort_by("slot")
-    leaves = index.filter(index["leaf"].is_valid())
+def _build_router(leaves: DataFrame, home: Output, seed: int) -> ExactIndex | Forest:
+    landmark = f"shiftleft(bigint(shard), {_LANDMARK_BITS}) + leaf DIV {_LEAVES_PER_LANDMARK}"
+    centroids = leaves.where("tree = 0").selectExpr(f"{landmark} AS id", "centroid AS vector")
+    landmarks = home.table("landmarks", elementwise(centroids, "id", "vector", "avg"))
+    if (size := landmarks.count()) > BLOCK_ROWS.of(home.spark):
+        return Forest.build(landmarks, home.child("router"), seed=seed)
+    home.child("router").note("forest", {})
+    return ExactIndex.build(landmarks, size)
+
+
+def _load_router(home: Output) -> ExactIndex | Forest:
+    return Forest.load(home.child("router")) or ExactIndex.build(home.read("landmarks"))
+
+
+def _open_shard(
+    k: int, n_trees: int, shard: pa.Table
+) -> tuple[pa.Array, Callable[[pa.RecordBatch], Matches]]:
+    rows = shard.filter(shard["leaf"].is_null()).select(["id", "vector"]).sort_by("id")
+    leaves = shard.filter(shard["leaf"].is_valid())
     leaves = leaves.sort_by([("tree", "ascending"), ("leaf", "ascending")])
+    block, centroids = to_matrix(rows["vector"]), to_matrix(leaves["centroid"])
 
     sizes = list_sizes(leaves["slots"])[:, None]
     places = np.cumsum(sizes, axis=0) - sizes + np.minimum(np.arange(sizes.max()), sizes - 1)
@@ -214,10 +243,11 @@ def _search_shard(k: int, n_trees: int, visitors: pa.Table, index: pa.Table) ->
     # Among this many leaves, those of at least one tree hold k distinct vectors.
     n_leaves = n_trees * ceil_div(k, int(sizes.min()))
 
-    queries, block = to_matrix(visitors["vector"]), to_matrix(vectors["vector"])
-    centroids = to_matrix(leaves["centroid"])
-    matches = search_leaves(queries, block, centroids, members, n_leaves, min(k, len(block)))
-    return ranked_lists(visitors, vectors["id"].combine_chunks(), matches)
+    def search(visitors: pa.RecordBatch) -> Matches:
+        queries = to_matrix(visitors["vector"])
+        return search_leaves(queries, block, centroids, members, n_leaves, min(k, len(block)))
+
+    return rows["id"].combine_chunks(), search
 
 
 def _random(seed: int, *place: int) -> np.random.Generator:

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,7 +31,9 @@ def stack(label: str, frames: Mapping[object, DataFrame]) -> DataFrame:
     return union_all(frame.select(F.lit(key).alias(label), "*") for key, frame in frames.items())
 
 
-def one_row_each(summary: DataFrame, counts: Sequence[str], **labels: Sequence[object]) -> DataFrame:
+def one_row_each(
+    summary: DataFrame, counts: Sequence[str], **labels: Sequence[object]
+) -> DataFrame:
     """Give a grouped summary a row for every listed value of its one label column.
 
     A group without rows gets 0 in the ``counts`` columns and null in the others.
@@ -44,8 +46,8 @@ def one_row_each(summary: DataFrame, counts: Sequence[str], **labels: Sequence[o
 
 def first_rows(frame: DataFrame, order: Sequence[str | Column], limit: int) -> DataFrame:
     """The first ``limit`` rows in ``order``, with their ``pos`` from 1 as first column."""
-    # Each task keeps only its own first rows; they meet in one partition, whose ids count from 0.
-    position = F.expr("int(monotonically_increasing_id() + 1) AS pos")
+    # Each task passes on only its own first rows, and the window sees no more than the limit.
+    position = F.row_number().over(Window.orderBy(*order)).alias("pos")
     return frame.orderBy(*order).limit(limit).select(position, "*")
 
 

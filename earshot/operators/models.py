@@ -11,7 +11,7 @@ from earshot.functions.measures import predicted_count
 from earshot.functions.vectors import dot, is_usable
 from earshot.operators.exact_search import exact_search
 from earshot.operators.frames import stack
-from earshot.operators.plays import KINDS, distinct_ids
+from earshot.operators.plays import KINDS, distinct_ids, lookup_pair
 from earshot.operators.skew import lookup
 from earshot.session import side_by_side
 from earshot.settings import EXPLICIT, IMPLICIT, Setting
@@ -30,12 +30,14 @@ class FactorModel:
     @classmethod
     def stored_implicit(cls, spark: SparkSession, data: Data, dims: int) -> FactorModel:
         """The model in the ``features`` of the tables ``user_factors`` and ``track_factors``."""
-        return cls(*_stored_sides(spark, data, "features", dims), replace(IMPLICIT, rank=dims))
+        users, tracks = _stored_sides(spark, data, "features", dims)
+        return cls(users, tracks, replace(IMPLICIT, rank=dims))
 
     @classmethod
     def stored_explicit(cls, spark: SparkSession, data: Data, dims: int) -> FactorModel:
         """The model in the ``count_features`` of the same tables."""
-        return cls(*_stored_sides(spark, data, "count_features", dims), replace(EXPLICIT, rank=dims))
+        users, tracks = _stored_sides(spark, data, "count_features", dims)
+        return cls(users, tracks, replace(EXPLICIT, rank=dims))
 
     @classmethod
     def load(cls, home: Output) -> FactorModel:
@@ -45,7 +47,7 @@ class FactorModel:
         return cls(home.read("users"), home.read("tracks"), Setting(**setting))
 
     def save(self, home: Output) -> FactorModel:
-        """Store vectors and setting in place of an earlier model, and return the model as stored."""
+        """Store vectors and setting in place of an earlier model; return the model as stored."""
         sides = {"users": self.users, "tracks": self.tracks}
         columns = ("id", "CAST(vector AS array<float>) AS vector")
         home.note("setting", {})
@@ -69,9 +71,9 @@ class FactorModel:
 
         A row whose user or track has no vector is a cold start. It gets nulls, or is dropped.
         """
-        how = {"null": "left", "drop": "inner"}[cold]
-        rows = lookup(plays, self.users.toDF("user_id", "user_vector"), "user_id", how)
-        rows = lookup(rows, self.tracks.toDF("track_id", "track_vector"), "track_id", how)
+        users = self.users.toDF("user_id", "user_vector")
+        tracks = self.tracks.toDF("track_id", "track_vector")
+        rows = lookup_pair(plays, users, tracks, {"null": "left", "drop": "inner"}[cold])
         score = dot("user_vector", "track_vector", self.setting.rank)
         scored = rows.select(*plays.columns, score.alias("score"))
         return scored.withColumn("prediction", predicted_count("score"))
@@ -89,7 +91,7 @@ class FactorModel:
 
 
 def stored_vectors(factors: DataFrame, kind: str, column: str, dims: int) -> DataFrame:
-    """``id`` and ``vector`` of the users or tracks with a usable vector in a stored factor table."""
+    """``id`` and ``vector`` of the users or tracks with a usable vector in a factor table."""
     usable = factors.where(is_usable(column, dims))
     return usable.selectExpr(f"{kind}_id AS id", f"{column} AS vector")
 
@@ -105,7 +107,7 @@ def on_tracks(plays: DataFrame, tracks: DataFrame) -> DataFrame:
 
 
 def exclusions(heard: DataFrame, audience: DataFrame | None = None) -> DataFrame:
-    """Heard pairs in the form in which a search excludes them, of the ``audience`` only if given."""
+    """Heard pairs as a search excludes them, of the ``audience`` only if one is given."""
     if audience is not None:
         heard = lookup(heard, distinct_ids(audience, "user"), "user_id", "semi")
     return heard.selectExpr("user_id AS id", "track_id AS neighbor")

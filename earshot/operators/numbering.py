@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.vectors import number_array
+from earshot.functions.vectors import array_literal
 from earshot.sources.staging import stage
 
 # Spark's increasing ids hold the row's place in its partition in this many low bits.
@@ -44,11 +44,12 @@ def number_rows(
     rows_before = _running({index: size for index, size, _ in totals})
     weight_before = _running({index: total or 0 for index, _, total in totals})
 
-    added = {name: number_array(rows_before, "bigint")[F.col("_range")] + F.col("_place")}
+    added = [f"{array_literal(rows_before, 'bigint')}[_range] + _place AS {name}"]
     if weight:
-        within = F.sum(weight).over(Window.partitionBy("_range").orderBy("_place"))
-        added[f"running_{weight}"] = number_array(weight_before, "bigint")[F.col("_range")] + within
-    rows = placed.withColumns(added).drop("_range", "_place")
+        within = f"sum({weight}) OVER (PARTITION BY _range ORDER BY _place)"
+        before = f"{array_literal(weight_before, 'bigint')}[_range]"
+        added.append(f"{before} + {within} AS running_{weight}")
+    rows = placed.selectExpr("* EXCEPT (_range, _place)", *added)
     return Numbered(rows, rows_before[-1], weight_before[-1])
 
 

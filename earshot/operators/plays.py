@@ -49,11 +49,17 @@ def pair_totals(plays: DataFrame) -> DataFrame:
     )
 
 
+def lookup_pair(
+    plays: DataFrame, users: DataFrame, tracks: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Join plays to a table per user and to one per track, each keyed by its first column."""
+    with_users = lookup(plays, users, users.columns[0], how)
+    return lookup(with_users, tracks, tracks.columns[0], how, like=plays)
+
+
 def known_to(plays: DataFrame, train: DataFrame) -> DataFrame:
     """The rows whose user and track both occur in ``train``."""
-    for kind in KINDS:
-        plays = lookup(plays, distinct_ids(train, kind), f"{kind}_id", "semi")
-    return plays
+    return lookup_pair(plays, *(distinct_ids(train, kind) for kind in KINDS), "semi")
 
 
 def track_audiences(plays: DataFrame) -> DataFrame:

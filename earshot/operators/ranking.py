@@ -1,24 +1,65 @@
 """How well ranked lists of tracks match what their users really played.
 
-Lists are frames with one row per ``user_id`` and an array of ``tracks``, best first. Truth is a
-frame of distinct ``user_id`` and ``track_id``, and further columns in it, such as ``split``, are
-judged apart. Each true track looks up its own first place in the list. So lists are not unnested,
-a track that is listed twice hits once, and no user gathers more than a list's worth of values.
+Lists are frames with one row per ``user_id`` and an array of ``tracks``, best first. A user's true
+tracks are the distinct ones among their held-out plays. Each true track looks up its own first
+place in the list. So lists are not unnested, a track that is listed twice hits once, and no user
+gathers more than a list's worth of values.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.measures import average_precision, hits_within
+from earshot.operators.exact_search import ExactIndex
 from earshot.operators.frames import first_rows, one_row_each
 from earshot.operators.models import FactorModel
-from earshot.operators.plays import track_audiences
+from earshot.operators.plays import distinct_ids, distinct_pairs
 from earshot.operators.skew import lookup
+from earshot.operators.training import TrainingSet
+from earshot.settings import LIST_LENGTH
+from earshot.sources.staging import stage
 from earshot.sources.tables import HELD_OUT
 
 
+@dataclass(frozen=True)
+class RankingTest:
+    """A held-out split, prepared once to judge any number of models of one training set.
+
+    Only plays whose user and track the training set knows take part.
+    """
+
+    truth: DataFrame
+    users: DataFrame
+    n_users: int
+    n_tracks: int
+
+    @classmethod
+    def of(cls, held_out: DataFrame, training: TrainingSet) -> RankingTest:
+        """Number the held-out plays as the training set does."""
+        truth = stage(distinct_pairs(training.dictionaries.renumber(held_out)))
+        users = stage(distinct_ids(truth, "user"))
+        return cls(truth, users, users.count(), training.n_tracks)
+
+    def measure(self, model: FactorModel, k: int = LIST_LENGTH) -> dict[str, Any]:
+        """The :func:`mean_measures` of the model's best ``k`` tracks, heard ones included."""
+        queries = model.users.join(self.users.toDF("id"), "id", "semi")
+        found = ExactIndex.build(model.tracks, self.n_tracks).search(queries, k, self.n_users)
+        return self._summary(place_in_list(self.truth, recommended_tracks(found)), k)
+
+    def measure_chart(self, shared: DataFrame, k: int = LIST_LENGTH) -> dict[str, Any]:
+        """The :func:`mean_measures` of giving everyone the same numbered :func:`chart`."""
+        return self._summary(lookup(self.truth, shared, "track_id", "left"), k)
+
+    @staticmethod
+    def _summary(placed: DataFrame, k: int) -> dict[str, Any]:
+        return mean_measures(_judge(placed, k), k).first().asDict()
+
+
 def served_tracks(served: DataFrame) -> DataFrame:
     """Stored recommendations as lists. Null entries keep their place, and a null list is empty."""
     return served.selectExpr("user_id", "coalesce(recommendations.track_id, array()) AS tracks")
@@ -29,37 +70,41 @@ def recommended_tracks(recommendations: DataFrame) -> DataFrame:
     return recommendations.selectExpr("id AS user_id", "neighbors AS tracks")
 
 
-def chart(plays: DataFrame, k: int) -> DataFrame:
-    """``pos`` and ``track_id`` of the ``k`` tracks with most listeners, ties by id."""
-    audiences = track_audiences(plays).select("track_id", "listeners")
+def chart(audiences: DataFrame, k: int) -> DataFrame:
+    """The ``k`` tracks with most ``listeners``, ties by ``track_id``, with their ``pos``."""
     return first_rows(audiences, [F.desc("listeners"), "track_id"], k).drop("listeners")
 
 
-def place_in_list(plays: DataFrame, lists: DataFrame) -> DataFrame:
+def place_in_list(plays: DataFrame, lists: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """The rows of users who have a list, with its length ``n_listed`` and the track's ``pos``.
 
-    ``pos`` counts from 1 and is null if the track is not listed.
+    ``pos`` counts from 1 and is null if the track is not listed. ``like`` is as for a lookup.
     """
-    return lookup(plays, lists, "user_id").selectExpr(
+    return lookup(plays, lists, "user_id", like=like).selectExpr(
         *plays.columns,
         "bigint(size(tracks)) AS n_listed",
         "nullif(int(array_position(tracks, track_id)), 0) AS pos",
     )
 
 
-def judge_lists(lists: DataFrame, truth: DataFrame, k: int) -> DataFrame:
-    """Per user with a list and a true track: ``n_true``, ``hit_positions`` and both measures."""
-    return _judge(place_in_list(truth, lists), k)
+def judge_lists(lists: DataFrame, held_out: DataFrame, k: int, *groups: str) -> DataFrame:
+    """Per user with a list and a true track: ``n_true``, ``hit_positions`` and both measures.
+
+    Plays that differ in the ``groups`` columns, such as ``split``, are judged apart.
+    """
+    return _judge(place_in_list(distinct_pairs(held_out, *groups), lists, like=held_out), k)
 
 
-def judge_chart(shared: DataFrame, truth: DataFrame, k: int) -> DataFrame:
+def judge_chart(shared: DataFrame, held_out: DataFrame, k: int, *groups: str) -> DataFrame:
     """As :func:`judge_lists`, when everyone is given the same :func:`chart`."""
-    return _judge(lookup(truth, shared, "track_id", "left"), k)
+    truth = distinct_pairs(held_out, *groups)
+    return _judge(lookup(truth, shared, "track_id", "left", like=held_out), k)
 
 
-def judge_model(model: FactorModel, truth: DataFrame, k: int) -> DataFrame:
-    """As :func:`judge_lists`, for the model's best ``k`` tracks, heard ones included."""
-    return judge_lists(recommended_tracks(model.recommend(k, audience=truth)), truth, k)
+def judge_model(model: FactorModel, held_out: DataFrame, k: int, *groups: str) -> DataFrame:
+    """As :func:`judge_lists`, for the model's best ``k``. Only tracks that it knows can be true."""
+    lists = recommended_tracks(model.recommend(k, audience=held_out))
+    return judge_lists(lists, model.on_known_tracks(held_out), k, *groups)
 
 
 def with_measures(hits: DataFrame, k: int) -> DataFrame:
@@ -76,7 +121,7 @@ def with_measures(hits: DataFrame, k: int) -> DataFrame:
 
 
 def mean_measures(judged: DataFrame, k: int, *groups: str) -> DataFrame:
-    """``n_users``, mean ``precision_at_<k>`` and ``mean_ap`` per value of the ``groups`` columns."""
+    """``n_users``, mean ``precision_at_<k>`` and ``mean_ap`` per value of the ``groups``."""
     return judged.groupBy(*groups).agg(
         F.expr("count(*) AS n_users"),
         F.expr(f"avg(precision_at_{k}) AS precision_at_{k}"),

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.operators.frames import literal_rows
-from earshot.session import ceil_div, task_slots
+from earshot.session import KEY_ROWS, ceil_div, task_slots
 
-PIECE_ROWS = 10_000
-MOST_HOT_KEYS = 1_000
-_ROWS_PER_SAMPLED_ROW = 100
+MOST_HOT_KEYS = 10_000
+_SAMPLED_PER_PIECE = 100
 
 
 @dataclass(frozen=True)
@@ -27,10 +26,11 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, key: str) -> HotKeys:
-        """Look for values of ``key``, null included, with more than ``PIECE_ROWS`` rows."""
+        """Look for values of ``key``, null included, with more rows than one task should get."""
         spark = rows.sparkSession
-        per_piece = PIECE_ROWS // _ROWS_PER_SAMPLED_ROW
-        sampled = rows.select(F.xxhash64(key).alias("hash")).sample(1 / _ROWS_PER_SAMPLED_ROW, 0)
+        piece_rows = KEY_ROWS.of(spark)
+        per_piece = min(piece_rows, _SAMPLED_PER_PIECE)
+        sampled = rows.selectExpr(f"xxhash64({key}) AS hash").sample(per_piece / piece_rows, 0)
         frequent = sampled.groupBy("hash").count().where(f"count > {per_piece}")
         hottest = frequent.orderBy(F.desc("count")).limit(MOST_HOT_KEYS).collect()
         most = 4 * max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -49,14 +49,18 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows`` to a ``table`` with at most one row per ``key``: inner, left, semi or anti.
 
-    Spark broadcasts a table that is small enough. Otherwise the rows of each hot key are spread
-    over several tasks, and each of these gets a copy of the key's table row.
+    Spark broadcasts a side that is small enough. Otherwise the rows of each hot key are spread over
+    several tasks, and each of these gets a copy of the key's table row. If ``rows`` are costly to
+    compute, name the frame that they stem from as ``like``, and hot keys are looked for there.
     """
     columns = _joined_columns(rows, table, key, how)
-    if fits_broadcast(table) or fits_broadcast(rows) or not (hot := HotKeys.find(rows, key)).pieces:
+    like = rows if like is None else like
+    if fits_broadcast(table) or fits_broadcast(like) or not (hot := HotKeys.find(like, key)).pieces:
         return rows.join(table, key, how).select(columns)
     # The partition number spreads exact copies too, and unlike a random salt it survives a retry.
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "_pieces").cast("int")

@@ -1,14 +1,15 @@
 """How both kinds of search divide their work among tasks.
 
 The corpus is cut into blocks of bounded size, and each query visits only some of them. A tile is
-one block with a bounded share of its visitors. A task turns a tile into one short ranked list per
-visitor, so single pairs of query and vector never become rows.
+one block with a share of its visitors. A task holds the block, lets the visitors stream past, and
+gives each one short ranked list, so single pairs of query and vector never become rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from itertools import accumulate
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,18 +18,20 @@ from pyspark.sql import functions as F
 
 from earshot.functions.arrays import to_lists
 from earshot.functions.top_k import Matches
-from earshot.functions.vectors import number_array
+from earshot.functions.vectors import array_literal
 from earshot.session import ceil_div, task_slots
 
-BLOCK_ROWS = 1 << 17
+ANSWER = ("id", "vector", "neighbors", "scores")
 
-_FEWEST_TILE_QUERIES = 1 << 7
-_MOST_TILE_QUERIES = 1 << 17
-_MOST_TILE_RESULTS = 1 << 22
-_BATCH_RESULTS = 1 << 16
+_FEWEST_TILE_VISITORS = 1 << 8
+_MOST_TILE_VISITORS = 1 << 17
+_RESULTS_IN_MEMORY = 1 << 20
+_RESULTS_PER_BATCH = 1 << 16
+_COPIES_PER_TASK = 16
 _LISTS_PER_MERGE = 64
 
-TileSearch = Callable[[pa.Table, pa.Table], pa.Table]
+# Takes the rows of a block. Gives its ids in ascending order, and a search among them.
+OpenBlock = Callable[[pa.Table], tuple[pa.Array, Callable[[pa.RecordBatch], Matches]]]
 
 
 def visit_counts(visits: DataFrame) -> dict[int, int]:
@@ -37,89 +40,120 @@ def visit_counts(visits: DataFrame) -> dict[int, int]:
 
 
 def search_tiles(
-    visits: DataFrame, blocks: DataFrame, counts: Mapping[int, int], k: int, search: TileSearch
+    visits: DataFrame, blocks: DataFrame, counts: Mapping[int, int], k: int, open_block: OpenBlock
 ) -> DataFrame:
-    """Call ``search(visitors, block rows)`` for each tile; it answers with :func:`ranked_lists`.
+    """The answer to each visit within its ``block``. Both frames have ``block`` and ``id``.
 
-    Both frames have the columns ``block`` and ``id``. A block is copied to as many tiles as its
-    entry in ``counts`` calls for, so one that every query visits is no slower than the others.
+    ``counts`` says at most how many visitors each block has. A block is copied to as many tiles as
+    that calls for, so one that every query visits is no slower than the others.
     """
-    schema = list_schema(visits, blocks)
     if not any(counts.values()):
-        return empty_lists(visits, blocks)
-    size = _tile_size(sum(counts.values()), k, task_slots(visits.sparkSession))
+        return empty_lists(visits, blocks).selectExpr("0 AS block", "*")
+    size = _tile_size(sum(counts.values()), task_slots(visits.sparkSession))
     tiles = [ceil_div(counts.get(block, 0), size) for block in range(max(counts) + 1)]
-    first = F.get(number_array(accumulate(tiles, initial=0), "int"), F.col("block"))
-    several = F.get(number_array(tiles, "int"), F.col("block"))
-
-    visitors = visits.withColumn("tile", first + F.pmod(F.hash("id"), several))
-    copies = blocks.where(several > 0)
-    copies = copies.withColumn("tile", F.explode(F.sequence(first, first + several - 1)))
-    left, right = (side.repartitionById(sum(tiles), "tile") for side in (visitors, copies))
-
-    def search_tile(visitors: pa.Table, block: pa.Table) -> pa.Table:
-        return search(visitors, block) if visitors.num_rows else pa.table({})
-
-    return left.groupBy("tile").cogroup(right.groupBy("tile")).applyInArrow(search_tile, schema)
-
-
-def ranked_lists(visitors: pa.Table, ids: pa.Array, matches: Matches) -> pa.Table:
-    """A tile's answer, from the matches of its visitors among block rows with these ``ids``."""
-    found, scores = matches
-    step = max(1, _BATCH_RESULTS // found.shape[1])
-    neighbor_lists, score_lists = [], []
-    for start in range(0, len(found), step):
-        part = slice(start, start + step)
-        filled = scores[part] > -np.inf
-        neighbor_lists.append(to_lists(ids.take(found[part][filled]), filled.sum(axis=1)))
-        score_lists.append(to_lists(scores[part][filled], filled.sum(axis=1)))
-    return pa.table(
-        {
-            "id": visitors["id"],
-            "block": visitors["block"],
-            "neighbors": pa.chunked_array(neighbor_lists),
-            "scores": pa.chunked_array(score_lists),
-        }
-    )
+    first = f"get({array_literal(accumulate(tiles, initial=0), 'int')}, block)"
+    several = f"get({array_literal(tiles, 'int')}, block)"
 
+    visitors = visits.selectExpr(
+        f"{first} + pmod(hash(id), {several}) AS tile", "struct(*) AS visitor", "NULL AS member"
+    )
+    members = blocks.where(f"{several} > 0")
+    if max(tiles) > _COPIES_PER_TASK:
+        # Otherwise the one task that reads a popular block would have to make all its copies.
+        members = members.repartition(ceil_div(sum(tiles), _COPIES_PER_TASK), *members.columns)
+    copies = members.selectExpr(
+        f"explode(sequence({first}, {first} + {several} - 1)) AS tile",
+        "NULL AS visitor",
+        "struct(* EXCEPT (block)) AS member",
+    )
+    rows = copies.union(visitors).repartitionById(sum(tiles), "tile")
+    rows = rows.sortWithinPartitions(F.expr("member IS NULL")).drop("tile")
 
-def list_schema(queries: DataFrame, corpus: DataFrame) -> str:
-    """The columns of :func:`ranked_lists`."""
-    query_id, corpus_id = dict(queries.dtypes)["id"], dict(corpus.dtypes)["id"]
-    return f"id {query_id}, block int, neighbors array<{corpus_id}>, scores array<double>"
+    query, neighbor = dict(visits.dtypes), dict(blocks.dtypes)
+    schema = (
+        f"block int, id {query['id']}, vector {query['vector']}, "
+        f"neighbors array<{neighbor['id']}>, scores array<double>"
+    )
+    return rows.mapInArrow(partial(_search_tile, open_block, k), schema)
 
 
 def empty_lists(queries: DataFrame, corpus: DataFrame) -> DataFrame:
     """An answer without results for each query."""
     neighbors = f"CAST(array() AS array<{dict(corpus.dtypes)['id']}>) AS neighbors"
-    return queries.selectExpr("id", "0 AS block", neighbors, "array_repeat(0D, 0) AS scores")
+    return queries.selectExpr("id", "vector", neighbors, "array_repeat(0D, 0) AS scores")
 
 
 def merge_lists(lists: DataFrame, n_blocks: int, k: int) -> DataFrame:
-    """Each query's best ``k`` over its lists from all blocks, merging a bounded number at a time."""
+    """Each query's best ``k`` over its lists from up to ``n_blocks`` blocks, numbered from 0.
+
+    Only a bounded number of lists meet at a time, however many blocks a query has visited.
+    """
     if n_blocks <= 1:
-        return lists.drop("block")
+        return lists.select(*ANSWER)
     entries = "zip_with(scores, neighbors, (score, id) -> struct(-score AS lack, id AS id))"
-    lists = lists.selectExpr("id", "block", f"{entries} AS entries")
+    lists = lists.selectExpr("id", "vector", "block", f"{entries} AS entries")
     while n_blocks > 1:
         lists = lists.groupBy("id", F.expr(f"block DIV {_LISTS_PER_MERGE} AS block")).agg(
-            F.expr(f"slice(sort_array(flatten(collect_list(entries))), 1, {k}) AS entries")
+            F.expr("any_value(vector) AS vector"),
+            F.expr(f"slice(sort_array(flatten(collect_list(entries))), 1, {k}) AS entries"),
         )
         n_blocks = ceil_div(n_blocks, _LISTS_PER_MERGE)
     scores = "transform(entries, entry -> 0D - entry.lack) AS scores"
-    return lists.selectExpr("id", "entries.id AS neighbors", scores)
+    return lists.selectExpr("id", "vector", "entries.id AS neighbors", scores)
+
+
+def without_self(lists: DataFrame, k: int) -> DataFrame:
+    """The first ``k`` results other than the query itself, from a search for one more."""
+    others = f"slice(filter(arrays_zip(neighbors, scores), found -> found.neighbors != id), 1, {k})"
+    kept = lists.selectExpr("id", "vector", f"{others} AS others")
+    return kept.select("id", "vector", "others.neighbors", "others.scores")
 
 
 def flatten_lists(lists: DataFrame, query: str, neighbor: str) -> DataFrame:
     """Search results as one row per place: ``query``, ``pos`` from 1, ``neighbor``, ``score``."""
     places = lists.selectExpr("id", "posexplode(arrays_zip(neighbors, scores)) AS (place, entry)")
     return places.selectExpr(
-        f"id AS {query}", "place + 1 AS pos", f"entry.neighbors AS {neighbor}", "entry.scores AS score"
+        f"id AS {query}",
+        "place + 1 AS pos",
+        f"entry.neighbors AS {neighbor}",
+        "entry.scores AS score",
     )
 
 
-def _tile_size(n_visits: int, k: int, slots: int) -> int:
-    """The number of visitors per tile that fills whole waves of tasks within the memory bound."""
-    most = max(1, min(_MOST_TILE_QUERIES, _MOST_TILE_RESULTS // k))
-    waves = ceil_div(n_visits, slots * most)
-    return max(ceil_div(n_visits, slots * waves), min(most, _FEWEST_TILE_QUERIES))
+def _tile_size(n_visits: int, slots: int) -> int:
+    """The number of visitors per tile that fills whole waves of tasks of bounded length."""
+    waves = ceil_div(n_visits, slots * _MOST_TILE_VISITORS)
+    return max(ceil_div(n_visits, slots * waves), _FEWEST_TILE_VISITORS)
+
+
+def _search_tile(
+    open_block: OpenBlock, k: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Gather the block's members, which come first, and then answer the visitors in turn."""
+    members = []
+    for batch in batches:
+        members.append(batch["member"].drop_null())
+        if batch["member"].null_count:
+            ids, search = open_block(pa.Table.from_struct_array(pa.chunked_array(members)))
+            for visitors in _visitors(chain([batch], batches), ceil_div(_RESULTS_IN_MEMORY, k)):
+                yield from _ranked_lists(visitors, ids, search(visitors))
+
+
+def _visitors(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        visitors = batch["visitor"].drop_null()
+        for start in range(0, len(visitors), most):
+            yield pa.RecordBatch.from_struct_array(visitors[start : start + most])
+
+
+def _ranked_lists(
+    visitors: pa.RecordBatch, ids: pa.Array, matches: Matches
+) -> Iterator[pa.RecordBatch]:
+    step = ceil_div(_RESULTS_PER_BATCH, max(1, matches[0].shape[1]))
+    for start in range(0, len(visitors), step):
+        found, scores = (matrix[start : start + step] for matrix in matches)
+        filled = scores > -np.inf
+        sizes = filled.sum(axis=1)
+        lists = visitors[start : start + step].select(["block", "id", "vector"])
+        lists = lists.append_column("neighbors", to_lists(ids.take(found[filled]), sizes))
+        yield lists.append_column("scores", to_lists(scores[filled], sizes))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import deque
 from dataclasses import dataclass
-from math import isqrt
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
@@ -13,18 +12,19 @@ from pyspark.sql import functions as F
 from earshot.functions.draws import draw
 from earshot.operators.alternating import sweeps
 from earshot.operators.dictionaries import Dictionaries
+from earshot.operators.frames import literal_rows
 from earshot.operators.models import FactorModel
-from earshot.operators.plays import KINDS, PAIR, distinct_pairs, pair_totals
+from earshot.operators.plays import KINDS, PAIR, pair_totals
 from earshot.operators.sampling import split_rows, split_sizes
-from earshot.session import ceil_div, side_by_side, together
+from earshot.session import ID_RATINGS, ceil_div, side_by_side, task_slots, together
 from earshot.settings import Setting
 from earshot.sources.staging import stage
 
-# Spark ML holds all rows of one user or track in one task, and numbers ids with 32 bits.
-MOST_ROWS_OF_ONE_ID = 1 << 20
+# Spark ML numbers ids with 32 bits.
 _MOST_IDS = 1 << 31
 
-_MOST_BLOCK_ROWS = 1 << 22
+_FEWEST_BLOCK_RATINGS = 1 << 14
+_MOST_BLOCK_RATINGS = 1 << 22
 _CHECKPOINT_INTERVAL = 5
 
 
@@ -34,40 +34,53 @@ class TrainingSet:
 
     The models that it fits know users and tracks by number, which is the cheaper way to evaluate
     them. :meth:`labelled` gives a model its original ids back.
+
+    No user or track has more than ``most_rows`` rows or ``most_pairs`` pairs.
     """
 
     dictionaries: Dictionaries
     pairs: DataFrame
     n_rows: int
     n_pairs: int
-    suits_spark_ml: bool
+    n_users: int
+    n_tracks: int
+    most_rows: int
+    most_pairs: int
 
     @classmethod
     def of(cls, plays: DataFrame, dictionaries: Dictionaries | None = None) -> TrainingSet:
-        """Number the plays by the given dictionaries, or else by their own."""
+        """Number the plays by dictionaries that were fitted to at least these, or else to them.
+
+        The plays are read several times, so stage them if they are costly to compute.
+        """
         dictionaries = dictionaries or Dictionaries.fit(plays)
-        numbered = dictionaries.renumber(plays.select(*PAIR, "count"))
-        pairs = stage(pair_totals(numbered))
-        (n_rows, n_pairs), (heaviest, last) = together(
+        pairs = stage(pair_totals(dictionaries.renumber(plays.select(*PAIR, "count"))))
+        sizes = (f"max(idx + 1) FILTER (WHERE kind = '{kind}')" for kind in KINDS)
+        (n_rows, n_pairs), (n_users, n_tracks, most_rows) = together(
             plays.sparkSession,
             pairs.selectExpr("sum(n_rows)", "count(*)").fillna(0).first,
-            dictionaries.entries().selectExpr("max(n_rows)", "max(idx)").fillna(0).first,
+            dictionaries.entries().selectExpr(*sizes, "max(n_rows)").fillna(0).first,
         )
-        suits = n_pairs > 0 and heaviest <= MOST_ROWS_OF_ONE_ID and last < _MOST_IDS
-        return cls(dictionaries, pairs, n_rows, n_pairs, suits)
+        heavy = most_rows > ID_RATINGS.of(plays.sparkSession)
+        most_pairs = _most_pairs(pairs) if heavy else most_rows
+        return cls(dictionaries, pairs, n_rows, n_pairs, n_users, n_tracks, most_rows, most_pairs)
 
-    def fit(self, setting: Setting, seed: int) -> FactorModel:
-        """Fit by alternating least squares from a random start.
+    def fit(self, setting: Setting, seed: int, at_once: int = 1) -> FactorModel:
+        """Fit by alternating least squares from a random start, as one of ``at_once`` fits.
 
-        Spark ML does the work where it can. Data that would overload one of its tasks goes through
-        :mod:`earshot.operators.alternating`, which minimises the same loss.
+        Spark ML does the work where it can. It holds all ratings of one id in one task, so data
+        with too many goes through :mod:`earshot.operators.alternating`, which has the same loss.
         """
-        solver = self._fit_with_spark_ml if self.suits_spark_ml else self._fit_with_divided_ids
-        return FactorModel(*solver(setting, seed), setting)
-
-    def truth(self, held_out: DataFrame) -> DataFrame:
-        """The distinct numbered pairs of a held-out split whose user and track are known."""
-        return stage(distinct_pairs(self.dictionaries.renumber(held_out)))
+        spark = self.pairs.sparkSession
+        heaviest = self.most_pairs if setting.implicit else self.most_rows
+        if not self.n_pairs:
+            empty = literal_rows(spark, [], "id bigint, vector array<float>")
+            users, tracks = empty, empty
+        elif heaviest > ID_RATINGS.of(spark) or max(self.n_users, self.n_tracks) > _MOST_IDS:
+            users, tracks = self._fit_with_divided_ids(setting, seed)
+        else:
+            users, tracks = self._fit_with_spark_ml(setting, seed, at_once)
+        return FactorModel(users, tracks, setting)
 
     def labelled(self, model: FactorModel) -> FactorModel:
         """The model with the original ids in place of the numbers."""
@@ -84,13 +97,15 @@ class TrainingSet:
         known = tracks.join(self.dictionaries.side("track"), F.expr("id = track_id"))
         return known.selectExpr("track_idx AS id", "vector")
 
-    def _fit_with_spark_ml(self, setting: Setting, seed: int) -> list[DataFrame]:
+    def _fit_with_spark_ml(self, setting: Setting, seed: int, at_once: int) -> list[DataFrame]:
+        spark = self.pairs.sparkSession
         # Repeats of a pair weigh on the explicit loss just as that many copies of their mean do.
-        rating = "count" if setting.implicit else "explode(array_repeat(count / n_rows, int(n_rows)))"
-        n_blocks = _block_count(self.n_pairs if setting.implicit else self.n_rows)
+        copies = "explode(array_repeat(count / n_rows, int(n_rows)))"
+        rating, size = ("count", self.n_pairs) if setting.implicit else (copies, self.n_rows)
         ratings = self.pairs.selectExpr(
             "int(user_id) AS user", "int(track_id) AS item", f"{rating} AS rating"
         )
+        n_blocks = _block_count(size, ceil_div(task_slots(spark), at_once))
         fitted = ALS(
             rank=setting.rank,
             regParam=setting.reg_param,
@@ -103,17 +118,16 @@ class TrainingSet:
             checkpointInterval=_CHECKPOINT_INTERVAL,
             seed=seed,
         ).fit(ratings)
-        factors = (fitted.userFactors.toDF("id", "vector"), fitted.itemFactors.toDF("id", "vector"))
-        widened = (side.withColumn("id", F.expr("bigint(id)")) for side in factors)
-        return side_by_side(ratings.sparkSession, stage, widened)
+        factors = (fitted.userFactors, fitted.itemFactors)
+        vectors = (side.selectExpr("bigint(id) AS id", "features AS vector") for side in factors)
+        return side_by_side(spark, stage, vectors)
 
     def _fit_with_divided_ids(self, setting: Setting, seed: int) -> list[DataFrame]:
         numbers = [draw(seed, f"start {i}", "id") / setting.rank**0.5 for i in range(setting.rank)]
         tracks = self.dictionaries.side("track").selectExpr("track_idx AS id")
         start = tracks.withColumn("vector", F.array(numbers))
         (last,) = deque(sweeps(self.pairs, start, setting), maxlen=1)
-        narrowed = F.expr("CAST(vector AS array<float>)")
-        return [side.withColumn("vector", narrowed) for side in (last.users, last.tracks)]
+        return [side.selectExpr("id", "CAST(vector AS array<float>) AS vector") for side in last]
 
 
 @dataclass(frozen=True)
@@ -140,7 +154,12 @@ class Holdout:
         return self.held_out.where(F.col("split") == split).drop("split")
 
 
-def _block_count(n_rows: int) -> int:
-    """It follows from the data alone, because the random start of Spark ML depends on it."""
-    balanced = 1 << max(1, isqrt(n_rows // 2000).bit_length() - 1)
-    return max(balanced, ceil_div(n_rows, _MOST_BLOCK_ROWS))
+def _most_pairs(pairs: DataFrame) -> int:
+    ids = pairs.selectExpr("posexplode(array(user_id, track_id)) AS (side, id)")
+    return ids.groupBy("side", "id").count().selectExpr("coalesce(max(count), 0)").first()[0]
+
+
+def _block_count(n_ratings: int, slots: int) -> int:
+    """As few blocks as keep the slots busy and fit in memory: each one adds to the shuffles."""
+    busy = min(slots, n_ratings // _FEWEST_BLOCK_RATINGS)
+    return max(2, busy, ceil_div(n_ratings, _MOST_BLOCK_RATINGS))

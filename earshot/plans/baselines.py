@@ -6,21 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.measures import rmse
-from earshot.operators.frames import one_row_each, stack
-from earshot.operators.plays import KINDS, distinct_pairs, known_to, usable
-from earshot.operators.ranking import chart, judge_chart, judge_model, mean_measures, split_measures
+from earshot.operators.frames import literal_rows, one_row_each
+from earshot.operators.plays import KINDS, known_to, track_audiences, usable
+from earshot.operators.ranking import RankingTest, chart, judge_chart, split_measures
 from earshot.operators.skew import lookup
 from earshot.operators.training import TrainingSet
-from earshot.session import side_by_side
+from earshot.session import together
 from earshot.settings import EXPLICIT, IMPLICIT, LIST_LENGTH, SEED
 from earshot.sources.tables import HELD_OUT, Data, read_tables, read_train_and_held_out
 
+_COMPARED = ("implicit", "explicit", "popular")
+
 
 def popularity_baseline(spark: SparkSession, data: Data, *, k: int = LIST_LENGTH) -> DataFrame:
     """Score giving everyone the ``k`` tracks with most listeners, on both held-out splits."""
     train, held_out = map(usable, read_train_and_held_out(spark, data))
-    truth = distinct_pairs(known_to(held_out, train), "split")
-    return split_measures(judge_chart(chart(train, k), truth, k), k)
+    top = chart(track_audiences(train).drop("plays"), k)
+    return split_measures(judge_chart(top, known_to(held_out, train), k, "split"), k)
 
 
 def average_baseline_rmse(spark: SparkSession, data: Data) -> DataFrame:
@@ -42,13 +44,22 @@ def compare_models(
     spark: SparkSession, data: Data, *, k: int = LIST_LENGTH, seed: int = SEED
 ) -> DataFrame:
     """Compare the implicit model, the explicit model and popularity on the same test users."""
-    train, test = map(usable, read_tables(spark, data, "plays_train", "plays_test"))
+    train, held_out = map(usable, read_tables(spark, data, "plays_train", "plays_test"))
     training = TrainingSet.of(train)
-    truth = training.truth(test)
-    implicit, explicit = side_by_side(
-        spark, lambda setting: judge_model(training.fit(setting, seed), truth, k), (IMPLICIT, EXPLICIT)
+    test, implicit, explicit = together(
+        spark,
+        lambda: RankingTest.of(held_out, training),
+        lambda: training.fit(IMPLICIT, seed),
+        lambda: training.fit(EXPLICIT, seed),
+    )
+    audiences = training.pairs.groupBy("track_id").count().toDF("track_idx", "listeners")
+    top = chart(audiences.join(training.dictionaries.side("track"), "track_idx"), k)
+    measures = together(
+        spark,
+        lambda: test.measure(implicit, k),
+        lambda: test.measure(explicit, k),
+        lambda: test.measure_chart(top.selectExpr("pos", "track_idx AS track_id"), k),
     )
-    top = chart(train, k).join(training.dictionaries.side("track"), "track_id")
-    popular = judge_chart(top.selectExpr("pos", "track_idx AS track_id"), truth, k)
-    judged = {"implicit": implicit, "explicit": explicit, "popular": popular}
-    return stack("model", {model: mean_measures(users, k) for model, users in judged.items()})
+    rows = [(model, *own.values()) for model, own in zip(_COMPARED, measures)]
+    schema = f"model string, n_users bigint, precision_at_{k} double, mean_ap double"
+    return literal_rows(spark, rows, schema)

@@ -40,9 +40,7 @@ def merge_feed_into_totals(
 
     def record_events() -> None:
         delivered = usable(read_table(spark, data, "play_feed")).drop("played_at").distinct()
-        # Spark would move an anti join ahead of the distinct, where copies of an event pile up.
-        known = events.read().selectExpr("event_id", "true AS known")
-        new = delivered.join(known, "event_id", "left").where("known IS NULL").drop("known")
+        new = delivered.join(events.read(), "event_id", "anti")
         events.commit(max(events.latest(), 0) + 1, new)
 
     together(spark, start_totals, record_events)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.measures import rmse
-from earshot.functions.vectors import number_array
+from earshot.functions.vectors import array_literal
 from earshot.operators.exact_search import search_one
 from earshot.operators.frames import literal_rows
 from earshot.operators.plays import pair_totals, usable
@@ -125,7 +125,7 @@ def explicit_user_suggestions(
         F.lit(user.user_id).alias("user_id"),
         F.expr("id AS track_id"),
         "score",
-        number_array(vector, "float").alias("user_vector"),
+        F.expr(f"{array_literal(vector, 'float')} AS user_vector"),
         F.expr("vector AS track_vector"),
     )
 

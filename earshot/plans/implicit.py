@@ -10,18 +10,18 @@ from pyspark.sql import functions as F
 
 from earshot.functions.measures import hit_positions
 from earshot.functions.vectors import format_vector
-from earshot.operators.exact_search import exact_search
-from earshot.operators.forest import Forest, recall_per_query
+from earshot.operators.exact_search import ExactIndex
+from earshot.operators.forest import Forest, last_scores, mean_recall
 from earshot.operators.frames import literal_rows
-from earshot.operators.models import export_users, vectors_of_users
-from earshot.operators.plays import distinct_pairs, usable
-from earshot.operators.ranking import judge_model, mean_measures, with_measures
-from earshot.operators.sampling import UserSampler
+from earshot.operators.models import export_users, on_tracks, vectors_of_users
+from earshot.operators.plays import distinct_ids, usable
+from earshot.operators.ranking import RankingTest, judge_model, mean_measures, with_measures
+from earshot.operators.sampling import UserSampler, sample_users
 from earshot.operators.training import TrainingSet
 from earshot.session import side_by_side, together
 from earshot.settings import IMPLICIT, LIST_LENGTH, SEED, TREES, USER_FRACTION, Setting
 from earshot.sources.outputs import Output, OutputDir
-from earshot.sources.staging import staging_scope
+from earshot.sources.staging import stage, staging_scope
 from earshot.sources.tables import PLAY_TABLES, Data, read_tables
 from earshot.sources.vector_files import valid_vectors
 
@@ -38,19 +38,24 @@ def implicit_model_run(
 ) -> DataFrame:
     """Fit on a sample of users, recommend ``k`` tracks to each test user, and judge the lists.
 
-    Writes ``test_lists``, which it also returns, and the user vectors as ``all_users.csv`` and
-    ``test_users.csv``. Reports mean precision and mean average precision.
+    Writes ``test_lists``, which it also returns, the ``model``, and the user vectors as
+    ``all_users.csv`` and ``test_users.csv``. Reports mean precision and mean average precision.
     """
     output = Output.of(spark, "implicit_model_run", data, output_dir)
     train, validation, test = map(usable, read_tables(spark, data, *PLAY_TABLES))
-    training = TrainingSet.of(UserSampler.of(train, validation, seed).sample(user_fraction))
-    model = training.labelled(training.fit(setting, seed))
-    test = model.on_known_tracks(test)
+    training = TrainingSet.of(stage(sample_users(train, validation, user_fraction, seed)))
+
+    def collect_truth() -> DataFrame:
+        trained = on_tracks(test, training.dictionaries.side("track").selectExpr("track_id AS id"))
+        true_tracks = F.expr("sort_array(collect_set(track_id)) AS true_tracks")
+        return stage(trained.groupBy("user_id").agg(true_tracks))
+
+    fitted, truth = together(spark, lambda: training.fit(setting, seed), collect_truth)
+    model = training.labelled(fitted).save(output.child("model"))
 
     def judge() -> DataFrame:
-        lists = model.recommend(k, test).selectExpr("id AS user_id", "neighbors AS recommended")
-        true = test.groupBy("user_id").agg(F.expr("sort_array(collect_set(track_id)) AS true_tracks"))
-        hits = lists.join(true, "user_id").withColumns(
+        lists = model.recommend(k, truth).selectExpr("id AS user_id", "neighbors AS recommended")
+        hits = lists.join(truth, "user_id").withColumns(
             {
                 "hit_positions": hit_positions("recommended", "true_tracks"),
                 "n_true": F.size("true_tracks"),
@@ -58,7 +63,7 @@ def implicit_model_run(
         )
         return output.table("test_lists", with_measures(hits, k).drop("hit_positions", "n_true"))
 
-    judged, _ = together(spark, judge, lambda: export_users(model.users, test, output))
+    judged, _ = together(spark, judge, lambda: export_users(model.users, truth, output))
     output.report(**asdict(setting), **mean_measures(judged, k).first().asDict())
     return judged
 
@@ -76,16 +81,10 @@ def implicit_factors(
     output = Output.of(spark, "implicit_factors", data, output_dir)
     train, validation = map(usable, read_tables(spark, data, "plays_train", "plays_validation"))
     training = TrainingSet.of(train)
-    model, truth = together(
-        spark, lambda: training.fit(setting, seed), lambda: training.truth(validation)
-    )
-    stored, measures = together(
-        spark,
-        lambda: training.labelled(model).save(output.child("model")),
-        lambda: mean_measures(judge_model(model, truth, k), k).first(),
-    )
+    model = training.labelled(training.fit(setting, seed)).save(output.child("model"))
+    measures = mean_measures(judge_model(model, validation, k), k).first()
     output.report(**asdict(setting), **measures.asDict())
-    return stored.entries()
+    return model.entries()
 
 
 def implicit_recommend_unheard(
@@ -123,10 +122,13 @@ def implicit_sample_size_curve(
 
     def measure(percent: int) -> tuple:
         with staging_scope():
-            training = TrainingSet.of(sampler.sample(percent / 100))
-            model = training.fit(setting, seed)
-            judged = judge_model(model, training.truth(validation), k)
-            return percent, model.users.count(), *mean_measures(judged, k).first()
+            training = TrainingSet.of(stage(sampler.sample(percent / 100)))
+            model, test = together(
+                spark,
+                lambda: training.fit(setting, seed),
+                lambda: RankingTest.of(validation, training),
+            )
+            return percent, training.n_users, *test.measure(model, k).values()
 
     schema = (
         "user_percent int, n_train_users bigint, "
@@ -154,8 +156,12 @@ def train_then_search(
     """
     output = Output.of(spark, "train_then_search", data, output_dir)
     train, validation, test = map(usable, read_tables(spark, data, *PLAY_TABLES))
-    training = TrainingSet.of(UserSampler.of(train, validation, seed).sample(user_fraction))
-    model, truth = together(spark, lambda: training.fit(setting, seed), lambda: training.truth(test))
+    training = TrainingSet.of(stage(sample_users(train, validation, user_fraction, seed)))
+    model, tested = together(
+        spark,
+        lambda: training.fit(setting, seed),
+        lambda: stage(distinct_ids(training.dictionaries.renumber(test), "user")),
+    )
 
     def as_written(name: str, vectors: DataFrame) -> DataFrame:
         lines = vectors.select(F.expr("id AS line_no"), format_vector("vector").alias("features"))
@@ -164,19 +170,21 @@ def train_then_search(
     queries, corpus = together(
         spark,
         lambda: as_written("query_lines", model.users),
-        lambda: as_written("corpus_lines", vectors_of_users(model.users, truth)),
+        lambda: as_written("corpus_lines", vectors_of_users(model.users, tested)),
     )
-    forest = Forest.build(corpus, output.child("forest"), n_trees, seed)
-    found = output.table("neighbors", forest.search(queries, k))
-    recall = recall_per_query(found, exact_search(queries, corpus, k))
-    output.report(**asdict(setting), mean_recall=recall.agg(F.avg("recall")).first()[0])
-
-    users = training.dictionaries.side("user").toDF("user_id", "id").join(queries, "id")
-    users = users.join(corpus.selectExpr("id", "true AS in_corpus"), "id", "left").join(found, "id")
-    return users.selectExpr(
-        "user_id",
-        "id AS user_idx",
-        "vector AS features",
-        "coalesce(in_corpus, false) AS in_corpus",
-        "neighbors",
+
+    def search_forest() -> DataFrame:
+        forest = Forest.build(corpus, output.child("forest"), n_trees, seed)
+        return output.table("neighbors", forest.search(queries, k, training.n_users))
+
+    def search_exactly() -> DataFrame:
+        return stage(last_scores(ExactIndex.build(corpus).search(queries, k, training.n_users)))
+
+    found, bars = together(spark, search_forest, search_exactly)
+    output.report(**asdict(setting), mean_recall=mean_recall(found, bars))
+
+    members = tested.selectExpr("user_id AS user_idx", "true AS in_corpus")
+    users = training.dictionaries.side("user").join(members, "user_idx", "left")
+    return users.join(found, F.expr("user_idx = id")).selectExpr(
+        "user_id", "user_idx", "vector AS features", "in_corpus IS TRUE AS in_corpus", "neighbors"
     )

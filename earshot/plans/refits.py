@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict, replace
+from functools import partial
 from math import sqrt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators.alternating import solve_users, sweeps
+from earshot.operators.dictionaries import Dictionaries
 from earshot.operators.frames import literal_rows
 from earshot.operators.models import FactorModel, on_tracks, stored_vectors
 from earshot.operators.numbering import number_rows
@@ -27,7 +30,7 @@ SAVE_EVERY = 5
 def explicit_warm_refit(
     spark: SparkSession, data: Data, *, setting: Setting = EXPLICIT, output_dir: OutputDir = None
 ) -> DataFrame:
-    """Refit the explicit model on the training split; trace loss and RMSE and store the ``model``."""
+    """Refit the explicit model on the training split; trace loss and RMSE, store the ``model``."""
     output = Output.of(spark, "explicit_warm_refit", data, output_dir)
     training, trace = _refit(output, data, "count_features", setting)
     rows = [
@@ -79,12 +82,13 @@ def fold_in_new_users(
 
 def _refit(
     output: Output, data: Data, column: str, setting: Setting
-) -> tuple[TrainingSet, list[list[float]]]:
-    """Store the refitted model; return what it was fitted to and each iteration's loss and error."""
+) -> tuple[TrainingSet, list[Sequence[float]]]:
+    """Store the refitted model; return its training set and each iteration's loss and error."""
     tables = ("plays_train", "track_factors")
     train, factors = read_tables(output.spark, data, *tables)
     stored = stored_vectors(factors, "track", column, setting.rank)
-    training = TrainingSet.of(on_tracks(usable(train), stored))
+    plays = usable(train)
+    training = TrainingSet.of(plays, Dictionaries.fit(plays).only("track", stored.select("id")))
     if not training.n_pairs:
         output.report(**asdict(setting), loss=None)
         return training, []
@@ -99,10 +103,13 @@ def _refit(
 
     if left := setting.iterations - len(trace):
         for sweep in sweeps(training.pairs, tracks, replace(setting, iterations=left)):
-            trace.append([sweep.loss, sweep.squared_error])
+            trace.append(sweep.losses())
             if save := saves.get(len(trace)):
-                save.table("users", sweep.users)
-                save.table("tracks", sweep.tracks)
+                together(
+                    output.spark,
+                    partial(save.table, "users", sweep.users),
+                    partial(save.table, "tracks", sweep.tracks),
+                )
                 save.note("state", {"trace": trace})
 
     last = saves[setting.iterations]

@@ -11,15 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.operators.exact_search import exact_search, search_one
-from earshot.operators.forest import Forest, recall_per_query
+from earshot.operators.exact_search import ExactIndex, search_one
+from earshot.operators.forest import Forest, last_scores, recall_per_query
 from earshot.operators.frames import literal_rows, stack
+from earshot.operators.models import export_users, stored_vectors
 from earshot.operators.tiles import flatten_lists
 from earshot.session import together
 from earshot.settings import IMPLICIT, LIST_LENGTH, SEED, TREES
 from earshot.sources.outputs import Output, OutputDir
-from earshot.sources.tables import Data
-from earshot.sources.vector_files import decode_lines, read_lines, read_vectors
+from earshot.sources.tables import Data, read_tables
+from earshot.sources.vector_files import decode_lines, read_lines, read_sized_vectors, read_vectors
 
 DIMS = IMPLICIT.rank
 
@@ -40,7 +41,9 @@ def parse_vector_lines(
         lambda: output.table("vectors", vectors, partition_by="source"),
         lambda: output.table("quarantine", lines.where("status != 'ok'").drop("vector")),
     )
-    accepted = vectors.selectExpr("source", "line_no", "'ok' AS status", f"{dims} AS dims", "vector")
+    accepted = vectors.selectExpr(
+        "source", "line_no", "'ok' AS status", f"{dims} AS dims", "vector"
+    )
     return accepted.unionByName(rejected.drop("features"), allowMissingColumns=True)
 
 
@@ -52,10 +55,11 @@ def exact_search_one(
     k: int = LIST_LENGTH,
     dims: int = DIMS,
 ) -> DataFrame:
-    """Answer one query exactly: the given vector, or else the first valid line of the query file."""
+    """Answer one query exactly: the given vector, or else the first valid query line."""
     asked = _single_query(spark, data, query, dims).first()
     if asked is None:
-        return literal_rows(spark, [], "query_line bigint, pos int, corpus_line bigint, score double")
+        schema = "query_line bigint, pos int, corpus_line bigint, score double"
+        return literal_rows(spark, [], schema)
     found = search_one(read_vectors(spark, data, "corpus_lines", dims), asked.vector, k)
     line = F.lit(asked.id).cast("bigint").alias("query_line")
     return found.select(line, "pos", F.expr("id AS corpus_line"), "score")
@@ -65,9 +69,12 @@ def exact_search_batch(
     spark: SparkSession, data: Data, *, k: int = LIST_LENGTH, dims: int = DIMS
 ) -> DataFrame:
     """Answer every query exactly: the truth that approximate search is judged against."""
-    queries = read_vectors(spark, data, "query_lines", dims)
-    found = exact_search(queries, read_vectors(spark, data, "corpus_lines", dims), k)
-    return found.selectExpr(
+    queries, index = together(
+        spark,
+        lambda: read_sized_vectors(spark, data, "query_lines", dims),
+        lambda: ExactIndex.build(*read_sized_vectors(spark, data, "corpus_lines", dims)),
+    )
+    return index.search(queries.vectors, k, queries.at_most).selectExpr(
         "id AS query_line",
         "neighbors",
         "get(scores, 0) AS best_score",
@@ -75,6 +82,26 @@ def exact_search_batch(
     )
 
 
+def search_exported_vectors(
+    spark: SparkSession,
+    data: Data,
+    *,
+    k: int = LIST_LENGTH,
+    dims: int = DIMS,
+    output_dir: OutputDir = None,
+) -> DataFrame:
+    """Export the stored user vectors as text, then search the test users' file with every user.
+
+    This is the hand-over from model to search as it is done between teams: by the files alone.
+    """
+    output = Output.of(spark, "search_exported_vectors", data, output_dir)
+    factors, test = read_tables(spark, data, "user_factors", "plays_test")
+    export_users(stored_vectors(factors, "user", "features", dims), test, output)
+    queries, corpus = output.path("all_users.csv"), output.path("test_users.csv")
+    files = {"query_lines": queries, "corpus_lines": corpus}
+    return exact_search_batch(spark, files, k=k, dims=dims)
+
+
 def forest_index_build(
     spark: SparkSession,
     data: Data,
@@ -111,11 +138,12 @@ def forest_search_batch(
 ) -> DataFrame:
     """Answer every query from the stored forest, which is grown first if it is missing or stale."""
     output = Output.of(spark, "forest_search_batch", data, output_dir)
-    queries = read_vectors(spark, data, "query_lines", dims)
-    forest, n_queries = together(
-        spark, lambda: _stored_forest(output, data, n_trees, dims, seed), queries.count
+    queries, forest = together(
+        spark,
+        lambda: read_sized_vectors(spark, data, "query_lines", dims),
+        lambda: _stored_forest(output, data, n_trees, dims, seed),
     )
-    found = forest.search(queries, k, n_queries)
+    found = forest.search(queries.vectors, k, queries.at_most)
     return found.selectExpr("id AS query_line", "neighbors", "get(scores, 0) AS best_score")
 
 
@@ -147,14 +175,18 @@ def forest_recall_per_query(
     seed: int = SEED,
     output_dir: OutputDir = None,
 ) -> DataFrame:
-    """Compare the forest's answer to every query with the exact one, to find those it serves badly."""
+    """Compare the forest's answers with the exact ones, to find the queries it serves badly."""
     output = Output.of(spark, "forest_recall_per_query", data, output_dir)
-    queries = read_vectors(spark, data, "query_lines", dims)
-    forest = _stored_forest(output, data, n_trees, dims, seed)
-    found, exact = together(
-        spark, lambda: forest.search(queries, k), lambda: exact_search(queries, forest.vectors, k)
+    queries, forest = together(
+        spark,
+        lambda: read_sized_vectors(spark, data, "query_lines", dims),
+        lambda: _stored_forest(output, data, n_trees, dims, seed),
+    )
+    found, exact = (
+        index.search(queries.vectors, k, queries.at_most)
+        for index in (forest, ExactIndex.build(forest.vectors, forest.n_vectors))
     )
-    return recall_per_query(found, exact).withColumnRenamed("id", "query_line")
+    return recall_per_query(found, last_scores(exact)).withColumnRenamed("id", "query_line")
 
 
 def _single_query(

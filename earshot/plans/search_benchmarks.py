@@ -1,7 +1,8 @@
 """Recall and speed of forest search against exact search, measured on searches that really run.
 
 Indexes are built and lines are parsed before the clock starts. A time covers the whole Spark job,
-so with few queries it is mostly the cost of starting one.
+which searches and then reduces each list to the one number that recall needs. With few queries it
+is mostly the cost of starting a job.
 """
 
 from __future__ import annotations
@@ -12,10 +13,9 @@ from functools import cache
 from time import perf_counter
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from earshot.operators.exact_search import ExactIndex
-from earshot.operators.forest import Forest, recall_per_query
+from earshot.operators.forest import Forest, last_scores, mean_recall
 from earshot.operators.frames import literal_rows
 from earshot.operators.numbering import Numbered, number_rows
 from earshot.session import together
@@ -52,9 +52,9 @@ def search_benchmark_queries(
         if not n_queries or not bench.forest.n_vectors:
             return None, None, None
         with staging_scope():
-            exact, exact_seconds = bench.run(bench.exact, n_queries)
-            found, forest_seconds = bench.run(bench.forest, n_queries)
-            return _mean_recall(found, exact), exact_seconds, forest_seconds
+            bars, exact_seconds = bench.search_exactly(n_queries)
+            recall, forest_seconds = bench.search_forest(n_queries, n_trees, bars)
+            return recall, exact_seconds, forest_seconds
 
     sizes = {requested: min(requested, bench.queries.size) for requested in query_counts}
     rows = [(requested, size, *measure(size)) for requested, size in sizes.items()]
@@ -80,17 +80,15 @@ def search_benchmark_trees(
     """Measure how the recall and time of forest search change with the number of trees."""
     bench = _Bench.prepare(spark, data, max(tree_counts), k, dims, seed)
     n_queries, n_corpus = min(query_count, bench.queries.size), bench.forest.n_vectors
-    exact = bench.run(bench.exact, n_queries)[0] if n_queries and n_corpus else None
-
-    def measure(n_trees: int) -> tuple[float | None, ...]:
-        if exact is None:
-            return None, None
-        with staging_scope():
-            found, seconds = bench.run(bench.forest.first_trees(n_trees), n_queries)
-            return _mean_recall(found, exact), seconds
-
-    rows = [(n_trees, n_queries, n_corpus, *measure(n_trees)) for n_trees in tree_counts]
-    schema = "n_trees int, n_queries bigint, n_corpus bigint, mean_recall double, forest_seconds double"
+    if n_queries and n_corpus:
+        bars, _ = bench.search_exactly(n_queries)
+        measures = [bench.search_forest(n_queries, n_trees, bars) for n_trees in tree_counts]
+    else:
+        measures = [(None, None)] * len(tree_counts)
+    rows = [(n_trees, n_queries, n_corpus, *own) for n_trees, own in zip(tree_counts, measures)]
+    schema = (
+        "n_trees int, n_queries bigint, n_corpus bigint, mean_recall double, forest_seconds double"
+    )
     return literal_rows(spark, rows, schema)
 
 
@@ -107,21 +105,29 @@ class _Bench:
     def prepare(
         cls, spark: SparkSession, data: Data, n_trees: int, k: int, dims: int, seed: int
     ) -> _Bench:
-        home = Output(spark, scratch_folder(spark))
-        queries, forest = together(
-            spark,
-            lambda: number_rows(read_vectors(spark, data, "query_lines", dims), ["id"], "place"),
-            lambda: Forest.build(read_vectors(spark, data, "corpus_lines", dims), home, n_trees, seed),
-        )
+        def number_queries() -> Numbered:
+            return number_rows(read_vectors(spark, data, "query_lines", dims), ["id"], "place")
+
+        def grow_forest() -> Forest:
+            corpus = read_vectors(spark, data, "corpus_lines", dims)
+            return Forest.build(corpus, Output(spark, scratch_folder(spark)), n_trees, seed)
+
+        queries, forest = together(spark, number_queries, grow_forest)
         return cls(queries, ExactIndex.build(forest.vectors, forest.n_vectors), forest, k)
 
-    def run(self, index: ExactIndex | Forest, n_queries: int) -> tuple[DataFrame, float]:
-        """The scores that ``index`` finds for the first queries, and the seconds that each took."""
-        queries = self.queries.rows.where(F.col("place") < n_queries)
+    def search_exactly(self, n_queries: int) -> tuple[DataFrame, float]:
+        """The last exact score of each of the first queries, and the seconds per query."""
         started = perf_counter()
-        found = stage(index.search(queries, self.k, n_queries=n_queries).select("id", "scores"))
-        return found, (perf_counter() - started) / n_queries
+        bars = stage(last_scores(self._search(self.exact, n_queries)))
+        return bars, (perf_counter() - started) / n_queries
 
+    def search_forest(self, n_queries: int, n_trees: int, bars: DataFrame) -> tuple[float, float]:
+        """The mean recall of ``n_trees`` trees on the first queries, and the seconds per query."""
+        forest = self.forest.first_trees(n_trees)
+        with staging_scope():
+            started = perf_counter()
+            recall = mean_recall(self._search(forest, n_queries), bars)
+            return recall, (perf_counter() - started) / n_queries
 
-def _mean_recall(found: DataFrame, exact: DataFrame) -> float:
-    return recall_per_query(found, exact).agg(F.avg("recall")).first()[0]
+    def _search(self, index: ExactIndex | Forest, n_queries: int) -> DataFrame:
+        return index.search(self.queries.rows.where(f"place < {n_queries}"), self.k, n_queries)

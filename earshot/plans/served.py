@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.measures import hits_within
-from earshot.functions.vectors import number_array
+from earshot.functions.vectors import array_literal
 from earshot.operators.frames import one_row_each
 from earshot.operators.models import FactorModel
 from earshot.operators.plays import distinct_pairs
@@ -36,14 +36,13 @@ def flatten_served_lists(spark: SparkSession, data: Data) -> DataFrame:
 def ranking_metrics(spark: SparkSession, data: Data, *, k: int = LIST_LENGTH) -> DataFrame:
     """Score the served lists on both held-out splits: precision at k, mean average precision."""
     lists = served_tracks(read_table(spark, data, "served_lists"))
-    truth = distinct_pairs(read_splits(spark, data, HELD_OUT), "split")
-    return split_measures(judge_lists(lists, truth, k), k)
+    return split_measures(judge_lists(lists, read_splits(spark, data, HELD_OUT), k, "split"), k)
 
 
 def ranking_metrics_per_user(spark: SparkSession, data: Data, *, k: int = LIST_LENGTH) -> DataFrame:
     """Give each test user's hits in their served list, and their own two measures."""
     served, test = read_tables(spark, data, "served_lists", "plays_test")
-    return judge_lists(served_tracks(served), distinct_pairs(test), k)
+    return judge_lists(served_tracks(served), test, k)
 
 
 def ranking_metrics_by_cutoff(
@@ -52,7 +51,7 @@ def ranking_metrics_by_cutoff(
     """Show how precision and recall on the test split change with the length of the list."""
     cutoffs = sorted(set(cutoffs))
     users = ranking_metrics_per_user(spark, data)
-    cut = users.withColumn("k", F.explode(number_array(cutoffs, "int")))
+    cut = users.selectExpr("*", f"explode({array_literal(cutoffs, 'int')}) AS k")
     measures = cut.withColumn("hits", hits_within("hit_positions", "k")).groupBy("k")
     measures = measures.agg(
         F.expr("count(*) AS n_users"),

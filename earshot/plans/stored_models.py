@@ -14,9 +14,8 @@ from earshot.operators.exact_search import exact_search
 from earshot.operators.forest import Forest
 from earshot.operators.frames import one_row_each, stack
 from earshot.operators.models import FactorModel, export_users, stored_vectors, vectors_of_users
-from earshot.operators.plays import distinct_pairs
-from earshot.operators.ranking import judge_lists, recommended_tracks, split_measures
-from earshot.operators.tiles import flatten_lists
+from earshot.operators.ranking import judge_model, split_measures
+from earshot.operators.tiles import flatten_lists, without_self
 from earshot.settings import EXPLICIT, IMPLICIT, LIST_LENGTH, SEED, SUGGESTIONS, TREES
 from earshot.sources.outputs import Output, OutputDir
 from earshot.sources.tables import HELD_OUT, SPLITS, Data, read_splits, read_table, read_tables
@@ -55,7 +54,7 @@ def recommend_top500(
     """
     model = FactorModel.stored_implicit(spark, data, dims)
     found = model.recommend(k, audience=read_table(spark, data, "plays_test"))
-    lists = found.toDF("user_id", "track_id", "score")
+    lists = found.selectExpr("id AS user_id", "neighbors AS track_id", "scores AS score")
     lists = lists.selectExpr("user_id", "arrays_zip(track_id, score) AS recommendations")
     lists = Output.of(spark, "recommend_top500", data, output_dir).table("recommendations", lists)
     entries = lists.selectExpr("user_id", "posexplode(recommendations) AS (place, entry)")
@@ -85,10 +84,7 @@ def stored_model_ranking_metrics(
 ) -> DataFrame:
     """Score the implicit model's best ``k`` tracks per user on both held-out splits."""
     model = FactorModel.stored_implicit(spark, data, dims)
-    held_out = read_splits(spark, data, HELD_OUT)
-    lists = recommended_tracks(model.recommend(k, audience=held_out))
-    truth = distinct_pairs(model.on_known_tracks(held_out), "split")
-    return split_measures(judge_lists(lists, truth, k), k)
+    return split_measures(judge_model(model, read_splits(spark, data, HELD_OUT), k, "split"), k)
 
 
 def suggest_unheard(
@@ -105,7 +101,7 @@ def similar_tracks(
 ) -> DataFrame:
     """Find for each track the ``k`` other tracks with the largest dot product."""
     tracks = stored_vectors(read_table(spark, data, "track_factors"), "track", "features", dims)
-    found = exact_search(tracks, tracks, k, excluded=tracks.selectExpr("id", "id AS neighbor"))
+    found = without_self(exact_search(tracks, tracks, k + 1), k)
     return flatten_lists(found, "track_id", "neighbor_id")
 
 

@@ -1,4 +1,4 @@
-"""Reading the log of tuning runs. Of several runs of a setting, the last one that succeeded counts."""
+"""Reading the log of tuning runs. Of several runs of a setting, the last successful one counts."""
 
 from __future__ import annotations
 
@@ -47,7 +47,7 @@ def best_settings(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def pending_settings(spark: SparkSession, data: Data) -> DataFrame:
-    """List the settings of both grids that have no successful run yet, and how often they failed."""
+    """List the settings of both grids without a successful run, and how often they failed."""
     settings = [
         (setting.model, position, setting.rank, setting.reg_param, setting.alpha)
         for grid in (implicit_grid(WIDE_IMPLICIT_RANKS), explicit_grid())

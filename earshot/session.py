@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import Any, TypeVar
+from typing import Any, NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -14,6 +14,26 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+class Limit(NamedTuple):
+    """A bound on what one task takes on, which a Spark setting can change."""
+
+    setting: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        """The bound in force."""
+        value = int(spark.conf.get(self.setting, str(self.default)))
+        if value < 2:
+            raise ValueError(f"{self.setting} must be at least 2, not {value}")
+        return value
+
+
+# Vectors that a search task holds; rows of one key in a join task; ratings of one id in a fit task.
+BLOCK_ROWS = Limit("spark.earshot.blockRows", 1 << 17)
+KEY_ROWS = Limit("spark.earshot.keyRows", 10_000)
+ID_RATINGS = Limit("spark.earshot.idRatings", 1 << 19)
+
+
 def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
     """A session on this machine. On a cluster, use the one that ``spark-submit`` configures."""
     spark = (
@@ -22,6 +42,7 @@ def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
         .config("spark.driver.memory", memory)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
     spark.conf.set("spark.sql.shuffle.partitions", task_slots(spark))
@@ -41,7 +62,7 @@ def ceil_div(amount: int, size: int) -> int:
 def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:
-    """Apply ``work`` to each item, submitting their Spark jobs together to keep the cluster busy.
+    """Apply ``work`` to each item, submitting their Spark jobs together to fill the cluster.
 
     Results keep the order of the items. After a failure, items that have not begun are left out.
     """

@@ -34,11 +34,17 @@ class Setting:
     def model(self) -> str:
         return "implicit" if self.implicit else "explicit"
 
+    @property
+    def name(self) -> str:
+        """The parameters in a form that can name a folder."""
+        return f"rank{self.rank}_reg{self.reg_param}_alpha{self.alpha}_iter{self.iterations}"
+
 
 SEED = 42
 LIST_LENGTH = 500
 SUGGESTIONS = 10
 USER_FRACTION = 0.3
+TUNING_USER_FRACTION = 0.4
 
 # The settings of the two models in production.
 IMPLICIT = Setting(rank=20, reg_param=0.1, alpha=10.0, iterations=10)

@@ -1,4 +1,4 @@
-"""Small files and listings on whatever file system Spark reads from."""
+"""Scans, small files and listings on whatever file system Spark reads from."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ import re
 from typing import Any
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -29,6 +30,12 @@ def glob_literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
 
 
+def scan(spark: SparkSession, *paths: str, schema: StructType | str | None = None) -> DataFrame:
+    """Parquet at the given paths, which are taken as they are and not as patterns."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*map(glob_literal, paths))
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` ran to its end."""
     system, marker = locate(spark, f"{folder}/{SUCCESS_MARKER}")

@@ -21,6 +21,12 @@ log = logging.getLogger("earshot")
 
 OutputDir = str | os.PathLike | None
 
+# Whatever the session's defaults, a write replaces the whole table and marks it as complete.
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 @dataclass(frozen=True)
 class Output:
@@ -64,9 +70,8 @@ class Output:
     def table(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write ``frame`` as Parquet in place of an earlier one, and return it as written."""
         path = self.path(name)
-        writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(path, partitionBy=partition_by)
-        written = self.spark.read.schema(frame.schema).parquet(path)
+        frame.write.options(**_WRITE_OPTIONS).parquet(path, "overwrite", partition_by)
+        written = files.scan(self.spark, path, schema=frame.schema)
         return written.select(frame.columns) if partition_by else written
 
     def has(self, name: str) -> bool:
@@ -75,7 +80,7 @@ class Output:
 
     def read(self, name: str) -> DataFrame:
         """The table ``name``."""
-        return self.spark.read.parquet(self.path(name))
+        return files.scan(self.spark, self.path(name))
 
     def once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table ``name``, built only if no earlier run completed it."""

@@ -12,7 +12,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.sources.files import locate
+from earshot.sources.files import locate, scan
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -55,7 +55,7 @@ def stage(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     spark = reader or frame.sparkSession
     path = scratch_folder(spark)
     frame.write.mode("append").parquet(path)
-    staged = spark.read.schema(frame.schema).parquet(path)
+    staged = scan(spark, path, schema=frame.schema)
     _staged_paths[staged] = path
     if (scope := _open_scope.get()) is not None:
         scope.append(staged)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from earshot.operators.frames import stack
 from earshot.session import side_by_side
+from earshot.sources.files import scan
 
 Data = str | os.PathLike | Mapping[str, str | os.PathLike]
 
@@ -97,10 +98,10 @@ def read_traced_plays(spark: SparkSession, data: Data, table: str = "plays_train
     apart, and does not depend on how Spark divides the files among tasks.
     """
     plays = _checked_scan(spark, data, table)
-    source_row = next((name for name in (EXPORT_INDEX, "source_row") if name in plays.columns), None)
+    numbers = [name for name in (EXPORT_INDEX, "source_row") if name in plays.columns]
     return plays.select(
         *_PLAYS,
-        F.expr(f"bigint({source_row or 'NULL'}) AS source_row"),
+        F.expr(f"bigint({numbers[0] if numbers else 'NULL'}) AS source_row"),
         F.expr("xxhash64(_metadata.file_name, _metadata.row_index) AS place"),
     )
 
@@ -108,7 +109,7 @@ def read_traced_plays(spark: SparkSession, data: Data, table: str = "plays_train
 def _checked_scan(spark: SparkSession, data: Data, table: str) -> DataFrame:
     # Imposing the declared schema on the scan would turn a missing column into nulls.
     path = table_path(data, table)
-    frame = spark.read.parquet(path)
+    frame = scan(spark, path)
     found = dict(frame.dtypes)
     faults = [
         f"{name} should be {kind} but is {found.get(name, 'missing')}"

@@ -2,23 +2,33 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.vectors import is_finite, is_usable, parse_numbers
 from earshot.operators.numbering import number_rows
+from earshot.sources.files import glob_literal
 from earshot.sources.tables import Data, read_table, table_path
 
 
+class SizedVectors(NamedTuple):
+    """Vectors, and a number that theirs does not exceed."""
+
+    vectors: DataFrame
+    at_most: int
+
+
 def read_lines(spark: SparkSession, data: Data, table: str) -> DataFrame:
     """``line_no`` and ``features``, from a Parquet table of lines or from a ``.csv`` export.
 
-    An export's lines are numbered from 0 through its part files in name order, without the headers.
+    An export's lines are numbered from 0 through its part files in name order, less the headers.
     """
     path = table_path(data, table)
     if not path.endswith(".csv"):
         return read_table(spark, data, table)
-    lines = spark.read.csv(path, schema="features string", header=True, enforceSchema=False)
+    lines = spark.read.csv(glob_literal(path), "features string", header=True, enforceSchema=False)
     placed = lines.select(
         "features",
         "_metadata.file_path",
@@ -34,6 +44,12 @@ def read_vectors(spark: SparkSession, data: Data, table: str, dims: int) -> Data
     return valid_vectors(read_lines(spark, data, table), dims)
 
 
+def read_sized_vectors(spark: SparkSession, data: Data, table: str, dims: int) -> SizedVectors:
+    """As :func:`read_vectors`, with the number of lines, which takes no parsing to find."""
+    lines = read_lines(spark, data, table)
+    return SizedVectors(valid_vectors(lines, dims), lines.count())
+
+
 def decode_lines(lines: DataFrame, dims: int) -> DataFrame:
     """Add each line's ``status``, its number of ``dims`` and, if it is ok, its ``vector``.
 
@@ -58,5 +74,5 @@ def valid_vectors(lines: DataFrame, dims: int) -> DataFrame:
 
 
 def _with_numbers(lines: DataFrame) -> DataFrame:
-    # Behind a generator the line is parsed once; a pushed-down filter would parse it per condition.
+    # Behind a generator a line is parsed once; a pushed-down filter would parse it per condition.
     return lines.withColumn("vector", F.explode(F.array(parse_numbers("features"))))

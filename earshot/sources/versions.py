@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from earshot.operators.frames import literal_rows
-from earshot.sources.files import complete_children
+from earshot.sources.files import complete_children, scan
 from earshot.sources.outputs import Output
 
 
@@ -65,7 +65,7 @@ class VersionedTable:
     def _scan(self, names: list[str]) -> DataFrame:
         if not names:
             return literal_rows(self.home.spark, [], self.schema)
-        return self.home.spark.read.schema(self.schema).parquet(*map(self.home.path, names))
+        return scan(self.home.spark, *map(self.home.path, names), schema=self.schema)
 
 
 def _version(name: str) -> int:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +15,21 @@ from earshot.sources.staging import stage, staging_scope
 from earshot.sources.tables import Data, declared_schema, table_path
 from earshot.sources.versions import VersionedTable
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that can outgrow the heap, and of which each batch saves only its changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_starting = Lock()
 
 
 def read_stream(
     spark: SparkSession, data: Data, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """``table`` as a stream with its declared schema: one file, or a folder that files arrive in."""
+    """``table`` as a stream with its declared schema: one file, or a folder where files arrive."""
     folder, slash, name = table_path(data, table).rpartition("/")
     reader = spark.readStream.schema(declared_schema(table))
     if files_per_batch:
@@ -78,15 +86,16 @@ def run_stream(
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Unless the session has chosen a state store, use the one that can outgrow the heap."""
-    if spark.conf.get(_STATE_STORE_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+    """Fill in the state settings that the session leaves open, while a query starts."""
+    with _starting:
+        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

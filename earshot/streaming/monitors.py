@@ -51,7 +51,7 @@ def stream_daily_profile(
     follow: str | None = None,
     output_dir: OutputDir = None,
 ) -> DataFrame:
-    """Keep a ``daily_profile``: events, exact numbers of users and tracks, and the range of counts."""
+    """Keep a ``daily_profile``: events, exact numbers of users and tracks, range of counts."""
     output = Output.of(spark, "stream_daily_profile", data, output_dir)
     profile = VersionedTable(
         output.child("daily_profile"),
@@ -124,7 +124,7 @@ def stream_list_hits(
     follow: str | None = None,
     output_dir: OutputDir = None,
 ) -> DataFrame:
-    """Watch the served lists: the daily share of plays that were in the user's first ``k`` places."""
+    """Watch the served lists: the daily share of plays that were among a list's first ``k``."""
     output = Output.of(spark, "stream_list_hits", data, output_dir)
     hits = VersionedTable(
         output.child("daily_hits"),

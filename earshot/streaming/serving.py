@@ -47,8 +47,8 @@ def stream_refresh_suggestions(
     def refresh(batch: DataFrame, number: int) -> None:
         heard.commit(number, batch)
         excluded = exclusions(train.unionByName(heard.read()), audience=batch)
-        found = tracks.search(vectors_of_users(model.users, batch), k, excluded)
-        suggestions.commit(number, found.selectExpr("*", f"{number}L AS batch"))
+        found = tracks.search(vectors_of_users(model.users, batch), k, excluded=excluded)
+        suggestions.commit(number, found.selectExpr("* EXCEPT (vector)", f"{number}L AS batch"))
 
     plays = read_stream(spark, data, "play_feed", files_per_batch).select(*PAIR)
     run_stream(plays, refresh, output, follow)
@@ -65,7 +65,7 @@ def stream_vector_search(
     follow: str | None = None,
     output_dir: OutputDir = None,
 ) -> DataFrame:
-    """Answer query vectors as they arrive, and append each one's exact best ``k`` to ``answers``."""
+    """Answer query vectors as they arrive; append each one's exact best ``k`` to ``answers``."""
     output = Output.of(spark, "stream_vector_search", data, output_dir)
     answers = VersionedTable(
         output.child("answers"), "query_line bigint, neighbors array<bigint>, best_score double"
