@@ -6,12 +6,13 @@ loss, take pairs that were added up beforehand, and divide one huge user or trac
 Each side is dealt into blocks once. In a step, every vector of the fixed side travels once to each
 block that needs it, and a task solves one block. An id with too many pairs lies in several blocks;
 these return their parts of its problem, which are added up and solved afterwards. The result of
-each step is staged, so a lost executor costs one step's work at most.
+each step is staged, so a lost executor never makes earlier steps run again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -22,9 +23,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.arrays import list_sizes, padded_batches, rows_to_lists, to_matrix
+from earshot.functions.arrays import list_sizes, padded_batches, rows_to_lists, to_lists, to_matrix
 from earshot.functions.least_squares import Solutions, error_matrices, minimise
-from earshot.operators.frames import elementwise, union_all
+from earshot.operators.frames import elementwise_sum, union_all
 from earshot.operators.plays import KINDS
 from earshot.operators.skew import lookup
 from earshot.session import ID_RATINGS, ceil_div, task_slots, together
@@ -32,28 +33,13 @@ from earshot.settings import Setting
 from earshot.sources.staging import discard, stage
 
 _FEWEST_BLOCK_PAIRS = 1 << 14
-_MOST_BLOCK_PAIRS = 1 << 20
+_MOST_BLOCK_PAIRS = 1 << 21
 _BATCH_PAIRS = 1 << 13
+_BATCH_DELIVERIES = 1 << 18
 
 _OTHER = {"user": "track", "track": "user"}
 _SOLUTION = "vector array<double>, error double, penalty double"
 
-# What a pair adds to the error, as in error_matrices, and how often it counts towards the penalty.
-_TERMS = {
-    "implicit": {
-        "weight": "{alpha}D * count",
-        "target": "1 + {alpha}D * count",
-        "constant": "1 + {alpha}D * count",
-        "strength": "1",
-    },
-    "explicit": {
-        "weight": "n_rows",
-        "target": "count",
-        "constant": "squares",
-        "strength": "n_rows",
-    },
-}
-
 
 class Sweep(NamedTuple):
     """``id``, ``vector``, ``error`` and ``penalty`` after solving all users and then all tracks."""
@@ -69,58 +55,25 @@ class Sweep(NamedTuple):
         return error + penalty, error
 
 
-def sweeps(pairs: DataFrame, start: DataFrame, setting: Setting) -> Iterator[Sweep]:
-    """Alternate ``setting.iterations`` times, from a ``start`` vector for each track in ``pairs``.
-
-    ``pairs`` is as :func:`earshot.operators.plays.pair_totals` gives it. The vectors of a sweep can
-    be read until the next one is asked for; those of the last stay.
-    """
-    blocks = _Blocks.deal(pairs, setting)
-    sides = {kind: blocks.side(kind).persist() for kind in KINDS}
-    try:
-        users, tracks = [], [blocks.address(start, "inner")]
-        for _ in range(setting.iterations):
-            discard(*users)
-            users = blocks.solve("user", sides["user"], union_all(tracks))
-            discard(*tracks)
-            tracks = blocks.solve("track", sides["track"], union_all(users))
-            yield Sweep(_solved(union_all(users)), _solved(union_all(tracks)))
-    finally:
-        for side in sides.values():
-            side.unpersist()
-
-
-def solve_users(pairs: DataFrame, tracks: DataFrame, setting: Setting) -> DataFrame:
-    """The ``id``, ``n_pairs``, best ``vector`` and ``loss`` of each user, given fixed tracks.
-
-    For the implicit model, all of ``tracks`` that a user did not play count as not wanted.
-    """
-    blocks = _Blocks.deal(pairs, setting)
-    users = union_all(blocks.solve("user", blocks.side("user"), blocks.address(tracks, "left")))
-    sizes = pairs.groupBy(F.expr("user_id AS id")).agg(F.expr("count(*) AS n_pairs"))
-    solved = _solved(users).join(sizes, "id")
-    return solved.selectExpr("id", "n_pairs", "vector", "error + penalty AS loss")
-
-
 @dataclass(frozen=True)
-class _Blocks:
-    """Pairs that know their block on either side, and whether that side has divided ids."""
+class PairBlocks:
+    """Pairs that know their block on either side, and both sides with a row per id and block."""
 
     pairs: DataFrame
+    sides: dict[str, DataFrame]
     n_blocks: int
     has_divided: dict[str, bool]
-    setting: Setting
 
     @classmethod
-    def deal(cls, pairs: DataFrame, setting: Setting) -> _Blocks:
+    def deal(cls, pairs: DataFrame) -> PairBlocks:
+        """Deal the result of :func:`earshot.operators.plays.pair_totals` into blocks."""
         spark = pairs.sparkSession
-        piece_pairs = ID_RATINGS.of(spark)
         degrees = {kind: pairs.groupBy(f"{kind}_id").agg(F.expr("count(*) AS n")) for kind in KINDS}
         totals = (side.selectExpr("sum(n)", "max(n)").fillna(0) for side in degrees.values())
         extents = together(spark, *(total.first for total in totals))
-        n_pairs = extents[0][0]
+        n_pairs, piece_pairs = extents[0][0], ID_RATINGS.of(spark)
         busy = min(task_slots(spark), n_pairs // min(piece_pairs, _FEWEST_BLOCK_PAIRS) + 1)
-        n_blocks = max(busy, ceil_div(n_pairs, _MOST_BLOCK_PAIRS))
+        n_blocks = busy * max(1, ceil_div(n_pairs, busy * _MOST_BLOCK_PAIRS))
 
         # A divided id is sent to every block, which wastes little only if it has that many pairs.
         piece_pairs = max(piece_pairs, n_blocks)
@@ -139,98 +92,173 @@ class _Blocks:
                 f"int(pmod(hash({kind}_id) + {piece}, {n_blocks})) AS {kind}_block",
                 f"pieces IS NOT NULL AS {kind}_divided",
             )
-        return cls(dealt, n_blocks, has_divided, setting)
-
-    def side(self, kind: str) -> DataFrame:
-        """A row per id and block, with its pairs there and the other side's blocks that read it."""
-        other = _OTHER[kind]
-        terms = (
-            f"double({term.format(alpha=self.setting.alpha)}) AS {name}"
-            for name, term in _TERMS[self.setting.model].items()
-        )
-        pairs = self.pairs.selectExpr(
-            f"{kind}_block AS block",
-            f"{kind}_id AS id",
-            f"{kind}_divided AS divided",
-            f"{other}_block AS reader",
-            f"{other}_id AS other",
-            *terms,
-        )
-        return (
-            pairs.repartitionById(self.n_blocks, "block")
-            .groupBy("block", "id", "divided")
-            .agg(
-                F.expr("sort_array(collect_list(struct(other, weight, target))) AS pairs"),
-                F.expr("sum(constant) AS constant"),
-                F.expr(f"sum(strength) * {self.setting.reg_param}D AS ridge"),
-                F.expr("collect_set(reader) AS readers"),
-            )
-            .sortWithinPartitions("block", "id")
-        )
+        sides = {kind: _side(dealt, kind, n_blocks) for kind in KINDS}
+        return cls(dealt, sides, n_blocks, has_divided)
+
+    @contextmanager
+    def cached(self) -> Iterator[PairBlocks]:
+        """Keep both sides on the executors, for as many sweeps as run inside the block."""
+        for side in self.sides.values():
+            side.persist()
+        try:
+            yield self
+        finally:
+            for side in self.sides.values():
+                side.unpersist()
+
+    def sweeps(self, start: DataFrame, setting: Setting) -> Iterator[Sweep]:
+        """Alternate ``setting.iterations`` times, from a ``start`` vector for each track.
+
+        The vectors of a sweep can be read until the next one is asked for; those of the last stay.
+        """
+        users, tracks = [], [self._address(start, "inner")]
+        for _ in range(setting.iterations):
+            discard(*users)
+            users = self._solve("user", union_all(tracks), setting)
+            discard(*tracks)
+            tracks = self._solve("track", union_all(users), setting)
+            yield Sweep(_solutions(users), _solutions(tracks))
+
+    def solve_users(self, tracks: DataFrame, setting: Setting) -> DataFrame:
+        """The ``id``, best ``vector`` and ``loss`` of each user, given fixed tracks.
+
+        For the implicit model, all of ``tracks`` that a user did not play count as not wanted.
+        """
+        users = self._solve("user", self._address(tracks, "left"), setting)
+        return _solutions(users).selectExpr("id", "vector", "error + penalty AS loss")
 
-    def address(self, tracks: DataFrame, how: str) -> DataFrame:
+    def _address(self, tracks: DataFrame, how: str) -> DataFrame:
         """Tell given track vectors which user blocks read them."""
         by_track = self.pairs.selectExpr("track_id AS id", "user_block").distinct().groupBy("id")
         readers = by_track.agg(F.expr("collect_list(user_block) AS readers"))
-        return stage(tracks.select("id", "vector").join(readers, "id", how))
+        addressed = tracks.select("id", "vector").join(readers, "id", how)
+        return addressed.withColumn("readers", F.expr("coalesce(readers, array())"))
 
-    def solve(self, kind: str, side: DataFrame, fixed: DataFrame) -> list[DataFrame]:
+    def _solve(self, kind: str, fixed: DataFrame, setting: Setting) -> list[DataFrame]:
         """Staged tables with the best vectors of one side, given the addressed ones of the other.
 
-        They also hold the parts of divided ids, which have no vector and no readers.
+        They also hold the parts of divided ids, which have no vector.
         """
-        rank, implicit = self.setting.rank, self.setting.implicit
-        # Unplayed pairs enter the implicit error through one matrix (Hu, Koren and Volinsky, 2008).
-        shared = _gram_matrix(fixed, rank) if implicit else np.zeros((rank, rank))
-        solution = f"id {dict(side.dtypes)['id']}, {_SOLUTION}"
+        side = self.sides[kind]
+        fixed = fixed.where("vector IS NOT NULL").select("id", "vector", "readers")
+        ids = f"ids array<{dict(fixed.dtypes)['id']}>"
+        parcels = fixed.mapInArrow(
+            partial(_pack, setting, self.n_blocks), f"block int, {ids}, numbers array<double>"
+        )
+        parcels = parcels.repartitionById(self.n_blocks, "block")
 
-        sent = fixed.selectExpr("explode(readers) AS block", "id", "vector")
-        sent = sent.repartitionById(self.n_blocks, "block")
-        met = side.groupBy("block").cogroup(sent.groupBy("block"))
+        solution = f"id {dict(side.dtypes)['id']}, {_SOLUTION}"
+        met = side.groupBy("block").cogroup(parcels.groupBy("block"))
         schema = f"{solution}, readers array<int>, part array<double>"
-        whole = stage(met.applyInArrow(partial(_solve_block, shared, implicit), schema))
+        whole = stage(met.applyInArrow(partial(_solve_block, setting), schema))
         if not self.has_divided[kind]:
             return [whole]
 
-        problems = elementwise(whole, "id", "part", "sum")
-        divided = problems.mapInArrow(partial(_solve_parts, shared, implicit), solution)
+        problems = elementwise_sum(whole, "id", "part")
+        divided = problems.mapInArrow(partial(_solve_parts, setting), solution)
         everywhere = f"sequence(0, {self.n_blocks - 1}) AS readers"
         no_part = "CAST(NULL AS array<double>) AS part"
         return [whole, stage(divided.selectExpr("*", everywhere, no_part))]
 
 
-def _solved(rows: DataFrame) -> DataFrame:
-    return rows.where("vector IS NOT NULL").select("id", "vector", "error", "penalty")
-
-
-def _gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:
-    """The sum of the outer products of all vectors with themselves."""
-    sums = ", ".join(f"sum(double(number) * vector[{column}])" for column in range(rank))
-    numbers = vectors.selectExpr("posexplode(vector) AS (row, number)", "vector")
-    gram = np.zeros((rank, rank))
-    for row, values in numbers.groupBy("row").agg(F.expr(f"array({sums})")).collect():
-        gram[row] = values
-    return gram
-
+def _side(dealt: DataFrame, kind: str, n_blocks: int) -> DataFrame:
+    """A row per id and block, with its pairs there and the other side's blocks that read it."""
+    other = _OTHER[kind]
+    pairs = dealt.selectExpr(
+        f"{kind}_block AS block",
+        f"{kind}_id AS id",
+        f"{kind}_divided AS divided",
+        f"{other}_block AS reader",
+        f"{other}_id AS other",
+        "n_rows",
+        "count",
+        "squares",
+    )
+    # One aggregation meets the pairs in one order, so the first three lists run in step.
+    rows = pairs.repartitionById(n_blocks, "block").groupBy("id", "block", "divided")
+    return rows.agg(
+        F.expr("collect_list(other) AS others"),
+        F.expr("collect_list(n_rows) AS n_rows"),
+        F.expr("collect_list(count) AS counts"),
+        F.expr("sum(squares) AS squares"),
+        F.expr("collect_set(reader) AS readers"),
+    ).sortWithinPartitions("block")
+
+
+def _solutions(staged: list[DataFrame]) -> DataFrame:
+    return union_all(staged).where("vector IS NOT NULL").select("id", "vector", "error", "penalty")
+
+
+def _pack(
+    setting: Setting, n_blocks: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Put vectors into parcels for the blocks that read them, so that few rows are shuffled.
 
-def _solve_block(shared: np.ndarray, implicit: bool, side: pa.Table, fixed: pa.Table) -> pa.Table:
-    pairs = pa.Table.from_struct_array(pc.list_flatten(side["pairs"]))
-    others = pc.index_in(pairs["other"], fixed["id"].combine_chunks()).to_numpy()
-    weights, targets = pairs["weight"].to_numpy(), pairs["target"].to_numpy()
-    constants, ridges = side["constant"].to_numpy(), side["ridge"].to_numpy()
-    divided, vectors = side["divided"].to_numpy(), to_matrix(fixed["vector"])
+    Unplayed pairs enter the implicit error through the sum of the outer products of all vectors
+    (Hu, Koren and Volinsky, 2008). Each block gets this task's share of it in a parcel without ids.
+    """
+    gram, ids = np.zeros((setting.rank, setting.rank)), None
+    for batch in batches:
+        ids, vectors = batch["id"], to_matrix(batch["vector"])
+        gram += vectors.T @ vectors
+        senders = pc.list_parent_indices(batch["readers"]).to_numpy()
+        readers = batch["readers"].flatten().to_numpy()
+        order = np.argsort(readers, kind="stable")
+        for start in range(0, len(order), _BATCH_DELIVERIES):
+            deliveries = order[start : start + _BATCH_DELIVERIES]
+            blocks, sizes = np.unique(readers[deliveries], return_counts=True)
+            rows = senders[deliveries]
+            numbers = to_lists(vectors.take(rows, axis=0).ravel(), sizes * setting.rank)
+            yield _parcels(blocks, to_lists(ids.take(rows), sizes), numbers)
+    if setting.implicit and ids is not None:
+        no_ids = to_lists(ids[:0], np.zeros(n_blocks, int))
+        copies = rows_to_lists(np.tile(gram.ravel(), (n_blocks, 1)))
+        yield _parcels(np.arange(n_blocks, dtype=np.int32), no_ids, copies)
+
+
+def _parcels(blocks: np.ndarray, ids: pa.ListArray, numbers: pa.ListArray) -> pa.RecordBatch:
+    return pa.record_batch({"block": blocks, "ids": ids, "numbers": numbers})
+
+
+def _unpack(parcels: pa.Table, rank: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The ids and vectors in a block's parcels, and the sum of the outer products."""
+    has_ids = list_sizes(parcels["ids"]) > 0
+    vectors = _flat(parcels["numbers"].filter(has_ids)).reshape(-1, rank)
+    grams = _flat(parcels["numbers"].filter(~has_ids)).reshape(-1, rank, rank)
+    return pc.list_flatten(parcels["ids"]).combine_chunks(), vectors, grams.sum(axis=0)
+
+
+def _loss_terms(setting: Setting, side: pa.Table) -> tuple[np.ndarray, ...]:
+    """Weight and target per pair, and constant and ridge per id, as the problems need them."""
+    sizes, counts = list_sizes(side["counts"]), _flat(side["counts"]).astype(float)
+    starts = np.cumsum(sizes) - sizes
+    if setting.implicit:
+        weights = setting.alpha * counts
+        return weights, 1 + weights, np.add.reduceat(1 + weights, starts), setting.reg_param * sizes
+    weights = _flat(side["n_rows"]).astype(float)
+    ridges = setting.reg_param * np.add.reduceat(weights, starts)
+    return weights, counts, side["squares"].to_numpy(), ridges
+
+
+def _solve_block(setting: Setting, side: pa.Table, parcels: pa.Table) -> pa.Table:
+    if not side.num_rows:
+        return pa.table({})
+    rank, divided = setting.rank, side["divided"].to_numpy()
+    ids, vectors, gram = _unpack(parcels, rank)
+    others = pc.index_in(pc.list_flatten(side["others"]), ids).to_numpy()
+    weights, targets, constants, ridges = _loss_terms(setting, side)
 
-    rank = len(shared)
     found = Solutions(np.empty((len(side), rank)), np.empty(len(side)), np.empty(len(side)))
     parts = [None] * len(side)
-    for rows, places, real in padded_batches(list_sizes(side["pairs"]), _BATCH_PAIRS, least=rank):
+    for rows, places, real in padded_batches(list_sizes(side["others"]), _BATCH_PAIRS, least=rank):
+        partners = vectors.take(others[places], axis=0)
         problems = error_matrices(
-            vectors[others[places]], weights[places] * real, targets[places] * real, constants[rows]
+            partners, weights[places] * real, targets[places] * real, constants[rows]
         )
-        for column, values in zip(found, minimise(problems, shared, ridges[rows], implicit)):
+        for column, values in zip(found, minimise(problems, gram, ridges[rows], setting.implicit)):
             column[rows] = values
         for row, problem in zip(rows[divided[rows]], problems[divided[rows]]):
-            parts[row] = np.append(problem, ridges[row])
+            parts[row] = np.concatenate([[1, ridges[row]], gram.ravel(), problem.ravel()])
 
     solved = _solution_table(side["id"], found)
     solved = solved.append_column("readers", side["readers"].cast(pa.list_(pa.int32())))
@@ -239,16 +267,21 @@ def _solve_block(shared: np.ndarray, implicit: bool, side: pa.Table, fixed: pa.T
     return pa.concat_tables(both, promote_options="default")
 
 
-def _solve_parts(
-    shared: np.ndarray, implicit: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _solve_parts(setting: Setting, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Solve divided ids from the sums of their parts. Each part has brought the outer products."""
+    rank = setting.rank
     for batch in batches:
-        numbers = to_matrix(batch["part"])
-        problems = numbers[:, :-1].reshape(len(numbers), len(shared) + 1, -1)
-        found = minimise(problems, shared, numbers[:, -1], implicit)
+        n_parts, ridges, grams, problems = np.hsplit(to_matrix(batch["part"]), [1, 2, 2 + rank**2])
+        grams = (grams / n_parts).reshape(-1, rank, rank)
+        problems = problems.reshape(-1, rank + 1, rank + 1)
+        found = minimise(problems, grams, ridges.ravel(), setting.implicit)
         yield from _solution_table(batch["id"], found).to_batches()
 
 
 def _solution_table(ids: pa.Array, found: Solutions) -> pa.Table:
     columns = [ids, rows_to_lists(found.vectors), found.errors, found.penalties]
     return pa.table(columns, names=["id", "vector", "error", "penalty"])
+
+
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()

@@ -22,7 +22,7 @@ from earshot.functions.top_k import Matches, best_matches
 from earshot.functions.vectors import array_literal, dot, norm
 from earshot.operators.frames import first_rows, row_counts
 from earshot.operators.numbering import number_rows
-from earshot.operators.skew import lookup
+from earshot.operators.skew import distinct_sets, lookup
 from earshot.operators.tiles import ANSWER, merge_lists, search_tiles, visit_counts
 from earshot.session import BLOCK_ROWS, ceil_div
 from earshot.sources.staging import discard, stage
@@ -95,8 +95,7 @@ class ExactIndex:
         if k < 1:
             raise ValueError(f"the number of results must be positive, not {k}")
         if excluded is not None:
-            places = self.rows.selectExpr("id AS neighbor", "block")
-            excluded = lookup(excluded.select("id", "neighbor"), places, "neighbor")
+            excluded = self._exclusion_sets(excluded.select("id", "neighbor"))
 
         visits = queries.selectExpr("0 AS block", "id", "vector", "double('-inf') AS floor")
         counts = {0: queries.count() if n_queries is None else n_queries}
@@ -113,6 +112,13 @@ class ExactIndex:
         parts = self._visit(visits, counts, k, excluded).union(unfinished.select("block", *ANSWER))
         return finished.union(merge_lists(parts, max(counts) + 1, k))
 
+    def _exclusion_sets(self, pairs: DataFrame) -> DataFrame:
+        """A set per query and block, so that none outgrows a block however much is excluded."""
+        placed = lookup(pairs, self.rows.selectExpr("id AS neighbor", "block"), "neighbor")
+        if self.n_blocks <= 1:
+            return distinct_sets(placed.drop("block"), "neighbor", "excluded", like=pairs)
+        return stage(distinct_sets(placed, "neighbor", "excluded", like=pairs))
+
     def _with_reach(self, lists: DataFrame, k: int) -> DataFrame:
         """Add to the lists from block 0 their ``floor`` and the ``last`` block worth a visit."""
         lists = lists.selectExpr("*", f"coalesce(get(scores, {k - 1}), double('-inf')) AS floor")
@@ -127,10 +133,9 @@ class ExactIndex:
         self, visits: DataFrame, counts: dict[int, int], k: int, excluded: DataFrame | None
     ) -> DataFrame:
         if excluded is not None:
-            # Per block, so that no set can outgrow a block however much a query excludes.
-            relevant = excluded.where(f"block BETWEEN {min(counts)} AND {max(counts)}")
-            sets = relevant.groupBy("id", "block").agg(F.expr("collect_set(neighbor) AS excluded"))
-            visits = visits.join(sets.hint("merge"), ["id", "block"], "left")
+            # Spark takes arrays to be short, and would broadcast sets that are far too large.
+            visits = visits.join(excluded.hint("merge"), excluded.columns[:-1], "left")
+            visits = visits.withColumn("excluded", F.expr("coalesce(excluded, array())"))
         return search_tiles(visits, self.rows, counts, k, partial(_open_block, k))
 
 

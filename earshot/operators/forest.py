@@ -1,9 +1,10 @@
 """Approximate search for the largest dot products through a stored forest of random trees.
 
 All trees share a trunk, which cuts the corpus into shards of similar vectors that each fit a task.
-Above it they differ, and each divides every shard into small leaves. A query goes to the few shards
-that suit it, opens the leaves whose centroids score highest, and scores their members exactly. It
-opens about ``k`` vectors per tree, so more trees find more of the true results and take longer.
+Above it they differ, and each divides every shard into small leaves. A query opens the leaves whose
+centroids score highest, and scores their members exactly. Its quota of leaves holds about ``k``
+vectors per tree, so more trees find more of the true results and take longer. With several shards,
+the quota is divided among the few that suit the query, so its work does not grow with the corpus.
 
 Queries, corpus and answers are shaped as in :mod:`earshot.operators.exact_search`.
 """
@@ -23,10 +24,9 @@ from pyspark.sql import functions as F
 from earshot.functions.arrays import list_sizes, rows_to_lists, to_lists, to_matrix
 from earshot.functions.draws import draw
 from earshot.functions.measures import score_recall
-from earshot.functions.top_k import Matches
+from earshot.functions.top_k import Matches, no_matches
 from earshot.functions.trees import find_leaves, grow_tree, search_leaves
 from earshot.operators.exact_search import ExactIndex
-from earshot.operators.frames import elementwise
 from earshot.operators.numbering import number_rows
 from earshot.operators.tiles import empty_lists, merge_lists, search_tiles, visit_counts
 from earshot.session import BLOCK_ROWS, ceil_div, task_slots
@@ -36,9 +36,10 @@ from earshot.sources.staging import stage, staging_scope
 
 LEAF_ROWS = 64
 
-_LEAVES_PER_LANDMARK = 16
-_LANDMARK_ROWS = LEAF_ROWS * _LEAVES_PER_LANDMARK
-_LANDMARK_BITS = 32
+# Added to a divided quota, as one tree tells only roughly which shards hold a query's results.
+_SPARE_SHARE = 0.1
+_SPARE_LEAVES = 3
+_LEAF_BITS = 32
 _TRUNK_CELLS_PER_SHARD = 8
 _TRUNK_ROWS_PER_CELL = 64
 _MOST_TRUNK_ROWS = 1 << 19
@@ -54,8 +55,8 @@ class Forest:
     ``centroid`` and the ``slots`` of each ``leaf`` of each ``tree`` of each ``shard``; a slot is a
     vector's place in its shard by id.
 
-    With several shards, the ``router`` finds a query's best landmarks, which are means of adjacent
-    leaves. Landmarks that do not fit one task have a forest of their own, a thousand times smaller.
+    With several shards, the ``router`` searches the landmarks: the centroids of the first tree. If
+    these do not fit one task either, it is a smaller forest of its own.
     """
 
     vectors: DataFrame
@@ -89,7 +90,9 @@ class Forest:
             sharded = _assign_shards(corpus.select("id", "vector"), n_vectors, n_shards, seed)
             vectors = home.table("vectors", sharded.select("shard", "id", "vector"))
         leaves = home.table("leaves", _grow_leaves(vectors, n_shards, n_trees, seed))
-        router = _build_router(leaves, home, seed) if n_shards > 1 else None
+        router = None
+        if n_shards > 1:
+            router = _build_router(_landmarks(leaves), home.child("router"), seed)
         facts = {"n_vectors": n_vectors, "n_shards": n_shards, "n_trees": n_trees, "origin": origin}
         home.note("forest", facts)
         return cls(vectors, leaves, router, **facts)
@@ -99,8 +102,10 @@ class Forest:
         """The forest that :meth:`build` stored in ``home``, or None if there is no complete one."""
         if not (facts := home.noted("forest")):
             return None
-        router = _load_router(home) if facts["n_shards"] > 1 else None
-        return cls(home.read("vectors"), home.read("leaves"), router, **facts)
+        leaves, router = home.read("leaves"), None
+        if facts["n_shards"] > 1:
+            router = cls.load(home.child("router")) or ExactIndex.build(_landmarks(leaves))
+        return cls(home.read("vectors"), leaves, router, **facts)
 
     def first_trees(self, n_trees: int) -> Forest:
         """The smaller forest that the same seed would have grown."""
@@ -117,28 +122,29 @@ class Forest:
             raise ValueError(f"the number of results must be positive, not {k}")
         if self.n_shards == 0:
             return empty_lists(queries, self.vectors)
+        shard_sizes = (self.n_vectors // self.n_shards, ceil_div(self.n_vectors, self.n_shards))
+        quota = ceil_div(k, min(size >> _depth(size) for size in shard_sizes))
         if self.n_shards == 1:
-            visits = queries.selectExpr("0 AS block", "id", "vector")
+            visits = queries.selectExpr("0 AS block", f"{quota} AS quota", "id", "vector")
             counts = {0: queries.count() if n_queries is None else n_queries}
         else:
-            visits = self._route(queries, k, n_queries)
+            visits = self._route(queries, quota, n_queries)
             counts = visit_counts(visits)
-        shards = self.vectors.unionByName(self.leaves, allowMissingColumns=True)
-        shards = shards.withColumnRenamed("shard", "block")
+        rows = self.vectors.selectExpr("shard AS block", "id", "vector", "array() AS slots")
+        leaves = self.leaves.withColumnsRenamed({"shard": "block", "centroid": "vector"})
+        shards = rows.unionByName(leaves, allowMissingColumns=True)
         lists = search_tiles(visits, shards, counts, k, partial(_open_shard, k, self.n_trees))
         return merge_lists(lists, self.n_shards, k)
 
-    def _route(self, queries: DataFrame, k: int, n_queries: int | None) -> DataFrame:
-        """Send each query to the shards of its best landmarks."""
-        shard_rows = self.n_vectors // self.n_shards
-        most_per_shard = ceil_div(2 * (shard_rows + 1), _LANDMARK_ROWS)
-        to_fill_the_list = most_per_shard * (ceil_div(k, shard_rows) - 1)
-        for_recall = 2 * self.n_trees * ceil_div(2 * k, _LANDMARK_ROWS)
-        nearest = self.router.search(queries, to_fill_the_list + for_recall, n_queries)
-
-        shards = f"transform(neighbors, landmark -> int(shiftright(landmark, {_LANDMARK_BITS})))"
-        routes = stage(nearest.selectExpr("id", "vector", f"array_distinct({shards}) AS shards"))
-        return routes.selectExpr("explode(shards) AS block", "id", "vector")
+    def _route(self, queries: DataFrame, quota: int, n_queries: int | None) -> DataFrame:
+        """Send each query to the shards of its best landmarks, with one leaf per tree for each."""
+        divided = quota + int(quota * _SPARE_SHARE) + _SPARE_LEAVES
+        nearest = self.router.search(queries, divided, n_queries)
+        shards = f"transform(neighbors, landmark -> int(shiftright(landmark, {_LEAF_BITS})))"
+        share = "size(shards) - size(array_remove(shards, shard)) AS quota"
+        stops = f"transform(array_distinct(shards), shard -> struct(shard AS block, {share}))"
+        routes = nearest.selectExpr("id", "vector", f"{shards} AS shards", f"{stops} AS stops")
+        return stage(routes.drop("shards")).selectExpr("inline(stops)", "id", "vector")
 
 
 def last_scores(exact: DataFrame) -> DataFrame:
@@ -200,9 +206,13 @@ def _grow_leaves(vectors: DataFrame, n_shards: int, n_trees: int, seed: int) ->
     return shared_out.groupBy("task").applyInArrow(grow, _LEAVES)
 
 
+def _depth(n_rows: int) -> int:
+    """How often a shard is halved until its parts fit leaves."""
+    return ((n_rows - 1) // LEAF_ROWS).bit_length()
+
+
 def _leaf_table(block: np.ndarray, shard: int, number: int, seed: int) -> pa.Table:
-    depth = ((len(block) - 1) // LEAF_ROWS).bit_length()
-    tree = grow_tree(block, depth, _random(seed, shard, number))
+    tree = grow_tree(block, _depth(len(block)), _random(seed, shard, number))
     leaves = np.arange(len(tree.sizes), dtype=np.int32)
     return pa.table(
         {
@@ -215,18 +225,16 @@ def _leaf_table(block: np.ndarray, shard: int, number: int, seed: int) -> pa.Tab
     )
 
 
-def _build_router(leaves: DataFrame, home: Output, seed: int) -> ExactIndex | Forest:
-    landmark = f"shiftleft(bigint(shard), {_LANDMARK_BITS}) + leaf DIV {_LEAVES_PER_LANDMARK}"
-    centroids = leaves.where("tree = 0").selectExpr(f"{landmark} AS id", "centroid AS vector")
-    landmarks = home.table("landmarks", elementwise(centroids, "id", "vector", "avg"))
-    if (size := landmarks.count()) > BLOCK_ROWS.of(home.spark):
-        return Forest.build(landmarks, home.child("router"), seed=seed)
-    home.child("router").note("forest", {})
-    return ExactIndex.build(landmarks, size)
+def _landmarks(leaves: DataFrame) -> DataFrame:
+    number = f"shiftleft(bigint(shard), {_LEAF_BITS}) + leaf"
+    return leaves.where("tree = 0").selectExpr(f"{number} AS id", "centroid AS vector")
 
 
-def _load_router(home: Output) -> ExactIndex | Forest:
-    return Forest.load(home.child("router")) or ExactIndex.build(home.read("landmarks"))
+def _build_router(landmarks: DataFrame, home: Output, seed: int) -> ExactIndex | Forest:
+    if (size := landmarks.count()) > BLOCK_ROWS.of(home.spark):
+        return Forest.build(landmarks, home, seed=seed)
+    home.note("forest", {})
+    return ExactIndex.build(landmarks, size)
 
 
 def _open_shard(
@@ -235,17 +243,22 @@ def _open_shard(
     rows = shard.filter(shard["leaf"].is_null()).select(["id", "vector"]).sort_by("id")
     leaves = shard.filter(shard["leaf"].is_valid())
     leaves = leaves.sort_by([("tree", "ascending"), ("leaf", "ascending")])
-    block, centroids = to_matrix(rows["vector"]), to_matrix(leaves["centroid"])
+    block, centroids = to_matrix(rows["vector"]), to_matrix(leaves["vector"])
 
     sizes = list_sizes(leaves["slots"])[:, None]
     places = np.cumsum(sizes, axis=0) - sizes + np.minimum(np.arange(sizes.max()), sizes - 1)
     members = pc.list_flatten(leaves["slots"]).to_numpy()[places]
-    # Among this many leaves, those of at least one tree hold k distinct vectors.
-    n_leaves = n_trees * ceil_div(k, int(sizes.min()))
 
     def search(visitors: pa.RecordBatch) -> Matches:
-        queries = to_matrix(visitors["vector"])
-        return search_leaves(queries, block, centroids, members, n_leaves, min(k, len(block)))
+        queries, quotas = to_matrix(visitors["vector"]), visitors["quota"].to_numpy()
+        found, scores = no_matches(len(queries), min(k, len(block)))
+        for quota in np.unique(quotas).tolist():
+            # Of the opened leaves at least `quota` belong to one tree, and so share no vector.
+            own, n_leaves = quotas == quota, quota * n_trees
+            most = min(found.shape[1], quota * members.shape[1])
+            matches = search_leaves(queries[own], block, centroids, members, n_leaves, most)
+            found[own, :most], scores[own, :most] = matches
+        return found, scores
 
     return rows["id"].combine_chunks(), search
 

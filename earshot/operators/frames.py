@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -46,9 +46,10 @@ def one_row_each(
 
 def first_rows(frame: DataFrame, order: Sequence[str | Column], limit: int) -> DataFrame:
     """The first ``limit`` rows in ``order``, with their ``pos`` from 1 as first column."""
-    # Each task passes on only its own first rows, and the window sees no more than the limit.
-    position = F.row_number().over(Window.orderBy(*order)).alias("pos")
-    return frame.orderBy(*order).limit(limit).select(position, "*")
+    # Each task passes on only its own first rows. No more than the limit are then numbered, in one
+    # partition, whose ids count from 0.
+    first = frame.orderBy(*order).limit(limit).coalesce(1).sortWithinPartitions(*order)
+    return first.selectExpr("int(monotonically_increasing_id() + 1) AS pos", "*")
 
 
 def row_counts(*frames: DataFrame) -> list[int]:
@@ -56,10 +57,10 @@ def row_counts(*frames: DataFrame) -> list[int]:
     return side_by_side(frames[0].sparkSession, lambda frame: frame.count(), frames)
 
 
-def elementwise(frame: DataFrame, key: str, arrays: str, aggregate: str) -> DataFrame:
-    """Per ``key``, combine equally long ``arrays`` place by place with ``sum`` or ``avg``."""
+def elementwise_sum(frame: DataFrame, key: str, arrays: str) -> DataFrame:
+    """Per ``key``, add up equally long ``arrays`` place by place."""
     numbers = frame.selectExpr(key, f"posexplode({arrays}) AS (place, number)")
-    combined = numbers.groupBy(key, "place").agg(F.expr(f"{aggregate}(number) AS number"))
+    combined = numbers.groupBy(key, "place").agg(F.expr("sum(number) AS number"))
     return combined.groupBy(key).agg(
         F.expr(f"sort_array(collect_list(struct(place, number))).number AS {arrays}")
     )

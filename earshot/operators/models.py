@@ -11,8 +11,8 @@ from earshot.functions.measures import predicted_count
 from earshot.functions.vectors import dot, is_usable
 from earshot.operators.exact_search import exact_search
 from earshot.operators.frames import stack
-from earshot.operators.plays import KINDS, distinct_ids, lookup_pair
-from earshot.operators.skew import lookup
+from earshot.operators.plays import KINDS, PAIR, distinct_ids, lookup_pair
+from earshot.operators.skew import lookup, sized
 from earshot.session import side_by_side
 from earshot.settings import EXPLICIT, IMPLICIT, Setting
 from earshot.sources.outputs import Output
@@ -109,7 +109,8 @@ def on_tracks(plays: DataFrame, tracks: DataFrame) -> DataFrame:
 def exclusions(heard: DataFrame, audience: DataFrame | None = None) -> DataFrame:
     """Heard pairs as a search excludes them, of the ``audience`` only if one is given."""
     if audience is not None:
-        heard = lookup(heard, distinct_ids(audience, "user"), "user_id", "semi")
+        users = sized(distinct_ids(audience, "user"))
+        heard = sized(lookup(heard.select(*PAIR), users, "user_id", "semi"))
     return heard.selectExpr("user_id AS id", "track_id AS neighbor")
 
 

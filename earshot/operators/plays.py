@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.operators.skew import lookup
+from earshot.operators.skew import lookup, sized
+from earshot.session import side_by_side
 
 KINDS = ("user", "track")
 PAIR = ("user_id", "track_id")
@@ -57,9 +58,18 @@ def lookup_pair(
     return lookup(with_users, tracks, tracks.columns[0], how, like=plays)
 
 
+def per_user_and_track(plays: DataFrame, aggregate: str) -> list[DataFrame]:
+    """A table per user and one per track, to look up. ``aggregate`` may name the ``{kind}``."""
+
+    def summarise(kind: str) -> DataFrame:
+        return sized(plays.groupBy(f"{kind}_id").agg(F.expr(aggregate.format(kind=kind))))
+
+    return side_by_side(plays.sparkSession, summarise, KINDS)
+
+
 def known_to(plays: DataFrame, train: DataFrame) -> DataFrame:
     """The rows whose user and track both occur in ``train``."""
-    return lookup_pair(plays, *(distinct_ids(train, kind) for kind in KINDS), "semi")
+    return lookup_pair(plays, *per_user_and_track(train, "true AS known"), "semi")
 
 
 def track_audiences(plays: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ from earshot.functions.measures import average_precision, hits_within
 from earshot.operators.exact_search import ExactIndex
 from earshot.operators.frames import first_rows, one_row_each
 from earshot.operators.models import FactorModel
-from earshot.operators.plays import distinct_ids, distinct_pairs
-from earshot.operators.skew import lookup
+from earshot.operators.plays import PAIR, distinct_ids, distinct_pairs
+from earshot.operators.skew import distinct_sets, lookup
 from earshot.operators.training import TrainingSet
 from earshot.settings import LIST_LENGTH
 from earshot.sources.staging import stage
@@ -136,8 +136,8 @@ def split_measures(judged: DataFrame, k: int) -> DataFrame:
 
 def without_heard(lists: DataFrame, plays: DataFrame) -> DataFrame:
     """The lists without nulls, repeats and played tracks, and ``n_heard``: how many were played."""
-    listed = place_in_list(plays.select("user_id", "track_id"), lists).where("pos IS NOT NULL")
-    heard = listed.groupBy("user_id").agg(F.expr("collect_set(track_id) AS heard"))
+    listed = place_in_list(plays.select(*PAIR), lists).where("pos IS NOT NULL")
+    heard = distinct_sets(listed.select(*PAIR), "track_id", "heard", like=plays)
     return lists.join(heard, "user_id", "left").selectExpr(
         "user_id",
         "array_except(array_compact(tracks), coalesce(heard, array())) AS tracks",

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one user or track holds a large share of the rows."""
+"""Joins and groupings that stay balanced when one user or track holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from earshot.operators.frames import literal_rows
 from earshot.session import KEY_ROWS, ceil_div, task_slots
+from earshot.sources.staging import stage
 
 MOST_HOT_KEYS = 10_000
 _SAMPLED_PER_PIECE = 100
@@ -33,7 +34,7 @@ class HotKeys:
         sampled = rows.selectExpr(f"xxhash64({key}) AS hash").sample(per_piece / piece_rows, 0)
         frequent = sampled.groupBy("hash").count().where(f"count > {per_piece}")
         hottest = frequent.orderBy(F.desc("count")).limit(MOST_HOT_KEYS).collect()
-        most = 4 * max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+        most = 4 * max(task_slots(spark), _n_partitions(rows))
         return cls(key, {hashed: min(ceil_div(seen, per_piece), most) for hashed, seen in hottest})
 
     def mark(self, frame: DataFrame) -> DataFrame:
@@ -43,10 +44,15 @@ class HotKeys:
         return marked.drop("_hash").fillna(1, ["_pieces"])
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's estimate of the frame's size is within the session's broadcast limit."""
+def fits_broadcast(frame: DataFrame, parts: int = 1) -> bool:
+    """Whether by Spark's estimate one of ``parts`` of the frame is within the broadcast limit."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit * parts
+
+
+def sized(frame: DataFrame) -> DataFrame:
+    """A summary or selection, staged if it may be large, as Spark sizes it like its input."""
+    return frame if fits_broadcast(frame) else stage(frame)
 
 
 def lookup(
@@ -60,13 +66,35 @@ def lookup(
     """
     columns = _joined_columns(rows, table, key, how)
     like = rows if like is None else like
-    if fits_broadcast(table) or fits_broadcast(like) or not (hot := HotKeys.find(like, key)).pieces:
+    if fits_broadcast(table) or (how == "inner" and fits_broadcast(like)):
         return rows.join(table, key, how).select(columns)
+    # A task that can hold its share of the table need not sort the rows.
+    method = "shuffle_hash" if fits_broadcast(table, _n_partitions(rows)) else "merge"
+    if not (hot := HotKeys.find(like, key)).pieces:
+        return rows.join(table.hint(method), key, how).select(columns)
     # The partition number spreads exact copies too, and unlike a random salt it survives a retry.
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "_pieces").cast("int")
     spread = hot.mark(rows).withColumn("_salt", salt)
     copied = hot.mark(table).withColumn("_salt", F.expr("explode(sequence(0, _pieces - 1))"))
-    return spread.join(copied, [key, "_salt"], how).select(columns)
+    return spread.join(copied.hint(method), [key, "_salt"], how).select(columns)
+
+
+def distinct_sets(rows: DataFrame, column: str, name: str, like: DataFrame) -> DataFrame:
+    """The distinct values of ``column`` as the array ``name``, per value of the other columns.
+
+    The first of those may be hot in ``like``. Its values are then made distinct in several pieces,
+    so that no task has to merge the overlapping sets of all the tasks before it.
+    """
+    keys = rows.drop(column).columns
+    if fits_broadcast(like) or not (hot := HotKeys.find(like, keys[0])).pieces:
+        return rows.groupBy(keys).agg(F.expr(f"collect_set({column}) AS {name}"))
+    pieces = hot.mark(rows).groupBy(*keys, F.expr(f"pmod(xxhash64({column}), _pieces)"))
+    pieces = pieces.agg(F.expr(f"collect_set({column}) AS {name}"))
+    return pieces.groupBy(keys).agg(F.expr(f"flatten(collect_list({name})) AS {name}"))
+
+
+def _n_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _joined_columns(rows: DataFrame, table: DataFrame, key: str, how: str) -> list[str]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial
-from itertools import accumulate, chain
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ ANSWER = ("id", "vector", "neighbors", "scores")
 
 _FEWEST_TILE_VISITORS = 1 << 8
 _MOST_TILE_VISITORS = 1 << 17
-_RESULTS_IN_MEMORY = 1 << 20
+_RESULTS_IN_MEMORY = 1 << 21
 _RESULTS_PER_BATCH = 1 << 16
 _COPIES_PER_TASK = 16
 _LISTS_PER_MERGE = 64
@@ -55,7 +55,10 @@ def search_tiles(
     several = f"get({array_literal(tiles, 'int')}, block)"
 
     visitors = visits.selectExpr(
-        f"{first} + pmod(hash(id), {several}) AS tile", "struct(*) AS visitor", "NULL AS member"
+        f"{first} + pmod(hash(id), {several}) AS tile",
+        "true AS is_visitor",
+        "struct(*) AS visitor",
+        f"{_blank_row(blocks)} AS member",
     )
     members = blocks.where(f"{several} > 0")
     if max(tiles) > _COPIES_PER_TASK:
@@ -63,11 +66,12 @@ def search_tiles(
         members = members.repartition(ceil_div(sum(tiles), _COPIES_PER_TASK), *members.columns)
     copies = members.selectExpr(
         f"explode(sequence({first}, {first} + {several} - 1)) AS tile",
-        "NULL AS visitor",
-        "struct(* EXCEPT (block)) AS member",
+        "false AS is_visitor",
+        f"{_blank_row(visits)} AS visitor",
+        "struct(*) AS member",
     )
     rows = copies.union(visitors).repartitionById(sum(tiles), "tile")
-    rows = rows.sortWithinPartitions(F.expr("member IS NULL")).drop("tile")
+    rows = rows.sortWithinPartitions("is_visitor").drop("tile")
 
     query, neighbor = dict(visits.dtypes), dict(blocks.dtypes)
     schema = (
@@ -88,18 +92,23 @@ def merge_lists(lists: DataFrame, n_blocks: int, k: int) -> DataFrame:
 
     Only a bounded number of lists meet at a time, however many blocks a query has visited.
     """
-    if n_blocks <= 1:
-        return lists.select(*ANSWER)
-    entries = "zip_with(scores, neighbors, (score, id) -> struct(-score AS lack, id AS id))"
-    lists = lists.selectExpr("id", "vector", "block", f"{entries} AS entries")
+    lacks = "transform(flatten(parts.scores), score -> -score)"
+    entries = f"slice(sort_array(arrays_zip(lack, neighbor)), 1, {k})"
     while n_blocks > 1:
-        lists = lists.groupBy("id", F.expr(f"block DIV {_LISTS_PER_MERGE} AS block")).agg(
-            F.expr("any_value(vector) AS vector"),
-            F.expr(f"slice(sort_array(flatten(collect_list(entries))), 1, {k}) AS entries"),
+        groups = lists.groupBy("id", F.expr(f"block DIV {_LISTS_PER_MERGE} AS block"))
+        lists = (
+            groups.agg(
+                F.expr("any_value(vector) AS vector"),
+                F.expr("collect_list(struct(neighbors, scores)) AS parts"),
+            )
+            .selectExpr("*", f"{lacks} AS lack", "flatten(parts.neighbors) AS neighbor")
+            .selectExpr("id", "block", "vector", f"{entries} AS best")
+            .selectExpr(
+                "*", "best.neighbor AS neighbors", "transform(best.lack, x -> 0D - x) AS scores"
+            )
         )
         n_blocks = ceil_div(n_blocks, _LISTS_PER_MERGE)
-    scores = "transform(entries, entry -> 0D - entry.lack) AS scores"
-    return lists.selectExpr("id", "vector", "entries.id AS neighbors", scores)
+    return lists.select(*ANSWER)
 
 
 def without_self(lists: DataFrame, k: int) -> DataFrame:
@@ -126,24 +135,30 @@ def _tile_size(n_visits: int, slots: int) -> int:
     return max(ceil_div(n_visits, slots * waves), _FEWEST_TILE_VISITORS)
 
 
+def _blank_row(frame: DataFrame) -> str:
+    """SQL for a struct of the frame's columns that holds nothing."""
+    # Arrays are empty and not null, as Arrow takes quadratic time to write a run of null arrays.
+    blanks = (
+        f"CAST({'array()' if kind.startswith('array') else 'NULL'} AS {kind}) AS {name}"
+        for name, kind in frame.dtypes
+    )
+    return f"struct({', '.join(blanks)})"
+
+
 def _search_tile(
     open_block: OpenBlock, k: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Gather the block's members, which come first, and then answer the visitors in turn."""
-    members = []
-    for batch in batches:
-        members.append(batch["member"].drop_null())
-        if batch["member"].null_count:
-            ids, search = open_block(pa.Table.from_struct_array(pa.chunked_array(members)))
-            for visitors in _visitors(chain([batch], batches), ceil_div(_RESULTS_IN_MEMORY, k)):
-                yield from _ranked_lists(visitors, ids, search(visitors))
-
-
-def _visitors(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    members, search, step = [], None, ceil_div(_RESULTS_IN_MEMORY, k)
     for batch in batches:
-        visitors = batch["visitor"].drop_null()
-        for start in range(0, len(visitors), most):
-            yield pa.RecordBatch.from_struct_array(visitors[start : start + most])
+        n_members = batch["is_visitor"].false_count
+        if search is None:
+            members.append(batch["member"][:n_members])
+        for start in range(n_members, len(batch), step):
+            if search is None:
+                ids, search = open_block(pa.Table.from_struct_array(pa.chunked_array(members)))
+            visitors = pa.RecordBatch.from_struct_array(batch["visitor"][start : start + step])
+            yield from _ranked_lists(visitors, ids, search(visitors))
 
 
 def _ranked_lists(

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections import deque
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.draws import draw
-from earshot.operators.alternating import sweeps
+from earshot.operators.alternating import PairBlocks
 from earshot.operators.dictionaries import Dictionaries
 from earshot.operators.frames import literal_rows
 from earshot.operators.models import FactorModel
@@ -65,22 +68,30 @@ class TrainingSet:
         most_pairs = _most_pairs(pairs) if heavy else most_rows
         return cls(dictionaries, pairs, n_rows, n_pairs, n_users, n_tracks, most_rows, most_pairs)
 
-    def fit(self, setting: Setting, seed: int, at_once: int = 1) -> FactorModel:
-        """Fit by alternating least squares from a random start, as one of ``at_once`` fits.
+    def fit(self, setting: Setting, seed: int) -> FactorModel:
+        """Fit by alternating least squares from a random start."""
+        with self.fitter(setting.implicit, seed) as fit:
+            return fit(setting)
+
+    @contextmanager
+    def fitter(
+        self, implicit: bool, seed: int, at_once: int = 1
+    ) -> Iterator[Callable[[Setting], FactorModel]]:
+        """A function that fits settings of one of the two models, ``at_once`` at a time.
 
         Spark ML does the work where it can. It holds all ratings of one id in one task, so data
         with too many goes through :mod:`earshot.operators.alternating`, which has the same loss.
         """
         spark = self.pairs.sparkSession
-        heaviest = self.most_pairs if setting.implicit else self.most_rows
+        heaviest = self.most_pairs if implicit else self.most_rows
         if not self.n_pairs:
             empty = literal_rows(spark, [], "id bigint, vector array<float>")
-            users, tracks = empty, empty
+            yield partial(FactorModel, empty, empty)
         elif heaviest > ID_RATINGS.of(spark) or max(self.n_users, self.n_tracks) > _MOST_IDS:
-            users, tracks = self._fit_with_divided_ids(setting, seed)
+            with PairBlocks.deal(self.pairs).cached() as blocks:
+                yield partial(self._fit_with_divided_ids, blocks, seed)
         else:
-            users, tracks = self._fit_with_spark_ml(setting, seed, at_once)
-        return FactorModel(users, tracks, setting)
+            yield partial(self._fit_with_spark_ml, at_once, seed)
 
     def labelled(self, model: FactorModel) -> FactorModel:
         """The model with the original ids in place of the numbers."""
@@ -97,7 +108,7 @@ class TrainingSet:
         known = tracks.join(self.dictionaries.side("track"), F.expr("id = track_id"))
         return known.selectExpr("track_idx AS id", "vector")
 
-    def _fit_with_spark_ml(self, setting: Setting, seed: int, at_once: int) -> list[DataFrame]:
+    def _fit_with_spark_ml(self, at_once: int, seed: int, setting: Setting) -> FactorModel:
         spark = self.pairs.sparkSession
         # Repeats of a pair weigh on the explicit loss just as that many copies of their mean do.
         copies = "explode(array_repeat(count / n_rows, int(n_rows)))"
@@ -120,14 +131,15 @@ class TrainingSet:
         ).fit(ratings)
         factors = (fitted.userFactors, fitted.itemFactors)
         vectors = (side.selectExpr("bigint(id) AS id", "features AS vector") for side in factors)
-        return side_by_side(spark, stage, vectors)
+        return FactorModel(*side_by_side(spark, stage, vectors), setting)
 
-    def _fit_with_divided_ids(self, setting: Setting, seed: int) -> list[DataFrame]:
+    def _fit_with_divided_ids(self, blocks: PairBlocks, seed: int, setting: Setting) -> FactorModel:
         numbers = [draw(seed, f"start {i}", "id") / setting.rank**0.5 for i in range(setting.rank)]
         tracks = self.dictionaries.side("track").selectExpr("track_idx AS id")
         start = tracks.withColumn("vector", F.array(numbers))
-        (last,) = deque(sweeps(self.pairs, start, setting), maxlen=1)
-        return [side.selectExpr("id", "CAST(vector AS array<float>) AS vector") for side in last]
+        (last,) = deque(blocks.sweeps(start, setting), maxlen=1)
+        vectors = (side.selectExpr("id", "CAST(vector AS array<float>) AS vector") for side in last)
+        return FactorModel(*vectors, setting)
 
 
 @dataclass(frozen=True)

@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from earshot.functions.measures import rmse
 from earshot.operators.frames import literal_rows, one_row_each
-from earshot.operators.plays import KINDS, known_to, track_audiences, usable
+from earshot.operators.plays import (
+    KINDS,
+    known_to,
+    lookup_pair,
+    per_user_and_track,
+    track_audiences,
+    usable,
+)
 from earshot.operators.ranking import RankingTest, chart, judge_chart, split_measures
-from earshot.operators.skew import lookup
 from earshot.operators.training import TrainingSet
 from earshot.session import together
 from earshot.settings import EXPLICIT, IMPLICIT, LIST_LENGTH, SEED
@@ -27,10 +33,8 @@ def popularity_baseline(spark: SparkSession, data: Data, *, k: int = LIST_LENGTH
 
 def average_baseline_rmse(spark: SparkSession, data: Data) -> DataFrame:
     """Measure the error of predicting the mean count: of all rows, of the user, of the track."""
-    train, scored = map(usable, read_train_and_held_out(spark, data))
-    for kind in KINDS:
-        means = train.groupBy(f"{kind}_id").agg(F.expr(f"avg(count) AS {kind}_mean"))
-        scored = lookup(scored, means, f"{kind}_id")
+    train, held_out = map(usable, read_train_and_held_out(spark, data))
+    scored = lookup_pair(held_out, *per_user_and_track(train, "avg(count) AS {kind}_mean"))
     scored = scored.withColumn("global_mean", train.agg(F.avg("count")).scalar())
 
     errors = [rmse(f"{method}_mean").alias(method) for method in ("global", *KINDS)]

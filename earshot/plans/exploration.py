@@ -11,13 +11,13 @@ from earshot.operators.numbering import number_rows
 from earshot.operators.plays import (
     KINDS,
     PAIR,
-    distinct_ids,
     histories,
     identified,
+    lookup_pair,
+    per_user_and_track,
     track_audiences,
     usable,
 )
-from earshot.operators.skew import lookup
 from earshot.sources.tables import (
     HELD_OUT,
     SPLITS,
@@ -83,6 +83,7 @@ def play_count_histogram(spark: SparkSession, data: Data) -> DataFrame:
     bars = counted.groupBy("split", "count").agg(
         F.expr("count(*) AS n_rows"), F.expr("count(DISTINCT user_id) AS n_users")
     )
+    # A split has few bars: it takes on the order of n squared plays to make n different counts.
     split = Window.partitionBy("split")
     at_most = F.sum("n_rows").over(split.orderBy("count")) / F.sum("n_rows").over(split)
     return bars.withColumn("share_at_most", at_most)
@@ -109,9 +110,7 @@ def split_leakage(spark: SparkSession, data: Data) -> DataFrame:
 def cold_start_report(spark: SparkSession, data: Data) -> DataFrame:
     """Measure how much of each held-out split has users or tracks that training never saw."""
     train, held_out = read_train_and_held_out(spark, data)
-    for kind in KINDS:
-        seen = distinct_ids(train, kind).selectExpr("*", f"true AS {kind}_seen")
-        held_out = lookup(held_out, seen, f"{kind}_id", "left")
+    held_out = lookup_pair(held_out, *per_user_and_track(train, "true AS {kind}_seen"), "left")
     outcome = """CASE WHEN user_id IS NULL OR track_id IS NULL THEN 'null_id'
                       WHEN user_seen AND track_seen THEN 'kept'
                       WHEN user_seen THEN 'track_unseen'

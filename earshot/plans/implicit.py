@@ -17,6 +17,7 @@ from earshot.operators.models import export_users, on_tracks, vectors_of_users
 from earshot.operators.plays import distinct_ids, usable
 from earshot.operators.ranking import RankingTest, judge_model, mean_measures, with_measures
 from earshot.operators.sampling import UserSampler, sample_users
+from earshot.operators.skew import distinct_sets
 from earshot.operators.training import TrainingSet
 from earshot.session import side_by_side, together
 from earshot.settings import IMPLICIT, LIST_LENGTH, SEED, TREES, USER_FRACTION, Setting
@@ -47,8 +48,8 @@ def implicit_model_run(
 
     def collect_truth() -> DataFrame:
         trained = on_tracks(test, training.dictionaries.side("track").selectExpr("track_id AS id"))
-        true_tracks = F.expr("sort_array(collect_set(track_id)) AS true_tracks")
-        return stage(trained.groupBy("user_id").agg(true_tracks))
+        sets = distinct_sets(trained.drop("count"), "track_id", "tracks", like=test)
+        return stage(sets.selectExpr("user_id", "sort_array(tracks) AS true_tracks"))
 
     fitted, truth = together(spark, lambda: training.fit(setting, seed), collect_truth)
     model = training.labelled(fitted).save(output.child("model"))

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, replace
-from functools import partial
 from math import sqrt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.operators.alternating import solve_users, sweeps
+from earshot.operators.alternating import PairBlocks, Sweep
 from earshot.operators.dictionaries import Dictionaries
 from earshot.operators.frames import literal_rows
 from earshot.operators.models import FactorModel, on_tracks, stored_vectors
@@ -64,10 +63,10 @@ def fold_in_new_users(
     feed, stored, tracks = read_tables(spark, data, "play_feed", "user_factors", "track_factors")
     tracks = stored_vectors(tracks, "track", "features", setting.rank)
     events = on_tracks(usable(feed).drop("played_at"), tracks)
-    events = lookup(events, stored.select("user_id"), "user_id", "anti").distinct()
-    solved = solve_users(stage(pair_totals(events)), tracks, setting).selectExpr(
-        "id AS user_id", "n_pairs AS n_tracks", "CAST(vector AS array<float>) AS features", "loss"
-    )
+    events = lookup(events, stored.select("user_id"), "user_id", "anti", like=feed).distinct()
+    pairs = stage(pair_totals(events))
+    solved = PairBlocks.deal(pairs).solve_users(tracks, setting)
+    solved = solved.selectExpr("id AS user_id", "CAST(vector AS array<float>) AS features", "loss")
 
     numbered, (start,) = together(
         spark,
@@ -77,7 +76,7 @@ def fold_in_new_users(
     added = numbered.withColumn("id", F.col("id") + start)
     output = Output.of(spark, "fold_in_new_users", data, output_dir)
     output.table("user_factors", stored.unionByName(added, allowMissingColumns=True))
-    return solved
+    return pairs.groupBy("user_id").agg(F.expr("count(*) AS n_tracks")).join(solved, "user_id")
 
 
 def _refit(
@@ -102,18 +101,23 @@ def _refit(
             tracks, trace = save.read("tracks"), state["trace"]
 
     if left := setting.iterations - len(trace):
-        for sweep in sweeps(training.pairs, tracks, replace(setting, iterations=left)):
-            trace.append(sweep.losses())
-            if save := saves.get(len(trace)):
-                together(
-                    output.spark,
-                    partial(save.table, "users", sweep.users),
-                    partial(save.table, "tracks", sweep.tracks),
-                )
-                save.note("state", {"trace": trace})
+        with PairBlocks.deal(training.pairs).cached() as blocks:
+            for sweep in blocks.sweeps(tracks, replace(setting, iterations=left)):
+                trace.append(sweep.losses())
+                if save := saves.get(len(trace)):
+                    _save_state(save, sweep, trace)
 
     last = saves[setting.iterations]
     model = FactorModel(last.read("users"), last.read("tracks"), setting)
     training.labelled(model).save(output.child("model"))
     output.report(**asdict(setting), loss=trace[-1][0])
     return training, trace
+
+
+def _save_state(home: Output, sweep: Sweep, trace: list[Sequence[float]]) -> None:
+    together(
+        home.spark,
+        lambda: home.table("users", sweep.users),
+        lambda: home.table("tracks", sweep.tracks),
+    )
+    home.note("state", {"trace": trace})

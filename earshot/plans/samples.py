@@ -88,7 +88,8 @@ def sample_by_user(
     train = read_traced_plays(spark, data).drop("place")
     sampler = UserSampler.of(train, read_table(spark, data, "plays_validation"), seed)
     output = Output.of(spark, "sample_by_user", data, output_dir)
-    output.report(n_candidates=sampler.others.size, n_drawn=sampler.others.n_drawn(user_fraction))
+    lottery = sampler.others
+    output.report(n_candidates=lottery.tickets.size, n_drawn=lottery.n_drawn(user_fraction))
     return sampler.sample(user_fraction)
 
 

@@ -15,12 +15,13 @@ from earshot.sources.staging import stage, staging_scope
 from earshot.sources.tables import Data, declared_schema, table_path
 from earshot.sources.versions import VersionedTable
 
-# State that can outgrow the heap, and of which each batch saves only its changes.
+# State that can outgrow the heap, saves only each batch's changes, and does not count its rows.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _starting = Lock()

@@ -39,8 +39,8 @@ TRACKS = [f"t{number:03d}" for number in range(560)]
 PLAYED = TRACKS[:64]
 SHARED = "shared"
 
-# Empty, padded, in the other case, quoted, in two Unicode forms, and a pair that UTF-16 would
-# order the other way round than code points do.
+# Empty, padded, in the other case, quoted, in two Unicode forms, and a pair that UTF-16 and
+# code points put in opposite orders.
 ODD_IDS = ["", " u001", "U001", 'it\'s "x"', "\xe9", "e\N{COMBINING ACUTE ACCENT}"]
 ODD_IDS += ["\N{HALFWIDTH WHITE CIRCLE}", "\N{MUSICAL NOTE}" * 900]
 BROKEN_LINES = [

@@ -45,7 +45,7 @@ def test_strict_encoding_names_the_offending_id(spark, dictionaries, pair, fault
         dictionaries.encode(literal_rows(spark, [("a", "x"), pair], PAIRS), strict=True)
 
 
-def test_strict_encoding_passes_known_ids_and_stops_a_job_on_others(spark, plays, dictionaries, messy):
+def test_strict_encoding_passes_only_known_ids(spark, plays, dictionaries, messy):
     assert dictionaries.encode(plays, strict=True).count() == 6
     with pytest.raises(UnseenIdError):
         encode_splits(spark, messy, strict=True)

@@ -92,8 +92,9 @@ def test_one_user_is_suggested_their_best_unheard_tracks(spark, messy, output):
 
     vectors = {row.track_id: row.track_vector for row in rows}
     assert vectors.keys() == TRACKS - HEARD[user]
-    for pos, (row, match) in enumerate(zip(rows, brute_force(rows[0].user_vector, vectors, 999)), 1):
-        assert (row.pos, row.track_id, row.score) == (pos, match[0], pytest.approx(match[1]))
+    ranked = enumerate(brute_force(rows[0].user_vector, vectors, 999), start=1)
+    for row, (pos, (track, score)) in zip(rows, ranked):
+        assert (row.pos, row.track_id, row.score) == (pos, track, pytest.approx(score))
 
     first_ten = sorted(explicit.explicit_user_suggestions(spark, messy).collect())
     assert [row.track_id for row in first_ten] == [row.track_id for row in rows[:10]]

@@ -27,7 +27,8 @@ VALIDATED = HEARD.keys() & tracks_by_user(usable_plays("plays_validation"))
 
 
 def truth(table, users=HEARD, tracks=LISTENERS):
-    return tracks_by_user(row for row in usable_plays(table) if row[0] in users and row[1] in tracks)
+    plays = usable_plays(table)
+    return tracks_by_user(play for play in plays if play[0] in users and play[1] in tracks)
 
 
 def mean_ap(list_of, true):
@@ -67,7 +68,8 @@ def test_the_main_job_samples_recommends_judges_and_exports(spark, messy, output
 @pytest.mark.parametrize("session", ["spark", "cramped"])
 def test_stored_factors_beat_the_chart_on_held_out_plays(request, session, messy, output):
     spark = request.getfixturevalue(session)
-    rows = implicit.implicit_factors(spark, messy, setting=SMALL, output_dir=output.folder).collect()
+    options = {"setting": SMALL, "output_dir": output.folder}
+    rows = implicit.implicit_factors(spark, messy, **options).collect()
     users, tracks = stored(output)
     assert FactorModel.load(output.child("model")).setting == SMALL
     assert (users.keys(), tracks.keys()) == (HEARD.keys(), LISTENERS.keys())
@@ -97,8 +99,8 @@ def test_unheard_recommendations_beat_the_unheard_chart(spark, messy):
 
 
 def test_the_size_curve_trains_on_exact_shares_of_the_users(spark, messy):
-    curve = implicit.implicit_sample_size_curve(spark, messy, user_percents=(10, 100), setting=SMALL)
-    few, everyone = curve.collect()
+    options = {"user_percents": (10, 100), "setting": SMALL}
+    few, everyone = implicit.implicit_sample_size_curve(spark, messy, **options).collect()
     true = truth("plays_validation")
     assert few[:2] == (10, sample_size(10))
     assert everyone[:3] == (100, len(HEARD), len(true))

@@ -59,4 +59,4 @@ def test_rmse_skips_cold_starts_and_equals_that_of_spark_ml(spark):
 def test_recall_divides_by_what_was_found_and_counts_ties(spark):
     lists = [([5.0, 3.0, 2.0, 1.0], 3.0), ([], 3.0)]
     rows = literal_rows(spark, lists, "scores array<double>, bar double")
-    assert [share for (share,) in rows.select(score_recall("scores", "bar")).collect()] == [0.5, None]
+    assert rows.select(score_recall("scores", "bar")).collect() == [(0.5,), (None,)]

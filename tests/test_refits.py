@@ -8,7 +8,7 @@ from itertools import islice
 import numpy as np
 import pytest
 
-from earshot.operators.alternating import sweeps
+from earshot.operators.alternating import PairBlocks
 from earshot.operators.models import FactorModel
 from earshot.plans import refits
 from earshot.settings import EXPLICIT, IMPLICIT
@@ -53,7 +53,8 @@ def warm_start(column):
 
 def assert_stored(output, users, user_vectors, tracks, track_vectors):
     model = FactorModel.load(output.child("model"))
-    for side, ids, vectors in ((model.users, users, user_vectors), (model.tracks, tracks, track_vectors)):
+    sides = [(model.users, users, user_vectors), (model.tracks, tracks, track_vectors)]
+    for side, ids, vectors in sides:
         found_ids, found = zip(*sorted(side.collect()))
         assert list(found_ids) == ids
         assert np.array(found) == pytest.approx(vectors, abs=1e-5)
@@ -97,16 +98,16 @@ def test_a_stopped_implicit_refit_goes_on_to_the_dense_result(
         penalty = implicit_penalties(counts, x).sum() + implicit_penalties(counts.T, y).sum()
         expected.append((number, (counts > 0).sum(), implicit_errors(counts, x, y).sum() + penalty))
 
-    asked = []
+    sweeps, asked = PairBlocks.sweeps, []
 
-    def stopping_after_two(pairs, start, setting):
+    def stopping_after_two(blocks, start, setting):
         asked.append(setting.iterations)
-        yield from islice(sweeps(pairs, start, setting), 2)
+        yield from islice(sweeps(blocks, start, setting), 2)
         if setting.iterations > 2:
             raise InterruptedError
 
     monkeypatch.setattr(refits, "SAVE_EVERY", 2)
-    monkeypatch.setattr(refits, "sweeps", stopping_after_two)
+    monkeypatch.setattr(PairBlocks, "sweeps", stopping_after_two)
     spark = request.getfixturevalue(session)
     options = {"setting": replace(IMPLICIT, iterations=3), "output_dir": output.folder}
     with pytest.raises(InterruptedError):

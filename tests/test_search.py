@@ -65,20 +65,26 @@ def lines(spark, messy):
 def test_exact_search_is_exact_however_the_corpus_is_cut(spark, block_rows, k):
     spark = with_block_rows(spark, block_rows)
     corpus = clustered(200, seed=1) | {1000 + copy: np.full(8, 9.0) for copy in range(100)}
-    queries = clustered(12, seed=2) | {-1: np.zeros(8), -2: np.zeros(8), -3: -np.ones(8), -4: np.ones(8)}
+    queries = clustered(12, seed=2)
+    queries |= {-1: np.zeros(8), -2: np.zeros(8), -3: -np.ones(8), -4: np.ones(8)}
     without = {-2: sorted(corpus)[:150], -3: [*corpus, 12345], -4: [1000, 1001, 1001]}
     pairs = [(query, key) for query, keys in without.items() for key in keys]
     excluded = literal_rows(spark, [*pairs, (-4, None), (None, 1002)], "id long, neighbor long")
 
-    found = exact.exact_search(vector_frame(spark, queries), vector_frame(spark, corpus), k, excluded)
-    assert answers(found) == {
+    frames = vector_frame(spark, queries), vector_frame(spark, corpus)
+    assert answers(exact.exact_search(*frames, k, excluded)) == {
         key: brute_force(query, corpus, k, without.get(key, ())) for key, query in queries.items()
     }
 
 
 def test_exact_search_skips_the_blocks_that_cannot_matter(spark, monkeypatch):
     onward = {}
-    monkeypatch.setattr(exact, "visit_counts", lambda rows: onward.update(visit_counts(rows)) or onward)
+
+    def count_and_note(visits):
+        onward.update(visit_counts(visits))
+        return onward
+
+    monkeypatch.setattr(exact, "visit_counts", count_and_note)
     spark = with_block_rows(spark, 100)
     corpus, queries = clustered(2000, seed=1), clustered(30, seed=2) | {-1: np.zeros(8)}
 
@@ -119,7 +125,8 @@ def test_queries_get_empty_lists_if_no_corpus_line_is_valid(spark, tmp_path):
 def test_more_trees_find_more(spark, output):
     corpus, queries = clustered(6000, seed=1), clustered(40, seed=2)
     forest = Forest.build(vector_frame(spark, corpus), output)
-    one, three, ten = (forest_recall(forest.first_trees(n), queries, corpus, 50) for n in (1, 3, 10))
+    forests = map(forest.first_trees, (1, 3, 10))
+    one, three, ten = (forest_recall(trees, queries, corpus, 50) for trees in forests)
     assert one < three < ten
     assert ten >= 0.8
 
@@ -191,15 +198,16 @@ def test_exported_vectors_are_searched_line_by_line(spark, messy, output):
     found = search.search_exported_vectors(spark, messy, k=9, output_dir=output.folder).collect()
     queries = read_vector_file(output.path("all_users.csv"))
     corpus = dict(enumerate(read_vector_file(output.path("test_users.csv"))))
-    assert {row.query_line: row.neighbors for row in found} == {
-        line: [key for key, _ in brute_force(query, corpus, 9)] for line, query in enumerate(queries)
-    }
+    expected = [[line for line, _ in brute_force(query, corpus, 9)] for query in queries]
+    assert sorted(row[:2] for row in found) == list(enumerate(expected))
 
 
 def test_the_benchmark_by_queries_measures_the_first_valid_ones(spark, messy, lines):
     options = {"k": 30, "n_trees": 3}
-    rows = search_benchmarks.search_benchmark_queries(spark, messy, query_counts=(4, 50, 99), **options)
-    recall = [row.recall for row in sorted(search.forest_recall_per_query(spark, messy, **options).collect())]
+    per_query = search.forest_recall_per_query(spark, messy, **options)
+    recall = [row.recall for row in sorted(per_query.collect())]
+    options["query_counts"] = (4, 50, 99)
+    rows = search_benchmarks.search_benchmark_queries(spark, messy, **options)
     for row, size in zip(rows.collect(), (4, len(lines[0]), len(lines[0])), strict=True):
         assert (row.n_queries, row.mean_recall) == (size, pytest.approx(fmean(recall[:size])))
         assert row.exact_seconds * row.exact_qps == pytest.approx(1)

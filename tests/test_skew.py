@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from earshot.operators.skew import HotKeys, lookup
+from earshot.operators.skew import HotKeys, distinct_sets, lookup
 from tests.helpers import plan_of
 
 
@@ -36,6 +36,14 @@ def test_hot_keys_are_spread_over_all_tasks(cramped):
         assert {task for key, task in tasks if key == hot} == {0, 1, 2}
 
 
+def test_the_set_of_a_hot_key_is_made_in_pieces_and_comes_out_whole(cramped):
+    rows = skewed(cramped)
+    sets = distinct_sets(rows, "payload", "payloads", like=rows)
+    assert "_pieces" in plan_of(sets)
+    plain = rows.groupBy("key").agg(F.sort_array(F.collect_set("payload")))
+    assert {key: sorted(values) for key, values in sets.collect()} == dict(plain.collect())
+
+
 def test_a_sample_finds_the_hot_key_among_many(spark):
     rows = spark.range(300_000).selectExpr("if(id % 3 = 0, -1, id DIV 50) AS key")
     assert len(HotKeys.find(rows, "key").pieces) == 1

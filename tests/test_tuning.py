@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from earshot.operators.models import FactorModel
-from earshot.operators.training import TrainingSet
+from earshot.operators.ranking import RankingTest
 from earshot.operators.tuning import Goal, search_grid
 from earshot.plans import tuning, tuning_log
 from earshot.settings import WIDE_IMPLICIT_RANKS, Setting, explicit_grid, implicit_grid
@@ -43,7 +43,8 @@ def test_the_first_of_equals_wins_and_its_model_is_kept(spark, output):
         return {"rmse": errors[model.setting.rank]}
 
     def winner(*ranks):
-        result = search_grid(explicit_grid(ranks, [0.1]), fit, measure, Goal("rmse", min), output, 1)
+        grid = explicit_grid(ranks, [0.1])
+        result = search_grid(grid, fit, measure, Goal("rmse", min), output, 1)
         return result.best.rank, len(result.model.users.first().vector)
 
     assert winner(1, 2, 3, 4) == winner(1, 2, 3, 4) == (3, 3)
@@ -54,15 +55,15 @@ def test_the_first_of_equals_wins_and_its_model_is_kept(spark, output):
 def test_a_stopped_search_keeps_its_sample_and_skips_finished_settings(
     spark, messy, output, monkeypatch
 ):
-    fit, fitted = TrainingSet.fit, []
+    measure, fitted = RankingTest.measure, []
 
-    def stopping_once(training, setting, **options):
-        fitted.append(setting.rank)
+    def stopping_once(test, model):
+        fitted.append(model.setting.rank)
         if len(fitted) == 2:
             raise InterruptedError
-        return fit(training, setting, **options)
+        return measure(test, model)
 
-    monkeypatch.setattr(TrainingSet, "fit", stopping_once)
+    monkeypatch.setattr(RankingTest, "measure", stopping_once)
     options = GRID | {"fits_at_once": 1, "output_dir": output.folder}
     with pytest.raises(InterruptedError):
         tuning.implicit_grid_search(spark, messy, **options)
