@@ -1,7 +1,7 @@
 """Exact search for the largest dot products.
 
 Queries and corpus are frames with a unique ``id`` of any sortable type and a finite ``vector``. The
-answer has a row per query: its ``id`` and ``vector``, its ``neighbors`` best first with ties by
+answer is each query's row with two more columns: its ``neighbors``, best first with ties by
 ascending id, and their ``scores``.
 """
 
@@ -23,7 +23,15 @@ from earshot.functions.vectors import array_literal, dot, norm
 from earshot.operators.frames import first_rows, row_counts
 from earshot.operators.numbering import number_rows
 from earshot.operators.skew import distinct_sets, lookup
-from earshot.operators.tiles import ANSWER, merge_lists, search_tiles, visit_counts
+from earshot.operators.tiles import (
+    LIST_COLUMNS,
+    answers,
+    first_visits,
+    merge_lists,
+    query_vectors,
+    search_tiles,
+    visit_counts,
+)
 from earshot.session import BLOCK_ROWS, ceil_div
 from earshot.sources.staging import discard, stage
 
@@ -97,20 +105,20 @@ class ExactIndex:
         if excluded is not None:
             excluded = self._exclusion_sets(excluded.select("id", "neighbor"))
 
-        visits = queries.selectExpr("0 AS block", "id", "vector", "double('-inf') AS floor")
+        visits = first_visits(queries).selectExpr("*", "double('-inf') AS floor")
         counts = {0: queries.count() if n_queries is None else n_queries}
         lists = self._visit(visits, counts, k, excluded)
         if self.n_blocks <= 1:
-            return lists.select(*ANSWER)
+            return answers(lists)
 
         lists = stage(self._with_reach(lists, k))
-        finished, unfinished = lists.where("last = 0").select(*ANSWER), lists.where("last > 0")
+        finished, unfinished = answers(lists.where("last = 0")), lists.where("last > 0")
         onward = "explode(sequence(1, last)) AS block"
-        visits = unfinished.selectExpr(onward, "id", "vector", "floor")
+        visits = unfinished.selectExpr(onward, "id", "query", "floor")
         if not (counts := visit_counts(visits)):
             return finished
-        parts = self._visit(visits, counts, k, excluded).union(unfinished.select("block", *ANSWER))
-        return finished.union(merge_lists(parts, max(counts) + 1, k))
+        parts = self._visit(visits, counts, k, excluded).union(unfinished.select(*LIST_COLUMNS))
+        return finished.union(answers(merge_lists(parts, max(counts) + 1, k)))
 
     def _exclusion_sets(self, pairs: DataFrame) -> DataFrame:
         """A set per query and block, so that none outgrows a block however much is excluded."""
@@ -122,7 +130,7 @@ class ExactIndex:
     def _with_reach(self, lists: DataFrame, k: int) -> DataFrame:
         """Add to the lists from block 0 their ``floor`` and the ``last`` block worth a visit."""
         lists = lists.selectExpr("*", f"coalesce(get(scores, {k - 1}), double('-inf')) AS floor")
-        lists = lists.withColumn("length", norm("vector") * _LENGTH_SLACK)
+        lists = lists.withColumn("length", norm("query.vector") * _LENGTH_SLACK)
         longest = array_literal(self.longest.values(), "double")
         n_reached = f"size(filter({longest}, longest -> longest * length >= floor))"
         last = F.expr(f"{array_literal([*self.longest, self.n_blocks], 'int')}[{n_reached}] - 1")
@@ -157,6 +165,6 @@ def _open_block(k: int, block: pa.Table) -> tuple[pa.Array, Callable[[pa.RecordB
             rows = pc.index_in(pc.list_flatten(visitors["excluded"]), ids)
             excluded = to_lists(rows, list_sizes(visitors["excluded"]))
         floors = visitors["floor"].to_numpy()
-        return best_matches(to_matrix(visitors["vector"]), vectors, k, excluded, floors)
+        return best_matches(query_vectors(visitors), vectors, k, excluded, floors)
 
     return ids, search

@@ -28,7 +28,15 @@ from earshot.functions.top_k import Matches, no_matches
 from earshot.functions.trees import find_leaves, grow_tree, search_leaves
 from earshot.operators.exact_search import ExactIndex
 from earshot.operators.numbering import number_rows
-from earshot.operators.tiles import empty_lists, merge_lists, search_tiles, visit_counts
+from earshot.operators.tiles import (
+    answers,
+    empty_lists,
+    first_visits,
+    merge_lists,
+    query_vectors,
+    search_tiles,
+    visit_counts,
+)
 from earshot.session import BLOCK_ROWS, ceil_div, task_slots
 from earshot.settings import SEED, TREES
 from earshot.sources.outputs import Output
@@ -121,11 +129,11 @@ class Forest:
         if k < 1:
             raise ValueError(f"the number of results must be positive, not {k}")
         if self.n_shards == 0:
-            return empty_lists(queries, self.vectors)
+            return answers(empty_lists(first_visits(queries), self.vectors))
         shard_sizes = (self.n_vectors // self.n_shards, ceil_div(self.n_vectors, self.n_shards))
         quota = ceil_div(k, min(size >> _depth(size) for size in shard_sizes))
         if self.n_shards == 1:
-            visits = queries.selectExpr("0 AS block", f"{quota} AS quota", "id", "vector")
+            visits = first_visits(queries).selectExpr("*", f"{quota} AS quota")
             counts = {0: queries.count() if n_queries is None else n_queries}
         else:
             visits = self._route(queries, quota, n_queries)
@@ -134,7 +142,7 @@ class Forest:
         leaves = self.leaves.withColumnsRenamed({"shard": "block", "centroid": "vector"})
         shards = rows.unionByName(leaves, allowMissingColumns=True)
         lists = search_tiles(visits, shards, counts, k, partial(_open_shard, k, self.n_trees))
-        return merge_lists(lists, self.n_shards, k)
+        return answers(merge_lists(lists, self.n_shards, k))
 
     def _route(self, queries: DataFrame, quota: int, n_queries: int | None) -> DataFrame:
         """Send each query to the shards of its best landmarks, with one leaf per tree for each."""
@@ -143,24 +151,19 @@ class Forest:
         shards = f"transform(neighbors, landmark -> int(shiftright(landmark, {_LEAF_BITS})))"
         share = "size(shards) - size(array_remove(shards, shard)) AS quota"
         stops = f"transform(array_distinct(shards), shard -> struct(shard AS block, {share}))"
-        routes = nearest.selectExpr("id", "vector", f"{shards} AS shards", f"{stops} AS stops")
-        return stage(routes.drop("shards")).selectExpr("inline(stops)", "id", "vector")
+        query = "struct(* EXCEPT (neighbors, scores)) AS query"
+        routes = nearest.selectExpr("id", query, f"{shards} AS shards")
+        return stage(routes).selectExpr(f"inline({stops})", "id", "query")
 
 
-def last_scores(exact: DataFrame) -> DataFrame:
-    """Per query, the ``bar`` that a result must reach to belong in its exact list."""
-    return exact.selectExpr("id", "try_element_at(scores, -1) AS bar")
+def with_bars(exact: DataFrame) -> DataFrame:
+    """The queries of an exact answer, with the ``bar`` that a result must reach to belong in it."""
+    return exact.selectExpr("* EXCEPT (neighbors, scores)", "try_element_at(scores, -1) AS bar")
 
 
-def recall_per_query(found: DataFrame, bars: DataFrame) -> DataFrame:
-    """Per query, ``n_found`` and ``recall``: the share that reaches its :func:`last_scores`."""
-    recall = score_recall("scores", "bar").alias("recall")
-    return found.join(bars, "id").select("id", F.expr("size(scores) AS n_found"), recall)
-
-
-def mean_recall(found: DataFrame, bars: DataFrame) -> float | None:
-    """The mean of :func:`recall_per_query`, None without any results."""
-    return recall_per_query(found, bars).selectExpr("avg(recall)").first()[0]
+def with_recall(found: DataFrame) -> DataFrame:
+    """Add to the answer for queries :func:`with_bars` the share of results that reach the bar."""
+    return found.withColumn("recall", score_recall("scores", "bar"))
 
 
 def _assign_shards(corpus: DataFrame, n_vectors: int, n_shards: int, seed: int) -> DataFrame:
@@ -250,7 +253,7 @@ def _open_shard(
     members = pc.list_flatten(leaves["slots"]).to_numpy()[places]
 
     def search(visitors: pa.RecordBatch) -> Matches:
-        queries, quotas = to_matrix(visitors["vector"]), visitors["quota"].to_numpy()
+        queries, quotas = query_vectors(visitors), visitors["quota"].to_numpy()
         found, scores = no_matches(len(queries), min(k, len(block)))
         for quota in np.unique(quotas).tolist():
             # Of the opened leaves at least `quota` belong to one tree, and so share no vector.

@@ -96,9 +96,14 @@ def stored_vectors(factors: DataFrame, kind: str, column: str, dims: int) -> Dat
     return usable.selectExpr(f"{kind}_id AS id", f"{column} AS vector")
 
 
+def user_ids(plays: DataFrame) -> DataFrame:
+    """The ``id`` of each user who occurs in ``plays``."""
+    return distinct_ids(plays, "user").toDF("id")
+
+
 def vectors_of_users(vectors: DataFrame, plays: DataFrame) -> DataFrame:
     """The user vectors whose user occurs in ``plays``."""
-    return vectors.join(distinct_ids(plays, "user").toDF("id"), "id", "semi")
+    return vectors.join(user_ids(plays), "id", "semi")
 
 
 def on_tracks(plays: DataFrame, tracks: DataFrame) -> DataFrame:
@@ -114,9 +119,9 @@ def exclusions(heard: DataFrame, audience: DataFrame | None = None) -> DataFrame
     return heard.selectExpr("user_id AS id", "track_id AS neighbor")
 
 
-def export_users(users: DataFrame, test: DataFrame, output: Output) -> dict[str, DataFrame]:
-    """Write the vectors of all users and of those in ``test`` as two text files; return both."""
-    exports = {"all_users": users, "test_users": vectors_of_users(users, test)}
+def export_users(users: DataFrame, tested: DataFrame, output: Output) -> dict[str, DataFrame]:
+    """Write all vectors, and those whose ``id`` is in ``tested``, as text files; return both."""
+    exports = {"all_users": users, "test_users": users.join(tested, "id", "semi")}
     side_by_side(output.spark, lambda name: output.vector_file(name, exports[name]), exports)
     return exports
 

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from earshot.functions.measures import average_precision, hits_within
 from earshot.operators.exact_search import ExactIndex
 from earshot.operators.frames import first_rows, one_row_each
-from earshot.operators.models import FactorModel
-from earshot.operators.plays import PAIR, distinct_ids, distinct_pairs
+from earshot.operators.models import FactorModel, user_ids
+from earshot.operators.plays import PAIR, distinct_pairs
 from earshot.operators.skew import distinct_sets, lookup
 from earshot.operators.training import TrainingSet
 from earshot.settings import LIST_LENGTH
@@ -42,12 +42,12 @@ class RankingTest:
     def of(cls, held_out: DataFrame, training: TrainingSet) -> RankingTest:
         """Number the held-out plays as the training set does."""
         truth = stage(distinct_pairs(training.dictionaries.renumber(held_out)))
-        users = stage(distinct_ids(truth, "user"))
+        users = stage(user_ids(truth))
         return cls(truth, users, users.count(), training.n_tracks)
 
     def measure(self, model: FactorModel, k: int = LIST_LENGTH) -> dict[str, Any]:
         """The :func:`mean_measures` of the model's best ``k`` tracks, heard ones included."""
-        queries = model.users.join(self.users.toDF("id"), "id", "semi")
+        queries = model.users.join(self.users, "id", "semi")
         found = ExactIndex.build(model.tracks, self.n_tracks).search(queries, k, self.n_users)
         return self._summary(place_in_list(self.truth, recommended_tracks(found)), k)
 

@@ -3,6 +3,9 @@
 The corpus is cut into blocks of bounded size, and each query visits only some of them. A tile is
 one block with a share of its visitors. A task holds the block, lets the visitors stream past, and
 gives each one short ranked list, so single pairs of query and vector never become rows.
+
+A visit has a ``block``, the query's ``id``, and the query's whole row as ``query``. That row stays
+with its results, so the long lists never have to be shuffled to meet it again.
 """
 
 from __future__ import annotations
@@ -16,12 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.arrays import to_lists
+from earshot.functions.arrays import to_lists, to_matrix
 from earshot.functions.top_k import Matches
 from earshot.functions.vectors import array_literal
 from earshot.session import ceil_div, task_slots
 
-ANSWER = ("id", "vector", "neighbors", "scores")
+LIST_COLUMNS = ("block", "id", "query", "neighbors", "scores")
 
 _FEWEST_TILE_VISITORS = 1 << 8
 _MOST_TILE_VISITORS = 1 << 17
@@ -34,6 +37,21 @@ _LISTS_PER_MERGE = 64
 OpenBlock = Callable[[pa.Table], tuple[pa.Array, Callable[[pa.RecordBatch], Matches]]]
 
 
+def first_visits(queries: DataFrame) -> DataFrame:
+    """A visit of every query to block 0."""
+    return queries.selectExpr("0 AS block", "id", "struct(*) AS query")
+
+
+def query_vectors(visitors: pa.RecordBatch) -> np.ndarray:
+    """The vectors of a batch of visitors."""
+    return to_matrix(visitors["query"].field("vector"))
+
+
+def answers(lists: DataFrame) -> DataFrame:
+    """Finished lists as the rows of their queries, with ``neighbors`` and ``scores`` added."""
+    return lists.selectExpr("query.*", "neighbors", "scores")
+
+
 def visit_counts(visits: DataFrame) -> dict[int, int]:
     """How many queries visit each block."""
     return dict(visits.groupBy("block").count().collect())
@@ -42,13 +60,13 @@ def visit_counts(visits: DataFrame) -> dict[int, int]:
 def search_tiles(
     visits: DataFrame, blocks: DataFrame, counts: Mapping[int, int], k: int, open_block: OpenBlock
 ) -> DataFrame:
-    """The answer to each visit within its ``block``. Both frames have ``block`` and ``id``.
+    """The list of each visit among the rows of ``blocks``, which have ``block`` and ``id``.
 
     ``counts`` says at most how many visitors each block has. A block is copied to as many tiles as
     that calls for, so one that every query visits is no slower than the others.
     """
     if not any(counts.values()):
-        return empty_lists(visits, blocks).selectExpr("0 AS block", "*")
+        return empty_lists(visits, blocks)
     size = _tile_size(sum(counts.values()), task_slots(visits.sparkSession))
     tiles = [ceil_div(counts.get(block, 0), size) for block in range(max(counts) + 1)]
     first = f"get({array_literal(accumulate(tiles, initial=0), 'int')}, block)"
@@ -73,18 +91,18 @@ def search_tiles(
     rows = copies.union(visitors).repartitionById(sum(tiles), "tile")
     rows = rows.sortWithinPartitions("is_visitor").drop("tile")
 
-    query, neighbor = dict(visits.dtypes), dict(blocks.dtypes)
+    visit, member = dict(visits.dtypes), dict(blocks.dtypes)
     schema = (
-        f"block int, id {query['id']}, vector {query['vector']}, "
-        f"neighbors array<{neighbor['id']}>, scores array<double>"
+        f"block int, id {visit['id']}, query {visit['query']}, "
+        f"neighbors array<{member['id']}>, scores array<double>"
     )
     return rows.mapInArrow(partial(_search_tile, open_block, k), schema)
 
 
-def empty_lists(queries: DataFrame, corpus: DataFrame) -> DataFrame:
-    """An answer without results for each query."""
+def empty_lists(visits: DataFrame, corpus: DataFrame) -> DataFrame:
+    """A list without results for each visit."""
     neighbors = f"CAST(array() AS array<{dict(corpus.dtypes)['id']}>) AS neighbors"
-    return queries.selectExpr("id", "vector", neighbors, "array_repeat(0D, 0) AS scores")
+    return visits.selectExpr("block", "id", "query", neighbors, "array_repeat(0D, 0) AS scores")
 
 
 def merge_lists(lists: DataFrame, n_blocks: int, k: int) -> DataFrame:
@@ -98,24 +116,24 @@ def merge_lists(lists: DataFrame, n_blocks: int, k: int) -> DataFrame:
         groups = lists.groupBy("id", F.expr(f"block DIV {_LISTS_PER_MERGE} AS block"))
         lists = (
             groups.agg(
-                F.expr("any_value(vector) AS vector"),
+                F.expr("any_value(query) AS query"),
                 F.expr("collect_list(struct(neighbors, scores)) AS parts"),
             )
             .selectExpr("*", f"{lacks} AS lack", "flatten(parts.neighbors) AS neighbor")
-            .selectExpr("id", "block", "vector", f"{entries} AS best")
+            .selectExpr("id", "block", "query", f"{entries} AS best")
             .selectExpr(
                 "*", "best.neighbor AS neighbors", "transform(best.lack, x -> 0D - x) AS scores"
             )
         )
         n_blocks = ceil_div(n_blocks, _LISTS_PER_MERGE)
-    return lists.select(*ANSWER)
+    return lists.selectExpr(*LIST_COLUMNS)
 
 
 def without_self(lists: DataFrame, k: int) -> DataFrame:
     """The first ``k`` results other than the query itself, from a search for one more."""
     others = f"slice(filter(arrays_zip(neighbors, scores), found -> found.neighbors != id), 1, {k})"
-    kept = lists.selectExpr("id", "vector", f"{others} AS others")
-    return kept.select("id", "vector", "others.neighbors", "others.scores")
+    kept = lists.selectExpr("* EXCEPT (neighbors, scores)", f"{others} AS others")
+    return kept.selectExpr("* EXCEPT (others)", "others.neighbors", "others.scores")
 
 
 def flatten_lists(lists: DataFrame, query: str, neighbor: str) -> DataFrame:
@@ -169,6 +187,6 @@ def _ranked_lists(
         found, scores = (matrix[start : start + step] for matrix in matches)
         filled = scores > -np.inf
         sizes = filled.sum(axis=1)
-        lists = visitors[start : start + step].select(["block", "id", "vector"])
+        lists = visitors[start : start + step].select(["block", "id", "query"])
         lists = lists.append_column("neighbors", to_lists(ids.take(found[filled]), sizes))
         yield lists.append_column("scores", to_lists(scores[filled], sizes))

@@ -39,8 +39,11 @@ def merge_feed_into_totals(
             totals.commit(0, train.selectExpr("*", "0L AS added"))
 
     def record_events() -> None:
-        delivered = usable(read_table(spark, data, "play_feed")).drop("played_at").distinct()
-        new = delivered.join(events.read(), "event_id", "anti")
+        delivered = usable(read_table(spark, data, "play_feed")).drop("played_at")
+        # Ids tend to rise with time, so this keeps most of the known events out of the join.
+        span = (delivered.agg(end("event_id")).scalar() for end in (F.min, F.max))
+        known = events.read().where(F.col("event_id").between(*span))
+        new = delivered.distinct().join(known, "event_id", "anti")
         events.commit(max(events.latest(), 0) + 1, new)
 
     together(spark, start_totals, record_events)

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from earshot.functions.measures import hit_positions
 from earshot.functions.vectors import format_vector
 from earshot.operators.exact_search import ExactIndex
-from earshot.operators.forest import Forest, last_scores, mean_recall
+from earshot.operators.forest import Forest, with_bars, with_recall
 from earshot.operators.frames import literal_rows
-from earshot.operators.models import export_users, on_tracks, vectors_of_users
-from earshot.operators.plays import distinct_ids, usable
+from earshot.operators.models import export_users, on_tracks, user_ids
+from earshot.operators.plays import usable
 from earshot.operators.ranking import RankingTest, judge_model, mean_measures, with_measures
 from earshot.operators.sampling import UserSampler, sample_users
 from earshot.operators.skew import distinct_sets
@@ -46,21 +46,19 @@ def implicit_model_run(
     train, validation, test = map(usable, read_tables(spark, data, *PLAY_TABLES))
     training = TrainingSet.of(stage(sample_users(train, validation, user_fraction, seed)))
 
-    def collect_truth() -> DataFrame:
-        trained = on_tracks(test, training.dictionaries.side("track").selectExpr("track_id AS id"))
-        sets = distinct_sets(trained.drop("count"), "track_id", "tracks", like=test)
-        return stage(sets.selectExpr("user_id", "sort_array(tracks) AS true_tracks"))
-
-    fitted, truth = together(spark, lambda: training.fit(setting, seed), collect_truth)
+    fitted, (truth, n_tested) = together(
+        spark, lambda: training.fit(setting, seed), lambda: _true_tracks(test, training)
+    )
     model = training.labelled(fitted).save(output.child("model"))
 
     def judge() -> DataFrame:
-        lists = model.recommend(k, truth).selectExpr("id AS user_id", "neighbors AS recommended")
-        hits = lists.join(truth, "user_id").withColumns(
-            {
-                "hit_positions": hit_positions("recommended", "true_tracks"),
-                "n_true": F.size("true_tracks"),
-            }
+        index = ExactIndex.build(model.tracks, training.n_tracks)
+        hits = index.search(truth.join(model.users, "id"), k, n_tested).select(
+            F.expr("id AS user_id"),
+            F.expr("neighbors AS recommended"),
+            "true_tracks",
+            hit_positions("neighbors", "true_tracks").alias("hit_positions"),
+            F.expr("size(true_tracks) AS n_true"),
         )
         return output.table("test_lists", with_measures(hits, k).drop("hit_positions", "n_true"))
 
@@ -161,7 +159,7 @@ def train_then_search(
     model, tested = together(
         spark,
         lambda: training.fit(setting, seed),
-        lambda: stage(distinct_ids(training.dictionaries.renumber(test), "user")),
+        lambda: stage(user_ids(training.dictionaries.renumber(test))),
     )
 
     def as_written(name: str, vectors: DataFrame) -> DataFrame:
@@ -171,21 +169,31 @@ def train_then_search(
     queries, corpus = together(
         spark,
         lambda: as_written("query_lines", model.users),
-        lambda: as_written("corpus_lines", vectors_of_users(model.users, tested)),
+        lambda: as_written("corpus_lines", model.users.join(tested, "id")),
     )
+    forest, with_bar = together(
+        spark,
+        lambda: Forest.build(corpus, output.child("forest"), n_trees, seed),
+        lambda: stage(with_bars(ExactIndex.build(corpus).search(queries, k, training.n_users))),
+    )
+    users = with_bar.join(training.dictionaries.side("user").toDF("user_id", "id"), "id")
+    users = users.join(tested.selectExpr("id", "true AS tested"), "id", "left")
+    found = with_recall(forest.search(users, k, training.n_users)).selectExpr(
+        "user_id",
+        "id AS user_idx",
+        "vector AS features",
+        "tested IS TRUE AS in_corpus",
+        "neighbors",
+        "recall",
+    )
+    found = output.table("neighbors", found)
+    output.report(**asdict(setting), mean_recall=found.selectExpr("avg(recall)").first()[0])
+    return found.drop("recall")
 
-    def search_forest() -> DataFrame:
-        forest = Forest.build(corpus, output.child("forest"), n_trees, seed)
-        return output.table("neighbors", forest.search(queries, k, training.n_users))
-
-    def search_exactly() -> DataFrame:
-        return stage(last_scores(ExactIndex.build(corpus).search(queries, k, training.n_users)))
-
-    found, bars = together(spark, search_forest, search_exactly)
-    output.report(**asdict(setting), mean_recall=mean_recall(found, bars))
 
-    members = tested.selectExpr("user_id AS user_idx", "true AS in_corpus")
-    users = training.dictionaries.side("user").join(members, "user_idx", "left")
-    return users.join(found, F.expr("user_idx = id")).selectExpr(
-        "user_id", "user_idx", "vector AS features", "in_corpus IS TRUE AS in_corpus", "neighbors"
-    )
+def _true_tracks(test: DataFrame, training: TrainingSet) -> tuple[DataFrame, int]:
+    """Each test user's ``id`` and their ``true_tracks`` among the trained; and how many users."""
+    trained = on_tracks(test, training.dictionaries.side("track").selectExpr("track_id AS id"))
+    sets = distinct_sets(trained.drop("count"), "track_id", "tracks", like=test)
+    truth = stage(sets.selectExpr("user_id AS id", "sort_array(tracks) AS true_tracks"))
+    return truth, truth.count()

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators.exact_search import ExactIndex, search_one
-from earshot.operators.forest import Forest, last_scores, recall_per_query
+from earshot.operators.forest import Forest, with_bars, with_recall
 from earshot.operators.frames import literal_rows, stack
-from earshot.operators.models import export_users, stored_vectors
+from earshot.operators.models import export_users, stored_vectors, user_ids
 from earshot.operators.tiles import flatten_lists
 from earshot.session import together
 from earshot.settings import IMPLICIT, LIST_LENGTH, SEED, TREES
 from earshot.sources.outputs import Output, OutputDir
+from earshot.sources.staging import stage
 from earshot.sources.tables import Data, read_tables
 from earshot.sources.vector_files import decode_lines, read_lines, read_sized_vectors, read_vectors
 
@@ -96,7 +97,7 @@ def search_exported_vectors(
     """
     output = Output.of(spark, "search_exported_vectors", data, output_dir)
     factors, test = read_tables(spark, data, "user_factors", "plays_test")
-    export_users(stored_vectors(factors, "user", "features", dims), test, output)
+    export_users(stored_vectors(factors, "user", "features", dims), user_ids(test), output)
     queries, corpus = output.path("all_users.csv"), output.path("test_users.csv")
     files = {"query_lines": queries, "corpus_lines": corpus}
     return exact_search_batch(spark, files, k=k, dims=dims)
@@ -182,11 +183,10 @@ def forest_recall_per_query(
         lambda: read_sized_vectors(spark, data, "query_lines", dims),
         lambda: _stored_forest(output, data, n_trees, dims, seed),
     )
-    found, exact = (
-        index.search(queries.vectors, k, queries.at_most)
-        for index in (forest, ExactIndex.build(forest.vectors, forest.n_vectors))
-    )
-    return recall_per_query(found, last_scores(exact)).withColumnRenamed("id", "query_line")
+    exact = ExactIndex.build(forest.vectors, forest.n_vectors)
+    with_bar = stage(with_bars(exact.search(queries.vectors, k, queries.at_most)))
+    found = with_recall(forest.search(with_bar, k, queries.at_most))
+    return found.selectExpr("id AS query_line", "size(scores) AS n_found", "recall")
 
 
 def _single_query(

@@ -15,7 +15,7 @@ from time import perf_counter
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.operators.exact_search import ExactIndex
-from earshot.operators.forest import Forest, last_scores, mean_recall
+from earshot.operators.forest import Forest, with_bars, with_recall
 from earshot.operators.frames import literal_rows
 from earshot.operators.numbering import Numbered, number_rows
 from earshot.session import together
@@ -116,18 +116,17 @@ class _Bench:
         return cls(queries, ExactIndex.build(forest.vectors, forest.n_vectors), forest, k)
 
     def search_exactly(self, n_queries: int) -> tuple[DataFrame, float]:
-        """The last exact score of each of the first queries, and the seconds per query."""
+        """The first queries with their last exact score, and the seconds per query."""
+        queries = self.queries.rows.where(f"place < {n_queries}")
         started = perf_counter()
-        bars = stage(last_scores(self._search(self.exact, n_queries)))
+        bars = stage(with_bars(self.exact.search(queries, self.k, n_queries)))
         return bars, (perf_counter() - started) / n_queries
 
     def search_forest(self, n_queries: int, n_trees: int, bars: DataFrame) -> tuple[float, float]:
-        """The mean recall of ``n_trees`` trees on the first queries, and the seconds per query."""
+        """The mean recall of ``n_trees`` trees on those queries, and the seconds per query."""
         forest = self.forest.first_trees(n_trees)
         with staging_scope():
             started = perf_counter()
-            recall = mean_recall(self._search(forest, n_queries), bars)
+            found = with_recall(forest.search(bars, self.k, n_queries))
+            (recall,) = found.selectExpr("avg(recall)").first()
             return recall, (perf_counter() - started) / n_queries
-
-    def _search(self, index: ExactIndex | Forest, n_queries: int) -> DataFrame:
-        return index.search(self.queries.rows.where(f"place < {n_queries}"), self.k, n_queries)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.measures import hits_within
 from earshot.functions.vectors import array_literal
+from earshot.operators.exact_search import exact_search
 from earshot.operators.frames import one_row_each
 from earshot.operators.models import FactorModel
 from earshot.operators.plays import distinct_pairs
@@ -110,8 +111,9 @@ def served_list_recall(
     Writes ``list_recall`` and reports its mean.
     """
     lists = served_tracks(read_table(spark, data, "served_lists"))
-    exact = FactorModel.stored_implicit(spark, data, dims).recommend(k, audience=lists)
-    overlap = lists.join(exact, F.expr("user_id = id")).selectExpr(
+    model = FactorModel.stored_implicit(spark, data, dims)
+    queries = lists.join(model.users, F.expr("user_id = id"))
+    overlap = exact_search(queries, model.tracks, k).selectExpr(
         "user_id",
         "bigint(size(array_compact(array_distinct(tracks)))) AS n_predicted",
         "bigint(size(array_intersect(neighbors, tracks))) AS n_common",

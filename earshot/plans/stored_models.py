@@ -13,7 +13,13 @@ from earshot.functions.vectors import format_vector, parse_numbers
 from earshot.operators.exact_search import exact_search
 from earshot.operators.forest import Forest
 from earshot.operators.frames import one_row_each, stack
-from earshot.operators.models import FactorModel, export_users, stored_vectors, vectors_of_users
+from earshot.operators.models import (
+    FactorModel,
+    export_users,
+    stored_vectors,
+    user_ids,
+    vectors_of_users,
+)
 from earshot.operators.ranking import judge_model, split_measures
 from earshot.operators.tiles import flatten_lists, without_self
 from earshot.settings import EXPLICIT, IMPLICIT, LIST_LENGTH, SEED, SUGGESTIONS, TREES
@@ -122,8 +128,8 @@ def export_user_vectors(
     """
     factors, test = read_tables(spark, data, "user_factors", "plays_test")
     output = Output.of(spark, "export_user_vectors", data, output_dir)
-    exported = export_users(stored_vectors(factors, "user", "features", dims), test, output)
-    lines = stack("output_name", exported).select(
+    users = stored_vectors(factors, "user", "features", dims)
+    lines = stack("output_name", export_users(users, user_ids(test), output)).select(
         "output_name", F.expr("id AS user_id"), format_vector("vector").alias("line")
     )
     return lines.withColumn("features", parse_numbers("line"))

@@ -101,6 +101,17 @@ def test_a_block_with_very_many_visitors_is_copied_by_several_tasks(spark):
     assert answers(found) == {key: brute_force(query, corpus, 5) for key, query in queries.items()}
 
 
+def test_other_columns_of_a_query_stay_with_its_answer(spark, output):
+    spark = with_block_rows(spark, 40)
+    corpus = vector_frame(spark, clustered(100, seed=1))
+    extras = ["id + 1 AS block", "if(id % 2 = 0, array('a', NULL), NULL) AS tags"]
+    queries = vector_frame(spark, clustered(9, seed=2)).selectExpr("*", *extras)
+    forest = Forest.build(corpus, Output(spark, output.folder))
+    for index in (exact.ExactIndex.build(corpus), forest):
+        found = index.search(queries, 50)
+        assert sorted(found.drop("neighbors", "scores").collect()) == sorted(queries.collect())
+
+
 def test_a_given_vector_is_answered_by_both_kinds_of_search(spark, messy, lines):
     query = [0.5, -0.25] * 10
     expected = brute_force(query, lines[1], 700)

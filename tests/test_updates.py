@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -39,7 +41,8 @@ class Arrivals:
     def deliver(self, part):
         for table, folder in self.folders.items():
             rows = random.Random(1).sample(made_up.TABLES[table], len(made_up.TABLES[table]))
-            made_up.write_table(folder / f"{part}.parquet", table, rows[part::3])
+            hidden = made_up.write_table(folder / ".arriving", table, rows[part::3])
+            Path(hidden).rename(folder / f"{part}.parquet")
 
 
 @contextmanager
@@ -80,6 +83,26 @@ def test_streams_neither_lose_nor_double_rows_across_a_stop(spark, messy, tmp_pa
             assert_same_table(table, run_sql(defining_sql(job), messy))
 
 
+def test_a_following_stream_takes_in_files_as_they_come(spark, messy, tmp_path):
+    arrivals, job = Arrivals(messy, tmp_path), monitors.stream_play_totals
+    arrivals.deliver(0)
+    with ThreadPoolExecutor(1) as pool:
+        following = pool.submit(job, spark, arrivals.data, follow="100 milliseconds")
+        while not (spark.streams.active or following.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for part in (1, 2):
+                query.processAllAvailable()
+                arrivals.deliver(part)
+            # Twice, as the first wait may end with a look at the folder from before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_table(following.result().toArrow(), run_sql(defining_sql(job), messy))
+
+
 def test_overlapping_deliveries_add_each_event_once(spark, messy, tmp_path, output):
     arrivals = Arrivals(messy, tmp_path)
 
