@@ -15,6 +15,7 @@ from earshot.plans import (
     exploration,
     implicit,
     preparation,
+    publishing,
     refits,
     samples,
     search,
@@ -37,6 +38,7 @@ _MODULES = (
     tuning,
     tuning_log,
     baselines,
+    publishing,
     stored_models,
     served,
     refits,

@@ -62,7 +62,7 @@ class PairBlocks:
     pairs: DataFrame
     sides: dict[str, DataFrame]
     n_blocks: int
-    has_divided: dict[str, bool]
+    n_divided: dict[str, int]
 
     @classmethod
     def deal(cls, pairs: DataFrame) -> PairBlocks:
@@ -77,13 +77,13 @@ class PairBlocks:
 
         # A divided id is sent to every block, which wastes little only if it has that many pairs.
         piece_pairs = max(piece_pairs, n_blocks)
-        has_divided = {kind: most > piece_pairs for kind, (_, most) in zip(KINDS, extents)}
-        dealt = pairs
-        for kind, other in _OTHER.items():
-            if has_divided[kind]:
+        dealt, n_divided = pairs, dict.fromkeys(KINDS, 0)
+        for (kind, other), (_, most) in zip(_OTHER.items(), extents):
+            if most > piece_pairs:
                 heavy = degrees[kind].where(f"n > {piece_pairs}")
-                pieces = heavy.selectExpr(f"{kind}_id", f"ceil(n / {piece_pairs}) AS pieces")
-                dealt = lookup(dealt, stage(pieces), f"{kind}_id", "left", like=pairs)
+                pieces = stage(heavy.selectExpr(f"{kind}_id", f"ceil(n / {piece_pairs}) AS pieces"))
+                n_divided[kind] = pieces.count()
+                dealt = lookup(dealt, pieces, f"{kind}_id", "left", like=pairs)
             else:
                 dealt = dealt.selectExpr("*", "bigint(NULL) AS pieces")
             piece = f"pmod(xxhash64({other}_id), coalesce(pieces, 1))"
@@ -93,7 +93,7 @@ class PairBlocks:
                 f"pieces IS NOT NULL AS {kind}_divided",
             )
         sides = {kind: _side(dealt, kind, n_blocks) for kind in KINDS}
-        return cls(dealt, sides, n_blocks, has_divided)
+        return cls(dealt, sides, n_blocks, n_divided)
 
     @contextmanager
     def cached(self) -> Iterator[PairBlocks]:
@@ -151,10 +151,12 @@ class PairBlocks:
         met = side.groupBy("block").cogroup(parcels.groupBy("block"))
         schema = f"{solution}, readers array<int>, part array<double>"
         whole = stage(met.applyInArrow(partial(_solve_block, setting), schema))
-        if not self.has_divided[kind]:
+        if not self.n_divided[kind]:
             return [whole]
 
-        problems = elementwise_sum(whole, "id", "part")
+        # Few as they are, they go to every block, so no one task may hold them all.
+        n_senders = ceil_div(self.n_divided[kind] * self.n_blocks, _BATCH_DELIVERIES)
+        problems = elementwise_sum(whole, "id", "part", n_senders)
         divided = problems.mapInArrow(partial(_solve_parts, setting), solution)
         everywhere = f"sequence(0, {self.n_blocks - 1}) AS readers"
         no_part = "CAST(NULL AS array<double>) AS part"

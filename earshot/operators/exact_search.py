@@ -33,7 +33,7 @@ from earshot.operators.tiles import (
     visit_counts,
 )
 from earshot.session import BLOCK_ROWS, ceil_div
-from earshot.sources.staging import discard, stage
+from earshot.sources.staging import stage, staging_scope
 
 # Covers the floating-point error in a product of two lengths.
 _LENGTH_SLACK = 1 + 1e-9
@@ -80,14 +80,15 @@ class ExactIndex:
         block_rows = BLOCK_ROWS.of(corpus.sparkSession)
         if (corpus.count() if size is None else size) <= block_rows:
             return cls(corpus.selectExpr("0 AS block", "id", "vector"))
-        measured = stage(corpus.select("id", "vector", norm("vector").alias("length")))
-        lowest = measured.select("id").orderBy("id").limit(min(_LOWEST_IDS, block_rows // 2 + 1))
-        (low_id,) = lowest.agg(F.max("id")).first()
-        placed = number_rows(measured, [F.col("id") > low_id, F.desc("length"), "id"], "place")
-        discard(measured)
+        with staging_scope() as scratch:
+            measured = stage(corpus.select("id", "vector", norm("vector").alias("length")))
+            lowest = measured.select("id").orderBy("id").limit(min(_LOWEST_IDS, block_rows // 2))
+            (low_id,) = lowest.agg(F.max("id")).first()
+            placed = number_rows(measured, [F.col("id") > low_id, F.desc("length"), "id"], "place")
+            block = f"int(place DIV {block_rows}) AS block"
+            rows = scratch.keep(stage(placed.rows.selectExpr(block, "*")))
 
         n_blocks = ceil_div(placed.size, block_rows)
-        rows = placed.rows.selectExpr("*", f"int(place DIV {block_rows}) AS block")
         starts = [block * block_rows for block in _milestones(n_blocks)]
         longest = rows.where(F.col("place").isin(starts)).select("block", "length").collect()
         return cls(rows.select("block", "id", "vector"), n_blocks, dict(sorted(longest)), low_id)

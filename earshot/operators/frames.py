@@ -57,10 +57,9 @@ def row_counts(*frames: DataFrame) -> list[int]:
     return side_by_side(frames[0].sparkSession, lambda frame: frame.count(), frames)
 
 
-def elementwise_sum(frame: DataFrame, key: str, arrays: str) -> DataFrame:
-    """Per ``key``, add up equally long ``arrays`` place by place."""
+def elementwise_sum(frame: DataFrame, key: str, arrays: str, n_partitions: int) -> DataFrame:
+    """Per ``key``, add up equally long ``arrays`` place by place, into ``n_partitions``."""
     numbers = frame.selectExpr(key, f"posexplode({arrays}) AS (place, number)")
-    combined = numbers.groupBy(key, "place").agg(F.expr("sum(number) AS number"))
-    return combined.groupBy(key).agg(
-        F.expr(f"sort_array(collect_list(struct(place, number))).number AS {arrays}")
-    )
+    sums = numbers.groupBy(key, "place").agg(F.expr("sum(number) AS number"))
+    in_order = F.expr(f"sort_array(collect_list(struct(place, number))).number AS {arrays}")
+    return sums.repartition(n_partitions, key).groupBy(key).agg(in_order)

@@ -48,18 +48,24 @@ class FactorModel:
 
     def save(self, home: Output) -> FactorModel:
         """Store vectors and setting in place of an earlier model; return the model as stored."""
-        sides = {"users": self.users, "tracks": self.tracks}
-        columns = ("id", "CAST(vector AS array<float>) AS vector")
+
+        def write(kind: str) -> DataFrame:
+            vectors = self.side(kind).selectExpr("id", "CAST(vector AS array<float>) AS vector")
+            return home.table(f"{kind}s", vectors)
+
+        # Without its setting a model counts as incomplete, so a stop cannot leave a mix of two.
         home.note("setting", {})
-        users, tracks = side_by_side(
-            home.spark, lambda name: home.table(name, sides[name].selectExpr(*columns)), sides
-        )
+        users, tracks = side_by_side(home.spark, write, KINDS)
         home.note("setting", asdict(self.setting))
         return FactorModel(users, tracks, self.setting)
 
+    def side(self, kind: str) -> DataFrame:
+        """The vectors of the users or of the tracks."""
+        return {"user": self.users, "track": self.tracks}[kind]
+
     def entries(self) -> DataFrame:
         """All vectors in one table of ``kind``, ``label`` and ``features``."""
-        both = stack("kind", {"user": self.users, "track": self.tracks})
+        both = stack("kind", {kind: self.side(kind) for kind in KINDS})
         return both.toDF("kind", "label", "features")
 
     def on_known_tracks(self, plays: DataFrame) -> DataFrame:

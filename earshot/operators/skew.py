@@ -13,6 +13,7 @@ from earshot.sources.staging import stage
 
 MOST_HOT_KEYS = 10_000
 _SAMPLED_PER_PIECE = 100
+_PIECES_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -34,11 +35,14 @@ class HotKeys:
         sampled = rows.selectExpr(f"xxhash64({key}) AS hash").sample(per_piece / piece_rows, 0)
         frequent = sampled.groupBy("hash").count().where(f"count > {per_piece}")
         hottest = frequent.orderBy(F.desc("count")).limit(MOST_HOT_KEYS).collect()
-        most = 4 * max(task_slots(spark), _n_partitions(rows))
-        return cls(key, {hashed: min(ceil_div(seen, per_piece), most) for hashed, seen in hottest})
+
+        # Pieces grow with the data, so that their number is bounded by the size of the cluster.
+        most_pieces = _PIECES_PER_TASK * max(task_slots(spark), _n_partitions(rows))
+        size = max(per_piece, sum(seen for _, seen in hottest) // most_pieces)
+        return cls(key, {hashed: ceil_div(seen, size) for hashed, seen in hottest if seen > size})
 
     def mark(self, frame: DataFrame) -> DataFrame:
-        """Add the column ``_pieces``, which is 1 for ordinary keys."""
+        """Add ``_pieces``, 1 for ordinary keys. At most ``MOST_HOT_KEYS`` hashes are broadcast."""
         hot = literal_rows(frame.sparkSession, self.pieces.items(), "_hash bigint, _pieces int")
         marked = frame.join(F.broadcast(hot), F.expr(f"xxhash64({self.key}) = _hash"), "left")
         return marked.drop("_hash").fillna(1, ["_pieces"])

@@ -30,6 +30,7 @@ _FEWEST_TILE_VISITORS = 1 << 8
 _MOST_TILE_VISITORS = 1 << 17
 _RESULTS_IN_MEMORY = 1 << 21
 _RESULTS_PER_BATCH = 1 << 16
+_MOST_NAMED_BLOCKS = 1 << 10
 _COPIES_PER_TASK = 16
 _LISTS_PER_MERGE = 64
 
@@ -79,6 +80,9 @@ def search_tiles(
         f"{_blank_row(blocks)} AS member",
     )
     members = blocks.where(f"{several} > 0")
+    if len(counts) <= _MOST_NAMED_BLOCKS:
+        # Named one by one, so that the scan can skip the other blocks.
+        members = members.where(f"block IN ({', '.join(map(str, counts))})")
     if max(tiles) > _COPIES_PER_TASK:
         # Otherwise the one task that reads a popular block would have to make all its copies.
         members = members.repartition(ceil_div(sum(tiles), _COPIES_PER_TASK), *members.columns)

@@ -95,13 +95,12 @@ class TrainingSet:
 
     def labelled(self, model: FactorModel) -> FactorModel:
         """The model with the original ids in place of the numbers."""
-        users, tracks = (
-            vectors.join(self.dictionaries.side(kind), F.expr(f"id = {kind}_idx")).selectExpr(
-                f"{kind}_id AS id", "vector"
-            )
-            for kind, vectors in zip(KINDS, (model.users, model.tracks))
-        )
-        return FactorModel(users, tracks, model.setting)
+
+        def label(kind: str) -> DataFrame:
+            labels = self.dictionaries.side(kind).toDF("label", "id")
+            return model.side(kind).join(labels, "id").selectExpr("label AS id", "vector")
+
+        return FactorModel(*map(label, KINDS), model.setting)
 
     def numbered_tracks(self, tracks: DataFrame) -> DataFrame:
         """Those of the given track vectors that occur in the plays, with numbers for their ids."""

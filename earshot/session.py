@@ -33,6 +33,15 @@ BLOCK_ROWS = Limit("spark.earshot.blockRows", 1 << 17)
 KEY_ROWS = Limit("spark.earshot.keyRows", 10_000)
 ID_RATINGS = Limit("spark.earshot.idRatings", 1 << 19)
 
+# No web page or progress bars, and less fixed cost for the many short steps of a small run.
+_LOCAL_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
     """A session on this machine. On a cluster, use the one that ``spark-submit`` configures."""
@@ -40,9 +49,7 @@ def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
         SparkSession.builder.master(f"local[{cores}]")
         .appName("earshot")
         .config("spark.driver.memory", memory)
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=_LOCAL_SETTINGS)
         .getOrCreate()
     )
     spark.conf.set("spark.sql.shuffle.partitions", task_slots(spark))

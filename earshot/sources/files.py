@@ -50,11 +50,15 @@ def complete_children(spark: SparkSession, folder: str) -> list[str]:
 
 
 def stamp(spark: SparkSession, path: str) -> tuple[str, int, int]:
-    """Name, size and modification time of a file or folder: these change when it is rewritten."""
+    """Name, size and last change of a file, or of the data files in a folder."""
     system, location = locate(spark, path)
     status = system.getFileStatus(location)
-    size = system.getContentSummary(location).getLength()
-    return status.getPath().toString(), size, status.getModificationTime()
+    name = status.getPath().toString()
+    if status.isFile():
+        return name, status.getLen(), status.getModificationTime()
+    # A folder's own time means nothing on an object store. This lists the files and reads none.
+    listing = spark.read.load(glob_literal(path), "binaryFile", recursiveFileLookup=True)
+    return name, *listing.selectExpr("sum(length)", "unix_millis(max(modificationTime))").first()
 
 
 def write_json(spark: SparkSession, path: str, record: dict[str, Any]) -> None:

@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass, field
 from threading import Lock
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -18,7 +19,22 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _setup = Lock()
 _staged_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
-_open_scope: ContextVar[list[DataFrame] | None] = ContextVar("staging_scope", default=None)
+_open_scope: ContextVar[Scope | None] = ContextVar("staging_scope", default=None)
+
+
+@dataclass(frozen=True)
+class Scope:
+    """The results that were staged inside one :func:`staging_scope`."""
+
+    outer: Scope | None
+    staged: set[DataFrame] = field(default_factory=set)
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """Let one of them live on, as if it had been staged outside."""
+        self.staged.remove(frame)
+        if self.outer is not None:
+            self.outer.staged.add(frame)
+        return frame
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,7 +74,7 @@ def stage(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     staged = scan(spark, path, schema=frame.schema)
     _staged_paths[staged] = path
     if (scope := _open_scope.get()) is not None:
-        scope.append(staged)
+        scope.staged.add(staged)
     return staged
 
 
@@ -72,12 +88,12 @@ def discard(*frames: DataFrame) -> None:
 
 
 @contextmanager
-def staging_scope() -> Iterator[None]:
+def staging_scope() -> Iterator[Scope]:
     """Discard everything that was staged inside the block when the block ends."""
-    staged: list[DataFrame] = []
-    token = _open_scope.set(staged)
+    scope = Scope(_open_scope.get())
+    token = _open_scope.set(scope)
     try:
-        yield
+        yield scope
     finally:
         _open_scope.reset(token)
-        discard(*staged)
+        discard(*scope.staged)

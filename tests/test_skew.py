@@ -49,6 +49,14 @@ def test_a_sample_finds_the_hot_key_among_many(spark):
     assert len(HotKeys.find(rows, "key").pieces) == 1
 
 
+def test_the_number_of_pieces_does_not_grow_with_the_data(cramped):
+    def pieces(n_rows):
+        rows = cramped.range(n_rows).selectExpr("id % 4 AS key")
+        return sum(HotKeys.find(rows, "key").pieces.values())
+
+    assert pieces(2**22) <= pieces(2**18) + 4
+
+
 def test_a_small_table_is_broadcast_without_salt(spark):
     plan = plan_of(lookup(skewed(spark), table(spark), "key"))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan

@@ -63,6 +63,19 @@ def test_a_job_refuses_to_write_over_its_input(spark, tmp_path):
     assert read_table(spark, data, "plays_train").count() == 1
 
 
+def test_saved_progress_belongs_to_its_inputs_and_options(tmp_path, output):
+    data = {"plays_train": tmp_path / "parts"}
+
+    def folder(*options):
+        return output.progress(data, ["plays_train"], *options).folder
+
+    made_up.write_table(tmp_path / "parts" / "0.parquet", "plays_train", [("u", "t", 1, 0)])
+    first = folder(1)
+    assert folder(1) == first != folder(2)
+    made_up.write_table(tmp_path / "parts" / "0.parquet", "plays_train", [("u", "t", 2, 0)])
+    assert folder(1) != first
+
+
 def test_rejected_lines_are_kept_with_their_text(spark, messy, output):
     search.parse_vector_lines(spark, messy, output_dir=output.folder)
     rejected = output.read("quarantine").where("source = 'query'").collect()
@@ -102,6 +115,14 @@ def test_staged_results_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert not folder.exists()
 
 
+def test_a_kept_result_passes_to_the_scope_around_it(spark):
+    with staging_scope():
+        with staging_scope() as inner:
+            folder = folder_of(inner.keep(stage(spark.range(3))))
+        assert folder.exists()
+    assert not folder.exists()
+
+
 def test_only_staged_results_can_be_discarded(spark, output):
     table = output.table("kept", spark.range(3))
     discard(table)
