@@ -14,9 +14,13 @@ from earshot.functions.arrays import batches_by_size, list_sizes, padded_batches
 
 Matches = tuple[np.ndarray, np.ndarray]
 
-_SCREEN_CELLS = 1 << 19
+_SCREEN_CELLS = 1 << 21
 _RESCORE_CELLS = 1 << 12
 
+# How many of a block's longest vectors set the first bar.
+_HEAD_SHARE = 1 / 8
+_LEAST_HEAD = 256
+
 
 def no_matches(n_queries: int, k: int) -> Matches:
     """Results with every place unfilled."""
@@ -58,48 +62,79 @@ def best_matches(
     """
     if not (k := min(k, len(block))):
         return no_matches(len(queries), 0)
-    order, lengths = _longest_first(block, k + (list_sizes(excluded).max() if excluded else 0))
-    scale = lengths[0] or 1.0
-    columns = np.ascontiguousarray(block[order].T / scale, dtype=np.float32)
-    column_of = np.full(len(block), len(order))
-    column_of[order] = np.arange(len(order))
-
-    query_lengths = np.linalg.norm(queries, axis=1)
-    blank = query_lengths == 0
-    query_lengths[blank] = 1.0
-    directions = (queries / query_lengths[:, None]).astype(np.float32)
-    error = 2 * (block.shape[1] + 2) * np.finfo(np.float32).eps
-    bars = np.full(len(queries), -float(len(block) + 1))
-    if floors is not None:
-        bars[~blank] = np.clip(floors / query_lengths / scale, -2, 2)[~blank]
-
-    def screen(batch: np.ndarray, width: int) -> np.ndarray:
-        rough = directions[batch] @ columns[:, :width]
-        # Everything ties for an all-zero query, so the earliest rows are its best.
-        rough[blank[batch]] = -order[:width]
-        if excluded:
-            bans = excluded.take(batch)
-            at = pc.list_parent_indices(bans).to_numpy()
-            banned = column_of[bans.flatten().to_numpy()]
-            rough[at[banned < width], banned[banned < width]] = -np.inf
-        bars[batch] = np.maximum(bars[batch], _reached_k_times(rough, k))
-        return rough
-
-    head = min(max(2 * k, 256), len(order))
+    screen = _Screen(queries, block, k, excluded, floors)
+    size = len(screen.order)
+    head = min(max(2 * k, _LEAST_HEAD, int(size * _HEAD_SHARE)), size)
     for batch in batches_by_size(np.full(len(queries), head), _SCREEN_CELLS):
-        screen(batch, head)
-    reach = np.searchsorted(-lengths / scale, error - bars, side="right").clip(min=1)
+        screen.raise_bars(batch, head)
 
     found, scores = no_matches(len(queries), k)
+    reach = screen.reach()
     for batch in batches_by_size(reach, _SCREEN_CELLS):
-        width = reach[batch].max()
-        passed = np.flatnonzero(screen(batch, width) >= np.float32(bars[batch, None] - error))
-        at, column = np.divmod(passed.astype(np.int32), np.int32(width))
-        rows, sizes = order[column], np.bincount(at, minlength=len(batch))
+        rows, sizes = screen.candidates(batch, reach[batch].max())
         found[batch], scores[batch] = rank_candidates(queries[batch], block, rows, sizes, k)
     return found, scores
 
 
+class _Screen:
+    """Rough scores in single precision, and for each query a bar that its best ``k`` reach.
+
+    Queries are scaled to length 1, and the block so that its longest vector has length 1. Its
+    vectors are the columns, longest first, so a query looks only at the first so many columns.
+    """
+
+    def __init__(
+        self,
+        queries: np.ndarray,
+        block: np.ndarray,
+        k: int,
+        excluded: pa.ListArray | None,
+        floors: np.ndarray | None,
+    ) -> None:
+        self.k, self.excluded = k, excluded
+        self.error = 2 * (block.shape[1] + 2) * np.finfo(np.float32).eps
+
+        most_excluded = list_sizes(excluded).max() if excluded else 0
+        self.order, lengths = _longest_first(block, copies=k + most_excluded)
+        scale = lengths[0] or 1.0
+        self.lengths = lengths / scale
+        self.columns = np.ascontiguousarray(block[self.order].T / scale, dtype=np.float32)
+        self.column_of = np.full(len(block), len(self.order))
+        self.column_of[self.order] = np.arange(len(self.order))
+
+        query_lengths = np.linalg.norm(queries, axis=1)
+        self.blank = query_lengths == 0
+        query_lengths[self.blank] = 1.0
+        self.directions = (queries / query_lengths[:, None]).astype(np.float32)
+        self.bars = np.full(len(queries), -float(len(block) + 1))
+        if floors is not None:
+            self.bars[~self.blank] = np.clip(floors / query_lengths / scale, -2, 2)[~self.blank]
+
+    def raise_bars(self, batch: np.ndarray, width: int) -> np.ndarray:
+        """Score some queries on the first columns, raise their bars, and return the scores."""
+        rough = self.directions[batch] @ self.columns[:, :width]
+        # Everything ties for an all-zero query, so the earliest rows are its best.
+        rough[self.blank[batch]] = -self.order[:width]
+        if self.excluded:
+            bans = self.excluded.take(batch)
+            query = pc.list_parent_indices(bans).to_numpy()
+            column = self.column_of[bans.flatten().to_numpy()]
+            rough[query[column < width], column[column < width]] = -np.inf
+        self.bars[batch] = np.maximum(self.bars[batch], _reached_k_times(rough, self.k))
+        return rough
+
+    def reach(self) -> np.ndarray:
+        """For each query, how many columns are long enough to reach its bar."""
+        return np.searchsorted(-self.lengths, self.error - self.bars, side="right").clip(min=1)
+
+    def candidates(self, batch: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The block rows that may reach the bars of some queries, and how many each query has."""
+        rough = self.raise_bars(batch, width)
+        passed = np.flatnonzero(rough >= (self.bars[batch, None] - self.error).astype(np.float32))
+        query, column = np.divmod(passed.astype(np.int32), np.int32(width))
+        return self.order[column], np.bincount(query, minlength=len(batch))
+
+
 def _longest_first(block: np.ndarray, copies: int) -> tuple[np.ndarray, np.ndarray]:
     """Block rows and lengths by falling length, less those that follow ``copies`` equal vectors."""
     lengths = np.linalg.norm(block, axis=1)

@@ -19,7 +19,7 @@ from earshot.operators.exact_search import ExactIndex
 from earshot.operators.frames import first_rows, one_row_each
 from earshot.operators.models import FactorModel, user_ids
 from earshot.operators.plays import PAIR, distinct_pairs
-from earshot.operators.skew import distinct_sets, lookup
+from earshot.operators.skew import distinct_sets, lookup, narrowed
 from earshot.operators.training import TrainingSet
 from earshot.settings import LIST_LENGTH
 from earshot.sources.staging import stage
@@ -136,7 +136,8 @@ def split_measures(judged: DataFrame, k: int) -> DataFrame:
 
 def without_heard(lists: DataFrame, plays: DataFrame) -> DataFrame:
     """The lists without nulls, repeats and played tracks, and ``n_heard``: how many were played."""
-    listed = place_in_list(plays.select(*PAIR), lists).where("pos IS NOT NULL")
+    relevant = narrowed(plays.select(*PAIR), lists.select("user_id"))
+    listed = place_in_list(relevant, lists, like=plays).where("pos IS NOT NULL")
     heard = distinct_sets(listed.select(*PAIR), "track_id", "heard", like=plays)
     return lists.join(heard, "user_id", "left").selectExpr(
         "user_id",

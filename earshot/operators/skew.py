@@ -1,4 +1,4 @@
-"""Joins and groupings that stay balanced when one user or track holds a large share of the rows."""
+"""Joins and groupings for large tables, where one user or track may hold many of the rows."""
 
 from __future__ import annotations
 
@@ -12,6 +12,8 @@ from earshot.session import KEY_ROWS, ceil_div, task_slots
 from earshot.sources.staging import stage
 
 MOST_HOT_KEYS = 10_000
+FILTER_WORDS = 1 << 19
+
 _SAMPLED_PER_PIECE = 100
 _PIECES_PER_TASK = 16
 
@@ -59,6 +61,35 @@ def sized(frame: DataFrame) -> DataFrame:
     return frame if fits_broadcast(frame) else stage(frame)
 
 
+def sift(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may match a row of ``wanted`` in its columns, and those that surely do not.
+
+    This thins out a large table ahead of a shuffle. It is a Bloom filter, so what is broadcast has
+    at most ``FILTER_WORDS`` rows; the more keys are wanted, the fewer rows it can rule out.
+    """
+    if not set(wanted.dtypes) <= set(rows.dtypes):
+        raise ValueError(f"the keys {wanted.dtypes} are not among the columns {rows.dtypes}")
+    if fits_broadcast(rows):
+        return rows, rows.where("false")
+    keys = ", ".join(wanted.columns)
+    word = f"pmod(xxhash64({keys}), {FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, shiftright(hash({keys}), {by}) & 63)" for by in (0, 6, 12))
+    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    all_bits_set = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    return tuple(rows.join(F.broadcast(words), all_bits_set, how) for how in ("semi", "anti"))
+
+
+def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that :func:`sift` cannot rule out."""
+    return sift(rows, wanted)[0]
+
+
+def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the rows with one of the distinct ``keys``, when these are few of all keys."""
+    likely = rows if fits_broadcast(keys) else narrowed(rows, keys)
+    return lookup(likely, keys, keys.columns[0], "semi", like=rows)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, how: str = "inner", like: DataFrame | None = None
 ) -> DataFrame:

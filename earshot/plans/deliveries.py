@@ -18,6 +18,7 @@ from earshot.sources.versions import VersionedTable
 
 _EVENTS = "event_id bigint, user_id string, track_id string, count bigint"
 _TOTALS = "user_id string, track_id string, count bigint, added bigint"
+_SUMS = {"count": "sum(count)", "added": "sum(added)"}
 _ENTRIES = "kind string, label string, idx bigint, is_new boolean"
 
 
@@ -31,7 +32,7 @@ def merge_feed_into_totals(
     """
     output = Output.of(spark, "merge_feed_into_totals", data, output_dir)
     events = VersionedTable(output.child("events"), _EVENTS)
-    totals = VersionedTable(output.child("totals"), _TOTALS, _add_up)
+    totals = VersionedTable(output.child("totals"), _TOTALS, PAIR, _SUMS)
 
     def start_totals() -> None:
         if totals.latest() < 0:
@@ -72,7 +73,3 @@ def extend_dictionaries(
     additions = Dictionaries.from_entries(table.read()).additions(feed).entries()
     table.commit(table.latest() + 1, additions.selectExpr("*", "true AS is_new"))
     return table.read()
-
-
-def _add_up(totals: DataFrame) -> DataFrame:
-    return totals.groupBy(*PAIR).agg(F.expr("sum(count) AS count"), F.expr("sum(added) AS added"))

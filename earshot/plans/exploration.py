@@ -18,6 +18,7 @@ from earshot.operators.plays import (
     track_audiences,
     usable,
 )
+from earshot.operators.skew import narrowed
 from earshot.sources.tables import (
     HELD_OUT,
     SPLITS,
@@ -99,7 +100,9 @@ def user_split_membership(spark: SparkSession, data: Data) -> DataFrame:
 
 def split_leakage(spark: SparkSession, data: Data) -> DataFrame:
     """Find held-out pairs that are also in the training split, and so flatter an evaluation."""
-    plays = identified(read_splits(spark, data))
+    train, held_out = map(identified, read_train_and_held_out(spark, data))
+    train = narrowed(train, held_out.select(*PAIR)).selectExpr("*", "'train' AS split")
+    plays = held_out.unionByName(train)
     rows = [F.expr(f"count_if(split = '{split}') AS {split}") for split in SPLITS]
     trained = plays.groupBy(*PAIR).agg(*rows).where("train > 0")
     per_split = trained.unpivot([*PAIR, "train"], list(HELD_OUT), "split", "heldout_rows")

@@ -20,6 +20,7 @@ from earshot.operators.ranking import (
     split_measures,
     without_heard,
 )
+from earshot.operators.skew import narrowed
 from earshot.settings import IMPLICIT, LIST_LENGTH
 from earshot.sources.outputs import Output, OutputDir
 from earshot.sources.tables import HELD_OUT, Data, read_splits, read_table, read_tables
@@ -70,9 +71,10 @@ def ranking_metrics_by_activity(
 
     A user's ``band`` is the largest power of two within their number of tracks, or 0 without any.
     """
-    history = distinct_pairs(read_table(spark, data, "plays_train")).groupBy("user_id")
+    served, train, test = read_tables(spark, data, "served_lists", "plays_train", "plays_test")
+    history = distinct_pairs(narrowed(train, test.select("user_id"))).groupBy("user_id")
     bands = history.agg(F.expr("shiftleft(1L, length(bin(count(*))) - 1) AS band"))
-    users = ranking_metrics_per_user(spark, data, k=k).join(bands, "user_id", "left")
+    users = judge_lists(served_tracks(served), test, k).join(bands, "user_id", "left")
     return mean_measures(users.fillna(0, ["band"]), k, "band")
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from earshot.operators.frames import literal_rows
+from earshot.operators.skew import sift
 from earshot.sources.files import complete_children, scan
 from earshot.sources.outputs import Output
 
@@ -17,16 +19,17 @@ class VersionedTable:
     """A folder with one subfolder per version, which counts once Spark has finished writing it.
 
     A version holds only its own changes, so an upsert costs as much as the delivery and not as much
-    as the table. Readers get the changes combined by ``merge``, which must accept its own output.
-    Every ``snapshot_every`` versions the merged table is written whole and reads start from there.
-    Without ``merge`` the table only grows by appending.
+    as the table. Readers get one row per value of ``keys``, with each other column combined by its
+    aggregate in ``merge``, which must accept its own results. Every ``snapshot_every`` versions the
+    merged table is written whole and reads start from there. Without keys, rows are only appended.
 
     A stop leaves the old or the new table, never a mix. There must be one writer at a time.
     """
 
     home: Output
     schema: str
-    merge: Callable[[DataFrame], DataFrame] | None = None
+    keys: Sequence[str] = ()
+    merge: Mapping[str, str] = field(default_factory=dict)
     snapshot_every: int = 16
 
     def latest(self) -> int:
@@ -38,8 +41,8 @@ class VersionedTable:
         current = self._current()
         if version <= _newest(current):
             return
-        if self.merge and len(current) >= self.snapshot_every:
-            whole = self.merge(self._scan(current).unionByName(changes))
+        if self.keys and len(current) >= self.snapshot_every:
+            whole = self._applied(current[0], self._scan(current[1:]).unionByName(changes))
             self.home.table(f"{version:010d}-snapshot", whole)
         else:
             self.home.table(f"{version:010d}-changes", self._merged(changes))
@@ -47,15 +50,24 @@ class VersionedTable:
     def read(self) -> DataFrame:
         """The table as of its newest version."""
         current = self._current()
-        rows = self._scan(current)
-        return self._merged(rows) if len(current) > 1 else rows
+        if self.keys and len(current) > 1:
+            return self._applied(current[0], self._scan(current[1:]))
+        return self._scan(current)
 
     def appended_after(self, version: int) -> DataFrame:
-        """The rows that later versions added to a table without ``merge``."""
+        """The rows that later versions added to a table without keys."""
         return self._scan([name for name in self._current() if _version(name) > version])
 
+    def _applied(self, base: str, changes: DataFrame) -> DataFrame:
+        """A version with later changes. Its rows that these leave alone are not shuffled."""
+        touched, untouched = sift(self._scan([base]), changes.select(*self.keys))
+        return untouched.unionByName(self._merged(touched.unionByName(changes)))
+
     def _merged(self, rows: DataFrame) -> DataFrame:
-        return self.merge(rows) if self.merge else rows
+        if not self.keys:
+            return rows
+        columns = [F.expr(f"{aggregate} AS {name}") for name, aggregate in self.merge.items()]
+        return rows.groupBy(*self.keys).agg(*columns) if columns else rows.distinct()
 
     def _current(self) -> list[str]:
         names = complete_children(self.home.spark, self.home.folder)

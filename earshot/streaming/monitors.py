@@ -5,14 +5,12 @@ Each event counts once, however late or often it arrives, and on the day on whic
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from earshot.operators.models import FactorModel
 from earshot.operators.plays import PAIR, usable
 from earshot.operators.ranking import place_in_list, served_tracks
+from earshot.operators.skew import narrowed
 from earshot.settings import EXPLICIT, LIST_LENGTH
 from earshot.sources.outputs import Output, OutputDir
 from earshot.sources.tables import Data, read_table
@@ -33,7 +31,8 @@ def stream_play_totals(
     totals = VersionedTable(
         output.child("play_totals"),
         "user_id string, track_id string, count bigint, n_events bigint, last_played timestamp_ntz",
-        _merge_by(PAIR, count="sum", n_events="sum", last_played="max"),
+        keys=PAIR,
+        merge=_sums("count", "n_events") | {"last_played": "max(last_played)"},
     )
     events = usable(read_stream(spark, data, "play_feed", files_per_batch))
 
@@ -57,14 +56,12 @@ def stream_daily_profile(
         output.child("daily_profile"),
         "play_date date, n_events bigint, n_users bigint, n_tracks bigint, "
         "min_count bigint, max_count bigint",
-        _merge_by(
-            ["play_date"],
-            n_events="sum",
-            n_users="sum",
-            n_tracks="sum",
-            min_count="min",
-            max_count="max",
-        ),
+        keys=["play_date"],
+        merge={
+            **_sums("n_events", "n_users", "n_tracks"),
+            "min_count": "min(min_count)",
+            "max_count": "max(max_count)",
+        },
     )
     # An event is a sighting of itself, of its user and of its track. Only a day's first sighting of
     # each gets through, so distinct counts become sums and no day has to hold a set of ids.
@@ -97,12 +94,14 @@ def stream_prediction_error(
     errors = VersionedTable(
         output.child("daily_errors"),
         "play_date date, n_events bigint, n_scored bigint, squared_error double",
-        _merge_by(["play_date"], n_events="sum", n_scored="sum", squared_error="sum"),
+        keys=["play_date"],
+        merge=_sums("n_events", "n_scored", "squared_error"),
     )
     model = FactorModel.stored_explicit(spark, data, dims)
 
     def changes(batch: DataFrame) -> DataFrame:
-        return model.predict(batch).selectExpr(
+        predictions = model.narrowed_to(batch).predict(batch)
+        return predictions.selectExpr(
             "play_date",
             "1L AS n_events",
             "bigint(score IS NOT NULL) AS n_scored",
@@ -129,12 +128,13 @@ def stream_list_hits(
     hits = VersionedTable(
         output.child("daily_hits"),
         "play_date date, n_events bigint, n_hits bigint",
-        _merge_by(["play_date"], n_events="sum", n_hits="sum"),
+        keys=["play_date"],
+        merge=_sums("n_events", "n_hits"),
     )
     lists = served_tracks(read_table(spark, data, "served_lists"))
 
     def changes(batch: DataFrame) -> DataFrame:
-        placed = place_in_list(batch, lists)
+        placed = place_in_list(batch, narrowed(lists, batch.select("user_id")))
         return placed.selectExpr("play_date", "1L AS n_events", f"if(pos <= {k}, 1L, 0L) AS n_hits")
 
     days = feed_table(_dated_plays(spark, data, files_per_batch), changes, hits, output, follow)
@@ -151,6 +151,5 @@ def _dated_plays(spark: SparkSession, data: Data, files_per_batch: int | None) -
     return first_deliveries(_dated(events), "event_id")
 
 
-def _merge_by(keys: Sequence[str], **aggregates: str) -> Callable[[DataFrame], DataFrame]:
-    merged = [F.expr(f"{aggregate}({name}) AS {name}") for name, aggregate in aggregates.items()]
-    return lambda rows: rows.groupBy(*keys).agg(*merged)
+def _sums(*columns: str) -> dict[str, str]:
+    return {name: f"sum({name})" for name in columns}

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from earshot.operators.exact_search import ExactIndex
 from earshot.operators.models import FactorModel, exclusions, vectors_of_users
-from earshot.operators.plays import PAIR, distinct_pairs
+from earshot.operators.plays import PAIR
 from earshot.operators.tiles import flatten_lists
 from earshot.settings import EXPLICIT, IMPLICIT, LIST_LENGTH, SUGGESTIONS
 from earshot.sources.outputs import Output, OutputDir
@@ -34,11 +33,12 @@ def stream_refresh_suggestions(
     account would outgrow. Each batch searches again only for the users in it.
     """
     output = Output.of(spark, "stream_refresh_suggestions", data, output_dir)
-    heard = VersionedTable(output.child("heard"), "user_id string, track_id string", distinct_pairs)
+    heard = VersionedTable(output.child("heard"), "user_id string, track_id string", PAIR)
     suggestions = VersionedTable(
         output.child("suggestions"),
         "id string, neighbors array<string>, scores array<double>, batch bigint",
-        _newest_lists,
+        keys=["id"],
+        merge={name: f"max_by({name}, batch)" for name in ("neighbors", "scores", "batch")},
     )
     model = FactorModel.stored_explicit(spark, data, dims)
     tracks = ExactIndex.build(model.tracks)
@@ -47,7 +47,8 @@ def stream_refresh_suggestions(
     def refresh(batch: DataFrame, number: int) -> None:
         heard.commit(number, batch)
         excluded = exclusions(train.unionByName(heard.read()), audience=batch)
-        found = tracks.search(vectors_of_users(model.users, batch), k, excluded=excluded)
+        users = vectors_of_users(model.narrowed_to(batch).users, batch)
+        found = tracks.search(users, k, excluded=excluded)
         suggestions.commit(number, found.selectExpr("* EXCEPT (vector)", f"{number}L AS batch"))
 
     plays = read_stream(spark, data, "play_feed", files_per_batch).select(*PAIR)
@@ -78,8 +79,3 @@ def stream_vector_search(
 
     queries = valid_vectors(read_stream(spark, data, "query_lines", files_per_batch), dims)
     return feed_table(queries, answer, answers, output, follow)
-
-
-def _newest_lists(lists: DataFrame) -> DataFrame:
-    newest = F.expr("max_by(struct(neighbors, scores, batch), batch) AS newest")
-    return lists.groupBy("id").agg(newest).select("id", "newest.*")

@@ -120,7 +120,7 @@ def test_the_seed_alone_decides_the_draw(spark, cramped, data, job):
 
 def test_larger_draws_of_users_contain_smaller_ones(spark):
     users = spark.range(100).toDF("user_id")
-    lottery = UserLottery.among(users, seed=5)
+    lottery = UserLottery.of(users, seed=5)
     few, many = (rows_of(users.where(lottery.is_drawn(share))) for share in (0.29, 0.58))
     assert (few.total(), many.total()) == (29, 58)
     assert few < many

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from earshot.operators.skew import HotKeys, distinct_sets, lookup
+from earshot.operators.skew import HotKeys, distinct_sets, lookup, narrowed
 from tests.helpers import plan_of
 
 
@@ -44,6 +44,19 @@ def test_the_set_of_a_hot_key_is_made_in_pieces_and_comes_out_whole(cramped):
     assert {key: sorted(values) for key, values in sets.collect()} == dict(plain.collect())
 
 
+def test_narrowing_keeps_every_wanted_row_and_few_others(cramped):
+    rows = cramped.range(400_000).selectExpr("string(id DIV 2) AS key", "id DIV 2 % 2 AS odd")
+    wanted = cramped.range(0, 200_000, 2).selectExpr("string(id) AS key")
+    kept = dict(narrowed(rows, wanted).groupBy("odd").count().collect())
+    assert kept[0] == 200_000
+    assert kept.get(1, 0) < 200
+
+
+def test_narrowing_refuses_keys_of_a_type_that_would_hash_differently(cramped):
+    with pytest.raises(ValueError, match="not among the columns"):
+        narrowed(cramped.range(9), cramped.range(3).selectExpr("int(id) AS id"))
+
+
 def test_a_sample_finds_the_hot_key_among_many(spark):
     rows = spark.range(300_000).selectExpr("if(id % 3 = 0, -1, id DIV 50) AS key")
     assert len(HotKeys.find(rows, "key").pieces) == 1

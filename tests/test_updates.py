@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
@@ -15,6 +16,7 @@ from earshot.jobs import defining_sql
 from earshot.operators.frames import literal_rows
 from earshot.plans import deliveries
 from earshot.session import side_by_side
+from earshot.sources.outputs import Output
 from earshot.sources.tables import COLUMNS, table_path
 from earshot.sources.versions import VersionedTable
 from earshot.streaming import monitors, serving
@@ -136,22 +138,26 @@ def test_extending_dictionaries_never_changes_a_number(spark, messy, tmp_path, o
     assert extend() == sorted([*first, ("user", "latecomer", number, True)])
 
 
-def test_a_versioned_table_ignores_repeats_and_unfinished_writes(spark, output):
-    def add_up(rows):
-        return rows.groupBy("key").sum("n").toDF("key", "n")
-
-    table = VersionedTable(output, "key string, n bigint", add_up, snapshot_every=2)
+@pytest.mark.parametrize("session", ["spark", "cramped"])
+def test_a_versioned_table_ignores_repeats_and_unfinished_writes(request, session, output):
+    spark = request.getfixturevalue(session)
+    home = Output(spark, output.folder)
+    table = VersionedTable(home, "key int, n bigint", ["key"], {"n": "sum(n)"}, snapshot_every=2)
 
     def add(version, amount):
-        table.commit(version, literal_rows(spark, [("a", amount)], table.schema))
+        table.commit(version, literal_rows(spark, [(None, amount), (version, 1)], table.schema))
+
+    def holds(total, n_versions):
+        expected = [(None, total), *((version, 1) for version in range(n_versions))]
+        return Counter(table.read().collect()) == Counter(expected)
 
     assert (table.latest(), table.read().collect()) == (-1, [])
     for version in (0, 1, 1, 2, 0, 3):
         add(version, 10**version)
-    assert table.read().collect() == [("a", 1111)]
+    assert holds(1111, 4)
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
     max(Path(output.folder).glob("*/_SUCCESS")).unlink()
-    assert (table.latest(), table.read().collect()) == (2, [("a", 111)])
+    assert table.latest() == 2 and holds(111, 3)
     add(3, 5000)
-    assert table.read().collect() == [("a", 5111)]
+    assert holds(5111, 4)
