@@ -37,6 +37,19 @@ def rows_to_lists(matrix: np.ndarray) -> pa.ListArray:
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
+def to_bytes(rows: pa.RecordBatch) -> bytes:
+    """Rows as one value, in Arrow's stream format."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as writer:
+        writer.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def from_bytes(value: bytes) -> pa.Table:
+    """The rows that :func:`to_bytes` was given."""
+    return pa.ipc.open_stream(value).read_all()
+
+
 def batches_by_size(sizes: np.ndarray, cells: int) -> Iterator[np.ndarray]:
     """Batches of row numbers of similar size that, padded to equal length, fill about ``cells``."""
     order = np.argsort(-sizes, kind="stable")

@@ -18,8 +18,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from earshot.functions.arrays import to_lists, to_matrix
+from earshot.functions.arrays import from_bytes, to_bytes, to_lists, to_matrix
 from earshot.functions.top_k import Matches
 from earshot.functions.vectors import array_literal
 from earshot.session import ceil_div, task_slots
@@ -74,10 +75,7 @@ def search_tiles(
     several = f"get({array_literal(tiles, 'int')}, block)"
 
     visitors = visits.selectExpr(
-        f"{first} + pmod(hash(id), {several}) AS tile",
-        "true AS is_visitor",
-        "struct(*) AS visitor",
-        f"{_blank_row(blocks)} AS member",
+        f"{first} + pmod(hash(id), {several}) AS tile", "NULL AS parcel", "struct(*) AS visitor"
     )
     members = blocks.where(f"{several} > 0")
     if len(counts) <= _MOST_NAMED_BLOCKS:
@@ -86,21 +84,19 @@ def search_tiles(
     if max(tiles) > _COPIES_PER_TASK:
         # Otherwise the one task that reads a popular block would have to make all its copies.
         members = members.repartition(ceil_div(sum(tiles), _COPIES_PER_TASK), *members.columns)
-    copies = members.selectExpr(
-        f"explode(sequence({first}, {first} + {several} - 1)) AS tile",
-        "false AS is_visitor",
-        f"{_blank_row(visits)} AS visitor",
-        "struct(*) AS member",
+    copies = members.mapInArrow(_pack, "block int, parcel binary").selectExpr(
+        f"explode(sequence({first}, {first} + {several} - 1)) AS tile", "parcel", "NULL AS visitor"
     )
     rows = copies.union(visitors).repartitionById(sum(tiles), "tile")
-    rows = rows.sortWithinPartitions("is_visitor").drop("tile")
+    rows = rows.sortWithinPartitions(F.expr("parcel IS NULL")).drop("tile")
 
     visit, member = dict(visits.dtypes), dict(blocks.dtypes)
     schema = (
         f"block int, id {visit['id']}, query {visit['query']}, "
         f"neighbors array<{member['id']}>, scores array<double>"
     )
-    return rows.mapInArrow(partial(_search_tile, open_block, k), schema)
+    no_rows = to_arrow_schema(blocks.schema).empty_table()
+    return rows.mapInArrow(partial(_search_tile, open_block, k, no_rows), schema)
 
 
 def empty_lists(visits: DataFrame, corpus: DataFrame) -> DataFrame:
@@ -157,28 +153,27 @@ def _tile_size(n_visits: int, slots: int) -> int:
     return max(ceil_div(n_visits, slots * waves), _FEWEST_TILE_VISITORS)
 
 
-def _blank_row(frame: DataFrame) -> str:
-    """SQL for a struct of the frame's columns that holds nothing."""
-    # Arrays are empty and not null, as Arrow takes quadratic time to write a run of null arrays.
-    blanks = (
-        f"CAST({'array()' if kind.startswith('array') else 'NULL'} AS {kind}) AS {name}"
-        for name, kind in frame.dtypes
-    )
-    return f"struct({', '.join(blanks)})"
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put the rows of each block into a few parcels, which are far cheaper to copy than rows."""
+    for batch in batches:
+        rows = batch.sort_by("block")
+        blocks, starts, sizes = np.unique(rows["block"], return_index=True, return_counts=True)
+        parcels = [to_bytes(rows.slice(start, size)) for start, size in zip(starts, sizes)]
+        yield pa.record_batch({"block": blocks, "parcel": pa.array(parcels, pa.binary())})
 
 
 def _search_tile(
-    open_block: OpenBlock, k: int, batches: Iterator[pa.RecordBatch]
+    open_block: OpenBlock, k: int, no_rows: pa.Table, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Gather the block's members, which come first, and then answer the visitors in turn."""
-    members, search, step = [], None, ceil_div(_RESULTS_IN_MEMORY, k)
+    """Gather the block's parcels, which come first, and then answer the visitors in turn."""
+    parcels, search, step = [], None, ceil_div(_RESULTS_IN_MEMORY, k)
     for batch in batches:
-        n_members = batch["is_visitor"].false_count
-        if search is None:
-            members.append(batch["member"][:n_members])
-        for start in range(n_members, len(batch), step):
+        n_parcels = batch["visitor"].null_count
+        parcels += batch["parcel"][:n_parcels].to_pylist()
+        for start in range(n_parcels, len(batch), step):
             if search is None:
-                ids, search = open_block(pa.Table.from_struct_array(pa.chunked_array(members)))
+                block = pa.concat_tables(map(from_bytes, parcels)) if parcels else no_rows
+                ids, search = open_block(block)
             visitors = pa.RecordBatch.from_struct_array(batch["visitor"][start : start + step])
             yield from _ranked_lists(visitors, ids, search(visitors))
 
