@@ -13,7 +13,9 @@ def is_number(value: str) -> Column:
 
 def predicted_count(score: str) -> Column:
     """A score as a play count: the nearest whole number, halves away from zero, without sign."""
-    return F.abs(F.round(score))
+    # rint sends halves to the even side, but is much cheaper than going through decimals.
+    nearest = f"rint(abs({score}))"
+    return F.expr(f"{nearest} + if(abs({score}) - {nearest} = 0.5D, 1, 0)")
 
 
 def rmse(prediction: str, actual: str = "count") -> Column:

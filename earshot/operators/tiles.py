@@ -28,7 +28,7 @@ from earshot.session import ceil_div, task_slots
 LIST_COLUMNS = ("block", "id", "query", "neighbors", "scores")
 
 _FEWEST_TILE_VISITORS = 1 << 8
-_MOST_TILE_VISITORS = 1 << 17
+_MOST_TILE_VISITORS = 1 << 15
 _RESULTS_IN_MEMORY = 1 << 21
 _RESULTS_PER_BATCH = 1 << 16
 _MOST_NAMED_BLOCKS = 1 << 10

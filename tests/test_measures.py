@@ -6,6 +6,7 @@ import random
 
 import pytest
 from pyspark.ml.evaluation import RankingEvaluator, RegressionEvaluator
+from pyspark.sql import functions as F
 
 from earshot.functions.measures import predicted_count, rmse, score_recall
 from earshot.operators.frames import literal_rows
@@ -49,6 +50,11 @@ def test_a_score_becomes_a_whole_count_before_it_loses_its_sign(spark):
     assert [count for (count,) in counts.collect()] == [0, 3, 3, 0, None]
 
 
+def test_predicted_counts_equal_those_of_decimal_arithmetic(spark):
+    scores = spark.range(-4000, 4000).selectExpr("explode(array(id / 8, id / 2 + 4e15D)) AS score")
+    assert scores.where(predicted_count("score") != F.abs(F.round("score"))).isEmpty()
+
+
 def test_rmse_skips_cold_starts_and_equals_that_of_spark_ml(spark):
     rows = literal_rows(spark, [(1.0, 2), (3.0, 5), (None, 90)], "prediction double, count bigint")
     (found,) = rows.agg(rmse("prediction")).first()
