@@ -26,13 +26,18 @@ corpus AS (
     FROM decoded
     WHERE source = 'corpus' AND len(items) = 20 AND len(numbers) = 20
 ),
-scores AS (
+scores AS NOT MATERIALIZED (
     SELECT query_line, corpus_line, list_dot_product(queries.vector, corpus.vector) AS score
     FROM queries, corpus
 ),
+bars AS (
+    SELECT query_line, list_last(max(score, 500)) AS bar FROM scores GROUP BY query_line
+),
 best AS (
     SELECT *, row_number() OVER (PARTITION BY query_line ORDER BY score DESC, corpus_line) AS pos
     FROM scores
+    JOIN bars USING (query_line)
+    WHERE score >= bar
     QUALIFY pos <= 500
 )
 SELECT

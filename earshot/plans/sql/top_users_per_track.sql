@@ -9,9 +9,12 @@ tracks AS (
     FROM track_factors
     WHERE len(features) = 20 AND len([x FOR x IN features IF isfinite(x)]) = 20
 ),
-scores AS (
+scores AS NOT MATERIALIZED (
     SELECT user_id, track_id, list_dot_product(users.vector, tracks.vector) AS score
     FROM users, tracks
+),
+bars AS (
+    SELECT track_id, list_last(max(score, 10)) AS bar FROM scores GROUP BY track_id
 )
 SELECT
     track_id,
@@ -19,4 +22,6 @@ SELECT
     user_id,
     score
 FROM scores
+JOIN bars USING (track_id)
+WHERE score >= bar
 QUALIFY pos <= 10

@@ -19,10 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from earshot.operators.frames import literal_rows
 from earshot.sources.tables import COLUMNS, table_path
 
+# Nothing spills to disk, and joins run as written: DuckDB might otherwise hash all scored pairs.
+_DUCKDB_SETTINGS = {"temp_directory": "", "disabled_optimizers": "build_side_probe_side,join_order"}
+
 
 def run_sql(sql: str, data: str) -> pa.Table:
     """What DuckDB makes of ``sql`` over a folder of tables."""
-    with duckdb.connect(config={"temp_directory": ""}) as database:
+    with duckdb.connect(config=_DUCKDB_SETTINGS) as database:
         for table in COLUMNS:
             database.execute(f"CREATE VIEW {table} AS FROM '{table_path(data, table)}'")
         return database.sql(sql).to_arrow_table()
