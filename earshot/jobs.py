@@ -67,5 +67,7 @@ def defining_sql(job: Job) -> str | None:
 
     It reads the input tables under their names, and lies in the ``sql`` folder beside the job.
     """
-    file = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    if not (package := job.__module__.rpartition(".")[0]):
+        return None
+    file = resources.files(package) / "sql" / f"{job.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
