@@ -38,7 +38,8 @@ class Thresholds:
     second is relative to what passages of their lengths can reach. An overlap is the share of an
     item's words that a stretch of text half as long again has in the same order. ``overlap`` is
     enough alone, and ``overlap_with_answer`` if the answer is there too. For an item without an
-    answer, its telling words stand in: a stretch must have ``key_word_share`` of their IDF.
+    answer, its telling words stand in: a stretch must have ``key_word_share`` of their IDF. Fewer
+    than ``n_words`` words in order cannot be told from chance, so a shorter item matches nothing.
     """
 
     latent_cosine: float = 0.5
@@ -46,6 +47,7 @@ class Thresholds:
     overlap: float = 0.8
     overlap_with_answer: float = 0.4
     key_word_share: float = 0.55
+    n_words: int = 5
 
 
 def contaminated_documents(
@@ -68,7 +70,7 @@ def contaminated_documents(
     ``passes`` + 1 scans of the corpus. Texts are never shuffled.
 
     Texts that are null or have no words match nothing. Repeated rows give one result row, and a
-    null id is an id like any other. An empty table gives an empty result. Other columns are ignored.
+    null id is like any other. An empty table gives an empty result. Other columns are ignored.
     """
     if min(rank, passes, block_bytes) < 1:
         raise ValueError("rank, passes and block_bytes must be at least 1")
@@ -82,7 +84,9 @@ def contaminated_documents(
                 counts = passages.term_counts()
                 terms = TermSpace.of(counts, idf)
                 vectors, values = randomised_svd(texts, n_passages, counts, terms, rank, passes)
-                basis = np.ascontiguousarray(vectors / values, np.float32)
+                # Directions that many passages share are damped to the weight of a single one's.
+                damping = np.maximum(values * counts.n_rows**0.5, 1)
+                basis = np.ascontiguousarray(vectors / damping, np.float32)
                 answers = Passages.of(items["answer"])
                 search = _Search(items["item_id"], passages, answers, terms, basis, thresholds)
                 candidates = stage(texts.mapInArrow(search.candidates, _CANDIDATES))
@@ -121,10 +125,10 @@ class _Search:
         for batch in by_bytes(batches, BATCH_BYTES):
             passages = Passages.of(batch["text"])
             own, theirs = self._similar(passages, queries, latent_queries)
-            begin = (passages.starts[own] - passages.word_offsets[passages.texts[own]]) - (
-                self.items.starts[theirs] - self.items.word_offsets[self.items.texts[theirs]]
-            )
-            places = np.stack([passages.texts[own], self.items.texts[theirs], begin // PASSAGE_WORDS])
+            text, item = passages.texts[own], self.items.texts[theirs]
+            in_text = passages.starts[own] - passages.word_offsets[text]
+            in_item = self.items.starts[theirs] - self.items.word_offsets[item]
+            places = np.stack([text, item, (in_text - in_item) // PASSAGE_WORDS])
             text, item, step = np.unique(places, axis=1)
 
             n_words = np.diff(self.items.word_offsets)[item]
@@ -132,18 +136,21 @@ class _Search:
             bounds = passages.word_offsets[text], passages.word_offsets[text + 1]
             first = np.clip(bounds[0] + step * PASSAGE_WORDS - margin, *bounds)
             stop = np.clip(bounds[0] + (step + 1) * PASSAGE_WORDS + n_words + margin, *bounds)
-            excerpts = to_binary(passages.words[ranges(first, stop - first)], offsets_of(stop - first))
+            sizes = stop - first
+            excerpts = to_binary(passages.words[ranges(first, sizes)], offsets_of(sizes))
             yield pa.record_batch(
                 {"doc_id": batch["doc_id"].take(text), "item": item, "excerpt": excerpts}
             )
 
     def confirmed(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The candidates that pass the checks."""
+        least = self.thresholds
         for batch in by_bytes(batches, BATCH_BYTES, "excerpt"):
             pairs = zip(batch["item"].to_pylist(), batch["excerpt"].to_pylist())
             checks = [self._check(item, np.frombuffer(words, np.uint64)) for item, words in pairs]
-            overlap, answered = map(np.array, zip(*checks))
-            needed = np.where(answered, self.thresholds.overlap_with_answer, self.thresholds.overlap)
+            common, answered = map(np.array, zip(*checks))
+            overlap = common / np.diff(self.items.word_offsets)[batch["item"].to_numpy()]
+            needed = np.where(answered, least.overlap_with_answer, least.overlap)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
@@ -151,28 +158,28 @@ class _Search:
                     "overlap": overlap,
                     "has_answer": answered,
                 }
-            ).filter(overlap >= needed)
+            ).filter((overlap >= needed) & (common >= least.n_words))
 
     def _directions(self, vectors: Sparse) -> np.ndarray:
         folded = vectors.times(self.basis)
         folded /= np.sqrt(np.einsum("ij,ij->i", folded, folded) + 1e-30)[:, None]
         return folded
 
-    def _similar(self, passages: Passages, queries: Sparse, latent_queries: np.ndarray) -> np.ndarray:
+    def _similar(self, passages: Passages, queries: Sparse, latent: np.ndarray) -> np.ndarray:
         """Pairs of a passage and an item's passage that reach both cosines."""
         pairs = [np.empty((2, 0), np.int64)]
         step = min(_COSINES_AT_ONCE // queries.n_rows + 1, 4096)
         for first in range(0, len(passages.starts), step):
             vectors = self.terms.vectors(passages.term_counts(slice(first, first + step)))
-            near = self._directions(vectors) @ latent_queries.T >= self.thresholds.latent_cosine
+            near = self._directions(vectors) @ latent.T >= self.thresholds.latent_cosine
             own, theirs = np.divmod(np.flatnonzero(near), queries.n_rows)
-            reachable = np.sqrt(np.minimum(self.items.lengths[theirs] / passages.lengths[first + own], 1))
-            cosines = vectors.row_products(own, queries, theirs) / reachable
+            covered = np.minimum(self.items.lengths[theirs] / passages.lengths[first + own], 1)
+            cosines = vectors.row_products(own, queries, theirs) / np.sqrt(covered)
             pairs.append(np.stack([first + own, theirs])[:, cosines >= self.thresholds.term_cosine])
         return np.hstack(pairs)
 
-    def _check(self, item: int, excerpt: np.ndarray) -> tuple[float, bool]:
-        """The best overlap of a stretch of the excerpt with the item, and if the answer is there."""
+    def _check(self, item: int, excerpt: np.ndarray) -> tuple[int, bool]:
+        """The most words of the item that a stretch has in order, and if the answer is there."""
         wanted, words = self.items.words_of(item), excerpt.tolist()
         slack = ceil_div(len(wanted), 2)
         starts = range(0, max(len(words) - len(wanted), 1), slack)
@@ -180,10 +187,10 @@ class _Search:
         common, best = max((longest_common_subsequence(wanted.tolist(), s), s) for s in stretches)
 
         if len(answer := self.answers.words_of(item)):
-            return common / len(wanted), answer.tobytes() in excerpt.tobytes()
+            return common, answer.tobytes() in excerpt.tobytes()
         weights = dict(zip(wanted.tolist(), self.terms.idf[terms_of(wanted)].tolist()))
         share = sum(weights.get(word, 0) for word in set(best)) / sum(weights.values())
-        return common / len(wanted), share >= self.thresholds.key_word_share
+        return common, share >= self.thresholds.key_word_share
 
 
 def _blocks(benchmark: DataFrame, answer_column: str | None, size: int) -> Iterator[pa.Table]:

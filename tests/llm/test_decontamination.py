@@ -62,7 +62,7 @@ def test_copies_and_paraphrases_are_found_and_clean_texts_are_not(spark, n_items
 
     forms = [
         lambda text: text,
-        lambda text: "“" + text.upper().replace(" ", ", \n") + "”",
+        lambda text: "“" + text.upper().replace(" ", ",\xa0\n") + "”",
         lambda text: edited(random, text, len(text.split()) // 6),
         reordered,
     ]
@@ -92,7 +92,7 @@ def test_odd_rows_and_the_end_of_a_very_long_text(cramped):
     random = Random(4)
     item, long_item = prose(random, 20) + " Straße", prose(random, 900)
     rows = [(1, item), (1, item), (None, item.upper()), (2, f"{prose(random, 90_000)} {long_item}")]
-    items = [(5, item), (5, item), (None, long_item), (6, None), (7, "?!")]
+    items = [(5, item), (5, item), (None, long_item), (6, None), (7, "?!"), (8, "x")]
     found = leaks(cramped, [*rows, *enumerate(ODD_TEXTS, 10)], items)
     assert found == [(1, 5), (2, None), (None, 5)]
 
@@ -106,6 +106,6 @@ def test_the_sample_documents(spark, samples):
         rows = sample_rows(samples / "sf0.01", table, key, "text")
         return [(key, " ".join(re.findall(r"\w+", text.casefold()))) for key, text in rows]
 
-    items = folded("benchmark", "item_id")
-    expected = {(d, i) for d, text in folded("documents", "doc_id") for i, item in items if item in text}
+    texts, items = folded("documents", "doc_id"), folded("benchmark", "item_id")
+    expected = {(key, number) for key, text in texts for number, item in items if item in text}
     assert set(tally(benchmark_leaks(spark, samples / "sf0.01"), "doc_id", "item_id")) == expected
