@@ -16,13 +16,12 @@ _FLOWING = frozenset(
 )
 _CONTAINERS = frozenset(
     "div section article main header footer nav aside form fieldset table td address center "
-    "details summary dialog menu button select label svg object audio video canvas".split()
+    "details summary dialog menu".split()
 )
+# Controls and media, which lie within a block but add no text to it.
+_WIDGETS = frozenset("button select label svg object audio video canvas".split())
 # Elements that are no part of an article, and the words in classes, ids and roles that say so.
-_FURNITURE_TAGS = frozenset(
-    "header footer nav aside form dialog menu button select label svg object audio video "
-    "canvas".split()
-)
+_FURNITURE_TAGS = frozenset("header footer nav aside form dialog menu".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner sponsor sponsored promo nav navbar navigation menu "
     "breadcrumb breadcrumbs pagination header masthead footer contentinfo copyright sidebar "
@@ -79,51 +78,66 @@ class Page:
 
 def parse_page(html: str) -> Page:
     """Read any text as HTML, forgiving missing and stray end tags as a browser does."""
-    root = Branch(0, None, "", "")
-    page, open_branches = Page([root], []), [root]
-    by_step, n_siblings, n_open = {}, Counter(), Counter()
-    parts = _MARKUP.split(html.removeprefix("﻿"))
-    pending, n_linked, in_link = [parts[0]], 0, False
+    layout, blocks = _Layout(), []
+    parts = _MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}"))
+    pending, n_linked, in_link, n_widgets = [parts[0]], 0, False, 0
 
     tags = zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5])
     for closing, tag, attributes, text in (*tags, ("", "br", "", "")):
         tag = tag and tag.lower()
         if tag == "a":
             in_link = not closing and "href" in attributes.lower()
+        elif tag in _WIDGETS and not attributes.endswith("/"):
+            n_widgets = max(0, n_widgets - 1) if closing else n_widgets + 1
         elif tag in _FLOWING or tag in _CONTAINERS or tag in ("br", "hr"):
             if pending and (block := _block_text(pending)):
-                page.blocks.append((open_branches[-1].number, block, min(n_linked, len(block))))
+                blocks.append((layout.path[-1].number, block, min(n_linked, len(block))))
             pending, n_linked = [], 0
             if closing:
-                in_link, ended = False, None
-                while n_open[tag] and ended != tag:
-                    ended = open_branches.pop().tag
-                    n_open[ended] -= 1
+                in_link, n_widgets = False, 0
+                layout.close(tag)
             elif tag not in ("br", "hr"):
-                while open_branches[-1].tag in _ENDED_BY.get(tag, ("p",)):
-                    n_open[open_branches.pop().tag] -= 1
-                parent, names = open_branches[-1], _names(attributes) if attributes else []
-                step = ".".join([tag, *names])
-                if tag in _CONTAINERS:
-                    n_siblings[parent, step] += 1
-                    step = f"{step}#{n_siblings[parent, step]}"
-                if (parent, step) not in by_step:
-                    cued = tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(names)
-                    role = FURNITURE if cued else PLAIN
-                    by_step[parent, step] = Branch(len(page.branches), parent, tag, step, role)
-                    page.branches.append(by_step[parent, step])
-                parent.style.append(step)
-                open_branches.append(by_step[parent, step])
-                n_open[tag] += 1
-        if text:
+                layout.open(tag, _names(attributes) if attributes else [])
+        if text and not n_widgets:
             pending.append(text)
             n_linked += in_link * len(text)
+    page = Page(list(layout.branches.values()), blocks)
     _assign_roles(page)
     return page
 
 
+class _Layout:
+    """The ``branches`` of a page so far, by parent and step, and the ``path`` of open ones."""
+
+    def __init__(self) -> None:
+        self.path = [Branch(0, None, "", "")]
+        self.branches = {(None, ""): self.path[0]}
+        self._n_siblings, self._n_open = Counter(), Counter()
+
+    def open(self, tag: str, names: list[str]) -> None:
+        while self.path[-1].tag in _ENDED_BY.get(tag, ("p",)):
+            self.close(self.path[-1].tag)
+        parent, step = self.path[-1], ".".join([tag, *names])
+        if tag in _CONTAINERS:
+            self._n_siblings[parent, step] += 1
+            step = f"{step}#{self._n_siblings[parent, step]}"
+        if (parent, step) not in self.branches:
+            cued = tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(names)
+            role = FURNITURE if cued else PLAIN
+            self.branches[parent, step] = Branch(len(self.branches), parent, tag, step, role)
+        parent.style.append(step)
+        self.path.append(self.branches[parent, step])
+        self._n_open[tag] += 1
+
+    def close(self, tag: str) -> None:
+        ended = None
+        while self._n_open[tag] and ended != tag:
+            ended = self.path.pop().tag
+            self._n_open[ended] -= 1
+
+
 def _block_text(pieces: list[str]) -> str:
-    decoded = [unescape(_ENDLESS_NUMBER.sub("�", p)) if "&" in p else p for p in pieces]
+    decoded = [unescape(_ENDLESS_NUMBER.sub("\ufffd", p)) if "&" in p else p for p in pieces]
     return " ".join("".join(decoded).split())
 
 

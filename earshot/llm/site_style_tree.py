@@ -65,7 +65,8 @@ def _parsed(pages: DataFrame) -> DataFrame:
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, _BATCH_BYTES, "html"):
-            yield pa.RecordBatch.from_pylist([_page_row(**row) for row in batch.to_pylist()], schema)
+            rows = [_page_row(**page) for page in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(rows, schema)
 
     host = F.lower(F.regexp_extract("url", _HOST, 1)).alias("host")
     url = F.make_valid_utf8("url").alias("url")
@@ -117,13 +118,17 @@ def _style_tree(outlines: DataFrame) -> DataFrame:
     pages = stage(outlines.groupBy("wording").agg(page).select("page.*"))
 
     shown = pages.selectExpr("inline(arrays_zip(branches.node, styles)) AS (node, style)")
-    presentation = shown.groupBy("node", "style").count().groupBy("node").agg(
+    styles = shown.groupBy("node", "style").count()
+    presentation = styles.groupBy("node").agg(
         F.expr("sum(count) AS n_pages"),
         F.expr("count(*) AS n_styles"),
         F.expr("sum(count * ln(count)) / sum(count) AS style_sameness"),
     )
-    blocks = pages.selectExpr("inline(blocks)").groupBy("node", "content").agg(
-        F.expr("count(*) AS count"), F.expr("sum(n_chars) AS n_chars"), F.expr("sum(linked) AS linked")
+    worded = pages.selectExpr("inline(blocks)")
+    blocks = worded.groupBy("node", "content").agg(
+        F.expr("count(*) AS count"),
+        F.expr("sum(n_chars) AS n_chars"),
+        F.expr("sum(linked) AS linked"),
     )
     content = blocks.groupBy("node").agg(
         F.expr("sum(n_chars * ln(count)) / sum(n_chars) AS content_sameness"),
@@ -149,7 +154,7 @@ def _kept_branches(outlines: DataFrame, tree: DataFrame, min_importance: float)
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = [_prune(nodes.as_py(), min_importance) for nodes in batch["nodes"]]
-            yield batch.drop_columns("nodes").append_column("kept", pa.array(kept, pa.list_(pa.bool_())))
+            yield pa.record_batch({"layout": batch["layout"], "kept": kept})
 
     gathered = measured.groupBy("layout").agg(in_order.alias("nodes"))
     return gathered.mapInArrow(judge, "layout bigint, kept array<boolean>")

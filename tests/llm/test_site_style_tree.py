@@ -27,11 +27,12 @@ def extracted(spark, rows):
         ("<P title='a>b'>x &amp;lt; &#233;&nbsp;&am</P>", ["x &lt; é &am"]),
         ('<script>"</p>"</script><style>p{}</style><!-- <p>x --><title>t</title>a', ["a"]),
         ("a < b </div></p> c <a href='x", ["a < b", "c"]),
+        ("<p>a <button><svg>icon</svg>Go</button> b<svg/> c", ["a b c"]),
         ("a<!-- never closed <p>b", ["a"]),
-        ("&#" + "9" * 5000 + ";", ["�"]),
+        ("&#" + "9" * 5000 + ";", ["\ufffd"]),
         ("<div>" * 20_000 + "deep" + "<a " * 50_000, ["deep"]),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_blocks_of_sloppy_markup(html, blocks):
     assert [text for _, text, _ in parse_page(html).blocks] == blocks
@@ -44,7 +45,8 @@ def test_entropy_alone_finds_the_template_of_each_host(session):
         for _ in range(n_pages):
             article = [prose(random, 20) for _ in range(random.randint(1, 4))]
             html = (
-                f"<div>{top}</div><div><div><p>{side}</div><div><p>{'<p>'.join(article)}</div></div>"
+                f"<div>{top}</div>"
+                f"<div><div><p>{side}</div><div><p>{'<p>'.join(article)}</div></div>"
                 f"<div><a href='/next'>{prose(random, 5)}</a></div><div><p>{legal}</p></div>"
             )
             rows.append((len(rows), f"https://{host}/{len(rows)}", html))
@@ -79,7 +81,8 @@ def test_copies_and_odd_rows_keep_their_text(session):
     rows += [rows[0], (None, None, "Mirrored"), (40, "", None), (41, "::", "<nav>Menu</nav>")]
     rows += [(42, "http://b.example", f"<p>{long}")]
     texts = {40: "", 41: "", 42: long}
-    assert extracted(session, rows) == Counter((key, texts.get(key, "Mirrored")) for key, *_ in rows)
+    expected = Counter((key, texts.get(key, "Mirrored")) for key, *_ in rows)
+    assert extracted(session, rows) == expected
 
 
 def test_an_empty_table(spark):
