@@ -1,8 +1,8 @@
 """Aggregating hashed keys over a corpus and joining the result back, in packed arrays.
 
-A corpus has about one shingle for every six bytes, so a shuffle with a row for each would be several
-times its size. Here each bundle of texts sends its distinct keys as one array per bucket of the hash
-range. The replies come back in the same order, and so need neither keys nor ids.
+A corpus has about one shingle for every six bytes, so a shuffle with a row for each would be
+several times its size. Here each bundle of texts sends its distinct keys as one array per bucket of
+the hash range. The replies come back in the same order, and so need neither keys nor ids.
 """
 
 from __future__ import annotations
@@ -75,4 +75,5 @@ class Census:
 
         parcels = bundles.groupBy("bundle").applyInArrow(send, _PARCELS)
         replies = parcels.groupBy("bucket").applyInArrow(reply, _REPLIES)
-        return bundles.groupBy("bundle").cogroup(replies.groupBy("bundle")).applyInArrow(receive, schema)
+        answered = bundles.groupBy("bundle").cogroup(replies.groupBy("bundle"))
+        return answered.applyInArrow(receive, schema)

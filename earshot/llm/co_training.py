@@ -45,7 +45,8 @@ class Predictor(NamedTuple):
         taught, truth = labels.copy(), labels[held_out, 0]
         taught[held_out] = np.nan
         models = [SparseModel.fit(view, column) for view, column in zip(views, taught.T)]
-        margins = [model.margins(view.take(held_out))[:, None] for model, view in zip(models, views)]
+        unseen = [view.take(held_out) for view in views]
+        margins = [model.margins(view)[:, None] for model, view in zip(models, unseen)]
         calibrations = [Calibration.fit(column, truth, np.ones(1)) for column in margins]
         logits = np.column_stack([each.logits(of) for each, of in zip(calibrations, margins)])
         return cls(models, calibrations, Calibration.fit(logits, truth, np.full(2, 0.5)))
@@ -86,8 +87,7 @@ class CoTrainedClassifier:
         A label counts as unknown if it is null, not 0 or 1, or given both ways. Of rows with the
         same id one is learnt from, and none without an id. Without labels every score is 0.5.
         """
-        untrained = cls([], tuple(metadata))
-        rows = documents.select("doc_id", text_of(), untrained._origins().alias("origins"))
+        rows = documents.select("doc_id", text_of(), _origins(metadata).alias("origins"))
         with staging_scope():
             known = stage(_known_labels(labels, targets).join(rows, "doc_id", "semi"))
             drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled)
@@ -96,14 +96,14 @@ class CoTrainedClassifier:
             given = _label_array(sample, len(targets))[:, :, 0]
             shares = (np.nansum(given, axis=0) + 1) / (np.isfinite(given).sum(axis=0) + 2)
 
-            classifier = untrained._fitted(sample, len(targets), held_out)
+            classifier = cls(_predictors(sample, len(targets), held_out), metadata)
             for exchange in range(exchanges):
                 pool = rows.where(F.pmod(F.hash("doc_id"), exchanges) == exchange)
                 votes = classifier._votes(pool).join(known, "doc_id", "anti")
                 pseudo_labels = _most_confident(votes, shares, per_exchange, confidence)
                 sample = pa.concat_tables([sample, _with_features(pool, pseudo_labels)])
                 sample = sample.combine_chunks()
-                classifier = untrained._fitted(sample, len(targets), held_out)
+                classifier = cls(_predictors(sample, len(targets), held_out), metadata)
         return classifier
 
     def scores(self) -> Column:
@@ -112,17 +112,7 @@ class CoTrainedClassifier:
         A null text counts as empty, and null metadata as a value of its own.
         """
         combined = partial(_combined_chances, self.predictors)
-        return _over_views(combined, "array<double>")(text_of(), self._origins())
-
-    def _origins(self) -> Column:
-        hashes = [F.xxhash64(F.lit(name), name) for name in self.metadata]
-        return F.array(*hashes).cast("array<bigint>")
-
-    def _fitted(self, sample: pa.Table, n_targets: int, held_out: np.ndarray) -> CoTrainedClassifier:
-        views = [Features.from_arrow(sample[name]) for name in VIEWS]
-        by_target = _label_array(sample, n_targets).transpose(1, 0, 2)
-        predictors = [Predictor.fit(views, labels, held_out) for labels in by_target]
-        return CoTrainedClassifier(predictors, self.metadata)
+        return _over_views(combined, "array<double>")(text_of(), _origins(self.metadata))
 
     def _votes(self, rows: DataFrame) -> DataFrame:
         """Each document's ``chances``: the probability by each view, target after target."""
@@ -159,6 +149,16 @@ def score_quality(
     )
 
 
+def _origins(metadata: Sequence[str]) -> Column:
+    return F.array(*(F.xxhash64(F.lit(name), name) for name in metadata)).cast("array<bigint>")
+
+
+def _predictors(sample: pa.Table, n_targets: int, held_out: np.ndarray) -> list[Predictor]:
+    views = [Features.from_arrow(sample[name]) for name in VIEWS]
+    by_target = _label_array(sample, n_targets).transpose(1, 0, 2)
+    return [Predictor.fit(views, labels, held_out) for labels in by_target]
+
+
 def _combined_chances(predictors: list[Predictor], views: Sequence[Features]) -> pa.Array:
     logits = [each.combination.logits(each.view_logits(views)) for each in predictors]
     return rows_to_lists(sigmoid(np.column_stack(logits)))
@@ -209,7 +209,9 @@ def _label_array(sample: pa.Table, n_targets: int) -> np.ndarray:
     return labels.reshape(sample.num_rows, n_targets, len(VIEWS))
 
 
-def _most_confident(votes: DataFrame, shares: np.ndarray, most: int, confidence: float) -> DataFrame:
+def _most_confident(
+    votes: DataFrame, shares: np.ndarray, most: int, confidence: float
+) -> DataFrame:
     """The ``labels`` that each view gives to the other: its ``most`` surest for every target."""
     sure = votes.selectExpr("doc_id", "posexplode(chances) AS (slot, chance)").selectExpr(
         "doc_id", "slot", "round(chance) AS label", "greatest(chance, 1 - chance) AS sureness"
@@ -221,7 +223,8 @@ def _most_confident(votes: DataFrame, shares: np.ndarray, most: int, confidence:
         sure = sure.withColumn("rank", F.row_number().over(in_order)).where(F.col("rank") <= most)
 
     share = F.lit(np.repeat(shares, len(VIEWS)).tolist())[F.col("slot")]
-    chosen = sure.where(F.col("rank") <= most * F.when(F.expr("label = 1"), share).otherwise(1 - share))
+    quota = most * F.when(F.expr("label = 1"), share).otherwise(1 - share)
+    chosen = sure.where(F.col("rank") <= quota)
     slots = range(len(shares) * len(VIEWS))
     exchanged = [F.max(F.when(F.col("slot") == slot ^ 1, F.col("label"))) for slot in slots]
     return chosen.groupBy("doc_id").agg(F.array(*exchanged).alias("labels"))

@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         links, moves = stage(links.select("a", "b").where("a != b")), []
         for step in count():
             order = F.struct(F.xxhash64("b", F.lit(step)), "b") if step % 2 else F.col("b")
-            ends = links.selectExpr("array(a, b) AS ends").selectExpr("explode(ends) AS node", "ends")
+            ends = links.selectExpr("explode(array(a, b)) AS node", "array(a, b) AS ends")
             near = ends.selectExpr("node", "explode(ends) AS b")
             moves.append(stage(near.groupBy("node").agg(F.min_by("b", order).alias("target"))))
             links = _moved(_moved(links, "a", "b", moves[-1]), "b", "a", moves[-1])

@@ -41,7 +41,11 @@ _WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x20
 _SPACE_SIGN = 0x2581
 # A cut inside a vocabulary entry, with space and line feed in the spellings that vocabularies use.
 _SPANS_A_CUT = re.compile(r"[A-Za-z][.,]|[!-~][ \n▁ĠĊ]")
-_TRIAL_TEXTS = ["It's one, of the  best.\n\n  In a.b 12 345 (x);\n} é ́ ΟΔΟΣ 語 \t\n", " a\nb ", " "]
+_TRIAL_TEXTS = [
+    "It's one, of the  best.\n\n  In a.b 12 345 (x);\n} é \u0301 ΟΔΟΣ 語 \t\n",
+    " a\nb ",
+    " ",
+]
 # The protocol buffer message ``normalizer_spec { add_dummy_prefix: false }``.
 _NO_LEADING_SPACE = b"\x1a\x02\x18\x00"
 

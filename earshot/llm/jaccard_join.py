@@ -33,7 +33,7 @@ _SETS = (
     " tokens binary, prefix array<bigint>, label bigint"
 )
 _LINKED = "set_id bigint, n_links bigint, root bigint"
-# A token is a shingle's hash below the binary logarithm of its frequency, and so sorts rarest first.
+# A token is a shingle's hash below the logarithm of its frequency, and so sorts rarest first.
 _HASH_BITS = 59
 _MOST_COUNTED = 2**16 - 1
 # A set weighs its tokens and this much more, which bounds the number of small sets in a tile.

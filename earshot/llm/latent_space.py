@@ -109,7 +109,8 @@ def _sum_over_passages(
         total = 0
         for batch in batches:
             total += flat_bytes(batch["cells"])[0].view(kind).reshape(len(batch), -1).sum(axis=0)
-        yield pa.record_batch({"part": batch["part"][:1], "cells": to_binary(total, [0, len(total)])})
+        cells = to_binary(total, [0, len(total)])
+        yield pa.record_batch({"part": batch["part"][:1], "cells": cells})
 
     parts = texts.select("text").mapInArrow(of_task, _SUMS).groupBy("part")
     summed = flat_bytes(parts.applyInArrow(of_part, _SUMS).toArrow().sort_by("part")["cells"])[0]

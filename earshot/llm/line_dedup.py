@@ -50,14 +50,14 @@ def _line_hashes(documents: DataFrame) -> DataFrame:
 
 def _fingerprints(hashed: DataFrame, window: int) -> DataFrame:
     """One row per line that is the leftmost minimum of a window, with the lines ``around`` it."""
-    hashes = f"slice(lines, start, {window}).hash"
+    hashes, reach = f"slice(lines, start, {window}).hash", window - 1
     minima = f"""array_distinct(transform(
-        sequence(1, size(lines) - {window - 1}),
+        sequence(1, size(lines) - {reach}),
         start -> start - 1 + int(array_position({hashes}, array_min({hashes})))))"""
     positions = f"""transform({minima}, at -> named_struct(
         'at', at,
         'fingerprint', element_at(lines, at).hash,
-        'around', slice(lines, greatest(at - {window - 1}, 1), least(at, {window}) + {window - 1})))"""
+        'around', slice(lines, greatest(at - {reach}, 1), least(at, {window}) + {reach})))"""
     long_enough = hashed.where(F.size("lines") >= window)
     selected = long_enough.selectExpr("doc_id", "version", f"{positions} AS positions")
     return selected.selectExpr("doc_id", "version", "inline_outer(positions)")

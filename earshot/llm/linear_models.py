@@ -61,7 +61,8 @@ class SparseModel(NamedTuple):
     def margins(self, features: Features) -> np.ndarray:
         """The uncalibrated log odds of each document."""
         rows, columns, values = features.cells()
-        return np.bincount(rows, self.weights[columns] * values, len(features.offsets) - 1) + self.bias
+        n_documents = len(features.offsets) - 1
+        return np.bincount(rows, self.weights[columns] * values, n_documents) + self.bias
 
 
 class Calibration(NamedTuple):

@@ -57,7 +57,8 @@ class Sparse(NamedTuple):
         sizes = np.bincount(other.rows, minlength=other.n_rows)
         pairs = owners(sizes[other_rows])
         theirs = ranges(offsets_of(sizes)[other_rows], sizes[other_rows])
-        cells, wanted = (self.rows << 32) | self.columns, (rows[pairs] << 32) | other.columns[theirs]
+        cells = (self.rows << 32) | self.columns
+        wanted = (rows[pairs] << 32) | other.columns[theirs]
         ours = np.minimum(np.searchsorted(cells, wanted), len(cells) - 1)
         products = self.values[ours] * other.values[theirs] * (cells[ours] == wanted)
         return np.bincount(pairs, products, len(rows))

@@ -24,8 +24,8 @@ class RunLengthIndex:
 
     A row is a suffix's place in sorted order. Run ``i`` has the rows from ``offsets[i]`` on, and
     extending their suffixes by the byte before leads to the rows from ``targets[i]`` on. The first
-    of those shares ``above[i]`` bytes with the row before it, and the last ``below[i]`` with the row
-    after it. ``end_rows`` has the row of each text's end.
+    of those shares ``above[i]`` bytes with the row before it, and the last ``below[i]`` with the
+    row after it. ``end_rows`` has the row of each text's end.
     """
 
     offsets: np.ndarray
@@ -75,9 +75,9 @@ class RunLengthIndex:
         for n_texts in np.searchsorted(-sizes[longest_first], -np.arange(sizes.max())).tolist():
             rows, places = rows[:n_texts], places[:n_texts] - 1
             runs = np.searchsorted(self.offsets, rows, "right") - 1
-            inside = rows - self.offsets[runs]
+            inside, is_last = rows - self.offsets[runs], rows + 1 == self.offsets[runs + 1]
             up = np.where(inside == 0, self.above[runs], up[:n_texts] + 1)
-            down = np.where(rows + 1 == self.offsets[runs + 1], self.below[runs], down[:n_texts] + 1)
+            down = np.where(is_last, self.below[runs], down[:n_texts] + 1)
             rows = self.targets[runs] + inside
             statistics[places] = np.maximum(up, down)
         return statistics

@@ -118,7 +118,7 @@ class SecretLedger:
         return named.select("name.*", F.coalesce("findings", F.array()).alias("findings"))
 
     def _unseen(self, addresses: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-        """The blobs with rule versions still ``due``, and one ``holder`` of each to read it from."""
+        """The blobs with rule versions still ``due``, and a ``holder`` to read each from."""
         blobs = addresses.groupBy("blob").agg(F.min("holder").alias("holder"))
         seen = self.entries().groupBy("blob").agg(F.collect_set("rule_version").alias("seen"))
         due = F.array_except(_versions(rules), F.coalesce("seen", F.array())).alias("due")
@@ -130,7 +130,7 @@ def _versions(rules: Sequence[Rule]) -> Column:
 
 
 def _matches(rule: Rule) -> Column:
-    """Per match, the characters in the ``gap`` before it, its ``length``, and its ``checked`` one."""
+    """Per match, its ``length``, and those of the ``gap`` before it and the ``checked`` group."""
     pattern = F.lit(rule.pattern)
 
     def lengths(strings: Column) -> Column:

@@ -62,7 +62,8 @@ class SkippingIndex:
             for follower in followers.tolist():
                 gained = self._holding(self._difference(follower, pivot))[near]
                 lost = self._holding(self._difference(pivot, follower))[near]
-                yield follower, near[self._similar(follower, near, overlaps + gained - lost, percent)]
+                derived = overlaps + gained - lost
+                yield follower, near[self._similar(follower, near, derived, percent)]
 
     def candidates(self, probe: int, percent: int) -> np.ndarray:
         """The sets that pass the length, prefix and position filters for ``probe``."""
@@ -94,8 +95,9 @@ class SkippingIndex:
         return self._of(number)[~self._has(other, self._of(number))]
 
     def _overlaps(self, number: int, others: np.ndarray) -> np.ndarray:
-        shared = self._has(number, self._tokens[ranges(self._offsets[others], self._counts[others])])
-        return np.diff(offsets_of(shared)[offsets_of(self._counts[others])])
+        counts = self._counts[others]
+        shared = self._has(number, self._tokens[ranges(self._offsets[others], counts)])
+        return np.diff(offsets_of(shared)[offsets_of(counts)])
 
     def _holding(self, tokens: np.ndarray) -> np.ndarray:
         """For every set, how many of ``tokens`` it has."""

@@ -68,7 +68,8 @@ class Features(NamedTuple):
     def take(self, documents: np.ndarray) -> Features:
         """The vectors of some of the documents."""
         sizes = self.offsets[documents + 1] - self.offsets[documents]
-        return Features(self.entries.take(ranges(self.offsets[documents], sizes)), offsets_of(sizes))
+        places = ranges(self.offsets[documents], sizes)
+        return Features(self.entries.take(places), offsets_of(sizes))
 
     def cells(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The document, feature and value of every entry."""

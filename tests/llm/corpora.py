@@ -17,7 +17,7 @@ from earshot.operators.frames import literal_rows
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo zu an er in ör él".split()
 _SMALL_WORDS = "the of and to in a is".split()
 
-ODD_TEXTS = [None, "", " ", "\n\n", "x", "\t\x0b\x0c\r", "\x00", "é" * 300, "😀 ́ 語 語"]
+ODD_TEXTS = [None, "", " ", "\n\n", "x", "\t\x0b\x0c\r", "\x00", "é" * 300, "😀 \u0301 語\xa0語"]
 
 # Names that the operators work with or return.
 CLASHING = (
@@ -74,7 +74,8 @@ def tally(result: DataFrame, *columns: str) -> Counter:
 
 def sample_rows(folder: Path, table: str, *columns: str) -> list[tuple]:
     """Some columns of a sample table."""
-    return list(zip(*pq.read_table(folder / f"{table}.parquet").select(columns).to_pydict().values()))
+    rows = pq.read_table(folder / f"{table}.parquet").select(columns)
+    return list(zip(*rows.to_pydict().values()))
 
 
 def run_sql(sql: str, folder: Path, table: str) -> pa.Table:

@@ -44,7 +44,9 @@ def test_the_metadata_view_teaches_the_content_view_new_words(spark):
     unseen = frame(spark, [(key, text(key % 2, 1), "new", "en") for key in range(200)], DOCUMENTS)
 
     def accuracy(exchanges):
-        model = CoTrainedClassifier.fit(documents, labels, ["quality"], ["source"], exchanges=exchanges)
+        model = CoTrainedClassifier.fit(
+            documents, labels, ["quality"], ["source"], exchanges=exchanges
+        )
         right = F.round(model.scores()[0]) == F.col("doc_id") % 2
         return unseen.select(right.alias("right")).where("right").count() / 200
 
@@ -61,7 +63,8 @@ def test_odd_rows_get_the_same_scores_on_any_layout(spark, cramped):
 
     def scores(session, rows):
         given = frame(session, rows, DOCUMENTS), frame(session, labels, LABELS)
-        return score_quality(*given, exchanges=1, most_labelled=80).orderBy("doc_id", "text").collect()
+        scored = score_quality(*given, exchanges=1, most_labelled=80)
+        return scored.orderBy("doc_id", "text").collect()
 
     first, second = scores(spark, rows), scores(cramped, rows[::-1])
     assert len(first) == len(rows) and {row.scores for row in first} == {"clash"}
@@ -71,6 +74,7 @@ def test_odd_rows_get_the_same_scores_on_any_layout(spark, cramped):
 
 
 def test_without_labels_or_documents(spark):
-    documents, no_labels = frame(spark, [(1, "Text.", "a", None)], DOCUMENTS), frame(spark, [], LABELS)
-    assert list(tally(score_quality(documents, no_labels), "quality_score", "keep")) == [(0.5, True)]
+    no_labels = frame(spark, [], LABELS)
+    scored = score_quality(frame(spark, [(1, "Text.", "a", None)], DOCUMENTS), no_labels)
+    assert list(tally(scored, "quality_score", "keep")) == [(0.5, True)]
     assert score_quality(frame(spark, [], DOCUMENTS), no_labels, exchanges=1).count() == 0

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -61,12 +62,11 @@ def test_late_positions_and_other_sizes_are_skipped():
     assert index_of(sets).candidates(0, 80).tolist() == [0, 3]
 
 
-def test_near_copies_derive_their_answers_from_one_probe(monkeypatch):
+def test_near_copies_derive_their_answers_from_one_probe():
     index = index_of([set(range(100)) - {missing} for missing in range(50)])
-    probes, candidates = [], index.candidates
-    monkeypatch.setattr(index, "candidates", lambda *given: probes.append(given) or candidates(*given))
-    assert [len(found) for _, found in index.answers(np.arange(50), 80)] == [50] * 50
-    assert len(probes) == 1
+    with patch.object(index, "candidates", wraps=index.candidates) as probe:
+        assert [len(found) for _, found in index.answers(np.arange(50), 80)] == [50] * 50
+    assert probe.call_count == 1
 
 
 @pytest.mark.parametrize("options", [{}, {"bundle_bytes": 30_000, "block_tokens": 4_000}])
@@ -76,7 +76,7 @@ def test_groups_chains_and_odd_rows(spark, cramped, options):
     texts = [prose(random, 50) for _ in range(10)]
     texts += [edited(random, original, random.randrange(5)) for _ in range(90)]
     texts += [f"{passage} {prose(random, random.randrange(25))}" for _ in range(40)]
-    texts += [" ".join(chain[start : start + 100]) for start in random.sample(range(0, 300, 10), 30)]
+    texts += [" ".join(chain[at : at + 100]) for at in random.sample(range(0, 300, 10), 30)]
     texts += ["a b", "A\tB\n", "a b c", "É", "é", "a b c d e f g h", "a b c d e f g h i", "la " * 9]
     texts += ["long" * 9 + "a", "long" * 9 + "b", "la " * 5]
     rows = with_odd_rows(texts)
@@ -94,7 +94,8 @@ def test_sets_that_meet_in_many_bins_count_each_link_once(spark):
 def test_very_long_texts_are_compared_to_their_ends(spark):
     random = Random(3)
     start, end = prose(random, 40_000), prose(random, 20_000)
-    rows = [(1, start + end), (2, start + edited(random, end, 50)), (3, start + prose(random, 9_000))]
+    ends = [end, edited(random, end, 50), prose(random, 9_000)]
+    rows = [(key, start + own) for key, own in enumerate(ends)]
     assert tally(similar_documents(documents(spark, rows))) == brute_force(rows)
 
 

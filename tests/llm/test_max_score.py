@@ -35,10 +35,8 @@ def brute_force(queries, corpus, k):
 )
 def test_dense_sparse_and_tied_vectors(spark, n_terms, per_vector, lowest, highest):
     random = Random(n_terms)
-    corpus = [
-        (key, {t: random.randint(lowest, highest) for t in random.sample(range(n_terms), per_vector)})
-        for key in range(1500)
-    ]
+    terms = [random.sample(range(n_terms), per_vector) for _ in range(1500)]
+    corpus = list(enumerate({t: random.randint(lowest, highest) for t in own} for own in terms))
     corpus += [(1500, {}), (1501, {0: None}), (1502, dict.fromkeys(range(n_terms), -5))]
     corpus += [(key, corpus[0][1]) for key in range(1600, 2200)]
     queries = corpus[:40] + corpus[1500:1504]

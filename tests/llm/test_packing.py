@@ -44,7 +44,8 @@ def test_the_queue_finds_the_cheapest_cuts(steps):
     cuts = cheapest_cuts(places, list(penalties.values()), 10)
     assert (cuts[0], cuts[-1]) == (0, places[-1])
     assert all(0 < end - start <= 10 for start, end in pairwise(cuts))
-    assert sum(10 - (end - start) + penalties[end] for start, end in pairwise(cuts)) == best[cuts[-1]]
+    cost = sum(10 - (end - start) + penalties[end] for start, end in pairwise(cuts))
+    assert cost == best[places[-1]]
 
 
 def test_all_ids_come_back_in_order_on_any_layout(spark, cramped, ids_of):

@@ -93,7 +93,7 @@ def test_standard_formats_and_an_empty_table(spark, tmp_path):
     ledger = SecretLedger(spark, str(tmp_path))
     assert ledger.scan(documents(spark, []), ["doc_id"]).count() == 0
     (row,) = ledger.scan(documents(spark, [(1, text)]), ["doc_id"], ALL_RULES).collect()
-    assert [finding.kind for finding in row.findings] == ["url_password", "web_token", "private_key"]
+    assert [kind for kind, *_ in row.findings] == ["url_password", "web_token", "private_key"]
 
 
 def test_the_sample_documents(spark, samples):

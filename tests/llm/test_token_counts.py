@@ -22,7 +22,8 @@ from tests.helpers import plan_of
 from tests.llm.corpora import documents, prose, sample_rows, tally, with_odd_rows
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"]
-AWKWARD = [*"ab Z.,'~\n\r\t1éßΣİ語😀▁\x00\x1f\x85\xa0́ 　", " ", "'s", "<|endoftext|>", "<s>"]
+AWKWARD = [*"ab Z.,'~\n\r\t1éßΣİ語😀▁\x00\x1f\x85\xa0\u0301\u2003\u3000"]
+AWKWARD += [" ", "'s", "<|endoftext|>", "<s>"]
 
 
 @cache
