@@ -1,12 +1,13 @@
 """Least-squares steps between user and track vectors, as DataFrame jobs.
 
-They do what Spark ML's ALS does not offer: start from given vectors, solve one side alone, tell the
-loss, take pairs that were added up beforehand, and divide one huge user or track among tasks.
+They do what Spark ML's ALS does not offer: give the same model on any cluster, start from given
+vectors, solve one side alone, tell the loss, take pairs that were added up beforehand, and divide
+one huge user or track among tasks.
 
 Each side is dealt into blocks once. In a step, every vector of the fixed side travels once to each
 block that needs it, and a task solves one block. An id with too many pairs lies in several blocks;
-these return their parts of its problem, which are added up and solved afterwards. The result of
-each step is staged, so a lost executor never makes earlier steps run again.
+these return their parts of its problem, which are added up and solved afterwards. Results are
+staged every few steps, so a lost executor never makes more than those run again.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from earshot.functions.arrays import list_sizes, padded_batches, rows_to_lists, to_lists, to_matrix
@@ -36,6 +37,7 @@ _FEWEST_BLOCK_PAIRS = 1 << 14
 _MOST_BLOCK_PAIRS = 1 << 21
 _BATCH_PAIRS = 1 << 13
 _BATCH_DELIVERIES = 1 << 18
+_STEPS_PER_STAGE = 7
 
 _OTHER = {"user": "track", "track": "user"}
 _SOLUTION = "vector array<double>, error double, penalty double"
@@ -65,14 +67,15 @@ class PairBlocks:
     n_divided: dict[str, int]
 
     @classmethod
-    def deal(cls, pairs: DataFrame) -> PairBlocks:
-        """Deal the result of :func:`earshot.operators.plays.pair_totals` into blocks."""
+    def deal(cls, pairs: DataFrame, at_once: int = 1) -> PairBlocks:
+        """Deal summed pairs into enough blocks for ``at_once`` fits to fill the cluster."""
         spark = pairs.sparkSession
         degrees = {kind: pairs.groupBy(f"{kind}_id").agg(F.expr("count(*) AS n")) for kind in KINDS}
         totals = (side.selectExpr("sum(n)", "max(n)").fillna(0) for side in degrees.values())
         extents = together(spark, *(total.first for total in totals))
         n_pairs, piece_pairs = extents[0][0], ID_RATINGS.of(spark)
-        busy = min(task_slots(spark), n_pairs // min(piece_pairs, _FEWEST_BLOCK_PAIRS) + 1)
+        slots = ceil_div(task_slots(spark), at_once)
+        busy = min(slots, n_pairs // min(piece_pairs, _FEWEST_BLOCK_PAIRS) + 1)
         n_blocks = busy * max(1, ceil_div(n_pairs, busy * _MOST_BLOCK_PAIRS))
 
         # A divided id is sent to every block, which wastes little only if it has that many pairs.
@@ -114,17 +117,31 @@ class PairBlocks:
         users, tracks = [], [self._address(start, "inner")]
         for _ in range(setting.iterations):
             discard(*users)
-            users = self._solve("user", union_all(tracks), setting)
+            users = self._solve("user", self._send(tracks, setting), setting)
             discard(*tracks)
-            tracks = self._solve("track", union_all(users), setting)
+            tracks = self._solve("track", self._send(users, setting), setting)
             yield Sweep(_solutions(users), _solutions(tracks))
 
+    def last_sweep(self, start: DataFrame, setting: Setting) -> Sweep:
+        """The last of the :meth:`sweeps`. Most earlier steps send their vectors straight on."""
+        kinds = KINDS * setting.iterations
+        parcels, staged = self._send([self._address(start, "inner")], setting), []
+        for step, kind in enumerate(kinds[:-1], start=1):
+            if self.n_divided[kind] or step % _STEPS_PER_STAGE == 0 or step == len(kinds) - 1:
+                earlier, staged = staged, self._solve(kind, parcels, setting)
+                discard(*earlier)
+                parcels = self._send(staged, setting)
+            else:
+                relay = partial(_solve_and_pack, setting, self.n_blocks)
+                parcels = self._meet(kind, parcels).applyInArrow(relay, parcels.schema)
+        return Sweep(_solutions(staged), _solutions(self._solve("track", parcels, setting)))
+
     def solve_users(self, tracks: DataFrame, setting: Setting) -> DataFrame:
         """The ``id``, best ``vector`` and ``loss`` of each user, given fixed tracks.
 
         For the implicit model, all of ``tracks`` that a user did not play count as not wanted.
         """
-        users = self._solve("user", self._address(tracks, "left"), setting)
+        users = self._solve("user", self._send([self._address(tracks, "left")], setting), setting)
         return _solutions(users).selectExpr("id", "vector", "error + penalty AS loss")
 
     def _address(self, tracks: DataFrame, how: str) -> DataFrame:
@@ -134,22 +151,24 @@ class PairBlocks:
         addressed = tracks.select("id", "vector").join(readers, "id", how)
         return addressed.withColumn("readers", F.expr("coalesce(readers, array())"))
 
-    def _solve(self, kind: str, fixed: DataFrame, setting: Setting) -> list[DataFrame]:
-        """Staged tables with the best vectors of one side, given the addressed ones of the other.
+    def _send(self, addressed: list[DataFrame], setting: Setting) -> DataFrame:
+        """Parcels with the vectors for each block."""
+        fixed = union_all(addressed).where("vector IS NOT NULL").select("id", "vector", "readers")
+        schema = f"block int, ids array<{dict(fixed.dtypes)['id']}>, numbers array<double>"
+        return fixed.mapInArrow(partial(_pack, setting, self.n_blocks), schema)
+
+    def _meet(self, kind: str, parcels: DataFrame) -> PandasCogroupedOps:
+        delivered = parcels.repartitionById(self.n_blocks, "block")
+        return self.sides[kind].groupBy("block").cogroup(delivered.groupBy("block"))
+
+    def _solve(self, kind: str, parcels: DataFrame, setting: Setting) -> list[DataFrame]:
+        """Staged tables with the best vectors of one side, given parcels of the other.
 
         They also hold the parts of divided ids, which have no vector.
         """
-        side = self.sides[kind]
-        fixed = fixed.where("vector IS NOT NULL").select("id", "vector", "readers")
-        ids = f"ids array<{dict(fixed.dtypes)['id']}>"
-        parcels = fixed.mapInArrow(
-            partial(_pack, setting, self.n_blocks), f"block int, {ids}, numbers array<double>"
-        )
-        parcels = parcels.repartitionById(self.n_blocks, "block")
-
-        solution = f"id {dict(side.dtypes)['id']}, {_SOLUTION}"
-        met = side.groupBy("block").cogroup(parcels.groupBy("block"))
+        solution = f"id {dict(self.sides[kind].dtypes)['id']}, {_SOLUTION}"
         schema = f"{solution}, readers array<int>, part array<double>"
+        met = self._meet(kind, parcels)
         whole = stage(met.applyInArrow(partial(_solve_block, setting), schema))
         if not self.n_divided[kind]:
             return [whole]
@@ -269,6 +288,11 @@ def _solve_block(setting: Setting, side: pa.Table, parcels: pa.Table) -> pa.Tabl
     return pa.concat_tables(both, promote_options="default")
 
 
+def _solve_and_pack(setting: Setting, n_blocks: int, side: pa.Table, parcels: pa.Table) -> pa.Table:
+    packed = list(_pack(setting, n_blocks, _solve_block(setting, side, parcels).to_batches()))
+    return pa.Table.from_batches(packed) if packed else pa.table({})
+
+
 def _solve_parts(setting: Setting, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Solve divided ids from the sums of their parts. Each part has brought the outer products."""
     rank = setting.rank

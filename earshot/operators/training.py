@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,17 +17,10 @@ from earshot.operators.frames import literal_rows
 from earshot.operators.models import FactorModel
 from earshot.operators.plays import KINDS, PAIR, pair_totals
 from earshot.operators.sampling import split_rows, split_sizes
-from earshot.session import ID_RATINGS, ceil_div, side_by_side, task_slots, together
+from earshot.session import together
 from earshot.settings import Setting
 from earshot.sources.staging import stage
 
-# Spark ML numbers ids with 32 bits.
-_MOST_IDS = 1 << 31
-
-_FEWEST_BLOCK_RATINGS = 1 << 14
-_MOST_BLOCK_RATINGS = 1 << 22
-_CHECKPOINT_INTERVAL = 5
-
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -37,8 +28,6 @@ class TrainingSet:
 
     The models that it fits know users and tracks by number, which is the cheaper way to evaluate
     them. :meth:`labelled` gives a model its original ids back.
-
-    No user or track has more than ``most_rows`` rows or ``most_pairs`` pairs.
     """
 
     dictionaries: Dictionaries
@@ -47,8 +36,6 @@ class TrainingSet:
     n_pairs: int
     n_users: int
     n_tracks: int
-    most_rows: int
-    most_pairs: int
 
     @classmethod
     def of(cls, plays: DataFrame, dictionaries: Dictionaries | None = None) -> TrainingSet:
@@ -59,39 +46,31 @@ class TrainingSet:
         dictionaries = dictionaries or Dictionaries.fit(plays)
         pairs = stage(pair_totals(dictionaries.renumber(plays.select(*PAIR, "count"))))
         sizes = (f"max(idx + 1) FILTER (WHERE kind = '{kind}')" for kind in KINDS)
-        (n_rows, n_pairs), (n_users, n_tracks, most_rows) = together(
+        (n_rows, n_pairs), (n_users, n_tracks) = together(
             plays.sparkSession,
             pairs.selectExpr("sum(n_rows)", "count(*)").fillna(0).first,
-            dictionaries.entries().selectExpr(*sizes, "max(n_rows)").fillna(0).first,
+            dictionaries.entries().selectExpr(*sizes).fillna(0).first,
         )
-        heavy = most_rows > ID_RATINGS.of(plays.sparkSession)
-        most_pairs = _most_pairs(pairs) if heavy else most_rows
-        return cls(dictionaries, pairs, n_rows, n_pairs, n_users, n_tracks, most_rows, most_pairs)
+        return cls(dictionaries, pairs, n_rows, n_pairs, n_users, n_tracks)
 
     def fit(self, setting: Setting, seed: int) -> FactorModel:
         """Fit by alternating least squares from a random start."""
-        with self.fitter(setting.implicit, seed) as fit:
+        with self.fitter(seed) as fit:
             return fit(setting)
 
     @contextmanager
-    def fitter(
-        self, implicit: bool, seed: int, at_once: int = 1
-    ) -> Iterator[Callable[[Setting], FactorModel]]:
-        """A function that fits settings of one of the two models, ``at_once`` at a time.
+    def fitter(self, seed: int, at_once: int = 1) -> Iterator[Callable[[Setting], FactorModel]]:
+        """A function that fits settings, ``at_once`` at a time, to pairs that are dealt out once.
 
-        Spark ML does the work where it can. It holds all ratings of one id in one task, so data
-        with too many goes through :mod:`earshot.operators.alternating`, which has the same loss.
+        A track's start vector is a hash of the seed and its number, and every step is solved
+        exactly. So the model follows from the data and the seed, however the work is divided.
         """
-        spark = self.pairs.sparkSession
-        heaviest = self.most_pairs if implicit else self.most_rows
         if not self.n_pairs:
-            empty = literal_rows(spark, [], "id bigint, vector array<float>")
+            empty = literal_rows(self.pairs.sparkSession, [], "id bigint, vector array<float>")
             yield partial(FactorModel, empty, empty)
-        elif heaviest > ID_RATINGS.of(spark) or max(self.n_users, self.n_tracks) > _MOST_IDS:
-            with PairBlocks.deal(self.pairs).cached() as blocks:
-                yield partial(self._fit_with_divided_ids, blocks, seed)
         else:
-            yield partial(self._fit_with_spark_ml, at_once, seed)
+            with PairBlocks.deal(self.pairs, at_once).cached() as blocks:
+                yield partial(self._fit, blocks, seed)
 
     def labelled(self, model: FactorModel) -> FactorModel:
         """The model with the original ids in place of the numbers."""
@@ -107,36 +86,10 @@ class TrainingSet:
         known = tracks.join(self.dictionaries.side("track"), F.expr("id = track_id"))
         return known.selectExpr("track_idx AS id", "vector")
 
-    def _fit_with_spark_ml(self, at_once: int, seed: int, setting: Setting) -> FactorModel:
-        spark = self.pairs.sparkSession
-        # Repeats of a pair weigh on the explicit loss just as that many copies of their mean do.
-        copies = "explode(array_repeat(count / n_rows, int(n_rows)))"
-        rating, size = ("count", self.n_pairs) if setting.implicit else (copies, self.n_rows)
-        ratings = self.pairs.selectExpr(
-            "int(user_id) AS user", "int(track_id) AS item", f"{rating} AS rating"
-        )
-        n_blocks = _block_count(size, ceil_div(task_slots(spark), at_once))
-        fitted = ALS(
-            rank=setting.rank,
-            regParam=setting.reg_param,
-            alpha=setting.alpha or 0.0,
-            maxIter=setting.iterations,
-            implicitPrefs=setting.implicit,
-            nonnegative=setting.implicit,
-            numUserBlocks=n_blocks,
-            numItemBlocks=n_blocks,
-            checkpointInterval=_CHECKPOINT_INTERVAL,
-            seed=seed,
-        ).fit(ratings)
-        factors = (fitted.userFactors, fitted.itemFactors)
-        vectors = (side.selectExpr("bigint(id) AS id", "features AS vector") for side in factors)
-        return FactorModel(*side_by_side(spark, stage, vectors), setting)
-
-    def _fit_with_divided_ids(self, blocks: PairBlocks, seed: int, setting: Setting) -> FactorModel:
+    def _fit(self, blocks: PairBlocks, seed: int, setting: Setting) -> FactorModel:
         numbers = [draw(seed, f"start {i}", "id") / setting.rank**0.5 for i in range(setting.rank)]
         tracks = self.dictionaries.side("track").selectExpr("track_idx AS id")
-        start = tracks.withColumn("vector", F.array(numbers))
-        (last,) = deque(blocks.sweeps(start, setting), maxlen=1)
+        last = blocks.last_sweep(tracks.withColumn("vector", F.array(numbers)), setting)
         vectors = (side.selectExpr("id", "CAST(vector AS array<float>) AS vector") for side in last)
         return FactorModel(*vectors, setting)
 
@@ -163,14 +116,3 @@ class Holdout:
     def share(self, split: str) -> DataFrame:
         """The plays of the ``validation`` or the ``test`` share."""
         return self.held_out.where(F.col("split") == split).drop("split")
-
-
-def _most_pairs(pairs: DataFrame) -> int:
-    ids = pairs.selectExpr("posexplode(array(user_id, track_id)) AS (side, id)")
-    return ids.groupBy("side", "id").count().selectExpr("coalesce(max(count), 0)").first()[0]
-
-
-def _block_count(n_ratings: int, slots: int) -> int:
-    """As few blocks as keep the slots busy and fit in memory: each one adds to the shuffles."""
-    busy = min(slots, n_ratings // _FEWEST_BLOCK_RATINGS)
-    return max(2, busy, ceil_div(n_ratings, _MOST_BLOCK_RATINGS))
