@@ -6,26 +6,32 @@ from typing import NamedTuple
 
 import numpy as np
 
-from earshot.functions.arrays import batches_by_size
-from earshot.functions.top_k import Matches, best_matches, no_matches, rank_candidates
+from earshot.functions.top_k import Matches, no_matches
 
 # More steps give tighter leaves; fewer keep the trees of a forest different from each other.
 _POWER_STEPS = 2
-_CANDIDATE_CELLS = 1 << 18
-
-Level = tuple[np.ndarray, np.ndarray]
+_SCORES_AT_ONCE = 1 << 19
+_RESCORED_AT_ONCE = 1 << 12
+_MOST_WAVE_LEAVES = 32
+# Rough scores lie between -1 and 1. These stand for a leaf's padding, and for no floor at all.
+_PADDING, _NO_FLOOR = -4.0, -2.0
+# A single-precision number leaves so many low bits of a double free, for the block row.
+_ROW_MASK = (1 << 29) - 1
+_ROUGH_ERROR = 1e-5
 
 
 class Tree(NamedTuple):
-    """Block rows leaf by leaf, the size of each leaf, and per level its planes and thresholds."""
+    """Block rows leaf by leaf, and the size of each leaf."""
 
     rows: np.ndarray
     sizes: np.ndarray
-    levels: list[Level]
 
-    def centroids(self, block: np.ndarray) -> np.ndarray:
-        """The mean vector of each leaf."""
-        return _node_sums(block[self.rows], self.sizes) / self.sizes[:, None]
+    def moments(self, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each leaf's centroid, and the standard deviation of each of its coordinates."""
+        members = block[self.rows]
+        centroids = _node_sums(members, self.sizes) / self.sizes[:, None]
+        squares = (members - np.repeat(centroids, self.sizes, axis=0)) ** 2
+        return centroids, np.sqrt(_node_sums(squares, self.sizes) / self.sizes[:, None])
 
 
 def grow_tree(block: np.ndarray, depth: int, random: np.random.Generator) -> Tree:
@@ -34,9 +40,8 @@ def grow_tree(block: np.ndarray, depth: int, random: np.random.Generator) -> Tre
     Each node is cut at its median along a random direction, which a few power steps have turned
     towards the node's widest spread. Cutting by place keeps leaves even, also among equal vectors.
     """
-    scale = np.abs(block).max() or 1.0
-    points = (block / scale).astype(np.float32)
-    rows, sizes, levels = random.permutation(len(block)), np.array([len(block)]), []
+    points = (block / (np.abs(block).max() or 1.0)).astype(np.float32)
+    rows, sizes = random.permutation(len(block)), np.array([len(block)])
     for _ in range(depth):
         node = np.repeat(np.arange(len(sizes)), sizes)
         members = points[rows]
@@ -45,43 +50,114 @@ def grow_tree(block: np.ndarray, depth: int, random: np.random.Generator) -> Tre
         for _ in range(_POWER_STEPS):
             planes = _node_sums(centred * _along(centred, planes[node])[:, None], sizes)
             planes /= np.abs(planes).max(axis=1, keepdims=True) + np.finfo(np.float32).tiny
-        heights = _along(members, planes[node])
-        order = np.lexsort((heights, node))
-        lower = sizes // 2
-        levels.append((planes, heights[order[np.cumsum(sizes) - sizes + lower]] * scale))
-        rows, sizes = rows[order], np.column_stack([lower, sizes - lower]).ravel()
-    return Tree(rows, sizes, levels)
-
-
-def find_leaves(levels: list[Level], points: np.ndarray) -> np.ndarray:
-    """The leaf that each point falls into."""
-    node = np.zeros(len(points), np.int32)
-    for planes, thresholds in levels:
-        node = 2 * node + (_along(points, planes[node]) >= thresholds[node])
-    return node
-
-
-def search_leaves(
-    queries: np.ndarray,
-    block: np.ndarray,
-    centroids: np.ndarray,
-    members: np.ndarray,
-    n_leaves: int,
-    k: int,
-) -> Matches:
-    """The best ``k`` block rows in the ``n_leaves`` leaves whose centroids score highest.
-
-    ``members`` has the block rows of one leaf in each row; repeats in it do no harm.
-    """
-    opened, _ = best_matches(queries, centroids, n_leaves)
-    found, scores = no_matches(len(queries), k)
-    per_query = np.full(len(queries), opened.shape[1] * members.shape[1])
-    for batch in batches_by_size(per_query, _CANDIDATE_CELLS):
-        rows = np.sort(members[opened[batch]].reshape(len(batch), -1), axis=1)
-        first = np.diff(rows, axis=1, prepend=np.int32(-1)) > 0
-        ranked = rank_candidates(queries[batch], block, rows[first], first.sum(axis=1), k)
-        found[batch], scores[batch] = ranked
-    return found, scores
+        order = np.lexsort((_along(members, planes[node]), node))
+        rows, sizes = rows[order], np.column_stack([sizes // 2, sizes - sizes // 2]).ravel()
+    return Tree(rows, sizes)
+
+
+class Leaves:
+    """The leaves of all trees over a block, tree after tree, ready to be searched."""
+
+    def __init__(
+        self, block: np.ndarray, trees: Tree, centroids: np.ndarray, deviations: np.ndarray
+    ) -> None:
+        n_trees = len(trees.rows) // len(block)
+        self._block, self._scale = block, np.sqrt(_along(block, block).max()) or 1.0
+
+        # Leaves are padded to one size with an extra point, whose last coordinate sinks its score.
+        self._points = np.zeros((len(block) + 1, block.shape[1] + 1), np.float32)
+        self._points[:-1, :-1], self._points[-1, -1] = block / self._scale, _PADDING
+        members = np.full((len(trees.sizes), trees.sizes.max()), len(block), np.int32)
+        members[np.arange(members.shape[1]) < trees.sizes[:, None]] = trees.rows
+        self._members = members.reshape(n_trees, -1, members.shape[1])
+        self._centroids, self._variances = (
+            matrix.astype(np.float32).reshape(n_trees, -1, block.shape[1])
+            for matrix in (centroids / self._scale, (deviations / self._scale) ** 2)
+        )
+
+    def search(self, queries: np.ndarray, floors: np.ndarray, k: int, spreads: float) -> Matches:
+        """About the best ``k`` block rows that reach a query's floor, with their exact scores.
+
+        A query takes the tree that has the best leaf for it, so that no vector is met twice. It
+        opens leaves by falling bound, ``spreads`` standard deviations above the centroid's score,
+        until the next bound is below its k-th score.
+        """
+        k = min(k, len(self._block))
+        lengths = np.sqrt(_along(queries, queries))
+        lengths[lengths == 0] = 1.0
+        directions = np.column_stack([queries / lengths[:, None], np.ones(len(queries))])
+        directions = directions.astype(np.float32)
+        bars = np.maximum(floors / lengths / self._scale - _ROUGH_ERROR, _NO_FLOOR)
+        peaks = [(centroids @ directions[:, :-1].T).max(axis=0) for centroids in self._centroids]
+        chosen = np.argmax(peaks, axis=0)
+
+        found, scores = no_matches(len(queries), k)
+        most = _SCORES_AT_ONCE // (k + _MOST_WAVE_LEAVES * self._members.shape[2] // 2) + 1
+        for tree in range(len(self._members)):
+            for batch in _batches(np.flatnonzero(chosen == tree), most):
+                rough = self._open(tree, directions[batch], bars[batch], k, spreads)
+                for part in _batches(np.arange(len(batch)), _RESCORED_AT_ONCE // k + 1):
+                    own, width = batch[part], (rough[part] >= bars[batch[part], None]).sum(1).max()
+                    rows = (rough[part, :width].view(np.int64) & _ROW_MASK) ^ _ROW_MASK
+                    found[own, :width], scores[own, :width] = self._rescored(queries[own], rows)
+        return found, scores
+
+    def _open(
+        self, tree: int, directions: np.ndarray, bars: np.ndarray, k: int, spreads: float
+    ) -> np.ndarray:
+        """Each query's best ``k`` rough scores in one tree, descending, with their rows inside."""
+        members, plain = self._members[tree], directions[:, :-1]
+        bounds = plain @ self._centroids[tree].T
+        bounds += spreads * np.sqrt(plain**2 @ self._variances[tree].T)
+        order = np.argsort(-bounds, axis=1)
+
+        best = _with_rows(np.full((len(bars), k), _PADDING), len(self._block))
+        going, opened, width = np.arange(len(bars)), 0, 2 * k // members.shape[1] + 1
+        while opened < len(members):
+            floors = np.maximum(bars[going], best[going, 0])
+            going = going[np.maximum(bounds[going, order[going, opened]], -1) > floors]
+            if not len(going):
+                break
+            leaves = order[going, opened : opened + width]
+            keys = _with_rows(self._screen(members, leaves, directions[going]), members[leaves])
+            merged = np.hstack([best[going], keys.reshape(len(going), -1)])
+            merged.partition(-k, axis=1)
+            best[going] = merged[:, -k:]
+            opened += width
+            width = min(opened // 2 + 1, _MOST_WAVE_LEAVES)
+        return np.sort(best, axis=1)[:, ::-1]
+
+    def _screen(self, members: np.ndarray, leaves: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        """The rough scores in each query's ``leaves``, by one matrix product per distinct leaf."""
+        pairs = np.argsort(leaves, axis=None)
+        distinct, starts = np.unique(leaves.ravel()[pairs], return_index=True)
+        visitors, ends = queries[pairs // leaves.shape[1]], [*starts[1:].tolist(), len(pairs)]
+        rough = np.empty((len(pairs), members.shape[1]), np.float32)
+        for leaf, start, end in zip(distinct.tolist(), starts.tolist(), ends):
+            rough[pairs[start:end]] = visitors[start:end] @ self._points.take(members[leaf], 0).T
+        return rough.reshape(*leaves.shape, -1)
+
+    def _rescored(self, queries: np.ndarray, rows: np.ndarray) -> Matches:
+        """Rows in their rough order, scored exactly. Few lists then need sorting again."""
+        scores = np.einsum("qcd,qd->qc", self._block.take(rows, axis=0, mode="clip"), queries)
+        scores[rows == len(self._block)] = -np.inf
+        before, after = scores[:, :-1], scores[:, 1:]
+        wrong = ((before < after) | (before == after) & (rows[:, :-1] > rows[:, 1:])).any(axis=1)
+        for query in np.flatnonzero(wrong):
+            order = np.lexsort((rows[query], -scores[query]))
+            rows[query], scores[query] = rows[query, order], scores[query, order]
+        return rows, scores
+
+
+def _with_rows(rough: np.ndarray, rows: np.ndarray | int) -> np.ndarray:
+    """Doubles that sort like the ``rough`` scores, and carry their rows in the low bits."""
+    keys = rough.astype(np.float64)
+    keys.view(np.int64)[...] |= rows ^ _ROW_MASK
+    return keys
+
+
+def _batches(numbers: np.ndarray, most: int) -> list[np.ndarray]:
+    return [numbers[start : start + most] for start in range(0, len(numbers), most)]
 
 
 def _along(points: np.ndarray, planes: np.ndarray) -> np.ndarray:

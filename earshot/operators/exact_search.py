@@ -7,8 +7,8 @@ ascending id, and their ``scores``.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 from math import isfinite
 
@@ -19,25 +19,13 @@ from pyspark.sql import functions as F
 
 from earshot.functions.arrays import list_sizes, to_lists, to_matrix
 from earshot.functions.top_k import Matches, best_matches
-from earshot.functions.vectors import array_literal, dot, norm
+from earshot.functions.vectors import array_literal, dot
 from earshot.operators.frames import first_rows, row_counts
-from earshot.operators.numbering import number_rows
 from earshot.operators.skew import distinct_sets, lookup
-from earshot.operators.tiles import (
-    LIST_COLUMNS,
-    answers,
-    first_visits,
-    merge_lists,
-    query_vectors,
-    search_tiles,
-    visit_counts,
-)
-from earshot.session import BLOCK_ROWS, ceil_div
-from earshot.sources.staging import stage, staging_scope
-
-# Covers the floating-point error in a product of two lengths.
-_LENGTH_SLACK = 1 + 1e-9
-_LOWEST_IDS = 1 << 10
+from earshot.operators.tiles import query_vectors, search_tiles
+from earshot.operators.trunk import Outline, cut_into_blocks
+from earshot.operators.waves import search_in_waves
+from earshot.sources.staging import stage
 
 
 def exact_search(
@@ -59,39 +47,20 @@ def search_one(corpus: DataFrame, query: Sequence[float], k: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class ExactIndex:
-    """A corpus in blocks of bounded size, the longest vectors in block 0.
+    """A corpus in blocks of bounded size, each of vectors of similar length and direction.
 
-    Every query visits block 0. Its k-th score there is a floor, and it goes on only to the blocks
-    whose longest vector could still reach that floor (Teflioudi, Gemulla and Mykytiuk, 2015). The
-    result is that of scoring everything; the more lengths vary, the less work it takes.
-
-    ``longest`` has the greatest length in some of the later blocks. Block 0 also holds all ids up
-    to ``low_id``: they win the tie for an all-zero query, which would otherwise visit every block.
+    A query visits only the blocks whose lengths and directions could still reach its k-th score
+    (Teflioudi, Gemulla and Mykytiuk, 2015). The result is that of scoring everything; the more the
+    lengths vary or the directions cluster, the less work it takes.
     """
 
     rows: DataFrame
-    n_blocks: int = 1
-    longest: Mapping[int, float] = field(default_factory=dict)
-    low_id: object = None
+    outline: Outline
 
     @classmethod
     def build(cls, corpus: DataFrame, size: int | None = None) -> ExactIndex:
         """Cut a corpus into blocks. An upper bound on its ``size`` saves counting it."""
-        block_rows = BLOCK_ROWS.of(corpus.sparkSession)
-        if (corpus.count() if size is None else size) <= block_rows:
-            return cls(corpus.selectExpr("0 AS block", "id", "vector"))
-        with staging_scope() as scratch:
-            measured = stage(corpus.select("id", "vector", norm("vector").alias("length")))
-            lowest = measured.select("id").orderBy("id").limit(min(_LOWEST_IDS, block_rows // 2))
-            (low_id,) = lowest.agg(F.max("id")).first()
-            placed = number_rows(measured, [F.col("id") > low_id, F.desc("length"), "id"], "place")
-            block = f"int(place DIV {block_rows}) AS block"
-            rows = scratch.keep(stage(placed.rows.selectExpr(block, "*")))
-
-        n_blocks = ceil_div(placed.size, block_rows)
-        starts = [block * block_rows for block in _milestones(n_blocks)]
-        longest = rows.where(F.col("place").isin(starts)).select("block", "length").collect()
-        return cls(rows.select("block", "id", "vector"), n_blocks, dict(sorted(longest)), low_id)
+        return cls(*cut_into_blocks(corpus, corpus.count() if size is None else size))
 
     def search(
         self,
@@ -101,43 +70,18 @@ class ExactIndex:
         excluded: DataFrame | None = None,
     ) -> DataFrame:
         """As :func:`exact_search`. An upper bound ``n_queries`` saves counting them."""
-        if k < 1:
-            raise ValueError(f"the number of results must be positive, not {k}")
         if excluded is not None:
             excluded = self._exclusion_sets(excluded.select("id", "neighbor"))
-
-        visits = first_visits(queries).selectExpr("*", "double('-inf') AS floor")
-        counts = {0: queries.count() if n_queries is None else n_queries}
-        lists = self._visit(visits, counts, k, excluded)
-        if self.n_blocks <= 1:
-            return answers(lists)
-
-        lists = stage(self._with_reach(lists, k))
-        finished, unfinished = answers(lists.where("last = 0")), lists.where("last > 0")
-        onward = "explode(sequence(1, last)) AS block"
-        visits = unfinished.selectExpr(onward, "id", "query", "floor")
-        if not (counts := visit_counts(visits)):
-            return finished
-        parts = self._visit(visits, counts, k, excluded).union(unfinished.select(*LIST_COLUMNS))
-        return finished.union(answers(merge_lists(parts, max(counts) + 1, k)))
+        visit = partial(self._visit, k=k, excluded=excluded)
+        return search_in_waves(queries, self.rows, self.outline, k, visit, n_queries)
 
     def _exclusion_sets(self, pairs: DataFrame) -> DataFrame:
         """A set per query and block, so that none outgrows a block however much is excluded."""
         placed = lookup(pairs, self.rows.selectExpr("id AS neighbor", "block"), "neighbor")
-        if self.n_blocks <= 1:
+        if self.outline.n_blocks == 1:
             return distinct_sets(placed.drop("block"), "neighbor", "excluded", like=pairs)
         return stage(distinct_sets(placed, "neighbor", "excluded", like=pairs))
 
-    def _with_reach(self, lists: DataFrame, k: int) -> DataFrame:
-        """Add to the lists from block 0 their ``floor`` and the ``last`` block worth a visit."""
-        lists = lists.selectExpr("*", f"coalesce(get(scores, {k - 1}), double('-inf')) AS floor")
-        lists = lists.withColumn("length", norm("query.vector") * _LENGTH_SLACK)
-        longest = array_literal(self.longest.values(), "double")
-        n_reached = f"size(filter({longest}, longest -> longest * length >= floor))"
-        last = F.expr(f"{array_literal([*self.longest, self.n_blocks], 'int')}[{n_reached}] - 1")
-        tie_is_won = F.expr("length = 0") & (F.get("neighbors", k - 1) <= self.low_id)
-        return lists.withColumn("last", F.when(tie_is_won, 0).otherwise(last))
-
     def _visit(
         self, visits: DataFrame, counts: dict[int, int], k: int, excluded: DataFrame | None
     ) -> DataFrame:
@@ -148,14 +92,6 @@ class ExactIndex:
         return search_tiles(visits, self.rows, counts, k, partial(_open_block, k))
 
 
-def _milestones(n_blocks: int) -> Iterator[int]:
-    """Later blocks at gaps of a tenth, so that a short list tells closely how far to go."""
-    block = 1
-    while block < n_blocks:
-        yield block
-        block += ceil_div(block, 10)
-
-
 def _open_block(k: int, block: pa.Table) -> tuple[pa.Array, Callable[[pa.RecordBatch], Matches]]:
     block = block.sort_by("id")
     ids, vectors = block["id"].combine_chunks(), to_matrix(block["vector"])

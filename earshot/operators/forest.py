@@ -1,10 +1,10 @@
 """Approximate search for the largest dot products through a stored forest of random trees.
 
 All trees share a trunk, which cuts the corpus into shards of similar vectors that each fit a task.
-Above it they differ, and each divides every shard into small leaves. A query opens the leaves whose
-centroids score highest, and scores their members exactly. Its quota of leaves holds about ``k``
-vectors per tree, so more trees find more of the true results and take longer. With several shards,
-the quota is divided among the few that suit the query, so its work does not grow with the corpus.
+Above it they differ, and each divides every shard into small leaves. One rule decides at both
+levels: a shard or leaf is opened as long as its likely best score is above the query's k-th so far.
+So easy queries open little, and hard ones as much as they need. More trees offer a query a better
+cut of each shard and widen the margin of that rule, so they find more and take longer.
 
 Queries, corpus and answers are shaped as in :mod:`earshot.operators.exact_search`.
 """
@@ -14,64 +14,48 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
+from math import log
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from earshot.functions.arrays import list_sizes, rows_to_lists, to_lists, to_matrix
-from earshot.functions.draws import draw
 from earshot.functions.measures import score_recall
-from earshot.functions.top_k import Matches, no_matches
-from earshot.functions.trees import find_leaves, grow_tree, search_leaves
-from earshot.operators.exact_search import ExactIndex
-from earshot.operators.numbering import number_rows
-from earshot.operators.tiles import (
-    answers,
-    empty_lists,
-    first_visits,
-    merge_lists,
-    query_vectors,
-    search_tiles,
-    visit_counts,
-)
-from earshot.session import BLOCK_ROWS, ceil_div, task_slots
+from earshot.functions.top_k import Matches
+from earshot.functions.trees import Leaves, Tree, grow_tree
+from earshot.operators.tiles import answers, empty_lists, first_visits, query_vectors, search_tiles
+from earshot.operators.trunk import Outline, cut_into_blocks
+from earshot.operators.waves import search_in_waves
+from earshot.session import task_slots
 from earshot.settings import SEED, TREES
 from earshot.sources.outputs import Output
-from earshot.sources.staging import stage, staging_scope
-
-LEAF_ROWS = 64
+from earshot.sources.staging import staging_scope
 
-# Added to a divided quota, as one tree tells only roughly which shards hold a query's results.
-_SPARE_SHARE = 0.1
-_SPARE_LEAVES = 3
-_LEAF_BITS = 32
-_TRUNK_CELLS_PER_SHARD = 8
-_TRUNK_ROWS_PER_CELL = 64
-_MOST_TRUNK_ROWS = 1 << 19
+LEAF_ROWS = 256
 
-_LEAVES = "shard int, tree int, leaf int, centroid array<float>, slots array<int>"
+# A shard has far more vectors than a leaf, so its best lies further above its mean.
+_SHARD_SPREADS = 2.0
+_LEAVES = (
+    "shard int, tree int, leaf int, "
+    "centroid array<float>, deviations array<float>, slots array<int>"
+)
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A stored index.
+    """A stored index, with a folder for each shard.
 
     ``vectors`` holds the corpus once, each row with its ``shard``. ``leaves`` holds the
-    ``centroid`` and the ``slots`` of each ``leaf`` of each ``tree`` of each ``shard``; a slot is a
-    vector's place in its shard by id.
-
-    With several shards, the ``router`` searches the landmarks: the centroids of the first tree. If
-    these do not fit one task either, it is a smaller forest of its own.
+    ``centroid``, the ``deviations`` from it and the ``slots`` of each ``leaf`` of each ``tree`` of
+    each ``shard``; a slot is a vector's place in its shard by id.
     """
 
     vectors: DataFrame
     leaves: DataFrame
-    router: ExactIndex | Forest | None
+    outline: Outline
     n_vectors: int
-    n_shards: int
     n_trees: int
     origin: str | None
 
@@ -91,29 +75,26 @@ class Forest:
         if n_trees < 1:
             raise ValueError(f"a forest needs at least one tree, not {n_trees}")
         n_vectors = corpus.count()
-        n_shards = ceil_div(n_vectors, BLOCK_ROWS.of(home.spark))
+        # A table with neither rows nor folders could not be read again.
+        by_shard = "shard" if n_vectors else None
 
         home.note("forest", {})
         with staging_scope():
-            sharded = _assign_shards(corpus.select("id", "vector"), n_vectors, n_shards, seed)
-            vectors = home.table("vectors", sharded.select("shard", "id", "vector"))
-        leaves = home.table("leaves", _grow_leaves(vectors, n_shards, n_trees, seed))
-        router = None
-        if n_shards > 1:
-            router = _build_router(_landmarks(leaves), home.child("router"), seed)
-        facts = {"n_vectors": n_vectors, "n_shards": n_shards, "n_trees": n_trees, "origin": origin}
+            rows, outline = cut_into_blocks(corpus, n_vectors)
+            vectors = home.table("vectors", rows.withColumnRenamed("block", "shard"), by_shard)
+        grown = _grow_leaves(vectors, outline.n_blocks, n_trees, seed)
+        leaves = home.table("leaves", grown, by_shard)
+        facts = {"outline": outline, "n_vectors": n_vectors, "n_trees": n_trees, "origin": origin}
         home.note("forest", facts)
-        return cls(vectors, leaves, router, **facts)
+        return cls(vectors, leaves, **facts)
 
     @classmethod
     def load(cls, home: Output) -> Forest | None:
         """The forest that :meth:`build` stored in ``home``, or None if there is no complete one."""
-        if not (facts := home.noted("forest")):
+        if "outline" not in (facts := home.noted("forest") or {}):
             return None
-        leaves, router = home.read("leaves"), None
-        if facts["n_shards"] > 1:
-            router = cls.load(home.child("router")) or ExactIndex.build(_landmarks(leaves))
-        return cls(home.read("vectors"), leaves, router, **facts)
+        facts["outline"] = Outline(*facts["outline"])
+        return cls(home.read("vectors"), home.read("leaves"), **facts)
 
     def first_trees(self, n_trees: int) -> Forest:
         """The smaller forest that the same seed would have grown."""
@@ -126,34 +107,22 @@ class Forest:
 
         An upper bound ``n_queries`` saves counting them.
         """
-        if k < 1:
-            raise ValueError(f"the number of results must be positive, not {k}")
-        if self.n_shards == 0:
+        if not self.n_vectors:
             return answers(empty_lists(first_visits(queries), self.vectors))
-        shard_sizes = (self.n_vectors // self.n_shards, ceil_div(self.n_vectors, self.n_shards))
-        quota = ceil_div(k, min(size >> _depth(size) for size in shard_sizes))
-        if self.n_shards == 1:
-            visits = first_visits(queries).selectExpr("*", f"{quota} AS quota")
-            counts = {0: queries.count() if n_queries is None else n_queries}
-        else:
-            visits = self._route(queries, quota, n_queries)
-            counts = visit_counts(visits)
-        rows = self.vectors.selectExpr("shard AS block", "id", "vector", "array() AS slots")
-        leaves = self.leaves.withColumnsRenamed({"shard": "block", "centroid": "vector"})
-        shards = rows.unionByName(leaves, allowMissingColumns=True)
-        lists = search_tiles(visits, shards, counts, k, partial(_open_shard, k, self.n_trees))
-        return answers(merge_lists(lists, self.n_shards, k))
-
-    def _route(self, queries: DataFrame, quota: int, n_queries: int | None) -> DataFrame:
-        """Send each query to the shards of its best landmarks, with one leaf per tree for each."""
-        divided = quota + int(quota * _SPARE_SHARE) + _SPARE_LEAVES
-        nearest = self.router.search(queries, divided, n_queries)
-        shards = f"transform(neighbors, landmark -> int(shiftright(landmark, {_LEAF_BITS})))"
-        share = "size(shards) - size(array_remove(shards, shard)) AS quota"
-        stops = f"transform(array_distinct(shards), shard -> struct(shard AS block, {share}))"
-        query = "struct(* EXCEPT (neighbors, scores)) AS query"
-        routes = nearest.selectExpr("id", query, f"{shards} AS shards")
-        return stage(routes).selectExpr(f"inline({stops})", "id", "query")
+        both = self.vectors.unionByName(self.leaves, allowMissingColumns=True)
+        shards, spreads = both.withColumnRenamed("shard", "block"), leaf_spreads(self.n_trees)
+
+        def visit(visits: DataFrame, counts: dict[int, int]) -> DataFrame:
+            return search_tiles(visits, shards, counts, k, partial(_open_shard, k, spreads))
+
+        return search_in_waves(
+            queries, self.vectors, self.outline, k, visit, n_queries, spreads + _SHARD_SPREADS
+        )
+
+
+def leaf_spreads(n_trees: int) -> float:
+    """How many standard deviations above its centroid's score a leaf's best is taken to lie."""
+    return 1.2 + 0.5 * log(n_trees)
 
 
 def with_bars(exact: DataFrame) -> DataFrame:
@@ -166,36 +135,8 @@ def with_recall(found: DataFrame) -> DataFrame:
     return found.withColumn("recall", score_recall("scores", "bar"))
 
 
-def _assign_shards(corpus: DataFrame, n_vectors: int, n_shards: int, seed: int) -> DataFrame:
-    """Order the corpus along a tree grown from a bounded sample, and cut it into equal shards."""
-    if n_shards <= 1:
-        return corpus.selectExpr("*", "0 AS shard")
-    n_cells = n_shards * _TRUNK_CELLS_PER_SHARD
-    wanted = min(n_cells * _TRUNK_ROWS_PER_CELL, _MOST_TRUNK_ROWS)
-    drawn = corpus.where(draw(seed, "trunk", "id") < wanted / n_vectors)
-    sample = to_matrix(drawn.orderBy("id").limit(2 * wanted).select("vector").toArrow()["vector"])
-    unit = np.linalg.norm(sample, axis=1).mean() or 1.0
-    depth = min(n_cells, len(sample)).bit_length() - 1
-    levels = grow_tree(_direction_and_length(sample, unit), depth, _random(seed)).levels
-
-    @F.arrow_udf("int")
-    def cell(vectors: pa.Array) -> pa.Array:
-        return pa.array(find_leaves(levels, _direction_and_length(to_matrix(vectors), unit)))
-
-    in_cells = stage(corpus.withColumn("cell", cell("vector")))
-    placed = number_rows(in_cells, ["cell", "id"], "place").rows
-    return placed.selectExpr("*", f"int(place * {n_shards} DIV {n_vectors}) AS shard")
-
-
-def _direction_and_length(vectors: np.ndarray, unit: float) -> np.ndarray:
-    # Length gets an axis of its own, which gathers the long vectors that most queries want.
-    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
-    return np.hstack([vectors / np.where(lengths > 0, lengths, 1.0), lengths / unit])
-
-
 def _grow_leaves(vectors: DataFrame, n_shards: int, n_trees: int, seed: int) -> DataFrame:
     """Grow every tree of every shard; with few shards, several tasks share the trees of one."""
-    n_shards = max(n_shards, 1)
     hands = max(1, min(n_trees, task_slots(vectors.sparkSession) // n_shards))
 
     def grow(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
@@ -209,62 +150,34 @@ def _grow_leaves(vectors: DataFrame, n_shards: int, n_trees: int, seed: int) ->
     return shared_out.groupBy("task").applyInArrow(grow, _LEAVES)
 
 
-def _depth(n_rows: int) -> int:
-    """How often a shard is halved until its parts fit leaves."""
-    return ((n_rows - 1) // LEAF_ROWS).bit_length()
-
-
 def _leaf_table(block: np.ndarray, shard: int, number: int, seed: int) -> pa.Table:
-    tree = grow_tree(block, _depth(len(block)), _random(seed, shard, number))
+    depth = ((len(block) - 1) // LEAF_ROWS).bit_length()
+    tree = grow_tree(block, depth, np.random.default_rng([seed % 2**64, shard, number]))
+    centroids, deviations = tree.moments(block)
     leaves = np.arange(len(tree.sizes), dtype=np.int32)
     return pa.table(
         {
             "shard": np.full_like(leaves, shard),
             "tree": np.full_like(leaves, number),
             "leaf": leaves,
-            "centroid": rows_to_lists(tree.centroids(block).astype(np.float32)),
+            "centroid": rows_to_lists(centroids.astype(np.float32)),
+            "deviations": rows_to_lists(deviations.astype(np.float32)),
             "slots": to_lists(tree.rows.astype(np.int32), tree.sizes),
         }
     )
 
 
-def _landmarks(leaves: DataFrame) -> DataFrame:
-    number = f"shiftleft(bigint(shard), {_LEAF_BITS}) + leaf"
-    return leaves.where("tree = 0").selectExpr(f"{number} AS id", "centroid AS vector")
-
-
-def _build_router(landmarks: DataFrame, home: Output, seed: int) -> ExactIndex | Forest:
-    if (size := landmarks.count()) > BLOCK_ROWS.of(home.spark):
-        return Forest.build(landmarks, home, seed=seed)
-    home.note("forest", {})
-    return ExactIndex.build(landmarks, size)
-
-
 def _open_shard(
-    k: int, n_trees: int, shard: pa.Table
+    k: int, spreads: float, shard: pa.Table
 ) -> tuple[pa.Array, Callable[[pa.RecordBatch], Matches]]:
-    rows = shard.filter(shard["leaf"].is_null()).select(["id", "vector"]).sort_by("id")
-    leaves = shard.filter(shard["leaf"].is_valid())
-    leaves = leaves.sort_by([("tree", "ascending"), ("leaf", "ascending")])
-    block, centroids = to_matrix(rows["vector"]), to_matrix(leaves["vector"])
-
-    sizes = list_sizes(leaves["slots"])[:, None]
-    places = np.cumsum(sizes, axis=0) - sizes + np.minimum(np.arange(sizes.max()), sizes - 1)
-    members = pc.list_flatten(leaves["slots"]).to_numpy()[places]
+    rows = shard.select(["id", "vector"]).filter(shard["leaf"].is_null()).sort_by("id")
+    stored = shard.filter(shard["leaf"].is_valid())
+    stored = stored.sort_by([("tree", "ascending"), ("leaf", "ascending")])
+    trees = Tree(pc.list_flatten(stored["slots"]).to_numpy(), list_sizes(stored["slots"]))
+    moments = to_matrix(stored["centroid"]), to_matrix(stored["deviations"])
+    leaves = Leaves(to_matrix(rows["vector"]), trees, *moments)
 
     def search(visitors: pa.RecordBatch) -> Matches:
-        queries, quotas = query_vectors(visitors), visitors["quota"].to_numpy()
-        found, scores = no_matches(len(queries), min(k, len(block)))
-        for quota in np.unique(quotas).tolist():
-            # Of the opened leaves at least `quota` belong to one tree, and so share no vector.
-            own, n_leaves = quotas == quota, quota * n_trees
-            most = min(found.shape[1], quota * members.shape[1])
-            matches = search_leaves(queries[own], block, centroids, members, n_leaves, most)
-            found[own, :most], scores[own, :most] = matches
-        return found, scores
+        return leaves.search(query_vectors(visitors), visitors["floor"].to_numpy(), k, spreads)
 
     return rows["id"].combine_chunks(), search
-
-
-def _random(seed: int, *place: int) -> np.random.Generator:
-    return np.random.default_rng([seed % 2**64, len(place), *place])

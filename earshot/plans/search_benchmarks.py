@@ -1,15 +1,14 @@
 """Recall and speed of forest search against exact search, measured on searches that really run.
 
 Indexes are built and lines are parsed before the clock starts. A time covers the whole Spark job,
-which searches and then reduces each list to the one number that recall needs. With few queries it
-is mostly the cost of starting a job.
+which for either method searches, reduces each list to one number, and writes the queries with it.
+With few queries it is mostly the cost of starting a job.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache
 from time import perf_counter
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +46,6 @@ def search_benchmark_queries(
     """Measure recall, seconds per query and queries per second for growing numbers of queries."""
     bench = _Bench.prepare(spark, data, n_trees, k, dims, seed)
 
-    @cache
     def measure(n_queries: int) -> tuple[float | None, ...]:
         if not n_queries or not bench.forest.n_vectors:
             return None, None, None
@@ -128,5 +126,6 @@ class _Bench:
         with staging_scope():
             started = perf_counter()
             found = with_recall(forest.search(bars, self.k, n_queries))
-            (recall,) = found.selectExpr("avg(recall)").first()
-            return recall, (perf_counter() - started) / n_queries
+            recalls = stage(found.drop("neighbors", "scores", "bar"))
+            seconds = (perf_counter() - started) / n_queries
+            return recalls.selectExpr("avg(recall)").first()[0], seconds

@@ -9,10 +9,15 @@ from statistics import fmean
 import numpy as np
 import pytest
 
+from earshot.operators.forest import LEAF_ROWS
 from earshot.operators.models import FactorModel
+from earshot.operators.plays import usable
+from earshot.operators.ranking import RankingTest
+from earshot.operators.training import TrainingSet
 from earshot.plans import implicit
 from earshot.plans.baselines import compare_models
 from earshot.settings import IMPLICIT
+from earshot.sources.tables import read_tables
 from tests.helpers import average_precision, brute_force, read_vector_file, tracks_by_user
 from tests.made_up import GENRES, usable_plays
 
@@ -84,6 +89,28 @@ def test_stored_factors_beat_the_chart_on_held_out_plays(request, session, messy
     assert learned > 1.5 * mean_ap(lambda _: CHART, true)
 
 
+def test_precision_tells_a_fitted_ranking_from_its_reverse(spark, samples):
+    train, test = map(usable, read_tables(spark, samples / "sf0.01", "plays_train", "plays_test"))
+    training = TrainingSet.of(train)
+    assert training.n_tracks > 4 * 500
+    model, judge = training.fit(replace(IMPLICIT, iterations=4), 1), RankingTest.of(test, training)
+    negated = model.users.selectExpr("id", "transform(vector, x -> -x) AS vector")
+    fitted, reverse = judge.measure(model), judge.measure(replace(model, users=negated))
+    by_chance = judge.truth.count() / judge.n_users / training.n_tracks
+    assert fitted["precision_at_500"] > 4 * by_chance > 4 * reverse["precision_at_500"]
+
+
+def test_closest_users_are_found_among_many_more_than_a_query_opens(spark, samples):
+    options = {"setting": replace(IMPLICIT, iterations=2), "user_fraction": 1.0, "k": 50}
+    rows = implicit.train_then_search(spark, samples / "sf0.1", **options).toPandas()
+    corpus = rows[rows.in_corpus].set_index("user_idx").features
+    assert len(corpus) > 8 * LEAF_ROWS
+    scores = np.stack(rows.features[::50]).astype(float) @ np.stack(corpus).T
+    places = np.stack(rows.neighbors[::50].map(corpus.index.get_indexer))
+    found = np.take_along_axis(scores, places, axis=1)
+    assert (found >= np.sort(scores)[:, [-50]] - 1e-12).mean() >= 0.8
+
+
 def test_unheard_recommendations_beat_the_unheard_chart(spark, messy):
     rows = implicit.implicit_recommend_unheard(spark, messy, setting=SMALL, k=30).collect()
     lists = {row.user_id: row.tracks for row in rows}

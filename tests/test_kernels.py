@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from earshot.functions.arrays import padded_batches, to_matrix
 from earshot.functions.least_squares import error_matrices, minimise, solve_nonnegative
 from earshot.functions.top_k import best_matches
-from earshot.functions.trees import find_leaves, grow_tree
+from earshot.functions.trees import Leaves, grow_tree
 from tests.helpers import brute_force
 
 examples = settings(deadline=None, max_examples=40, derandomize=True, database=None)
@@ -112,10 +112,13 @@ def test_a_tree_has_even_leaves_even_if_all_vectors_are_equal():
     assert set(tree.sizes) == {62, 63}
 
 
-def test_vectors_fall_into_the_leaves_that_hold_them():
-    random = np.random.default_rng(0)
-    block = random.normal(size=(2000, 5))
-    tree = grow_tree(block, 4, random)
-    home = np.repeat(np.arange(16), tree.sizes)
-    n_thresholds = 15
-    assert (find_leaves(tree.levels, block[tree.rows]) != home).sum() <= n_thresholds
+@examples
+@given(generators, st.integers(8, 900), st.integers(1, 300))
+def test_leaves_with_a_wide_enough_margin_give_the_exact_scores(random, size, k):
+    block = random.integers(-9, 10, (size, 4)) / 1
+    queries = np.vstack([random.integers(-9, 10, (6, 4)), np.zeros(4)])
+    tree = grow_tree(block, 3, random)
+    leaves = Leaves(block, tree, *tree.moments(block))
+    found, scores = leaves.search(queries, np.full(7, -np.inf), k, spreads=99)
+    assert scores.tolist() == best_matches(queries, block, k)[1].tolist()
+    assert all(len(set(rows)) == min(k, size) for rows in found)

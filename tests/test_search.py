@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from pathlib import Path
 from statistics import fmean
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from earshot.operators import exact_search as exact
-from earshot.operators.forest import Forest
+from earshot.functions.arrays import rows_to_lists
+from earshot.operators import waves
+from earshot.operators.exact_search import ExactIndex, exact_search
+from earshot.operators.forest import Forest, with_bars, with_recall
 from earshot.operators.frames import literal_rows
 from earshot.operators.tiles import visit_counts
 from earshot.plans import search, search_benchmarks, stored_models
 from earshot.session import BLOCK_ROWS
 from earshot.sources.outputs import Output
+from earshot.sources.staging import stage
 from earshot.sources.vector_files import read_vectors
 from tests import made_up
 from tests.helpers import brute_force, read_vector_file, vector_frame
@@ -72,31 +78,39 @@ def test_exact_search_is_exact_however_the_corpus_is_cut(spark, block_rows, k):
     excluded = literal_rows(spark, [*pairs, (-4, None), (None, 1002)], "id long, neighbor long")
 
     frames = vector_frame(spark, queries), vector_frame(spark, corpus)
-    assert answers(exact.exact_search(*frames, k, excluded)) == {
+    assert answers(exact_search(*frames, k, excluded)) == {
         key: brute_force(query, corpus, k, without.get(key, ())) for key, query in queries.items()
     }
 
 
-def test_exact_search_skips_the_blocks_that_cannot_matter(spark, monkeypatch):
-    onward = {}
+@pytest.fixture
+def visited(monkeypatch):
+    """How many visits each block has had so far."""
+    visits_by_block = Counter()
 
     def count_and_note(visits):
-        onward.update(visit_counts(visits))
-        return onward
+        visits_by_block.update(counts := visit_counts(visits))
+        return counts
 
-    monkeypatch.setattr(exact, "visit_counts", count_and_note)
-    spark = with_block_rows(spark, 100)
-    corpus, queries = clustered(2000, seed=1), clustered(30, seed=2) | {-1: np.zeros(8)}
+    monkeypatch.setattr(waves, "visit_counts", count_and_note)
+    return visits_by_block
 
-    found = exact.exact_search(vector_frame(spark, queries), vector_frame(spark, corpus), 3)
+
+@pytest.mark.parametrize("equal_lengths", [False, True])
+def test_exact_search_skips_the_blocks_that_cannot_matter(spark, visited, equal_lengths):
+    spark = with_block_rows(spark, 128)
+    corpus, queries = clustered(2048, seed=1), clustered(30, seed=2) | {-1: np.zeros(8)}
+    if equal_lengths:
+        corpus = {key: np.round(999 * each / np.linalg.norm(each)) for key, each in corpus.items()}
+
+    found = exact_search(vector_frame(spark, queries), vector_frame(spark, corpus), 3)
     assert answers(found) == {key: brute_force(query, corpus, 3) for key, query in queries.items()}
-    assert 0 < sum(onward.values()) < 31 * 19 / 3
-    assert 19 not in onward
+    assert 31 < visited.total() < 31 * 16 / 3
 
 
 def test_a_block_with_very_many_visitors_is_copied_by_several_tasks(spark):
     corpus, queries = clustered(50, seed=1), clustered(60, seed=2)
-    index = exact.ExactIndex.build(vector_frame(spark, corpus))
+    index = ExactIndex.build(vector_frame(spark, corpus))
     found = index.search(vector_frame(spark, queries), 5, n_queries=3_000_000)
     assert answers(found) == {key: brute_force(query, corpus, 5) for key, query in queries.items()}
 
@@ -107,7 +121,7 @@ def test_other_columns_of_a_query_stay_with_its_answer(spark, output):
     extras = ["id + 1 AS block", "if(id % 2 = 0, array('a', NULL), NULL) AS tags"]
     queries = vector_frame(spark, clustered(9, seed=2)).selectExpr("*", *extras)
     forest = Forest.build(corpus, Output(spark, output.folder))
-    for index in (exact.ExactIndex.build(corpus), forest):
+    for index in (ExactIndex.build(corpus), forest):
         found = index.search(queries, 50)
         assert sorted(found.drop("neighbors", "scores").collect()) == sorted(queries.collect())
 
@@ -133,37 +147,69 @@ def test_queries_get_empty_lists_if_no_corpus_line_is_valid(spark, tmp_path):
     assert by_trees.collect() == [(2, 1, 0, None, None)]
 
 
-def test_more_trees_find_more(spark, output):
-    corpus, queries = clustered(6000, seed=1), clustered(40, seed=2)
-    forest = Forest.build(vector_frame(spark, corpus), output)
-    forests = map(forest.first_trees, (1, 3, 10))
-    one, three, ten = (forest_recall(trees, queries, corpus, 50) for trees in forests)
+def mean_recall(forest, queries, k):
+    bars = with_bars(ExactIndex.build(forest.vectors, size=1).search(queries, k))
+    return with_recall(forest.search(bars, k)).selectExpr("avg(recall)").first()[0]
+
+
+def unit_vectors(spark, size, seed):
+    """The hard case for any index: no clusters, and no length to go by."""
+    vectors = np.abs(np.random.default_rng(seed).standard_normal((size, 20), np.float32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = pa.table({"id": np.arange(size), "vector": rows_to_lists(vectors)})
+    return stage(spark.createDataFrame(table))
+
+
+def test_more_trees_find_more_of_unit_vectors(spark, output):
+    forest = Forest.build(unit_vectors(spark, 2**16, 1), output)
+    queries = unit_vectors(spark, 100, 2)
+    one, three, ten = (mean_recall(forest.first_trees(n), queries, 500) for n in (1, 3, 10))
     assert one < three < ten
-    assert ten >= 0.8
+    assert ten >= 0.9
 
 
-def test_a_sharded_forest_is_stored_whole_and_fills_every_list(spark, output):
-    spark = with_block_rows(spark, 300)
-    home = Output(spark, output.folder)
-    copies = {-copy: np.ones(8) for copy in range(1, 3000)}
-    corpus, queries = clustered(6000, seed=1) | copies, clustered(20, seed=2) | {-1: np.zeros(8)}
-    Forest.build(vector_frame(spark, corpus), home)
+def test_recall_on_unit_vectors_holds_with_many_shards(spark, output):
+    spark = with_block_rows(spark, 2**11)
+    forest = Forest.build(unit_vectors(spark, 2**16, 1), Output(spark, output.folder))
+    assert forest.outline.n_blocks == 32
+    assert mean_recall(forest, unit_vectors(spark, 100, 2), 500) >= 0.9
+
+
+@pytest.mark.parametrize("block_rows", [BLOCK_ROWS.default, 250])
+def test_recall_on_the_sample_vectors(spark, samples, output, block_rows):
+    spark = with_block_rows(spark, block_rows)
+    queries, corpus = (
+        read_vectors(spark, samples / "sf0.1", name, 20) for name in ("query_lines", "corpus_lines")
+    )
+    forest = Forest.build(corpus, Output(spark, output.folder))
+    assert mean_recall(forest, queries.orderBy("id").limit(200), 500) >= 0.9
 
-    forest = Forest.load(home)
-    assert {size for _, size in forest.vectors.groupBy("shard").count().collect()} == {299, 300}
-    assert forest_recall(forest, queries, corpus, 50) >= 0.8
-    assert forest_recall(forest.first_trees(1), queries, corpus, 1000) > 0
 
+def test_a_single_query_finds_most_of_its_neighbors(spark, samples):
+    jobs = (search.forest_search_one, search.exact_search_one)
+    found, best = ([row.score for row in job(spark, samples / "sf0.1").collect()] for job in jobs)
+    assert len(found) == 500 and fmean(score >= min(best) for score in found) >= 0.8
 
-def test_landmarks_that_outgrow_a_task_get_a_forest_of_their_own(spark, output):
-    spark = with_block_rows(spark, 16)
+
+def test_a_sharded_forest_fills_every_list_and_reads_only_what_it_visits(spark, output, visited):
+    spark = with_block_rows(spark, 600)
     home = Output(spark, output.folder)
-    corpus, queries = clustered(480, seed=1), clustered(20, seed=2)
+    copies = {-copy: np.ones(8) for copy in range(1, 3000)}
+    corpus, queries = clustered(6000, seed=1) | copies, clustered(20, seed=2) | {-1: np.zeros(8)}
     Forest.build(vector_frame(spark, corpus), home)
 
     forest = Forest.load(home)
-    assert isinstance(forest.router, Forest)
-    assert forest_recall(forest, queries, corpus, 10) >= 0.8
+    assert {size for _, size in forest.vectors.groupBy("shard").count().collect()} == {599, 600}
+    assert forest_recall(forest.first_trees(1), queries, corpus, 1000) >= 0.8
+
+    visited.clear()
+    query = {1: np.eye(8)[0]}
+    recall = forest_recall(forest, query, corpus, 50)
+    assert recall >= 0.8 and len(visited) <= 5
+    for shard in set(range(15)) - visited.keys():
+        for file in Path(output.folder).glob(f"*/shard={shard}/*.parquet"):
+            file.write_text("deliberately corrupted")
+    assert forest_recall(forest, query, corpus, 50) == recall
 
 
 def test_the_seed_decides_the_forest_and_the_layout_of_the_input_does_not(spark, output):
@@ -213,21 +259,27 @@ def test_exported_vectors_are_searched_line_by_line(spark, messy, output):
     assert sorted(row[:2] for row in found) == list(enumerate(expected))
 
 
-def test_the_benchmark_by_queries_measures_the_first_valid_ones(spark, messy, lines):
+def test_the_benchmark_by_queries_really_runs_every_row(spark, messy, lines):
     options = {"k": 30, "n_trees": 3}
     per_query = search.forest_recall_per_query(spark, messy, **options)
     recall = [row.recall for row in sorted(per_query.collect())]
     options["query_counts"] = (4, 50, 99)
-    rows = search_benchmarks.search_benchmark_queries(spark, messy, **options)
+    with (
+        patch.object(Forest, "search", autospec=True, side_effect=Forest.search) as rough,
+        patch.object(ExactIndex, "search", autospec=True, side_effect=ExactIndex.search) as exact,
+    ):
+        rows = search_benchmarks.search_benchmark_queries(spark, messy, **options)
+    assert rough.call_count == exact.call_count == 3
     for row, size in zip(rows.collect(), (4, len(lines[0]), len(lines[0])), strict=True):
         assert (row.n_queries, row.mean_recall) == (size, pytest.approx(fmean(recall[:size])))
         assert row.exact_seconds * row.exact_qps == pytest.approx(1)
         assert row.forest_seconds * row.forest_qps == pytest.approx(1)
 
 
-def test_the_benchmark_by_trees_shows_rising_recall(spark, messy, lines):
-    options = {"tree_counts": (1, 30), "query_count": 20, "k": 30}
-    few, many = search_benchmarks.search_benchmark_trees(spark, messy, **options).collect()
-    assert (few.n_queries, few.n_corpus) == (20, len(lines[1]))
-    assert 0 < few.mean_recall < many.mean_recall <= 1
+def test_the_benchmark_by_trees_shows_rising_recall(spark, samples):
+    data, options = samples / "sf0.1", {"tree_counts": (1, 10), "query_count": 100}
+    few, many = search_benchmarks.search_benchmark_trees(spark, data, **options).collect()
+    assert few.n_queries == 100
+    assert few.n_corpus == read_vectors(spark, data, "corpus_lines", 20).count()
+    assert 0.5 < few.mean_recall < many.mean_recall <= 1
     assert min(few.forest_seconds, many.forest_seconds) > 0
