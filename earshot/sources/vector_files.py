@@ -24,17 +24,20 @@ def read_lines(spark: SparkSession, data: Data, table: str) -> DataFrame:
     """``line_no`` and ``features``, from a Parquet table of lines or from a ``.csv`` export.
 
     An export's lines are numbered from 0 through its part files in name order, less the headers.
+    Every other line counts, also a blank one, which Spark's CSV reader would skip.
     """
     path = table_path(data, table)
     if not path.endswith(".csv"):
         return read_table(spark, data, table)
-    lines = spark.read.csv(glob_literal(path), "features string", header=True, enforceSchema=False)
-    placed = lines.select(
-        "features",
+    lines = spark.read.text(glob_literal(path)).select(
+        F.regexp_replace("value", r'\A"(.*)"\z', "$1").alias("features"),
         "_metadata.file_path",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("read_order"),
     )
+    in_split = "row_number() OVER (PARTITION BY file_path, file_block_start ORDER BY read_order)"
+    is_header = F.expr(f"features = 'features' AND file_block_start = 0 AND {in_split} = 1")
+    placed = lines.withColumn("is_header", is_header).where("NOT is_header")
     numbered = number_rows(placed, ["file_path", "file_block_start", "read_order"], "line_no")
     return numbered.rows.select("line_no", "features")
 

@@ -14,7 +14,7 @@ from earshot.functions.vectors import format_vector, parse_numbers
 from earshot.plans import exploration, preparation, search, stored_models
 from earshot.sources.staging import discard, shared_folder, stage, staging_scope
 from earshot.sources.tables import SchemaError, read_table
-from earshot.sources.vector_files import read_vectors
+from earshot.sources.vector_files import read_lines, read_vectors
 from tests import made_up
 from tests.helpers import plan_of, read_vector_file, vector_frame
 
@@ -133,3 +133,14 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_every_line_of_a_vector_file_keeps_its_number(spark, tmp_path):
+    folder = tmp_path / "vectors.csv"
+    folder.mkdir()
+    # Deliberately untidy: blank lines, a stray header, and lines without quotes.
+    (folder / "part-0.csv").write_text('features\n"[1.0, 2.0]"\n\nfeatures\n[3.0, 4.0]\n')
+    (folder / "part-1.csv").write_text('features\r\n \r\n"[5.0, 6.0]"')
+    data = {"query_lines": str(folder)}
+    lines = ["[1.0, 2.0]", "", "features", "[3.0, 4.0]", " ", "[5.0, 6.0]"]
+    assert sorted(read_lines(spark, data, "query_lines").collect()) == list(enumerate(lines))
