@@ -80,7 +80,7 @@ def place_in_list(plays: DataFrame, lists: DataFrame, like: DataFrame | None = N
 
     ``pos`` counts from 1 and is null if the track is not listed. ``like`` is as for a lookup.
     """
-    return lookup(plays, lists, "user_id", like=like).selectExpr(
+    return lookup(plays, lists, "user_id", like=like, long_lists=True).selectExpr(
         *plays.columns,
         "bigint(size(tracks)) AS n_listed",
         "nullif(int(array_position(tracks, track_id)), 0) AS pos",
@@ -139,7 +139,7 @@ def without_heard(lists: DataFrame, plays: DataFrame) -> DataFrame:
     relevant = narrowed(plays.select(*PAIR), lists.select("user_id"))
     listed = place_in_list(relevant, lists, like=plays).where("pos IS NOT NULL")
     heard = distinct_sets(listed.select(*PAIR), "track_id", "heard", like=plays)
-    return lists.join(heard, "user_id", "left").selectExpr(
+    return lists.join(heard.hint("merge"), "user_id", "left").selectExpr(
         "user_id",
         "array_except(array_compact(tracks), coalesce(heard, array())) AS tracks",
         "bigint(coalesce(array_size(heard), 0)) AS n_heard",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +12,15 @@ from earshot.operators.frames import literal_rows
 from earshot.session import KEY_ROWS, ceil_div, task_slots
 from earshot.sources.staging import stage
 
-MOST_HOT_KEYS = 10_000
 FILTER_WORDS = 1 << 19
+# With more keys, the filter would let over a sixth of all other rows through.
+MOST_FILTER_KEYS = 16 * FILTER_WORDS
 
 _SAMPLED_PER_PIECE = 100
 _PIECES_PER_TASK = 16
 
+_found: WeakKeyDictionary[DataFrame, dict[str, HotKeys]] = WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -30,21 +34,32 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, key: str) -> HotKeys:
-        """Look for values of ``key``, null included, with more rows than one task should get."""
+        """The values of ``key``, null included, with more rows than one task should get.
+
+        A frame is scanned for them once, however many joins ask.
+        """
+        known = _found.setdefault(rows, {})
+        if key not in known:
+            known[key] = cls._scan(rows, key)
+        return known[key]
+
+    @classmethod
+    def _scan(cls, rows: DataFrame, key: str) -> HotKeys:
         spark = rows.sparkSession
         piece_rows = KEY_ROWS.of(spark)
         per_piece = min(piece_rows, _SAMPLED_PER_PIECE)
         sampled = rows.selectExpr(f"xxhash64({key}) AS hash").sample(per_piece / piece_rows, 0)
         frequent = sampled.groupBy("hash").count().where(f"count > {per_piece}")
-        hottest = frequent.orderBy(F.desc("count")).limit(MOST_HOT_KEYS).collect()
 
-        # Pieces grow with the data, so that their number is bounded by the size of the cluster.
+        # Pieces grow with the data, so that their number is bounded by the size of the cluster. So
+        # is that of the keys that need several, and none of these is left out.
         most_pieces = _PIECES_PER_TASK * max(task_slots(spark), _n_partitions(rows))
+        hottest = frequent.orderBy(F.desc("count")).limit(most_pieces).collect()
         size = max(per_piece, sum(seen for _, seen in hottest) // most_pieces)
         return cls(key, {hashed: ceil_div(seen, size) for hashed, seen in hottest if seen > size})
 
     def mark(self, frame: DataFrame) -> DataFrame:
-        """Add ``_pieces``, 1 for ordinary keys. At most ``MOST_HOT_KEYS`` hashes are broadcast."""
+        """Add ``_pieces``, 1 for ordinary keys. A few hashes per task are broadcast."""
         hot = literal_rows(frame.sparkSession, self.pieces.items(), "_hash bigint, _pieces int")
         marked = frame.join(F.broadcast(hot), F.expr(f"xxhash64({self.key}) = _hash"), "left")
         return marked.drop("_hash").fillna(1, ["_pieces"])
@@ -65,13 +80,13 @@ def sift(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that may match a row of ``wanted`` in its columns, and those that surely do not.
 
     This thins out a large table ahead of a shuffle. It is a Bloom filter, so what is broadcast has
-    at most ``FILTER_WORDS`` rows; the more keys are wanted, the fewer rows it can rule out.
+    at most ``FILTER_WORDS`` rows. It is left out where the wanted keys would fill it up.
     """
     if not set(wanted.dtypes) <= set(rows.dtypes):
         raise ValueError(f"the keys {wanted.dtypes} are not among the columns {rows.dtypes}")
-    if fits_broadcast(rows):
-        return rows, rows.where("false")
     keys = ", ".join(wanted.columns)
+    if fits_broadcast(rows) or _too_many_for_filter(wanted):
+        return rows, rows.where("false")
     word = f"pmod(xxhash64({keys}), {FILTER_WORDS})"
     bits = " | ".join(f"shiftleft(1L, shiftright(hash({keys}), {by}) & 63)" for by in (0, 6, 12))
     words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
@@ -91,20 +106,28 @@ def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", like: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    like: DataFrame | None = None,
+    long_lists: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with at most one row per ``key``: inner, left, semi or anti.
 
     Spark broadcasts a side that is small enough. Otherwise the rows of each hot key are spread over
     several tasks, and each of these gets a copy of the key's table row. If ``rows`` are costly to
     compute, name the frame that they stem from as ``like``, and hot keys are looked for there.
+
+    A table of ``long_lists`` is far larger in memory than Spark expects, so nothing is broadcast.
     """
     columns = _joined_columns(rows, table, key, how)
     like = rows if like is None else like
-    if fits_broadcast(table) or (how == "inner" and fits_broadcast(like)):
+    if not long_lists and (fits_broadcast(table) or (how == "inner" and fits_broadcast(like))):
         return rows.join(table, key, how).select(columns)
     # A task that can hold its share of the table need not sort the rows.
-    method = "shuffle_hash" if fits_broadcast(table, _n_partitions(rows)) else "merge"
+    fits_task = not long_lists and fits_broadcast(table, _n_partitions(rows))
+    method = "shuffle_hash" if fits_task else "merge"
     if not (hot := HotKeys.find(like, key)).pieces:
         return rows.join(table.hint(method), key, how).select(columns)
     # The partition number spreads exact copies too, and unlike a random salt it survives a retry.
@@ -128,6 +151,12 @@ def distinct_sets(rows: DataFrame, column: str, name: str, like: DataFrame) -> D
     return pieces.groupBy(keys).agg(F.expr(f"flatten(collect_list({name})) AS {name}"))
 
 
+def _too_many_for_filter(keys: DataFrame) -> bool:
+    if fits_broadcast(keys):
+        return False
+    return keys.agg(F.approx_count_distinct(F.xxhash64("*"))).first()[0] > MOST_FILTER_KEYS
+
+
 def _n_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

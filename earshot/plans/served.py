@@ -114,7 +114,7 @@ def served_list_recall(
     """
     lists = served_tracks(read_table(spark, data, "served_lists"))
     model = FactorModel.stored_implicit(spark, data, dims)
-    queries = lists.join(model.users, F.expr("user_id = id"))
+    queries = lists.join(model.users.hint("merge"), F.expr("user_id = id"))
     overlap = exact_search(queries, model.tracks, k).selectExpr(
         "user_id",
         "bigint(size(array_compact(array_distinct(tracks)))) AS n_predicted",

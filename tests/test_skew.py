@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from earshot.operators import skew
 from earshot.operators.skew import HotKeys, distinct_sets, lookup, narrowed
+from earshot.plans import served, stored_models
 from tests.helpers import plan_of
 
 
@@ -60,6 +63,27 @@ def test_narrowing_refuses_keys_of_a_type_that_would_hash_differently(cramped):
 def test_a_sample_finds_the_hot_key_among_many(spark):
     rows = spark.range(300_000).selectExpr("if(id % 3 = 0, -1, id DIV 50) AS key")
     assert len(HotKeys.find(rows, "key").pieces) == 1
+    assert HotKeys.find(rows, "key") is HotKeys.find(rows, "key")
+
+
+def test_a_filter_that_would_fill_up_is_left_out(cramped, monkeypatch):
+    monkeypatch.setattr(skew, "MOST_FILTER_KEYS", 100)
+    assert "Broadcast" not in plan_of(narrowed(cramped.range(999), cramped.range(200)))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        served.ranking_metrics,
+        served.drop_heard_from_lists,
+        stored_models.stored_model_ranking_metrics,
+    ],
+)
+def test_lists_meet_the_held_out_pairs_without_a_broadcast(spark, messy, job):
+    result = job(spark, messy)
+    result.collect()
+    on_users = r"(\w+Join).*\nLeft keys \[1\]: \[user_id.*\n.*\nJoin type: (?:Inner|LeftOuter)"
+    assert set(re.findall(on_users, plan_of(result))) == {"SortMergeJoin"}
 
 
 def test_the_number_of_pieces_does_not_grow_with_the_data(cramped):
