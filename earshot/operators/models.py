@@ -12,7 +12,7 @@ from earshot.functions.vectors import dot, is_usable
 from earshot.operators.exact_search import exact_search
 from earshot.operators.frames import stack
 from earshot.operators.plays import KINDS, PAIR, distinct_ids, lookup_pair
-from earshot.operators.skew import among, lookup, narrowed, sized
+from earshot.operators.skew import among, lookup, sized
 from earshot.session import side_by_side
 from earshot.settings import EXPLICIT, IMPLICIT, Setting
 from earshot.sources.outputs import Output
@@ -68,10 +68,6 @@ class FactorModel:
         both = stack("kind", {kind: self.side(kind) for kind in KINDS})
         return both.toDF("kind", "label", "features")
 
-    def narrowed_to(self, plays: DataFrame) -> FactorModel:
-        """The model without most of the users whom ``plays`` lacks, to serve a small batch."""
-        return replace(self, users=narrowed(self.users, plays.selectExpr("user_id AS id")))
-
     def on_known_tracks(self, plays: DataFrame) -> DataFrame:
         """The rows whose track the model could recommend."""
         return on_tracks(plays, self.tracks)

@@ -70,7 +70,7 @@ def declared_schema(table: str) -> str:
 
 def read_table(spark: SparkSession, data: Data, table: str) -> DataFrame:
     """The declared columns of ``table``; raises :class:`SchemaError` if the files differ."""
-    return _checked_scan(spark, data, table).selectExpr(*COLUMNS[table])
+    return checked_scan(spark, table_path(data, table), table).selectExpr(*COLUMNS[table])
 
 
 def read_tables(spark: SparkSession, data: Data, *tables: str) -> list[DataFrame]:
@@ -97,7 +97,7 @@ def read_traced_plays(spark: SparkSession, data: Data, table: str = "plays_train
     if the file has none. ``place`` stands for the row's position in its file. It tells exact copies
     apart, and does not depend on how Spark divides the files among tasks.
     """
-    plays = _checked_scan(spark, data, table)
+    plays = checked_scan(spark, table_path(data, table), table)
     numbers = [name for name in (EXPORT_INDEX, "source_row") if name in plays.columns]
     return plays.select(
         *_PLAYS,
@@ -106,9 +106,9 @@ def read_traced_plays(spark: SparkSession, data: Data, table: str = "plays_train
     )
 
 
-def _checked_scan(spark: SparkSession, data: Data, table: str) -> DataFrame:
+def checked_scan(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The Parquet at ``path``; raises :class:`SchemaError` unless it has the table's columns."""
     # Imposing the declared schema on the scan would turn a missing column into nulls.
-    path = table_path(data, table)
     frame = scan(spark, path)
     found = dict(frame.dtypes)
     faults = [

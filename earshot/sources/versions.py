@@ -21,7 +21,10 @@ class VersionedTable:
     A version holds only its own changes, so an upsert costs as much as the delivery and not as much
     as the table. Readers get one row per value of ``keys``, with each other column combined by its
     aggregate in ``merge``, which must accept its own results. Every ``snapshot_every`` versions the
-    merged table is written whole and reads start from there. Without keys, rows are only appended.
+    merged table is written whole and reads start from there. Without keys, rows are only appended;
+    the latest versions are then joined to one from time to time, so that few folders are read and a
+    row is rewritten only a logarithmic number of times. Rows are written in the order of the column
+    ``sorted_by``, if one is named, so that a filter on it skips most of each version.
 
     A stop leaves the old or the new table, never a mix. There must be one writer at a time.
     """
@@ -31,6 +34,7 @@ class VersionedTable:
     keys: Sequence[str] = ()
     merge: Mapping[str, str] = field(default_factory=dict)
     snapshot_every: int = 16
+    sorted_by: str | None = None
 
     def latest(self) -> int:
         """The number of the newest version, or -1 if there is none."""
@@ -41,11 +45,17 @@ class VersionedTable:
         current = self._current()
         if version <= _newest(current):
             return
-        if self.keys and len(current) >= self.snapshot_every:
+        crowded = len(current) >= self.snapshot_every
+        if self.keys and crowded:
             whole = self._applied(current[0], self._scan(current[1:]).unionByName(changes))
-            self.home.table(f"{version:010d}-snapshot", whole)
+            self._write(f"{version:010d}-snapshot", whole)
+        elif self.keys:
+            self._write(f"{version:010d}-changes", self._merged(changes))
         else:
-            self.home.table(f"{version:010d}-changes", self._merged(changes))
+            joined = _short_tail(current, version) if crowded else []
+            numbered = changes.withColumn("_version", F.lit(version).cast("bigint"))
+            name = f"since-{_first(joined[0])}" if joined else "changes"
+            self._write(f"{version:010d}-{name}", self._scan_numbered(joined).unionByName(numbered))
 
     def read(self) -> DataFrame:
         """The table as of its newest version."""
@@ -54,9 +64,17 @@ class VersionedTable:
             return self._applied(current[0], self._scan(current[1:]))
         return self._scan(current)
 
+    def unmerged(self) -> DataFrame:
+        """The rows as they were committed, where it does not matter that a key has several."""
+        return self._scan(self._current())
+
     def appended_after(self, version: int) -> DataFrame:
         """The rows that later versions added to a table without keys."""
-        return self._scan([name for name in self._current() if _version(name) > version])
+        later = self._scan_numbered([name for name in self._current() if _version(name) > version])
+        return later.where(F.col("_version") > version).drop("_version")
+
+    def _write(self, name: str, rows: DataFrame) -> None:
+        self.home.table(name, rows.orderBy(self.sorted_by) if self.sorted_by else rows)
 
     def _applied(self, base: str, changes: DataFrame) -> DataFrame:
         """A version with later changes. Its rows that these leave alone are not shuffled."""
@@ -70,19 +88,39 @@ class VersionedTable:
         return rows.groupBy(*self.keys).agg(*columns) if columns else rows.distinct()
 
     def _current(self) -> list[str]:
-        names = complete_children(self.home.spark, self.home.folder)
-        snapshots = [place for place, name in enumerate(names) if name.endswith("snapshot")]
-        return names[max(snapshots, default=0) :]
-
-    def _scan(self, names: list[str]) -> DataFrame:
+        current: list[str] = []
+        for name in reversed(complete_children(self.home.spark, self.home.folder)):
+            if not current or _version(name) < _first(current[0]):
+                current.insert(0, name)
+        return current
+
+    def _scan(self, names: list[str], more_columns: str = "") -> DataFrame:
+        schema = self.schema + more_columns
         if not names:
-            return literal_rows(self.home.spark, [], self.schema)
-        return scan(self.home.spark, *map(self.home.path, names), schema=self.schema)
+            return literal_rows(self.home.spark, [], schema)
+        return scan(self.home.spark, *map(self.home.path, names), schema=schema)
+
+    def _scan_numbered(self, names: list[str]) -> DataFrame:
+        return self._scan(names, ", _version bigint")
 
 
 def _version(name: str) -> int:
     return int(name.partition("-")[0])
 
 
+def _first(name: str) -> int:
+    """The earliest version that a folder holds."""
+    last_word = name.rpartition("-")[2]
+    return int({"changes": _version(name), "snapshot": 0}.get(last_word, last_word))
+
+
+def _short_tail(names: list[str], version: int) -> list[str]:
+    """The last folders, as far back as none holds more versions than all after it together."""
+    start = len(names)
+    while start and 2 * _version(names[start - 1]) - _first(names[start - 1]) < version:
+        start -= 1
+    return names[start:]
+
+
 def _newest(names: list[str]) -> int:
     return _version(names[-1]) if names else -1

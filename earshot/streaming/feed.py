@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from threading import Lock
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from earshot.session import side_by_side
 from earshot.sources.files import glob_literal
 from earshot.sources.outputs import Output
 from earshot.sources.staging import stage, staging_scope
-from earshot.sources.tables import Data, declared_schema, table_path
+from earshot.sources.tables import Data, checked_scan, declared_schema, table_path
 from earshot.sources.versions import VersionedTable
 
 # State that can outgrow the heap, saves only each batch's changes, and does not count its rows.
@@ -24,65 +26,97 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_starting = Lock()
-
+# The column that identifies a row of each table that can be followed.
+_ROW_IDS = {"play_feed": "event_id", "query_lines": "line_no"}
 
-def read_stream(
-    spark: SparkSession, data: Data, table: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """``table`` as a stream with its declared schema: one file, or a folder where files arrive."""
-    folder, slash, name = table_path(data, table).rpartition("/")
-    reader = spark.readStream.schema(declared_schema(table))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # Spark takes a single file as a stream only when its name is given as a pattern.
-    return reader.parquet(f"{glob_literal(folder)}{slash}{{{glob_literal(name)}}}")
+_starting = Lock()
 
 
-def first_deliveries(stream: DataFrame, *keys: str) -> DataFrame:
-    """The first row for each value of ``keys``, which must determine the other columns.
+@dataclass(frozen=True)
+class Feed:
+    """A table that a job reads as a stream: what has arrived, or with ``follow`` for ever.
 
-    There is no watermark, because a copy may come at any time: the keys stay in the state for good.
-    Spark would send all copies to one task, so each task first drops those it sees side by side.
+    A file that lacks a declared column or has it with another type stops the stream, and so does a
+    row without its id. Nothing of that batch is committed.
     """
-    return stream.mapInArrow(_drop_nearby_copies, stream.schema).dropDuplicates(list(keys))
+
+    source: DataFrame
+    table: str
+    output: Output
+    follow: str | None
+
+    @classmethod
+    def open(
+        cls, output: Output, data: Data, table: str, files_per_batch: int | None, follow: str | None
+    ) -> Feed:
+        """``table`` may be one file, or a folder where files arrive."""
+        folder, slash, name = table_path(data, table).rpartition("/")
+        reader = output.spark.readStream.schema(declared_schema(table))
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        # Spark takes a single file as a stream only when its name is given as a pattern.
+        source = reader.parquet(f"{glob_literal(folder)}{slash}{{{glob_literal(name)}}}")
+        return cls(source, table, output, follow)
+
+    def rows(self) -> DataFrame:
+        """The stream of rows, with the declared columns."""
+        row_id = _ROW_IDS[self.table]
+        refusal = F.raise_error(f"this is not a {self.table} table: a row has no {row_id}")
+        return self.source.withColumn(row_id, F.coalesce(row_id, refusal))
+
+    def into(
+        self, table: VersionedTable, stream: DataFrame, changes: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Commit ``changes(batch)`` to ``table`` for each batch, and return the table."""
+        self.run(stream, lambda batch, number: table.commit(number, changes(batch)))
+        return table.read()
+
+    def run(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
+        """Call ``apply(batch, number)`` for each batch of a ``stream`` made from the rows.
+
+        After a stop, Spark repeats the unfinished batch with the same rows and the same number.
+        """
+        spark = self.output.spark
+
+        def process(batch: DataFrame, number: int) -> None:
+            # Staging advances the state exactly once, however often ``apply`` reads the batch, and
+            # hands the rows to the main session, where joins adapt to their size.
+            with staging_scope():
+                staged = stage(batch, spark)
+                files = [file for (file,) in staged.select("_file").dropna().collect()]
+                side_by_side(spark, lambda file: checked_scan(spark, file, self.table), files)
+                apply(staged.where("_file IS NULL").drop("_file"), number)
+
+        # Spark reads a missing column as nulls, and the stream may filter all such rows away. So
+        # every file announces itself in a row of its own.
+        path = "url_decode(replace(_metadata.file_path, '+', '%2B')) AS _file"
+        announced = self.source.where("_metadata.row_index = 0").selectExpr(path)
+        writer = stream.unionByName(announced, allowMissingColumns=True).writeStream
+        trigger = {"processingTime": self.follow} if self.follow else {"availableNow": True}
+        writer = writer.outputMode("update").foreachBatch(process).trigger(**trigger)
+        checkpoint = self.output.path(f"{self.output.job}_checkpoint")
+        with _state_on_disk(spark):
+            query = writer.start(checkpointLocation=checkpoint)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
-def feed_table(
-    stream: DataFrame,
-    changes: Callable[[DataFrame], DataFrame],
-    table: VersionedTable,
-    output: Output,
-    follow: str | None,
-) -> DataFrame:
-    """Commit ``changes(batch)`` to ``table`` for each batch, and return the table."""
-    run_stream(stream, lambda batch, number: table.commit(number, changes(batch)), output, follow)
-    return table.read()
+def first_deliveries(events: DataFrame) -> DataFrame:
+    """Each event once. There is no watermark, because a copy may come at any time."""
+    return events.dropDuplicates(["event_id"])
 
 
-def run_stream(
-    stream: DataFrame, apply: Callable[[DataFrame, int], None], output: Output, follow: str | None
-) -> None:
-    """Call ``apply(batch, number)`` for what has arrived, or with ``follow`` for ever.
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, when a few rows make up much of the stream.
 
-    After a stop, Spark repeats the unfinished batch with the same rows and the same number.
+    Dropping duplicates would send all copies to one task, whereas an aggregation first combines
+    them where they are read. A batch has one timestamp, which it keeps when it is repeated.
     """
-    spark = output.spark
-
-    def process(batch: DataFrame, number: int) -> None:
-        # Staging advances the state exactly once, however often ``apply`` reads the batch, and
-        # hands the rows to the main session, where joins adapt to their size.
-        with staging_scope():
-            apply(stage(batch, spark), number)
-
-    trigger = {"processingTime": follow} if follow else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(process).trigger(**trigger)
-    with _state_on_disk(spark):
-        query = writer.start(checkpointLocation=output.path(f"{output.job}_checkpoint"))
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    timed = stream.withColumn("_seen", F.current_timestamp())
+    seen = timed.groupBy(stream.columns).agg(F.min("_seen").alias("_first_seen"))
+    return seen.where(F.col("_first_seen") == F.current_timestamp()).drop("_first_seen")
 
 
 @contextmanager

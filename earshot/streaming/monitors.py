@@ -5,17 +5,19 @@ Each event counts once, however late or often it arrives, and on the day on whic
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.operators.models import FactorModel
 from earshot.operators.plays import PAIR, usable
 from earshot.operators.ranking import place_in_list, served_tracks
-from earshot.operators.skew import narrowed
 from earshot.settings import EXPLICIT, LIST_LENGTH
 from earshot.sources.outputs import Output, OutputDir
 from earshot.sources.tables import Data, read_table
 from earshot.sources.versions import VersionedTable
-from earshot.streaming.feed import feed_table, first_deliveries, read_stream
+from earshot.streaming.feed import Feed, first_deliveries, first_sightings
+from earshot.streaming.parts import BatchUsers, laid_out
 
 
 def stream_play_totals(
@@ -34,12 +36,12 @@ def stream_play_totals(
         keys=PAIR,
         merge=_sums("count", "n_events") | {"last_played": "max(last_played)"},
     )
-    events = usable(read_stream(spark, data, "play_feed", files_per_batch))
+    feed = Feed.open(output, data, "play_feed", files_per_batch, follow)
 
     def changes(batch: DataFrame) -> DataFrame:
         return batch.selectExpr(*PAIR, "count", "1L AS n_events", "played_at AS last_played")
 
-    return feed_table(first_deliveries(events, "event_id"), changes, totals, output, follow)
+    return feed.into(totals, first_deliveries(usable(feed.rows())), changes)
 
 
 def stream_daily_profile(
@@ -63,21 +65,22 @@ def stream_daily_profile(
             "max_count": "max(max_count)",
         },
     )
+    feed = Feed.open(output, data, "play_feed", files_per_batch, follow)
     # An event is a sighting of itself, of its user and of its track. Only a day's first sighting of
     # each gets through, so distinct counts become sums and no day has to hold a set of ids.
-    sightings = _dated(read_stream(spark, data, "play_feed", files_per_batch)).selectExpr(
+    sightings = _dated(feed.rows()).selectExpr(
         "play_date",
         """stack(3, 'event', string(event_id), count,
                     'user', user_id, NULL,
                     'track', track_id, NULL) AS (kind, label, count)""",
     )
-    firsts = first_deliveries(sightings.where("label IS NOT NULL"), "play_date", "kind", "label")
+    firsts = first_sightings(sightings.where("label IS NOT NULL"))
 
     def changes(batch: DataFrame) -> DataFrame:
         ones = [f"bigint(kind = '{kind}') AS n_{kind}s" for kind in ("event", "user", "track")]
         return batch.selectExpr("play_date", *ones, "count AS min_count", "count AS max_count")
 
-    return feed_table(firsts, changes, profile, output, follow)
+    return feed.into(profile, firsts, changes)
 
 
 def stream_prediction_error(
@@ -97,10 +100,12 @@ def stream_prediction_error(
         keys=["play_date"],
         merge=_sums("n_events", "n_scored", "squared_error"),
     )
+    feed = Feed.open(output, data, "play_feed", files_per_batch, follow)
     model = FactorModel.stored_explicit(spark, data, dims)
+    users = laid_out(model.users, "id")
 
     def changes(batch: DataFrame) -> DataFrame:
-        predictions = model.narrowed_to(batch).predict(batch)
+        predictions = replace(model, users=BatchUsers.of(batch).pick(users, "id")).predict(batch)
         return predictions.selectExpr(
             "play_date",
             "1L AS n_events",
@@ -108,7 +113,7 @@ def stream_prediction_error(
             "pow(prediction - count, 2) AS squared_error",
         )
 
-    days = feed_table(_dated_plays(spark, data, files_per_batch), changes, errors, output, follow)
+    days = feed.into(errors, _dated_plays(feed), changes)
     return days.selectExpr(
         "play_date", "n_events", "n_scored", "sqrt(try_divide(squared_error, n_scored)) AS rmse"
     )
@@ -131,13 +136,14 @@ def stream_list_hits(
         keys=["play_date"],
         merge=_sums("n_events", "n_hits"),
     )
-    lists = served_tracks(read_table(spark, data, "served_lists"))
+    feed = Feed.open(output, data, "play_feed", files_per_batch, follow)
+    lists = laid_out(served_tracks(read_table(spark, data, "served_lists")), "user_id")
 
     def changes(batch: DataFrame) -> DataFrame:
-        placed = place_in_list(batch, narrowed(lists, batch.select("user_id")))
+        placed = place_in_list(batch, BatchUsers.of(batch).pick(lists, "user_id"))
         return placed.selectExpr("play_date", "1L AS n_events", f"if(pos <= {k}, 1L, 0L) AS n_hits")
 
-    days = feed_table(_dated_plays(spark, data, files_per_batch), changes, hits, output, follow)
+    days = feed.into(hits, _dated_plays(feed), changes)
     return days.selectExpr("*", "n_hits / n_events AS hit_rate")
 
 
@@ -146,9 +152,8 @@ def _dated(events: DataFrame) -> DataFrame:
     return timed.selectExpr("* EXCEPT (played_at)", "date(played_at) AS play_date")
 
 
-def _dated_plays(spark: SparkSession, data: Data, files_per_batch: int | None) -> DataFrame:
-    events = usable(read_stream(spark, data, "play_feed", files_per_batch))
-    return first_deliveries(_dated(events), "event_id")
+def _dated_plays(feed: Feed) -> DataFrame:
+    return first_deliveries(_dated(usable(feed.rows())))
 
 
 def _sums(*columns: str) -> dict[str, str]:

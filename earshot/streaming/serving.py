@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earshot.operators.exact_search import ExactIndex
 from earshot.operators.models import FactorModel, exclusions, vectors_of_users
-from earshot.operators.plays import PAIR
+from earshot.operators.plays import PAIR, distinct_pairs, identified
 from earshot.operators.tiles import flatten_lists
 from earshot.settings import EXPLICIT, IMPLICIT, LIST_LENGTH, SUGGESTIONS
 from earshot.sources.outputs import Output, OutputDir
@@ -14,7 +14,8 @@ from earshot.sources.staging import stage
 from earshot.sources.tables import Data, read_table
 from earshot.sources.vector_files import read_vectors, valid_vectors
 from earshot.sources.versions import VersionedTable
-from earshot.streaming.feed import feed_table, read_stream, run_stream
+from earshot.streaming.feed import Feed
+from earshot.streaming.parts import PART, BatchUsers, laid_out, with_part
 
 
 def stream_refresh_suggestions(
@@ -30,10 +31,15 @@ def stream_refresh_suggestions(
     """Keep each active user's ``k`` unheard ``suggestions`` fresh, dropping tracks once played.
 
     What the feed has shown is kept as the table ``heard`` and not as state per user, which a shared
-    account would outgrow. Each batch searches again only for the users in it.
+    account would outgrow. Each batch reads and searches again only for the users in it.
     """
     output = Output.of(spark, "stream_refresh_suggestions", data, output_dir)
-    heard = VersionedTable(output.child("heard"), "user_id string, track_id string", PAIR)
+    heard = VersionedTable(
+        output.child("heard"),
+        f"user_id string, track_id string, {PART} int",
+        keys=[*PAIR, PART],
+        sorted_by=PART,
+    )
     suggestions = VersionedTable(
         output.child("suggestions"),
         "id string, neighbors array<string>, scores array<double>, batch bigint",
@@ -42,17 +48,20 @@ def stream_refresh_suggestions(
     )
     model = FactorModel.stored_explicit(spark, data, dims)
     tracks = ExactIndex.build(model.tracks)
-    train = read_table(spark, data, "plays_train").select(*PAIR)
+    users = laid_out(model.users, "id")
+    played = model.on_known_tracks(read_table(spark, data, "plays_train"))
+    train = laid_out(distinct_pairs(played), "user_id")
 
     def refresh(batch: DataFrame, number: int) -> None:
-        heard.commit(number, batch)
-        excluded = exclusions(train.unionByName(heard.read()), audience=batch)
-        users = vectors_of_users(model.narrowed_to(batch).users, batch)
-        found = tracks.search(users, k, excluded=excluded)
+        heard.commit(number, with_part(identified(batch), "user_id"))
+        active = BatchUsers.of(batch)
+        histories = active.pick(train.unionByName(heard.unmerged()), "user_id")
+        queries = vectors_of_users(active.pick(users, "id"), batch)
+        found = tracks.search(queries, k, excluded=exclusions(histories, audience=batch))
         suggestions.commit(number, found.selectExpr("* EXCEPT (vector)", f"{number}L AS batch"))
 
-    plays = read_stream(spark, data, "play_feed", files_per_batch).select(*PAIR)
-    run_stream(plays, refresh, output, follow)
+    feed = Feed.open(output, data, "play_feed", files_per_batch, follow)
+    feed.run(feed.rows().select(*PAIR), refresh)
     return flatten_lists(suggestions.read(), "user_id", "track_id")
 
 
@@ -77,5 +86,5 @@ def stream_vector_search(
         found = corpus.search(batch, k)
         return found.selectExpr("id AS query_line", "neighbors", "get(scores, 0) AS best_score")
 
-    queries = valid_vectors(read_stream(spark, data, "query_lines", files_per_batch), dims)
-    return feed_table(queries, answer, answers, output, follow)
+    feed = Feed.open(output, data, "query_lines", files_per_batch, follow)
+    return feed.into(answers, valid_vectors(feed.rows(), dims), answer)

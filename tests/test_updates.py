@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import time
 from collections import Counter
@@ -9,6 +10,8 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -20,8 +23,9 @@ from earshot.sources.outputs import Output
 from earshot.sources.tables import COLUMNS, table_path
 from earshot.sources.versions import VersionedTable
 from earshot.streaming import monitors, serving
+from earshot.streaming.parts import PART, BatchUsers, laid_out
 from tests import made_up
-from tests.helpers import assert_same_table, run_sql
+from tests.helpers import assert_same_table, plan_of, run_sql
 
 STREAMS = [
     monitors.stream_play_totals,
@@ -85,6 +89,49 @@ def test_streams_neither_lose_nor_double_rows_across_a_stop(spark, messy, tmp_pa
             assert_same_table(table, run_sql(defining_sql(job), messy))
 
 
+def without_a_column(rows):
+    return rows.drop_columns(rows.column_names[1])
+
+
+def with_a_mistyped_column(rows):
+    return rows.set_column(0, rows.column_names[0], pa.array(range(len(rows)), pa.int32()))
+
+
+@pytest.mark.parametrize("spoil", [without_a_column, with_a_mistyped_column])
+def test_streams_refuse_a_later_file_with_a_wrong_schema(spark, messy, tmp_path, output, spoil):
+    arrivals = Arrivals(messy, tmp_path)
+    arrivals.deliver(0)
+    for folder in arrivals.folders.values():
+        os.utime(folder / "0.parquet", (time.time() - 60,) * 2)
+        pq.write_table(spoil(pq.read_table(folder / "0.parquet")), folder / "1 +%.parquet")
+
+    def run_until_refused(job):
+        with pytest.raises(StreamingQueryException, match=r"1 \+%.parquet is not a \w+ table"):
+            job(spark, arrivals.data, files_per_batch=1, output_dir=output.folder)
+
+    side_by_side(spark, run_until_refused, STREAMS)
+    written = Path(output.folder).glob
+    assert {version.name for version in written("*/*-changes")} == {"0000000000-changes"}
+    assert [batch.name for batch in written("*/commits/[0-9]")] == ["0"] * len(STREAMS)
+
+
+def test_a_stream_refuses_an_event_without_an_id(spark, tmp_path):
+    data = made_up.write_tables(tmp_path, play_feed=[(None, "u", "t", 1, None)])
+    with pytest.raises(StreamingQueryException, match="a row has no event_id"):
+        monitors.stream_play_totals(spark, data)
+
+
+def test_a_small_batch_scans_little_of_a_laid_out_table(spark):
+    table = laid_out(spark.range(600_000).selectExpr("string(id DIV 3) AS user_id"), "user_id")
+    batch = literal_rows(spark, [("7",), ("12345",)], "user_id string")
+    picked = BatchUsers.of(batch).pick(table, "user_id")
+    found = Counter(row.user_id for row in picked.collect())
+    assert found["7"] == found["12345"] == 3
+    assert f"PushedFilters: [In({PART}" in plan_of(picked)
+    scan = picked._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 60_000
+
+
 def test_a_following_stream_takes_in_files_as_they_come(spark, messy, tmp_path):
     arrivals, job = Arrivals(messy, tmp_path), monitors.stream_play_totals
     arrivals.deliver(0)
@@ -161,3 +208,12 @@ def test_a_versioned_table_ignores_repeats_and_unfinished_writes(request, sessio
     assert table.latest() == 2 and holds(111, 3)
     add(3, 5000)
     assert holds(5111, 4)
+
+
+def test_appended_versions_are_joined_and_can_still_be_told_apart(spark, output):
+    table = VersionedTable(output, "n bigint", snapshot_every=3)
+    for version in range(12):
+        table.commit(version, literal_rows(spark, [(version,)], table.schema))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 4
+    assert sorted(row.n for row in table.read().collect()) == list(range(12))
+    assert sorted(row.n for row in table.appended_after(2).collect()) == list(range(3, 12))
