@@ -53,7 +53,7 @@ class DistinctTexts:
             F.count("*").alias("copies"),
         )
         both = rows.drop("doc_id").unionByName(markers, allowMissingColumns=True)
-        bundle = F.expr(f"int(pmod(holder, {n_bundles}))")
+        bundle = F.expr(f"int(pmod(xxhash64(holder, digest), {n_bundles}))")
         return cls(members, both.withColumn("bundle", bundle), n_bundles)
 
 

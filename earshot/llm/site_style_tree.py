@@ -9,6 +9,7 @@ grouped sums build, so no task ever holds a whole host.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from statistics import fmean
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -133,12 +134,14 @@ def _style_tree(outlines: DataFrame) -> DataFrame:
     content = blocks.groupBy("node").agg(
         F.expr("sum(n_chars * ln(count)) / sum(n_chars) AS content_sameness"),
         F.expr("sum(linked) / sum(n_chars) AS link_share"),
+        F.expr("sum(n_chars) AS n_chars"),
     )
     return presentation.join(content, "node", "left").selectExpr(
         "node",
         "n_pages",
         "n_styles",
         "link_share",
+        "n_chars / n_pages AS chars_per_page",
         "1 - style_sameness / ln(greatest(n_pages, 2)) AS presentation",
         "1 - content_sameness / ln(greatest(n_pages, 2)) AS content",
     )
@@ -163,26 +166,28 @@ def _kept_branches(outlines: DataFrame, tree: DataFrame, min_importance: float)
 def _prune(nodes: list[dict], min_importance: float) -> list[bool]:
     """Whether each node's own text stays: it must be important, and in no noisy branch.
 
-    The composite importance of a node blends its presentation with the importance of what it holds;
-    the more styles it has, the more the presentation counts. A branch is noisy if it stays below
-    the threshold all the way down.
+    The composite importance of a branch blends its presentation with the importance of what it
+    holds; the more styles it has, the more the presentation counts. A branch below the threshold is
+    noisy, like a box of fixed lines and a date, unless it wraps that share of the important text.
     """
     own = [_text_importance(node) for node in nodes]
-    held = [[] for _ in nodes]
-    peaks = [0.0] * len(nodes)
+    important = [text is not None and text >= min_importance for text in own]
+    weights = [node["chars_per_page"] if counts else 0 for counts, node in zip(important, nodes)]
+    held, composite = [[] for _ in nodes], list(own)
     for number, node in reversed(list(enumerate(nodes))):
-        composite = own[number]
         if held[number]:
             parts = held[number] + [own[number]] * (own[number] is not None)
             inward = ATTENUATION ** node["n_styles"]
-            presentation = node["presentation"] * _ROLE_WEIGHTS[node["role"]]
-            composite = (1 - inward) * presentation + inward * sum(parts) / len(parts)
-        if composite is not None:
-            peaks[number] = max(peaks[number], composite)
-            if number:
-                held[node["parent"]].append(composite)
-                peaks[node["parent"]] = max(peaks[node["parent"]], peaks[number])
-    return [min(text or 0.0, peak) >= min_importance for text, peak in zip(own, peaks)]
+            composite[number] = (1 - inward) * node["presentation"] + inward * fmean(parts)
+        if number and composite[number] is not None:
+            held[node["parent"]].append(composite[number])
+            weights[node["parent"]] += weights[number]
+
+    alive = [True]
+    for node, importance, weight in list(zip(nodes, composite, weights))[1:]:
+        matters = (importance or 0) >= min_importance or weight >= min_importance * weights[0]
+        alive.append(alive[node["parent"]] and matters)
+    return [lives and counts for lives, counts in zip(alive, important)]
 
 
 def _text_importance(node: dict) -> float | None:

@@ -56,6 +56,17 @@ def test_entropy_alone_finds_the_template_of_each_host(session):
     assert extracted(session, rows) == expected + Counter([(99, top)])
 
 
+def test_a_box_that_hardly_changes_goes_with_what_changes_in_it(spark):
+    random = Random(4)
+    articles = [prose(random, 60) for _ in range(30)]
+    fixed = "".join(f"<div>{prose(random, 4)}</div>" for _ in range(6))
+    rows = [
+        (day, "http://a.example", f"<div>{fixed}<p>{text}</div><div>{fixed}<p>Day {day}</div>")
+        for day, text in enumerate(articles)
+    ]
+    assert extracted(spark, rows) == Counter(enumerate(articles))
+
+
 def test_a_notice_in_every_article_goes_and_shared_paragraphs_stay(spark):
     random, rows, expected = Random(2), [], Counter()
     for number in range(40):
