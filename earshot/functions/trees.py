@@ -27,10 +27,15 @@ class Tree(NamedTuple):
     sizes: np.ndarray
 
     def moments(self, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each leaf's centroid, and the standard deviation of each of its coordinates."""
+        """Each leaf's centroid and standard deviations: of each coordinate, and along the centroid.
+
+        The last tells that a leaf mixes lengths, which makes all coordinates vary together.
+        """
         members = block[self.rows]
         centroids = _node_sums(members, self.sizes) / self.sizes[:, None]
-        squares = (members - np.repeat(centroids, self.sizes, axis=0)) ** 2
+        offsets = members - np.repeat(centroids, self.sizes, axis=0)
+        lengthwise = _along(offsets, np.repeat(_unit(centroids), self.sizes, axis=0))
+        squares = np.column_stack([offsets, lengthwise]) ** 2
         return centroids, np.sqrt(_node_sums(squares, self.sizes) / self.sizes[:, None])
 
 
@@ -70,9 +75,11 @@ class Leaves:
         members = np.full((len(trees.sizes), trees.sizes.max()), len(block), np.int32)
         members[np.arange(members.shape[1]) < trees.sizes[:, None]] = trees.rows
         self._members = members.reshape(n_trees, -1, members.shape[1])
-        self._centroids, self._variances = (
+        variances = (deviations[:, :-1] / self._scale) ** 2
+        stretches = _unit(centroids) * deviations[:, -1:] / self._scale
+        self._centroids, self._variances, self._stretches = (
             matrix.astype(np.float32).reshape(n_trees, -1, block.shape[1])
-            for matrix in (centroids / self._scale, (deviations / self._scale) ** 2)
+            for matrix in (centroids / self._scale, variances, stretches)
         )
 
     def search(self, queries: np.ndarray, floors: np.ndarray, k: int, spreads: float) -> Matches:
@@ -107,8 +114,8 @@ class Leaves:
     ) -> np.ndarray:
         """Each query's best ``k`` rough scores in one tree, descending, with their rows inside."""
         members, plain = self._members[tree], directions[:, :-1]
-        bounds = plain @ self._centroids[tree].T
-        bounds += spreads * np.sqrt(plain**2 @ self._variances[tree].T)
+        variances = plain**2 @ self._variances[tree].T + (plain @ self._stretches[tree].T) ** 2
+        bounds = plain @ self._centroids[tree].T + spreads * np.sqrt(variances)
         order = np.argsort(-bounds, axis=1)
 
         best = _with_rows(np.full((len(bars), k), _PADDING), len(self._block))
@@ -160,6 +167,11 @@ def _batches(numbers: np.ndarray, most: int) -> list[np.ndarray]:
     return [numbers[start : start + most] for start in range(0, len(numbers), most)]
 
 
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    return vectors / np.where(lengths > 0, lengths, 1.0)
+
+
 def _along(points: np.ndarray, planes: np.ndarray) -> np.ndarray:
     return np.einsum("nd,nd->n", points, planes)
 

@@ -14,6 +14,7 @@ from earshot.plans import (
     explicit,
     exploration,
     implicit,
+    neighbors,
     preparation,
     publishing,
     refits,
@@ -40,6 +41,7 @@ _MODULES = (
     baselines,
     publishing,
     stored_models,
+    neighbors,
     served,
     refits,
     deliveries,

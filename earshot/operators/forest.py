@@ -75,18 +75,11 @@ class Forest:
         if n_trees < 1:
             raise ValueError(f"a forest needs at least one tree, not {n_trees}")
         n_vectors = corpus.count()
-        # A table with neither rows nor folders could not be read again.
-        by_shard = "shard" if n_vectors else None
-
-        home.note("forest", {})
         with staging_scope():
             rows, outline = cut_into_blocks(corpus, n_vectors)
-            vectors = home.table("vectors", rows.withColumnRenamed("block", "shard"), by_shard)
-        grown = _grow_leaves(vectors, outline.n_blocks, n_trees, seed)
-        leaves = home.table("leaves", grown, by_shard)
-        facts = {"outline": outline, "n_vectors": n_vectors, "n_trees": n_trees, "origin": origin}
-        home.note("forest", facts)
-        return cls(vectors, leaves, **facts)
+            vectors = _write_vectors(home, rows.withColumnRenamed("block", "shard"), n_vectors)
+        leaves = _grow_leaves(vectors, outline.n_blocks, n_trees, seed)
+        return cls(vectors, leaves, outline, n_vectors, n_trees, origin)._complete(home)
 
     @classmethod
     def load(cls, home: Output) -> Forest | None:
@@ -96,6 +89,11 @@ class Forest:
         facts["outline"] = Outline(*facts["outline"])
         return cls(home.read("vectors"), home.read("leaves"), **facts)
 
+    def save(self, home: Output) -> Forest:
+        """Store a copy in ``home``, in place of an earlier forest, and return it."""
+        vectors = _write_vectors(home, self.vectors, self.n_vectors)
+        return replace(self, vectors=vectors)._complete(home)
+
     def first_trees(self, n_trees: int) -> Forest:
         """The smaller forest that the same seed would have grown."""
         if not 1 <= n_trees <= self.n_trees:
@@ -119,6 +117,12 @@ class Forest:
             queries, self.vectors, self.outline, k, visit, n_queries, spreads + _SHARD_SPREADS
         )
 
+    def _complete(self, home: Output) -> Forest:
+        leaves = home.table("leaves", self.leaves, "shard" if self.n_vectors else None)
+        facts = ("outline", "n_vectors", "n_trees", "origin")
+        home.note("forest", {name: getattr(self, name) for name in facts})
+        return replace(self, leaves=leaves)
+
 
 def leaf_spreads(n_trees: int) -> float:
     """How many standard deviations above its centroid's score a leaf's best is taken to lie."""
@@ -135,6 +139,13 @@ def with_recall(found: DataFrame) -> DataFrame:
     return found.withColumn("recall", score_recall("scores", "bar"))
 
 
+def _write_vectors(home: Output, vectors: DataFrame, n_vectors: int) -> DataFrame:
+    # Without its note a forest counts as incomplete, so a stop cannot leave a mix of two.
+    home.note("forest", {})
+    # A table with neither rows nor folders could not be read again.
+    return home.table("vectors", vectors, "shard" if n_vectors else None)
+
+
 def _grow_leaves(vectors: DataFrame, n_shards: int, n_trees: int, seed: int) -> DataFrame:
     """Grow every tree of every shard; with few shards, several tasks share the trees of one."""
     hands = max(1, min(n_trees, task_slots(vectors.sparkSession) // n_shards))

@@ -70,6 +70,13 @@ def recommended_tracks(recommendations: DataFrame) -> DataFrame:
     return recommendations.selectExpr("id AS user_id", "neighbors AS tracks")
 
 
+def true_tracks(held_out: DataFrame, known: DataFrame) -> DataFrame:
+    """Each user's ``id`` and their sorted ``true_tracks`` among the ``known`` track ids."""
+    plays = lookup(held_out.select(*PAIR), known.select("track_id"), "track_id", "semi", held_out)
+    sets = distinct_sets(plays, "track_id", "tracks", like=held_out)
+    return sets.selectExpr("user_id AS id", "sort_array(tracks) AS true_tracks")
+
+
 def chart(audiences: DataFrame, k: int) -> DataFrame:
     """The ``k`` tracks with most ``listeners``, ties by ``track_id``, with their ``pos``."""
     return first_rows(audiences, [F.desc("listeners"), "track_id"], k).drop("listeners")

@@ -13,11 +13,16 @@ from earshot.functions.vectors import format_vector
 from earshot.operators.exact_search import ExactIndex
 from earshot.operators.forest import Forest, with_bars, with_recall
 from earshot.operators.frames import literal_rows
-from earshot.operators.models import export_users, on_tracks, user_ids
+from earshot.operators.models import export_users, user_ids
 from earshot.operators.plays import usable
-from earshot.operators.ranking import RankingTest, judge_model, mean_measures, with_measures
+from earshot.operators.ranking import (
+    RankingTest,
+    judge_model,
+    mean_measures,
+    true_tracks,
+    with_measures,
+)
 from earshot.operators.sampling import UserSampler, sample_users
-from earshot.operators.skew import distinct_sets
 from earshot.operators.training import TrainingSet
 from earshot.session import side_by_side, together
 from earshot.settings import IMPLICIT, LIST_LENGTH, SEED, TREES, USER_FRACTION, Setting
@@ -193,7 +198,5 @@ def train_then_search(
 
 def _true_tracks(test: DataFrame, training: TrainingSet) -> tuple[DataFrame, int]:
     """Each test user's ``id`` and their ``true_tracks`` among the trained; and how many users."""
-    trained = on_tracks(test, training.dictionaries.side("track").selectExpr("track_id AS id"))
-    sets = distinct_sets(trained.drop("count"), "track_id", "tracks", like=test)
-    truth = stage(sets.selectExpr("user_id AS id", "sort_array(tracks) AS true_tracks"))
+    truth = stage(true_tracks(test, training.dictionaries.side("track")))
     return truth, truth.count()

@@ -1,18 +1,25 @@
-"""From plays to the two factor tables that serving, monitoring and refits work with."""
+"""From plays to the published models that serving, monitoring and refits work with."""
 
 from __future__ import annotations
 
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from earshot.functions.measures import average_precision, hit_positions
+from earshot.operators.exact_search import exact_search
 from earshot.operators.frames import stack
+from earshot.operators.models import FactorModel
 from earshot.operators.plays import KINDS, usable
+from earshot.operators.ranking import true_tracks
 from earshot.operators.training import TrainingSet
 from earshot.session import side_by_side
-from earshot.settings import EXPLICIT, IMPLICIT, SEED
+from earshot.settings import EXPLICIT, IMPLICIT, LIST_LENGTH, SEED, Setting
+from earshot.sources.files import complete_children
 from earshot.sources.outputs import Output, OutputDir
-from earshot.sources.tables import Data, read_table
+from earshot.sources.staging import stage
+from earshot.sources.tables import Data, read_table, read_tables
 
 
 def publish_factor_tables(
@@ -38,3 +45,54 @@ def publish_factor_tables(
     settings = {model.setting.model: asdict(model.setting) for model in models}
     output.report(n_users=training.n_users, n_tracks=training.n_tracks, **settings)
     return stack("kind", tables)
+
+
+def retrain_and_promote(
+    spark: SparkSession,
+    data: Data,
+    *,
+    setting: Setting = IMPLICIT,
+    k: int = LIST_LENGTH,
+    stored_dims: int = IMPLICIT.rank,
+    seed: int = SEED,
+    output_dir: OutputDir = None,
+) -> DataFrame:
+    """Retrain the implicit model with the feed added, and publish it if it beats the stored one.
+
+    Both are judged on the validation users that they share. A better model is written to a new,
+    numbered folder in ``models``, and then marked in ``promoted``; the last one marked is current.
+    Writes ``comparison``, which it also returns, and reports both means and the decision.
+    """
+    output = Output.of(spark, "retrain_and_promote", data, output_dir)
+    tables = read_tables(spark, data, "plays_train", "play_feed", "plays_validation")
+    train, feed, validation = map(usable, tables)
+    events = stage(feed.drop("played_at").distinct().drop("event_id"))
+    training = TrainingSet.of(train.unionByName(events))
+    new = training.labelled(training.fit(setting, seed))
+    truth = stage(true_tracks(validation, training.dictionaries.side("track")))
+
+    def judged(model: FactorModel) -> DataFrame:
+        found = exact_search(stage(truth.join(model.users, "id")), model.tracks, k)
+        hits = found.withColumn("hits", hit_positions("neighbors", "true_tracks"))
+        precision = average_precision("hits", "size(true_tracks)")
+        return hits.select(F.col("id").alias("user_id"), "neighbors", precision.alias("ap"))
+
+    stored = judged(FactorModel.stored_implicit(spark, data, stored_dims))
+    rows = judged(new).toDF("user_id", "recommended", "new_ap")
+    rows = rows.join(stored.selectExpr("user_id", "ap AS stored_ap"), "user_id", "left")
+    rows = output.table("comparison", rows)
+    shared = rows.where("stored_ap IS NOT NULL").selectExpr(
+        "count(*) AS n_shared_users",
+        "avg(new_ap) AS new_map",
+        "avg(stored_ap) AS stored_map",
+        "coalesce(sum(new_ap - stored_ap) > 0, false) AS promoted",
+    )
+    verdict = shared.first().asDict()
+    versions = complete_children(spark, output.path("promoted"))
+    if verdict["promoted"]:
+        versions.append(f"{int(max(versions, default=0)) + 1:06d}")
+        new.save(output.child(f"models/{versions[-1]}"))
+        output.table(f"promoted/{versions[-1]}", shared)
+    current = output.path(f"models/{versions[-1]}") if versions else "stored"
+    output.report(**asdict(setting), **verdict, current=current)
+    return rows.withColumn("promoted", F.lit(verdict["promoted"]))

@@ -8,7 +8,7 @@ With few queries it is mostly the cost of starting a job.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from time import perf_counter
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +27,16 @@ from earshot.settings import (
     SEED,
     TREES,
 )
-from earshot.sources.outputs import Output
+from earshot.sources.outputs import Output, OutputDir
 from earshot.sources.staging import scratch_folder, stage, staging_scope
 from earshot.sources.tables import Data
 from earshot.sources.vector_files import read_vectors
 
+_TUNED_ANSWERS = (
+    "query_line bigint, neighbors array<bigint>, "
+    "n_trees int, exact_seconds double, forest_seconds double"
+)
+
 
 def search_benchmark_queries(
     spark: SparkSession,
@@ -90,6 +95,50 @@ def search_benchmark_trees(
     return literal_rows(spark, rows, schema)
 
 
+def tune_then_search(
+    spark: SparkSession,
+    data: Data,
+    *,
+    tree_counts: Sequence[int] = BENCHMARK_TREE_COUNTS,
+    recall_target: float = 0.95,
+    k: int = LIST_LENGTH,
+    dims: int = IMPLICIT.rank,
+    seed: int = SEED,
+    output_dir: OutputDir = None,
+) -> DataFrame:
+    """Answer all queries from the smallest forest that reaches a recall, or else the largest.
+
+    Every forest tried is measured on all queries. Stores the chosen ``forest``, and reports each
+    trial. Each row has the seconds per query of exact search and of the chosen forest.
+    """
+    output = Output.of(spark, "tune_then_search", data, output_dir)
+    bench = _Bench.prepare(spark, data, max(tree_counts), k, dims, seed)
+    n_queries, trials = bench.queries.size, []
+    if not n_queries or not bench.forest.n_vectors:
+        output.report(recall_target=recall_target, n_trees=None, trials=trials)
+        return literal_rows(spark, [], _TUNED_ANSWERS)
+
+    with staging_scope():
+        bars, exact_seconds = bench.search_exactly(n_queries)
+        for n_trees in sorted(tree_counts):
+            recall, seconds = bench.search_forest(n_queries, n_trees, bars)
+            trials.append({"n_trees": n_trees, "mean_recall": recall, "forest_seconds": seconds})
+            if recall >= recall_target:
+                break
+    origin = output.fingerprint(data, ["corpus_lines"], dims, seed)
+    forest = replace(bench.forest.first_trees(n_trees), origin=origin).save(output.child("forest"))
+    output.report(
+        recall_target=recall_target, n_trees=n_trees, exact_seconds=exact_seconds, trials=trials
+    )
+    return forest.search(bench.queries.rows, k, n_queries).selectExpr(
+        "id AS query_line",
+        "neighbors",
+        f"{n_trees} AS n_trees",
+        f"{exact_seconds}D AS exact_seconds",
+        f"{seconds}D AS forest_seconds",
+    )
+
+
 @dataclass(frozen=True)
 class _Bench:
     """The valid queries numbered in file order, and both indexes of the corpus."""

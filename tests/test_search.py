@@ -21,6 +21,7 @@ from earshot.plans import search, search_benchmarks, stored_models
 from earshot.session import BLOCK_ROWS
 from earshot.sources.outputs import Output
 from earshot.sources.staging import stage
+from earshot.sources.tables import read_table, table_path
 from earshot.sources.vector_files import read_vectors
 from tests import made_up
 from tests.helpers import brute_force, read_vector_file, vector_frame
@@ -283,3 +284,25 @@ def test_the_benchmark_by_trees_shows_rising_recall(spark, samples):
     assert few.n_corpus == read_vectors(spark, data, "corpus_lines", 20).count()
     assert 0.5 < few.mean_recall < many.mean_recall <= 1
     assert min(few.forest_seconds, many.forest_seconds) > 0
+
+
+@pytest.mark.parametrize(("target", "tried"), [(0.9, [1, 10]), (1.01, [1, 10, 12])])
+def test_tuning_stores_the_smallest_forest_that_is_good_enough(
+    spark, samples, tmp_path, output, target, tried
+):
+    data = {"corpus_lines": table_path(samples / "sf0.1", "corpus_lines")}
+    asked = read_table(spark, samples / "sf0.1", "query_lines").orderBy("line_no").head(100)
+    data["query_lines"] = made_up.write_table(tmp_path / "asked.parquet", "query_lines", asked)
+    options = {"tree_counts": (12, 1, 10), "recall_target": target, "output_dir": output.folder}
+    rows = search_benchmarks.tune_then_search(spark, data, **options).collect()
+
+    trials = output.noted("tune_then_search")["trials"]
+    assert [trial["n_trees"] for trial in trials] == tried
+    assert {row.n_trees for row in rows} == {Forest.load(output.child("forest")).n_trees, tried[-1]}
+    corpus, queries = (dict(read_vectors(spark, data, table, 20).collect()) for table in data)
+    matrix, shares = np.array(list(corpus.values())), []
+    for row in rows:
+        bar = np.sort(matrix @ queries[row.query_line])[-500] - 1e-12
+        found = np.array([corpus[line] for line in set(row.neighbors)]) @ queries[row.query_line]
+        shares.append((found >= bar).sum() / 500)
+    assert len(rows) == len(queries) and fmean(shares) == pytest.approx(trials[-1]["mean_recall"])
