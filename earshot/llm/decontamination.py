@@ -40,6 +40,7 @@ class Thresholds:
     enough alone, and ``overlap_with_answer`` if the answer is there too. For an item without an
     answer, its telling words stand in: a stretch must have ``key_word_share`` of their IDF. Fewer
     than ``n_words`` words in order cannot be told from chance, so a shorter item matches nothing.
+    A run of ``quoted_words`` counts however long the item is.
     """
 
     latent_cosine: float = 0.5
@@ -48,6 +49,7 @@ class Thresholds:
     overlap_with_answer: float = 0.4
     key_word_share: float = 0.55
     n_words: int = 5
+    quoted_words: int = 20
 
 
 def contaminated_documents(
@@ -148,7 +150,7 @@ class _Search:
         for batch in by_bytes(batches, BATCH_BYTES, "excerpt"):
             pairs = zip(batch["item"].to_pylist(), batch["excerpt"].to_pylist())
             checks = [self._check(item, np.frombuffer(words, np.uint64)) for item, words in pairs]
-            common, answered = map(np.array, zip(*checks))
+            common, answered, quoted = map(np.array, zip(*checks))
             overlap = common / np.diff(self.items.word_offsets)[batch["item"].to_numpy()]
             needed = np.where(answered, least.overlap_with_answer, least.overlap)
             yield pa.record_batch(
@@ -158,7 +160,7 @@ class _Search:
                     "overlap": overlap,
                     "has_answer": answered,
                 }
-            ).filter((overlap >= needed) & (common >= least.n_words))
+            ).filter(quoted | (overlap >= needed) & (common >= least.n_words))
 
     def _directions(self, vectors: Sparse) -> np.ndarray:
         folded = vectors.times(self.basis)
@@ -178,19 +180,27 @@ class _Search:
             pairs.append(np.stack([first + own, theirs])[:, cosines >= self.thresholds.term_cosine])
         return np.hstack(pairs)
 
-    def _check(self, item: int, excerpt: np.ndarray) -> tuple[int, bool]:
-        """The most words of the item that a stretch has in order, and if the answer is there."""
-        wanted, words = self.items.words_of(item), excerpt.tolist()
+    def _check(self, item: int, excerpt: np.ndarray) -> tuple[int, bool, bool]:
+        """The most words of the item that a stretch has in order; if answered, and if quoted."""
+        wanted, words = self.items.words_of(item).tolist(), excerpt.tolist()
         slack = ceil_div(len(wanted), 2)
         starts = range(0, max(len(words) - len(wanted), 1), slack)
         stretches = [words[start : start + len(wanted) + slack] for start in starts]
-        common, best = max((longest_common_subsequence(wanted.tolist(), s), s) for s in stretches)
+        common, best = max((longest_common_subsequence(wanted, each), each) for each in stretches)
+        quotes = (_runs(each, self.thresholds.quoted_words) for each in (wanted, words))
+        return common, self._has_answer(item, excerpt, best), not set.isdisjoint(*quotes)
 
+    def _has_answer(self, item: int, excerpt: np.ndarray, stretch: list[int]) -> bool:
         if len(answer := self.answers.words_of(item)):
-            return common, answer.tobytes() in excerpt.tobytes()
+            return answer.tobytes() in excerpt.tobytes()
+        wanted = self.items.words_of(item)
         weights = dict(zip(wanted.tolist(), self.terms.idf[terms_of(wanted)].tolist()))
-        share = sum(weights.get(word, 0) for word in set(best)) / sum(weights.values())
-        return common, share >= self.thresholds.key_word_share
+        share = sum(weights.get(word, 0) for word in set(stretch)) / sum(weights.values())
+        return share >= self.thresholds.key_word_share
+
+
+def _runs(words: list[int], length: int) -> set[tuple[int, ...]]:
+    return set(zip(*(words[skipped:] for skipped in range(length))))
 
 
 def _blocks(benchmark: DataFrame, answer_column: str | None, size: int) -> Iterator[pa.Table]:

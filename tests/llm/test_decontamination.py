@@ -92,9 +92,10 @@ def test_odd_rows_and_the_end_of_a_very_long_text(cramped):
     random = Random(4)
     item, long_item = prose(random, 20) + " Straße", prose(random, 900)
     rows = [(1, item), (1, item), (None, item.upper()), (2, f"{prose(random, 90_000)} {long_item}")]
+    rows.append((3, f"{prose(random, 50)} {long_item[1000:1250]} {prose(random, 50)}"))
     items = [(5, item), (5, item), (None, long_item), (6, None), (7, "?!"), (8, "x")]
     found = leaks(cramped, [*rows, *enumerate(ODD_TEXTS, 10)], items)
-    assert found == [(1, 5), (2, None), (None, 5)]
+    assert found == [(1, 5), (2, None), (3, None), (None, 5)]
 
 
 def test_empty_tables(spark):
