@@ -73,7 +73,8 @@ def remove_repeated_spans(
         array_prepend(spans.end, 0L),
         array_append(spans.start, bigint(length(bytes))),
         (first, stop) -> string(substring(bytes, first + 1, stop - first)))"""
-    joined = addressed(documents).join(spans, ["holder", "digest"], "left")
+    # The lists of spans grow with the corpus and Spark underrates them, so they are not broadcast.
+    joined = addressed(documents).join(spans.hint("merge"), ["holder", "digest"], "left")
     rows = joined.selectExpr("doc_id", "binary(text) AS bytes", "nvl(spans, array()) AS spans")
     return rows.selectExpr(
         "doc_id",
