@@ -18,7 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.latent_space import TermSpace, inverse_frequencies, randomised_svd
-from earshot.llm.passages import BATCH_BYTES, PASSAGE_WORDS, Passages, Sparse, terms_of
+from earshot.llm.passages import (
+    BATCH_BYTES,
+    BATCH_PASSAGES,
+    PASSAGE_WORDS,
+    Passages,
+    Sparse,
+    terms_of,
+)
 from earshot.llm.texts import by_bytes, offsets_of, ranges, text_of, to_binary
 from earshot.operators.frames import literal_rows, union_all
 from earshot.operators.numbering import number_rows
@@ -170,7 +177,7 @@ class _Search:
     def _similar(self, passages: Passages, queries: Sparse, latent: np.ndarray) -> np.ndarray:
         """Pairs of a passage and an item's passage that reach both cosines."""
         pairs = [np.empty((2, 0), np.int64)]
-        step = min(_COSINES_AT_ONCE // queries.n_rows + 1, 4096)
+        step = min(_COSINES_AT_ONCE // queries.n_rows + 1, BATCH_PASSAGES)
         for first in range(0, len(passages.starts), step):
             vectors = self.terms.vectors(passages.term_counts(slice(first, first + step)))
             near = self._directions(vectors) @ latent.T >= self.thresholds.latent_cosine

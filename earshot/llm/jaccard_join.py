@@ -136,7 +136,8 @@ def _tiles(sets: DataFrame, block_tokens: int) -> DataFrame:
 
     A ``bin`` is cut into blocks, and has a tile for each ``low`` and ``high`` block.
     """
-    sets = sets.withColumn("weight", F.expr(f"length(tokens) div 8 + {_SET_WEIGHT}"))
+    weight = f"least(length(tokens) div 8 + {_SET_WEIGHT}, {block_tokens})"
+    sets = sets.withColumn("weight", F.expr(weight))
     (n_bins,) = sets.selectExpr(f"nvl(sum(weight), 0) * 2 div {block_tokens} + 1").first()
 
     prefixes = sets.selectExpr("set_id", "weight", "label", "explode(prefix) AS token")

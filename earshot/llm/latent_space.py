@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from earshot.llm.passages import BATCH_BYTES, N_TERMS, Passages, Sparse
+from earshot.llm.passages import BATCH_BYTES, BATCH_PASSAGES, N_TERMS, Passages, Sparse
 from earshot.llm.texts import by_bytes, flat_bytes, to_binary
 
 _OVERSAMPLING = 8
@@ -100,7 +100,9 @@ def _sum_over_passages(
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(shape, kind)
         for batch in by_bytes(batches, BATCH_BYTES):
-            add(totals, Passages.of(batch["text"]).term_counts())
+            passages = Passages.of(batch["text"])
+            for first in range(0, len(passages.starts), BATCH_PASSAGES):
+                add(totals, passages.term_counts(slice(first, first + BATCH_PASSAGES)))
         if totals.any():
             cells = to_binary(totals.ravel(), [*range(0, n_cells, _CELLS_PER_ROW), n_cells])
             yield pa.record_batch({"part": np.arange(len(cells), dtype=np.int32), "cells": cells})

@@ -12,6 +12,7 @@ from earshot.llm.hashing import AT_PUNCTUATION, SPACE, Words, spaced_bytes
 from earshot.llm.texts import Texts, offsets_of, owners, ranges
 
 BATCH_BYTES = 1 << 18
+BATCH_PASSAGES = 1 << 12
 PASSAGE_WORDS = 32
 PASSAGE_STRIDE = 16
 TERM_BITS = 20
