@@ -10,7 +10,7 @@ from earshot.functions.top_k import Matches, no_matches
 
 # More steps give tighter leaves; fewer keep the trees of a forest different from each other.
 _POWER_STEPS = 2
-_SCORES_AT_ONCE = 1 << 19
+_SCORES_AT_ONCE = 1 << 21
 _RESCORED_AT_ONCE = 1 << 12
 _MOST_WAVE_LEAVES = 32
 # Rough scores lie between -1 and 1. These stand for a leaf's padding, and for no floor at all.
@@ -99,7 +99,7 @@ class Leaves:
         chosen = np.argmax(peaks, axis=0)
 
         found, scores = no_matches(len(queries), k)
-        most = _SCORES_AT_ONCE // (k + _MOST_WAVE_LEAVES * self._members.shape[2] // 2) + 1
+        most = _SCORES_AT_ONCE // (k + _MOST_WAVE_LEAVES * self._members.shape[2]) + 1
         for tree in range(len(self._members)):
             for batch in _batches(np.flatnonzero(chosen == tree), most):
                 rough = self._open(tree, directions[batch], bars[batch], k, spreads)
@@ -121,17 +121,21 @@ class Leaves:
         best = _with_rows(np.full((len(bars), k), _PADDING), len(self._block))
         going, opened, width = np.arange(len(bars)), 0, 2 * k // members.shape[1] + 1
         while opened < len(members):
-            floors = np.maximum(bars[going], best[going, 0])
-            going = going[np.maximum(bounds[going, order[going, opened]], -1) > floors]
+            floors = np.maximum(bars, best[:, 0])
+            going = going[np.maximum(bounds[going, order[going, opened]], -1) > floors[going]]
             if not len(going):
                 break
             leaves = order[going, opened : opened + width]
-            keys = _with_rows(self._screen(members, leaves, directions[going]), members[leaves])
-            merged = np.hstack([best[going], keys.reshape(len(going), -1)])
+            rough = self._screen(members, leaves, directions[going])
+            if opened:
+                keys = _keys_above(rough, floors[going], members, leaves)
+            else:
+                keys = _with_rows(rough, members[leaves]).reshape(len(going), -1)
+            merged = np.hstack([best[going], keys])
             merged.partition(-k, axis=1)
             best[going] = merged[:, -k:]
             opened += width
-            width = min(opened // 2 + 1, _MOST_WAVE_LEAVES)
+            width = min(opened, _MOST_WAVE_LEAVES)
         return np.sort(best, axis=1)[:, ::-1]
 
     def _screen(self, members: np.ndarray, leaves: np.ndarray, queries: np.ndarray) -> np.ndarray:
@@ -163,6 +167,19 @@ def _with_rows(rough: np.ndarray, rows: np.ndarray | int) -> np.ndarray:
     return keys
 
 
+def _keys_above(
+    rough: np.ndarray, floors: np.ndarray, members: np.ndarray, leaves: np.ndarray
+) -> np.ndarray:
+    """The few scores that beat their query's floor, :func:`_with_rows`, as a padded matrix."""
+    passed = np.flatnonzero(rough > floors.astype(np.float32)[:, None, None])
+    pairs = passed // members.shape[1]
+    rows = members.ravel()[passed + (leaves.ravel()[pairs] - pairs) * members.shape[1]]
+    counts = np.diff(np.searchsorted(pairs, np.arange(len(leaves) + 1) * leaves.shape[1]))
+    keys = np.full((len(leaves), counts.max()), -np.inf)
+    keys[np.arange(keys.shape[1]) < counts[:, None]] = _with_rows(rough.ravel()[passed], rows)
+    return keys
+
+
 def _batches(numbers: np.ndarray, most: int) -> list[np.ndarray]:
     return [numbers[start : start + most] for start in range(0, len(numbers), most)]
 

@@ -7,7 +7,7 @@ is the leaf with the nearest mean, which reunites the clusters that a plane has
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -48,7 +48,7 @@ class Outline(NamedTuple):
     n_blocks: int
     region_blocks: int = 1
     low_id: object = None
-    balls: list[list[float]] = []
+    balls: Sequence[Sequence[float]] = ()
 
     def bounds(self, spreads: float | None) -> Callable[[np.ndarray], np.ndarray]:
         """A function from queries to the highest score that each region can give them.
