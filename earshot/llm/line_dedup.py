@@ -101,7 +101,8 @@ def _without(documents: DataFrame, runs: DataFrame) -> DataFrame:
     # The input's columns travel in one struct, where their names cannot meet the working ones.
     rows = documents.drop("n_lines_removed").select(F.struct("*").alias("row"))
     same = F.expr("row.doc_id <=> doc_id AND xxhash64(row.text) = version")
-    split = rows.join(runs, same, "left").selectExpr(
+    # The lists of runs grow with the corpus and Spark underrates them, so they are not broadcast.
+    split = rows.join(runs.hint("merge"), same, "left").selectExpr(
         "row", "runs", r"if(runs IS NULL, NULL, split(row.text, '\n')) AS lines"
     )
     between_runs = """flatten(zip_with(
