@@ -87,12 +87,12 @@ def retrain_and_promote(
         "avg(stored_ap) AS stored_map",
         "coalesce(sum(new_ap - stored_ap) > 0, false) AS promoted",
     )
-    verdict = shared.first().asDict()
+    decision = shared.first().asDict()
     versions = complete_children(spark, output.path("promoted"))
-    if verdict["promoted"]:
+    if decision["promoted"]:
         versions.append(f"{int(max(versions, default=0)) + 1:06d}")
         new.save(output.child(f"models/{versions[-1]}"))
         output.table(f"promoted/{versions[-1]}", shared)
     current = output.path(f"models/{versions[-1]}") if versions else "stored"
-    output.report(**asdict(setting), **verdict, current=current)
-    return rows.withColumn("promoted", F.lit(verdict["promoted"]))
+    output.report(**asdict(setting), **decision, current=current)
+    return rows.withColumn("promoted", F.lit(decision["promoted"]))

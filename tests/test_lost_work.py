@@ -9,16 +9,7 @@ import pytest
 from earshot.operators.alternating import Sweep
 from earshot.plans import preparation, refits, samples, stored_models
 from earshot.settings import EXPLICIT
-from tests.helpers import assert_same_table
-
-
-def lose_executors(spark):
-    """Make Spark forget all shuffle output and cached blocks."""
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in context.getPersistentRDDs():
-        environment.blockManager().master().removeRdd(cached, True)
+from tests.helpers import assert_same_table, lose_executors
 
 
 @pytest.mark.parametrize(
