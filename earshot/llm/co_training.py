@@ -2,7 +2,7 @@
 
 After Blum and Mitchell, "Combining Labeled and Unlabeled Data with Co-Training", COLT 1998. One
 model reads the content and another the metadata. In each exchange both score a new share of the
-unlabelled documents, and each hands its most confident verdicts to the other as labels.
+unlabelled documents, and each hands its most confident answers to the other as labels.
 """
 
 from __future__ import annotations
@@ -27,9 +27,18 @@ _BATCH_BYTES = 1 << 18
 # One labelled row in so many is held out, to calibrate and combine the views.
 _HELD_OUT_EVERY = 4
 _HEATS = 64
-_SAMPLE = pa.schema(
-    {"doc_id": pa.int64(), "labels": pa.list_(pa.float64()), **dict.fromkeys(VIEWS, pa.binary())}
-)
+
+
+class Sample(NamedTuple):
+    """Some documents' packed features by view, and their labels by target and view, or NaN."""
+
+    views: list[list[bytes]]
+    labels: np.ndarray
+
+    def plus(self, other: Sample) -> Sample:
+        """The documents of both."""
+        views = [ours + theirs for ours, theirs in zip(self.views, other.views)]
+        return Sample(views, np.concatenate([self.labels, other.labels]))
 
 
 class Predictor(NamedTuple):
@@ -40,13 +49,15 @@ class Predictor(NamedTuple):
     combination: Calibration
 
     @classmethod
-    def fit(cls, views: Sequence[Features], labels: np.ndarray, held_out: np.ndarray) -> Predictor:
-        """``labels`` has a column for each view, with NaN where it has nothing to learn."""
-        taught, truth = labels.copy(), labels[held_out, 0]
+    def fit(cls, sample: Sample, target: int, held_out: np.ndarray) -> Predictor:
+        """Fit each view to its own labels, and calibrate on the ``held_out`` documents."""
+        taught, truth = sample.labels[:, target].copy(), sample.labels[held_out, target, 0]
         taught[held_out] = np.nan
-        models = [SparseModel.fit(view, column) for view, column in zip(views, taught.T)]
-        unseen = [view.take(held_out) for view in views]
-        margins = [model.margins(view)[:, None] for model, view in zip(models, unseen)]
+        models = [SparseModel.fit(view, column) for view, column in zip(sample.views, taught.T)]
+        margins = [
+            np.reshape([model.margins(Features.unpacked(view, [row])) for row in held_out], (-1, 1))
+            for model, view in zip(models, sample.views)
+        ]
         calibrations = [Calibration.fit(column, truth, np.ones(1)) for column in margins]
         logits = np.column_stack([each.logits(of) for each, of in zip(calibrations, margins)])
         return cls(models, calibrations, Calibration.fit(logits, truth, np.full(2, 0.5)))
@@ -91,19 +102,18 @@ class CoTrainedClassifier:
         with staging_scope():
             known = stage(_known_labels(labels, targets).join(rows, "doc_id", "semi"))
             drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled)
-            sample = _with_features(rows, drawn)
-            held_out = np.arange(_HELD_OUT_EVERY - 1, sample.num_rows, _HELD_OUT_EVERY)
-            given = _label_array(sample, len(targets))[:, :, 0]
+            sample = _collected(rows, drawn, len(targets))
+            held_out = np.arange(_HELD_OUT_EVERY - 1, len(sample.labels), _HELD_OUT_EVERY)
+            given = sample.labels[:, :, 0]
             shares = (np.nansum(given, axis=0) + 1) / (np.isfinite(given).sum(axis=0) + 2)
 
-            classifier = cls(_predictors(sample, len(targets), held_out), metadata)
+            classifier = cls(_predictors(sample, held_out), metadata)
             for exchange in range(exchanges):
                 pool = rows.where(F.pmod(F.hash("doc_id"), exchanges) == exchange)
                 votes = classifier._votes(pool).join(known, "doc_id", "anti")
                 pseudo_labels = _most_confident(votes, shares, per_exchange, confidence)
-                sample = pa.concat_tables([sample, _with_features(pool, pseudo_labels)])
-                sample = sample.combine_chunks()
-                classifier = cls(_predictors(sample, len(targets), held_out), metadata)
+                sample = sample.plus(_collected(pool, pseudo_labels, len(targets)))
+                classifier = cls(_predictors(sample, held_out), metadata)
         return classifier
 
     def scores(self) -> Column:
@@ -153,10 +163,8 @@ def _origins(metadata: Sequence[str]) -> Column:
     return F.array(*(F.xxhash64(F.lit(name), name) for name in metadata)).cast("array<bigint>")
 
 
-def _predictors(sample: pa.Table, n_targets: int, held_out: np.ndarray) -> list[Predictor]:
-    views = [Features.from_arrow(sample[name]) for name in VIEWS]
-    by_target = _label_array(sample, n_targets).transpose(1, 0, 2)
-    return [Predictor.fit(views, labels, held_out) for labels in by_target]
+def _predictors(sample: Sample, held_out: np.ndarray) -> list[Predictor]:
+    return [Predictor.fit(sample, target, held_out) for target in range(sample.labels.shape[1])]
 
 
 def _combined_chances(predictors: list[Predictor], views: Sequence[Features]) -> pa.Array:
@@ -190,8 +198,8 @@ def _known_labels(labels: DataFrame, targets: Sequence[str]) -> DataFrame:
     return known.where("exists(labels, label -> label IS NOT NULL)")
 
 
-def _with_features(rows: DataFrame, chosen: DataFrame) -> pa.Table:
-    """Collect ``labels`` and views for the ``chosen`` ids, whose number the caller has bounded."""
+def _collected(rows: DataFrame, chosen: DataFrame, n_targets: int) -> Sample:
+    """The ``labels`` and views of the ``chosen`` ids, whose number the caller has bounded."""
 
     def packed(views: Sequence[Features]) -> pa.Array:
         return pa.StructArray.from_arrays([view.to_arrow() for view in views], VIEWS)
@@ -200,13 +208,9 @@ def _with_features(rows: DataFrame, chosen: DataFrame) -> pa.Table:
     joined = rows.join(F.broadcast(stage(chosen)), "doc_id")
     described = joined.select("doc_id", "labels", views.alias("views"))
     one_each = described.groupBy("doc_id", "labels").agg(F.min("views").alias("views"))
-    return one_each.select("doc_id", "labels", "views.*").toArrow().sort_by("doc_id").cast(_SAMPLE)
-
-
-def _label_array(sample: pa.Table, n_targets: int) -> np.ndarray:
-    """By document, target and view, with NaN for an unknown label."""
-    labels = sample["labels"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    return labels.reshape(sample.num_rows, n_targets, len(VIEWS))
+    found = sorted(one_each.collect(), key=lambda row: row.doc_id)
+    labels = np.array([row.labels for row in found], float).reshape(-1, n_targets, len(VIEWS))
+    return Sample([[row.views[name] for row in found] for name in VIEWS], labels)
 
 
 def _most_confident(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +29,7 @@ class SparseModel(NamedTuple):
     bias: float
 
     @classmethod
-    def fit(cls, features: Features, labels: np.ndarray) -> SparseModel:
+    def fit(cls, packed: Sequence[bytes], labels: np.ndarray) -> SparseModel:
         """Learn ``labels`` of 0 and 1 by gradient descent, leaving out rows whose label is NaN.
 
         A feature's step grows with its naive Bayes log ratio, so that a few telling words outweigh
@@ -40,10 +41,10 @@ class SparseModel(NamedTuple):
         if not n_batches:
             return cls(weights.astype(np.float32), bias)
 
-        seen = np.zeros(2 * N_FEATURES)
+        seen = np.zeros(2 * N_FEATURES, np.float32)
         for batch in np.array_split(known, n_batches):
-            rows, columns, _ = features.take(batch).cells()
-            np.add.at(seen, 2 * columns + labels[batch].astype(np.intp)[rows], 1.0)
+            rows, columns, _ = Features.unpacked(packed, batch).cells()
+            np.add.at(seen, 2 * columns + labels[batch].astype(np.intp)[rows], np.float32(1))
         seen = seen.reshape(-1, 2)
         shares = (seen.sum(axis=0) + 1) / (seen.sum() + 2)
         rates = _LEARNING_RATE * np.diff(np.log(seen / shares + _SMOOTHING), axis=1).ravel() ** 2
@@ -51,7 +52,7 @@ class SparseModel(NamedTuple):
         random = np.random.default_rng(0)
         for _ in range(max(_EPOCHS, _LEAST_STEPS // n_batches)):
             for batch in np.array_split(random.permutation(known), n_batches):
-                rows, columns, values = features.take(batch).cells()
+                rows, columns, values = Features.unpacked(packed, batch).cells()
                 margins = np.bincount(rows, weights[columns] * values, len(batch)) + bias
                 errors = labels[batch] - sigmoid(margins)
                 np.add.at(weights, columns, errors[rows] * values * rates[columns])

@@ -7,13 +7,14 @@ the page is from, and how large and how laid out it is.
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from earshot.llm.hashing import AT_PUNCTUATION, GOLDEN, Words, eights_of, spaced_bytes, translated
-from earshot.llm.texts import Texts, flat_bytes, offsets_of, owners, ranges, run_offsets, to_binary
+from earshot.llm.texts import Texts, offsets_of, owners, run_offsets, to_binary
 
 VIEWS = ("content", "metadata")
 FEATURE_BITS = 20
@@ -56,21 +57,16 @@ class Features(NamedTuple):
         return cls(entries, offsets_of(np.bincount(rows.astype(np.intp), minlength=n_documents)))
 
     @classmethod
-    def from_arrow(cls, column: Texts) -> Features:
-        """The inverse of :meth:`to_arrow`."""
-        data, offsets = flat_bytes(column)
-        return cls(data.view(_ENTRY), offsets // _ENTRY.itemsize)
+    def unpacked(cls, packed: Sequence[bytes], documents: Sequence[int]) -> Features:
+        """Some of the documents whose values :meth:`to_arrow` gave."""
+        chosen = [packed[document] for document in documents]
+        offsets = offsets_of([len(value) for value in chosen]) // _ENTRY.itemsize
+        return cls(np.frombuffer(b"".join(chosen), _ENTRY), offsets)
 
     def to_arrow(self) -> pa.BinaryArray:
         """One binary value per document."""
         return to_binary(self.entries, self.offsets)
 
-    def take(self, documents: np.ndarray) -> Features:
-        """The vectors of some of the documents."""
-        sizes = self.offsets[documents + 1] - self.offsets[documents]
-        places = ranges(self.offsets[documents], sizes)
-        return Features(self.entries.take(places), offsets_of(sizes))
-
     def cells(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The document, feature and value of every entry."""
         features, values = self.entries["feature"], self.entries["value"]
