@@ -49,7 +49,7 @@ def _line_hashes(documents: DataFrame) -> DataFrame:
 
 
 def _fingerprints(hashed: DataFrame, window: int) -> DataFrame:
-    """One row per line that is the leftmost minimum of a window, with the lines ``around`` it."""
+    """One row per line that is the leftmost minimum of a window, with the lines around it."""
     hashes, reach = f"slice(lines, start, {window}).hash", window - 1
     minima = f"""array_distinct(transform(
         sequence(1, size(lines) - {reach}),
@@ -60,7 +60,9 @@ def _fingerprints(hashed: DataFrame, window: int) -> DataFrame:
         'around', slice(lines, greatest(at - {reach}, 1), least(at, {window}) + {reach})))"""
     long_enough = hashed.where(F.size("lines") >= window)
     selected = long_enough.selectExpr("doc_id", "version", f"{positions} AS positions")
-    return selected.selectExpr("doc_id", "version", "inline_outer(positions)")
+    rows = selected.selectExpr("doc_id", "version", "inline_outer(positions)")
+    # Two arrays of numbers take far less room in a shuffle than one of structs.
+    return rows.selectExpr("* EXCEPT (around)", "around.hash AS hashes", "around.number AS numbers")
 
 
 def _extended(matches: DataFrame, window: int) -> DataFrame:
@@ -69,17 +71,16 @@ def _extended(matches: DataFrame, window: int) -> DataFrame:
     Two positions match that far exactly if their ``extent`` is equal. So they can be grouped by it,
     and the occurrences of a common line are never compared in pairs.
     """
-    starts = f"sequence(1, size(around) - {window} + 1)"
-    windows = f"explode(transform({starts}, start -> slice(around, start, {window}))) AS run"
+    extent = f"slice(hashes, start + 1, {window})"
     return (
-        matches.selectExpr("doc_id", "version", "fingerprint", windows)
-        .where("array_min(run.hash) = fingerprint")
+        matches.withColumn("start", F.expr(f"explode(sequence(0, size(hashes) - {window}))"))
+        .where(f"array_min({extent}) = fingerprint")
         .selectExpr(
             "doc_id",
             "version",
-            "run[0].number AS at",
-            f"run[{window - 1}].number AS last",
-            "xxhash64(run.hash) AS extent",
+            "numbers[start] AS at",
+            f"numbers[start + {window - 1}] AS last",
+            f"xxhash64({extent}) AS extent",
         )
     )
 
