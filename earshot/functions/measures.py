@@ -41,8 +41,10 @@ def average_precision(positions: str, n_true: str) -> Column:
 
 
 def score_recall(scores: str, bar: str) -> Column:
-    """The share of a list's scores that reach ``bar``; null for an empty list.
+    """The share of a list's descending scores that reach ``bar``; null for an empty list.
 
     With the last exact score as the bar, a vector that ties with an exact result counts as found.
     """
-    return F.expr(f"try_divide(size(filter({scores}, score -> score >= {bar})), size({scores}))")
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(30)))
+    bisect = f"(n, step) -> if(get({scores}, n + step - 1) >= {bar}, n + step, n)"
+    return F.expr(f"try_divide(aggregate(array({steps}), 0, {bisect}), size({scores}))")

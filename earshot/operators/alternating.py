@@ -35,7 +35,7 @@ from earshot.sources.staging import discard, stage
 
 _FEWEST_BLOCK_PAIRS = 1 << 14
 _MOST_BLOCK_PAIRS = 1 << 21
-_BATCH_PAIRS = 1 << 13
+_BATCH_PAIRS = 1 << 11
 _BATCH_DELIVERIES = 1 << 18
 _STEPS_PER_STAGE = 7
 

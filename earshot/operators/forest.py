@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from earshot.functions.arrays import list_sizes, rows_to_lists, to_lists, to_matrix
 from earshot.functions.measures import score_recall
@@ -37,6 +38,7 @@ LEAF_ROWS = 256
 
 # A shard has far more vectors than a leaf, so its best lies further above its mean.
 _SHARD_SPREADS = 2.0
+_LEAF_LISTS = ("centroid", "deviations", "slots")
 _LEAVES = (
     "shard int, tree int, leaf int, "
     "centroid array<float>, deviations array<float>, slots array<int>"
@@ -107,7 +109,10 @@ class Forest:
         """
         if not self.n_vectors:
             return answers(empty_lists(first_visits(queries), self.vectors))
-        both = self.vectors.unionByName(self.leaves, allowMissingColumns=True)
+        # Empty lists fill the gaps: Spark takes quadratic time to send a run of null ones to Arrow.
+        rows = self.vectors.withColumns(dict.fromkeys(_LEAF_LISTS, F.array()))
+        leaves = self.leaves.withColumn("vector", F.array())
+        both = rows.unionByName(leaves, allowMissingColumns=True)
         shards, spreads = both.withColumnRenamed("shard", "block"), leaf_spreads(self.n_trees)
 
         def visit(visits: DataFrame, counts: dict[int, int]) -> DataFrame:
