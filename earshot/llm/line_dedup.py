@@ -1,8 +1,9 @@
 """Deleting runs of lines that occurred earlier in the corpus, by winnowing over line hashes.
 
-Of every window of consecutive line hashes the least is taken as a fingerprint. Equal windows choose
-the same line, so every repeated run shares a fingerprint with its first occurrence, although only
-about two in ``window + 1`` lines are fingerprints. Only built-in Spark functions are used.
+A window is ``min_lines`` consecutive lines, or fewer if they hold ``min_bytes``. The least of its
+line hashes is taken as a fingerprint. Equal windows choose the same line, so every repeated run
+shares a fingerprint with its first occurrence, although only about two in ``min_lines + 1`` short
+lines are fingerprints. Only built-in Spark functions are used.
 """
 
 from __future__ import annotations
@@ -16,8 +17,13 @@ from earshot.sources.staging import stage, staging_scope
 _PLACE = ("doc_id", "version", "at")
 
 
-def delete_repeated_lines(documents: DataFrame, *, min_lines: int = 3) -> DataFrame:
-    """Delete from each ``text`` every run of ``min_lines`` or more lines that occurred earlier.
+def delete_repeated_lines(
+    documents: DataFrame, *, min_lines: int = 3, min_bytes: int = 200
+) -> DataFrame:
+    """Delete from each ``text`` every long run of lines that occurred earlier.
+
+    A run is long if it has ``min_lines`` lines, or ``min_bytes`` in its lines. So a repeated
+    paragraph goes even on its own, and a common heading or short phrase stays.
 
     Earlier means at a smaller ``doc_id``, or further up in the same text. Runs are judged on the
     input, and the first occurrence of any line always stays. Lines end at line feeds and compare by
@@ -30,57 +36,72 @@ def delete_repeated_lines(documents: DataFrame, *, min_lines: int = 3) -> DataFr
     the same result. Different texts under one id are ordered by their hash, and rows without an id
     come first. An empty table gives an empty result.
     """
-    if min_lines < 1:
-        raise ValueError(f"min_lines must be at least 1, not {min_lines}")
+    if min(min_lines, min_bytes) < 1:
+        raise ValueError("min_lines and min_bytes must be at least 1")
     with staging_scope() as scope:
-        positions = stage(_fingerprints(stage(_line_hashes(documents)), min_lines))
+        positions = stage(_fingerprints(_line_hashes(documents), min_lines, min_bytes))
         shared = stage(positions.groupBy("fingerprint").count().where("count > 1").drop("count"))
         matches = salted_join(positions, shared, "fingerprint", _PLACE, "semi")
-        runs = scope.keep(stage(_later_runs(stage(_extended(matches, min_lines)))))
+        runs = scope.keep(stage(_later_runs(stage(_extended(matches, min_lines, min_bytes)))))
     return _without(documents, runs)
 
 
 def _line_hashes(documents: DataFrame) -> DataFrame:
-    """Per document, the ``hash`` and ``number`` (from 1) of its ``lines`` that are not blank."""
+    """Per document, the ``hashes``, ``numbers`` (from 1) and ``sizes`` of its non-blank lines."""
     trimmed = r"transform(split(text, '\n'), line -> btrim(line, ' \t\r'))"
-    hashed = "if(line = '', NULL, named_struct('hash', xxhash64(line), 'number', i + 1))"
-    lines = f"array_compact(transform({trimmed}, (line, i) -> {hashed}))"
-    return documents.selectExpr("doc_id", "xxhash64(text) AS version", f"{lines} AS lines")
-
-
-def _fingerprints(hashed: DataFrame, window: int) -> DataFrame:
+    facts = "named_struct('hash', xxhash64(line), 'number', i + 1, 'size', octet_length(line))"
+    lines = f"filter(transform({trimmed}, (line, i) -> {facts}), line -> line.size > 0)"
+    rows = documents.selectExpr("doc_id", "xxhash64(text) AS version", f"{lines} AS lines")
+    # Arrays of numbers take far less room in a shuffle than one of structs. They are staged, or
+    # Spark would extract them from the structs again for every window.
+    arrays = "lines.hash AS hashes", "lines.number AS numbers", "lines.size AS sizes"
+    return stage(rows.selectExpr("doc_id", "version", *arrays))
+
+
+def _windows(min_lines: int, min_bytes: int) -> str:
+    """SQL for the ``start`` (from 1) and ``n`` lines of each window over the lines' ``sizes``."""
+    n_bytes = "aggregate(slice(sizes, start, n), 0L, (total, size) -> total + size)"
+    lengths = f"""filter(
+        sequence(1, least({min_lines}, size(sizes) - start + 1)),
+        n -> n = {min_lines} OR {n_bytes} >= {min_bytes})"""
+    return f"""flatten(transform(
+        sequence(1, size(sizes)),
+        start -> transform({lengths}, n -> named_struct('start', start, 'n', n))))"""
+
+
+def _fingerprints(hashed: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
     """One row per line that is the leftmost minimum of a window, with the lines around it."""
-    hashes, reach = f"slice(lines, start, {window}).hash", window - 1
+    hashes, reach = "slice(hashes, window.start, window.n)", min_lines - 1
     minima = f"""array_distinct(transform(
-        sequence(1, size(lines) - {reach}),
-        start -> start - 1 + int(array_position({hashes}, array_min({hashes})))))"""
+        {_windows(min_lines, min_bytes)},
+        window -> window.start - 1 + int(array_position({hashes}, array_min({hashes})))))"""
+    around = f"greatest(at - {reach}, 1), least(at, {min_lines}) + {reach}"
     positions = f"""transform({minima}, at -> named_struct(
         'at', at,
-        'fingerprint', element_at(lines, at).hash,
-        'around', slice(lines, greatest(at - {reach}, 1), least(at, {window}) + {reach})))"""
-    long_enough = hashed.where(F.size("lines") >= window)
-    selected = long_enough.selectExpr("doc_id", "version", f"{positions} AS positions")
-    rows = selected.selectExpr("doc_id", "version", "inline_outer(positions)")
-    # Two arrays of numbers take far less room in a shuffle than one of structs.
-    return rows.selectExpr("* EXCEPT (around)", "around.hash AS hashes", "around.number AS numbers")
+        'fingerprint', element_at(hashes, at),
+        'hashes', slice(hashes, {around}),
+        'numbers', slice(numbers, {around}),
+        'sizes', slice(sizes, {around})))"""
+    filled = hashed.where("size(hashes) > 0")
+    selected = filled.selectExpr("doc_id", "version", f"{positions} AS positions")
+    return selected.selectExpr("doc_id", "version", "inline_outer(positions)").dropna(subset="at")
 
 
-def _extended(matches: DataFrame, window: int) -> DataFrame:
+def _extended(matches: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
     """Extend each matching position to the left and right, into every window that chose it.
 
     Two positions match that far exactly if their ``extent`` is equal. So they can be grouped by it,
     and the occurrences of a common line are never compared in pairs.
     """
-    extent = f"slice(hashes, start + 1, {window})"
     return (
-        matches.withColumn("start", F.expr(f"explode(sequence(0, size(hashes) - {window}))"))
-        .where(f"array_min({extent}) = fingerprint")
+        matches.selectExpr("*", f"inline_outer({_windows(min_lines, min_bytes)})")
+        .where("array_min(slice(hashes, start, n)) = fingerprint")
         .selectExpr(
             "doc_id",
             "version",
-            "numbers[start] AS at",
-            f"numbers[start + {window - 1}] AS last",
-            f"xxhash64({extent}) AS extent",
+            "element_at(numbers, start) AS at",
+            "element_at(numbers, start + n - 1) AS last",
+            "xxhash64(slice(hashes, start, n)) AS extent",
         )
     )
 
@@ -88,7 +109,8 @@ def _extended(matches: DataFrame, window: int) -> DataFrame:
 def _later_runs(windows: DataFrame) -> DataFrame:
     """Per document, the first and last line of each window that is not the first of its kind.
 
-    Windows that overlap chain up to the whole repeated run, however long it is.
+    Windows that overlap chain up to the whole repeated run, however long it is. The longest window
+    from a line on never ends before one that began earlier, so the gaps between them stay.
     """
     place = F.struct(*_PLACE)
     bounds = windows.groupBy("extent").agg(F.min(place).alias("first"), F.max(place).alias("final"))

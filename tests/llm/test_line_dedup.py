@@ -9,35 +9,45 @@ import pytest
 
 from earshot.llm.line_dedup import _fingerprints, _line_hashes, delete_repeated_lines
 from earshot.llm.queries import deduplicated_lines
-from tests.llm.corpora import ODD_TEXTS, documents, sample_rows, tally
+from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_rows, tally
 
 
-def brute_force(rows, min_lines):
+def brute_force(rows, min_lines, min_bytes=200):
     seen, results = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is not None, row[0])):
         lines = (text or "").split("\n")
         filled = [number for number, line in enumerate(lines) if line.strip(" \t\r")]
         gone = set()
-        for start in range(len(filled) - min_lines + 1):
-            numbers = filled[start : start + min_lines]
-            window = tuple(lines[number].strip(" \t\r") for number in numbers)
-            if window in seen:
-                gone.update(range(numbers[0], numbers[-1] + 1))
-            seen.add(window)
+        for start in range(len(filled)):
+            for stop in range(start + 1, min(start + min_lines, len(filled)) + 1):
+                run = tuple(lines[number].strip(" \t\r") for number in filled[start:stop])
+                is_long = len(run) == min_lines or len("".join(run).encode()) >= min_bytes
+                if is_long and run in seen:
+                    gone.update(range(filled[start], filled[stop - 1] + 1))
+                seen.add(run)
         kept = "\n".join(line for number, line in enumerate(lines) if number not in gone)
         results[doc_id, text] = (doc_id, text and kept, len(gone))
     return Counter(results[row] for row in rows)
 
 
-@pytest.mark.parametrize("min_lines", [1, 3, 5])
-def test_every_later_run_goes_and_nothing_else(cramped, min_lines):
+@pytest.mark.parametrize("min_lines, min_bytes", [(1, 200), (3, 200), (5, 200), (3, 4), (6, 7)])
+def test_every_later_run_goes_and_nothing_else(cramped, min_lines, min_bytes):
     random = Random(min_lines)
-    lines = ["a", "b", "c", "d", " a\r", "", " ", "é"]
+    lines = ["a", "b", "c", "d", " a\r", "", " ", "é", "longer"]
     texts = ["\n".join(random.choices(lines, k=random.randrange(25))) for _ in range(120)]
     rows = list(enumerate([*texts, *ODD_TEXTS, "z\n" * 30]))
     rows += [rows[0], rows[50], (None, texts[7])]
-    result = delete_repeated_lines(documents(cramped, rows), min_lines=min_lines)
-    assert tally(result, "doc_id", "text", "n_lines_removed") == brute_force(rows, min_lines)
+    least = {"min_lines": min_lines, "min_bytes": min_bytes}
+    result = delete_repeated_lines(documents(cramped, rows), **least)
+    assert tally(result, "doc_id", "text", "n_lines_removed") == brute_force(rows, **least)
+
+
+def test_a_repeated_paragraph_goes_alone_and_a_repeated_heading_only_with_it(spark):
+    paragraph = prose(Random(0), 50)
+    first = f"Notes\n{paragraph}\nThe end"
+    rows = [(1, first), (2, f"x\n{paragraph}\ny"), (3, f"Notes\n{paragraph}\nz"), (4, "Notes\nw")]
+    result = delete_repeated_lines(documents(spark, rows))
+    assert set(tally(result, "doc_id", "text")) == {rows[0], (2, "x\ny"), (3, "z"), rows[3]}
 
 
 def test_a_run_is_found_although_its_lines_first_occur_apart(spark):
@@ -52,7 +62,8 @@ def test_a_run_is_found_although_its_lines_first_occur_apart(spark):
 def test_a_very_long_text_is_winnowed_and_cut_to_its_end(spark):
     first = "\n".join(f"line {number}" for number in range(60_000))
     given = documents(spark, [(1, first), (2, f"{first}\nthe end")])
-    assert _fingerprints(_line_hashes(given), 7).count() == pytest.approx(120_000 / 4, rel=0.05)
+    n_fingerprints = _fingerprints(_line_hashes(given), 7, 200).count()
+    assert n_fingerprints == pytest.approx(120_000 / 4, rel=0.05)
     assert set(tally(delete_repeated_lines(given), "text")) == {(first,), ("the end",)}
 
 

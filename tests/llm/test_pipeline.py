@@ -32,7 +32,8 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     labels = [(key, int(key // 100 != 2), int(key >= 300)) for key in texts if key % 10]
     own = prose(random, 120)
     texts |= {400: f"{prose(random, 120)}\n{run}", 401: f"{run}\n{own}"}
-    texts |= {402: texts[400], 500: texts[1], 501: edited(random, texts[2], 1)}
+    texts |= {402: texts[400], 403: texts[3]}
+    texts |= {500: texts[1].replace(" ", "  ", 1), 501: edited(random, texts[2], 1)}
     texts |= {600: f"{prose(random, 60)} {item} {prose(random, 60)}", 700: None, 701: " "}
     rows = [(key, text, None, "web", len(text or "")) for key, text in texts.items()]
     data = write_tables(spark, tmp_path, [*rows, rows[0]], labels, [(1, item)])
@@ -43,7 +44,8 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
         assert kept.dtypes == docs.dtypes
         gone.append({key for (key,) in tally(docs, "doc_id") - tally(kept, "doc_id")})
         docs = kept
-    assert gone == [{*range(200, 250), *range(300, 350), 700, 701}, {402}, {0, 500, 501}, {600}]
+    rejected = {*range(200, 250), *range(300, 350), 700, 701}
+    assert gone == [rejected, {402, 403}, {0, 500, 501}, {600}]
     assert (401, own, len(own), "clash") in tally(docs, "doc_id", "text", "n_chars", "keep")
 
     pieces = corpus_pipeline.run(spark, data)
