@@ -17,12 +17,17 @@ BUNDLE_BYTES = 4 << 20
 _ROW_BYTES = 64
 
 
+def digest_of(column: str) -> str:
+    """SQL for 16 bytes that stand for a text; null counts as empty."""
+    return f"substring(unhex(sha2(nvl({column}, ''), 256)), 1, 16)"
+
+
 def addressed(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` (null as empty), its ``digest``, and ``holder``, a hash of the id."""
     return documents.selectExpr(
         "bigint(doc_id) AS doc_id",
         "xxhash64(doc_id) AS holder",
-        "substring(unhex(sha2(nvl(text, ''), 256)), 1, 16) AS digest",
+        f"{digest_of('text')} AS digest",
         "nvl(text, '') AS text",
     )
 

@@ -14,13 +14,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.arrays import list_sizes, to_lists
 from earshot.llm.census import Census
 from earshot.llm.components import connected_components
-from earshot.llm.copies import BUNDLE_BYTES, DistinctTexts, representatives
+from earshot.llm.copies import BUNDLE_BYTES, DistinctTexts, digest_of, representatives
 from earshot.llm.hashing import shingle_sets
 from earshot.llm.joins import salted_join
 from earshot.llm.set_relations import SkippingIndex, prefix_length
@@ -38,6 +38,7 @@ _HASH_BITS = 59
 _MOST_COUNTED = 2**16 - 1
 # A set weighs its tokens and this much more, which bounds the number of small sets in a tile.
 _SET_WEIGHT = 128
+_BLOCK_TOKENS = 1 << 18
 
 
 def similar_documents(
@@ -46,7 +47,7 @@ def similar_documents(
     n_words: int = 5,
     percent: int = 80,
     bundle_bytes: int = BUNDLE_BYTES,
-    block_tokens: int = 1 << 18,
+    block_tokens: int = _BLOCK_TOKENS,
 ) -> DataFrame:
     """Link the rows of ``doc_id`` and ``text`` whose shingle sets are ``percent`` similar or more.
 
@@ -60,6 +61,36 @@ def similar_documents(
     any other. Rows that share an id are each judged by their own text, and rows without an id are
     left out. An empty table gives an empty result. Other columns are ignored.
     """
+    return _classified(documents, n_words, percent, bundle_bytes, block_tokens).drop("digest")
+
+
+def without_near_duplicates(
+    documents: DataFrame, *, n_words: int = 5, percent: int = 80
+) -> DataFrame:
+    """Keep, with all its columns, the least id of each group that :func:`similar_documents` finds.
+
+    Different texts under one id are judged apart, so each stays unless its links lead to a smaller
+    id. Of rows equal in id and text, the first by the other columns stays. A null or empty text is
+    a group of its own, and rows without an id go. An empty table gives an empty result.
+    """
+    classes = _classified(documents, n_words, percent, BUNDLE_BYTES, _BLOCK_TOKENS)
+    firsts = classes.where("doc_id = component_id").select("doc_id", "digest").distinct()
+    rows = documents.where("doc_id IS NOT NULL").selectExpr(
+        "bigint(doc_id) AS doc_id",
+        f"{digest_of('text')} AS digest",
+        "to_json(struct(* EXCEPT (text))) AS others",
+        "struct(*) AS row",
+    )
+    # Spark keeps one row per key in each task before it shuffles, so repeats cannot crowd the join.
+    rank = F.row_number().over(Window.partitionBy(firsts.columns).orderBy("others"))
+    once = rows.withColumn("rank", rank).where("rank = 1")
+    return once.join(firsts.hint("merge"), firsts.columns).select("row.*")
+
+
+def _classified(
+    documents: DataFrame, n_words: int, percent: int, bundle_bytes: int, block_tokens: int
+) -> DataFrame:
+    """The result of :func:`similar_documents`, with the ``digest`` of each row's text."""
     if n_words < 1 or not 0 < percent <= 100:
         raise ValueError("n_words must be at least 1, and percent from 1 to 100")
     texts = DistinctTexts.of(documents.where("doc_id IS NOT NULL"), bundle_bytes)
@@ -79,6 +110,7 @@ def similar_documents(
 
     return salted_join(texts.members, results, "digest", ["holder"]).selectExpr(
         "doc_id",
+        "digest",
         "n_shingles",
         "if(n_shingles = 0, doc_id, component_id) AS component_id",
         "if(n_shingles = 0, 0, n_links) AS n_links",

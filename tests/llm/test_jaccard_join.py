@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from earshot.jobs import defining_sql
 from earshot.llm.components import connected_components
-from earshot.llm.jaccard_join import similar_documents
+from earshot.llm.jaccard_join import similar_documents, without_near_duplicates
 from earshot.llm.queries import near_duplicate_classes
 from earshot.llm.set_relations import SkippingIndex
 from tests.helpers import assert_same_table
@@ -113,3 +113,14 @@ def test_components_of_a_long_chain_and_a_star(spark):
 def test_the_sample_documents(spark, samples):
     expected = run_sql(defining_sql(near_duplicate_classes), samples / "sf0.01", "documents")
     assert_same_table(near_duplicate_classes(spark, samples / "sf0.01").toArrow(), expected)
+
+
+def test_rows_that_share_an_id_stay_or_go_by_their_own_text(session):
+    random = Random(3)
+    first, own, other = (prose(random, 120) for _ in range(3))
+    staying = [(1, first, "a"), (5, own, "a"), (5, other, "c"), (7, None, "a"), (8, "", "a")]
+    going = [(5, edited(random, first, 1), "a"), (5, own, "b"), (6, own, "a"), (None, "x", "a")]
+    given = frame(session, [*going, *staying, staying[0]], "doc_id int, text string, rank string")
+    kept = without_near_duplicates(given)
+    assert kept.dtypes == given.dtypes
+    assert tally(kept, "doc_id", "text", "rank") == dict.fromkeys(staying, 1)
