@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earshot.llm.co_training import score_quality
 from earshot.llm.decontamination import contaminated_documents
-from earshot.llm.jaccard_join import similar_documents
+from earshot.llm.jaccard_join import without_near_duplicates
 from earshot.llm.line_dedup import delete_repeated_lines
 from earshot.llm.queries import packed, with_char_counts
 from earshot.llm.tables import read_table
@@ -32,12 +32,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of similar ones.
-
-    One row stays of those with the same id, and none without an id.
-    """
-    firsts = similar_documents(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "semi").dropDuplicates(["doc_id"]).select(_columns(docs))
+    """Keep the document with the least id of each group of similar ones."""
+    return without_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
