@@ -39,10 +39,12 @@ def delete_repeated_lines(
     if min(min_lines, min_bytes) < 1:
         raise ValueError("min_lines and min_bytes must be at least 1")
     with staging_scope() as scope:
-        positions = stage(_fingerprints(_line_hashes(documents), min_lines, min_bytes))
+        hashed = _line_hashes(documents)
+        positions = stage(_fingerprints(hashed, min_lines, min_bytes))
         shared = stage(positions.groupBy("fingerprint").count().where("count > 1").drop("count"))
         matches = salted_join(positions, shared, "fingerprint", _PLACE, "semi")
-        runs = scope.keep(stage(_later_runs(stage(_extended(matches, min_lines, min_bytes)))))
+        windows = stage(_extended(_surrounded(matches, hashed, min_lines), min_lines, min_bytes))
+        runs = scope.keep(stage(_later_runs(windows)))
     return _without(documents, runs)
 
 
@@ -70,21 +72,34 @@ def _windows(min_lines: int, min_bytes: int) -> str:
 
 
 def _fingerprints(hashed: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
-    """One row per line that is the leftmost minimum of a window, with the lines around it."""
-    hashes, reach = "slice(hashes, window.start, window.n)", min_lines - 1
+    """One row per line that is the leftmost minimum of a window."""
+    hashes = "slice(hashes, window.start, window.n)"
     minima = f"""array_distinct(transform(
         {_windows(min_lines, min_bytes)},
         window -> window.start - 1 + int(array_position({hashes}, array_min({hashes})))))"""
-    around = f"greatest(at - {reach}, 1), least(at, {min_lines}) + {reach}"
-    positions = f"""transform({minima}, at -> named_struct(
-        'at', at,
+    position = "named_struct('at', at, 'fingerprint', element_at(hashes, at))"
+    filled = hashed.where("size(hashes) > 0")
+    return _row_each(filled, f"transform({minima}, at -> {position})").dropna(subset="at")
+
+
+def _surrounded(matches: DataFrame, hashed: DataFrame, min_lines: int) -> DataFrame:
+    """Each matching position with the lines around it, which stayed out of the join."""
+    matched = matches.groupBy("doc_id", "version").agg(F.collect_set("at"))
+    matched = matched.toDF("matched_id", "matched_version", "matched").hint("merge")
+    joined = hashed.join(matched, F.expr("doc_id <=> matched_id AND version = matched_version"))
+    around = f"greatest(at - {min_lines - 1}, 1), least(at, {min_lines}) + {min_lines - 1}"
+    position = f"""named_struct(
         'fingerprint', element_at(hashes, at),
         'hashes', slice(hashes, {around}),
         'numbers', slice(numbers, {around}),
-        'sizes', slice(sizes, {around})))"""
-    filled = hashed.where("size(hashes) > 0")
-    selected = filled.selectExpr("doc_id", "version", f"{positions} AS positions")
-    return selected.selectExpr("doc_id", "version", "inline_outer(positions)").dropna(subset="at")
+        'sizes', slice(sizes, {around}))"""
+    return _row_each(joined, f"transform(matched, at -> {position})")
+
+
+def _row_each(documents: DataFrame, positions: str) -> DataFrame:
+    """A row for each of a document's ``positions``, which are computed once."""
+    selected = documents.selectExpr("doc_id", "version", f"{positions} AS positions")
+    return selected.selectExpr("doc_id", "version", "inline_outer(positions)")
 
 
 def _extended(matches: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
@@ -113,8 +128,8 @@ def _later_runs(windows: DataFrame) -> DataFrame:
     from a line on never ends before one that began earlier, so the gaps between them stay.
     """
     place = F.struct(*_PLACE)
-    bounds = windows.groupBy("extent").agg(F.min(place).alias("first"), F.max(place).alias("final"))
-    firsts = stage(bounds.where("first != final").drop("final"))
+    kinds = windows.groupBy("extent").agg(F.min(place).alias("first"), F.expr("count(*) AS n"))
+    firsts = stage(kinds.where("n > 1").drop("n"))
     later = salted_join(windows, firsts, "extent", _PLACE).where(place != F.col("first"))
     runs = F.expr("sort_array(collect_set(struct(at, last))) AS runs")
     return later.groupBy("doc_id", "version").agg(runs)
