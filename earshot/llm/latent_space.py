@@ -14,12 +14,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from earshot.llm.passages import BATCH_BYTES, BATCH_PASSAGES, N_TERMS, Passages, Sparse
 from earshot.llm.texts import by_bytes, flat_bytes, to_binary
 
 _OVERSAMPLING = 8
 _CELLS_PER_ROW = 1 << 14
+_TASKS_PER_SUM = 1 << 10
 _SUMS = "part int, cells binary"
 
 
@@ -94,7 +96,10 @@ def randomised_svd(
 def _sum_over_passages(
     texts: DataFrame, add: Callable[[np.ndarray, Sparse], None], shape: tuple[int, ...], kind: type
 ) -> np.ndarray:
-    """Let every task ``add`` its term counts to an array of its own, and sum these part by part."""
+    """Let every task ``add`` its term counts to an array of its own, and sum these part by part.
+
+    The sum has two levels, so that no task reads a part from every task that scanned the corpus.
+    """
     n_cells = int(np.prod(shape))
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,6 +119,8 @@ def _sum_over_passages(
         cells = to_binary(total, [0, len(total)])
         yield pa.record_batch({"part": batch["part"][:1], "cells": cells})
 
-    parts = texts.select("text").mapInArrow(of_task, _SUMS).groupBy("part")
+    of_tasks = texts.select("text").mapInArrow(of_task, _SUMS)
+    teams = of_tasks.withColumn("team", F.expr(f"spark_partition_id() div {_TASKS_PER_SUM}"))
+    parts = teams.groupBy("part", "team").applyInArrow(of_part, _SUMS).groupBy("part")
     summed = flat_bytes(parts.applyInArrow(of_part, _SUMS).toArrow().sort_by("part")["cells"])[0]
     return summed.view(kind).reshape(shape) if len(summed) else np.zeros(shape, kind)
