@@ -24,7 +24,7 @@ END_ID = 1
 
 
 def deduplicated_lines(spark: SparkSession, data: Data) -> DataFrame:
-    """The documents without the runs of three or more lines that occurred earlier."""
+    """The documents without the runs of three lines, or of 200 bytes, that occurred earlier."""
     return with_char_counts(delete_repeated_lines(read_table(spark, data, "documents")))
 
 
