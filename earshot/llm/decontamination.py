@@ -2,7 +2,8 @@
 
 1. Documents and items are cut into overlapping passages, and mapped into a latent semantic space.
 2. Every passage of the corpus is compared with those of the items by cosine there. Hits that also
-   have enough words in common are candidates, and only an excerpt around each is kept.
+   have enough words in common are candidates. So is every word-for-word copy or quote, which is
+   looked up exactly, whatever its cosines. Only an excerpt around each candidate is kept.
 3. An excerpt is checked by its longest common subsequence with the item, and for the item's answer.
 """
 
@@ -26,6 +27,7 @@ from earshot.llm.passages import (
     Sparse,
     terms_of,
 )
+from earshot.llm.quotes import Quotes
 from earshot.llm.texts import by_bytes, offsets_of, ranges, text_of, to_binary
 from earshot.operators.frames import literal_rows, union_all
 from earshot.operators.numbering import number_rows
@@ -41,8 +43,8 @@ _COSINES_AT_ONCE = 1 << 19
 class Thresholds:
     """What a match must reach.
 
-    The cosines are those of two passages, in the latent space and of their TF-IDF vectors; the
-    second is relative to what passages of their lengths can reach. An overlap is the share of an
+    The cosines are those of two passages, in the latent space and of their TF-IDF vectors;
+    both are relative to what passages of their lengths can reach. An overlap is the share of an
     item's words that a stretch of text half as long again has in the same order. ``overlap`` is
     enough alone, and ``overlap_with_answer`` if the answer is there too. For an item without an
     answer, its telling words stand in: a stretch must have ``key_word_share`` of their IDF. Fewer
@@ -128,16 +130,18 @@ class _Search:
     thresholds: Thresholds
 
     def candidates(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The words around each place where an item would lie, to judge by a similar passage."""
+        """The words around each place where an item would lie, by a similar passage or a quote."""
         queries = self.terms.vectors(self.items.term_counts())
         latent_queries = self._directions(queries)
+        quotes = Quotes.of(self.items, self.thresholds.n_words, self.thresholds.quoted_words)
         for batch in by_bytes(batches, BATCH_BYTES):
             passages = Passages.of(batch["text"])
             own, theirs = self._similar(passages, queries, latent_queries)
             text, item = passages.texts[own], self.items.texts[theirs]
             in_text = passages.starts[own] - passages.word_offsets[text]
             in_item = self.items.starts[theirs] - self.items.word_offsets[item]
-            places = np.stack([text, item, (in_text - in_item) // PASSAGE_WORDS])
+            places = np.hstack([np.stack([text, item, in_text - in_item]), quotes.find(passages)])
+            places[2] //= PASSAGE_WORDS
             text, item, step = np.unique(places, axis=1)
 
             n_words = np.diff(self.items.word_offsets)[item]
@@ -176,15 +180,18 @@ class _Search:
 
     def _similar(self, passages: Passages, queries: Sparse, latent: np.ndarray) -> np.ndarray:
         """Pairs of a passage and an item's passage that reach both cosines."""
-        pairs = [np.empty((2, 0), np.int64)]
+        pairs, least = [np.empty((2, 0), np.int64)], self.thresholds
+        # The words around a short item lower its cosines, and most of all in a full passage.
+        lowest = np.float32(least.latent_cosine * np.sqrt(self.items.lengths / PASSAGE_WORDS))
         step = min(_COSINES_AT_ONCE // queries.n_rows + 1, BATCH_PASSAGES)
         for first in range(0, len(passages.starts), step):
             vectors = self.terms.vectors(passages.term_counts(slice(first, first + step)))
-            near = self._directions(vectors) @ latent.T >= self.thresholds.latent_cosine
-            own, theirs = np.divmod(np.flatnonzero(near), queries.n_rows)
+            latent_cosines = self._directions(vectors) @ latent.T
+            own, theirs = np.divmod(np.flatnonzero(latent_cosines >= lowest), queries.n_rows)
             covered = np.minimum(self.items.lengths[theirs] / passages.lengths[first + own], 1)
+            near = latent_cosines[own, theirs] / np.sqrt(covered) >= least.latent_cosine
             cosines = vectors.row_products(own, queries, theirs) / np.sqrt(covered)
-            pairs.append(np.stack([first + own, theirs])[:, cosines >= self.thresholds.term_cosine])
+            pairs.append(np.stack([first + own, theirs])[:, near & (cosines >= least.term_cosine)])
         return np.hstack(pairs)
 
     def _check(self, item: int, excerpt: np.ndarray) -> tuple[int, bool, bool]:

@@ -11,7 +11,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from earshot.llm.decontamination import contaminated_documents, longest_common_subsequence
+from earshot.llm.decontamination import (
+    Thresholds,
+    contaminated_documents,
+    longest_common_subsequence,
+)
 from earshot.llm.latent_space import TermSpace, inverse_frequencies, randomised_svd
 from earshot.llm.passages import Passages
 from earshot.llm.queries import benchmark_leaks
@@ -77,6 +81,35 @@ def test_copies_and_paraphrases_are_found_and_clean_texts_are_not(spark, n_items
     assert len(found) >= 0.97 * len(planted)
 
 
+def test_short_items_are_found_in_a_full_block(spark):
+    # Items and documents are made up for the test. The items fill one block of the usual size.
+    random = Random(5)
+    items = [prose(random, random.randint(6, 20)) for _ in range(4900)]
+    planted = items[:400] + [edited(random, item, 1) for item in items[400:800]]
+    texts = [f"{prose(random, random.randrange(50))} {it} {prose(random, 40)}" for it in planted]
+    found = set(leaks(spark, enumerate(texts), enumerate(items)))
+
+    def folded(values):
+        return [(key, f" {value.replace('.', '')} ") for key, value in enumerate(values)]
+
+    texts, items = folded(texts), folded(items)
+    copies = {(key, number) for key, text in texts for number, item in items if item in text}
+    assert len(copies) == 400
+    assert copies <= found <= {(key, key) for key in range(800)}
+    assert len(found - copies) >= 0.97 * 400
+
+
+def test_copies_and_quotes_need_no_cosine(spark):
+    # Made-up items. Documents 4 and 5 hold one only if they are read as a single text.
+    random = Random(6)
+    short, long = prose(random, 5), prose(random, 80).split()
+    items = [(1, short), (2, " ".join(long)), (3, short.upper()), (4, f"{short} and so on and on")]
+    rows = [(1, f"{prose(random, 70)} {short}"), (2, " ".join(long[33:53]))]
+    rows += [(3, " ".join(long[33:52])), (4, " ".join(long[:10])), (5, " ".join(long[10:20]))]
+    out_of_reach = Thresholds(latent_cosine=9, term_cosine=9)
+    assert leaks(spark, rows, items, thresholds=out_of_reach) == [(1, 1), (1, 3), (2, 2)]
+
+
 def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
     random = Random(3)
     question = prose(random, 30)
