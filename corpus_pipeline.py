@@ -12,7 +12,7 @@ from earshot.llm.co_training import score_quality
 from earshot.llm.decontamination import contaminated_documents
 from earshot.llm.jaccard_join import without_near_duplicates
 from earshot.llm.line_dedup import delete_repeated_lines
-from earshot.llm.queries import packed, with_char_counts
+from earshot.llm.queries import BOILERPLATE_DOCUMENTS, packed, with_char_counts
 from earshot.llm.tables import read_table
 from earshot.sources.staging import discard, stage, staging_scope
 
@@ -25,9 +25,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that occurred earlier, and the documents that consist of them."""
+    """Delete repeated runs of lines and boilerplate, and the documents that consist of them."""
     rows = docs.selectExpr("doc_id", "text", "struct(* EXCEPT (text)) AS others")
-    kept = delete_repeated_lines(rows).where(r"n_lines_removed = 0 OR text RLIKE '\\S'")
+    cut = delete_repeated_lines(rows, min_documents=BOILERPLATE_DOCUMENTS)
+    kept = cut.where(r"n_lines_removed = 0 OR text RLIKE '\\S'")
     return with_char_counts(kept.select("others.*", "text").select(_columns(docs)))
 
 

@@ -3,7 +3,8 @@
 A window is ``min_lines`` consecutive lines, or fewer if they hold ``min_bytes``. The least of its
 line hashes is taken as a fingerprint. Equal windows choose the same line, so every repeated run
 shares a fingerprint with its first occurrence, although only about two in ``min_lines + 1`` short
-lines are fingerprints. Only built-in Spark functions are used.
+lines are fingerprints. Lines that many documents share are found apart from that, by counting all
+lines. Only built-in Spark functions are used.
 """
 
 from __future__ import annotations
@@ -18,12 +19,17 @@ _PLACE = ("doc_id", "version", "at")
 
 
 def delete_repeated_lines(
-    documents: DataFrame, *, min_lines: int = 3, min_bytes: int = 200
+    documents: DataFrame,
+    *,
+    min_lines: int = 3,
+    min_bytes: int = 200,
+    min_documents: int | None = None,
 ) -> DataFrame:
     """Delete from each ``text`` every long run of lines that occurred earlier.
 
     A run is long if it has ``min_lines`` lines, or ``min_bytes`` in its lines. So a repeated
-    paragraph goes even on its own, and a common heading or short phrase stays.
+    paragraph goes even on its own. If ``min_documents`` is given, a line that so many documents
+    share is boilerplate, and its later copies go too, however short it is.
 
     Earlier means at a smaller ``doc_id``, or further up in the same text. Runs are judged on the
     input, and the first occurrence of any line always stays. Lines end at line feeds and compare by
@@ -38,13 +44,17 @@ def delete_repeated_lines(
     """
     if min(min_lines, min_bytes) < 1:
         raise ValueError("min_lines and min_bytes must be at least 1")
+    if min_documents is not None and min_documents < 1:
+        raise ValueError("min_documents must be at least 1")
     with staging_scope() as scope:
         hashed = _line_hashes(documents)
         positions = stage(_fingerprints(hashed, min_lines, min_bytes))
         shared = stage(positions.groupBy("fingerprint").count().where("count > 1").drop("count"))
         matches = salted_join(positions, shared, "fingerprint", _PLACE, "semi")
-        windows = stage(_extended(_surrounded(matches, hashed, min_lines), min_lines, min_bytes))
-        runs = scope.keep(stage(_later_runs(windows)))
+        windows = _extended(_surrounded(matches, hashed, min_lines), min_lines, min_bytes)
+        if min_documents is not None:
+            windows = windows.unionByName(_common_lines(hashed, min_documents))
+        runs = scope.keep(stage(_later_runs(stage(windows))))
     return _without(documents, runs)
 
 
@@ -121,11 +131,20 @@ def _extended(matches: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
     )
 
 
+def _common_lines(hashed: DataFrame, min_documents: int) -> DataFrame:
+    """Every occurrence of a line that ``min_documents`` share, as a window of its own."""
+    once = hashed.select("doc_id", "version", "hashes").distinct()
+    counts = once.selectExpr("explode(array_distinct(hashes)) AS extent").groupBy("extent").count()
+    common = stage(counts.where(f"count >= {min_documents}").drop("count"))
+    window = "named_struct('at', at, 'last', at, 'extent', extent)"
+    lines = _row_each(hashed, f"zip_with(numbers, hashes, (at, extent) -> {window})")
+    return salted_join(lines, common, "extent", _PLACE, "semi")
+
+
 def _later_runs(windows: DataFrame) -> DataFrame:
     """Per document, the first and last line of each window that is not the first of its kind.
 
-    Windows that overlap chain up to the whole repeated run, however long it is. The longest window
-    from a line on never ends before one that began earlier, so the gaps between them stay.
+    Windows that overlap chain up to the whole repeated run, however long it is.
     """
     place = F.struct(*_PLACE)
     kinds = windows.groupBy("extent").agg(F.min(place).alias("first"), F.expr("count(*) AS n"))
@@ -143,10 +162,10 @@ def _without(documents: DataFrame, runs: DataFrame) -> DataFrame:
     split = rows.join(runs.hint("merge"), same, "left").selectExpr(
         "row", "runs", r"if(runs IS NULL, NULL, split(row.text, '\n')) AS lines"
     )
-    between_runs = """flatten(zip_with(
-        array_prepend(runs.last, 0),
-        array_append(runs.at, size(lines) + 1),
-        (after, before) -> slice(lines, after + 1, greatest(before - after - 1, 0))))"""
+    # A common line may lie inside a longer run, so the gaps between runs do not tell what stays.
+    gone = "flatten(transform(runs, run -> sequence(run.at, run.last)))"
+    between_runs = f"""transform(
+        array_except(sequence(1, array_size(lines)), {gone}), at -> element_at(lines, at))"""
     cut = split.selectExpr("row", "array_size(lines) AS n_lines", f"{between_runs} AS kept")
     text = F.expr(r"coalesce(array_join(kept, '\n'), row.text)")
     removed = F.expr("bigint(coalesce(n_lines - array_size(kept), 0)) AS n_lines_removed")

@@ -19,13 +19,15 @@ from earshot.llm.token_counts import count_tokens
 from earshot.sources.staging import scratch_folder
 from earshot.sources.tables import Data
 
+BOILERPLATE_DOCUMENTS = 20
 CONTEXT_TOKENS = 2048
 END_ID = 1
 
 
 def deduplicated_lines(spark: SparkSession, data: Data) -> DataFrame:
-    """The documents without the runs of three lines, or of 200 bytes, that occurred earlier."""
-    return with_char_counts(delete_repeated_lines(read_table(spark, data, "documents")))
+    """The documents without repeats of three lines, of 200 bytes, or of a line that 20 share."""
+    documents = read_table(spark, data, "documents")
+    return with_char_counts(delete_repeated_lines(documents, min_documents=BOILERPLATE_DOCUMENTS))
 
 
 def benchmark_leaks(spark: SparkSession, data: Data) -> DataFrame:

@@ -7,13 +7,16 @@ from random import Random
 
 import pytest
 
+from corpus_pipeline import drop_repeated_lines
 from earshot.llm.line_dedup import _fingerprints, _line_hashes, delete_repeated_lines
 from earshot.llm.queries import deduplicated_lines
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_rows, tally
 
 
-def brute_force(rows, min_lines, min_bytes=200):
-    seen, results = set(), {}
+def brute_force(rows, min_lines, min_bytes=200, min_documents=float("inf")):
+    seen, results, holders = set(), {}, Counter()
+    for _, text in set(rows):
+        holders.update({(line.strip(" \t\r"),) for line in (text or "").split("\n")})
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is not None, row[0])):
         lines = (text or "").split("\n")
         filled = [number for number, line in enumerate(lines) if line.strip(" \t\r")]
@@ -22,7 +25,7 @@ def brute_force(rows, min_lines, min_bytes=200):
             for stop in range(start + 1, min(start + min_lines, len(filled)) + 1):
                 run = tuple(lines[number].strip(" \t\r") for number in filled[start:stop])
                 is_long = len(run) == min_lines or len("".join(run).encode()) >= min_bytes
-                if is_long and run in seen:
+                if (is_long or holders[run] >= min_documents) and run in seen:
                     gone.update(range(filled[start], filled[stop - 1] + 1))
                 seen.add(run)
         kept = "\n".join(line for number, line in enumerate(lines) if number not in gone)
@@ -42,6 +45,25 @@ def test_every_later_run_goes_and_nothing_else(cramped, min_lines, min_bytes):
     assert tally(result, "doc_id", "text", "n_lines_removed") == brute_force(rows, **least)
 
 
+def test_common_lines_go_alone_and_inside_longer_runs(cramped):
+    random = Random(7)
+    lines = ["a", " a\r", "b", "", *map(str, range(40))]
+    texts = ["\n".join(random.choices(lines, k=random.randrange(12))) for _ in range(80)]
+    rows = list(enumerate([*texts, *ODD_TEXTS, "p\na\nq\nr", "p\na\nq\ns"]))
+    rows += [*[(200, "z\nown\nz")] * 12, (None, texts[7])]
+    result = delete_repeated_lines(documents(cramped, rows), min_documents=10)
+    expected = brute_force(rows, 3, min_documents=10)
+    assert tally(result, "doc_id", "text", "n_lines_removed") == expected
+
+
+def test_the_pipeline_keeps_only_the_first_copy_of_a_footer(spark):
+    # Made up for the test: a footer in 20 documents, and a heading in 19.
+    bodies = ["body 0", *(f"Notes\nbody {key}" for key in range(1, 20))]
+    rows = [(key, f"{body}\nAll rights reserved.") for key, body in enumerate(bodies)]
+    result = drop_repeated_lines(spark, documents(spark, rows), "")
+    assert set(tally(result, "doc_id", "text")) == {rows[0], *enumerate(bodies[1:], 1)}
+
+
 def test_a_repeated_paragraph_goes_alone_and_a_repeated_heading_only_with_it(spark):
     paragraph = prose(Random(0), 50)
     first = f"Notes\n{paragraph}\nThe end"
@@ -74,5 +96,6 @@ def test_an_empty_table(spark):
 def test_the_sample_documents(spark, samples):
     result = deduplicated_lines(spark, samples / "sf0.01")
     rows = sample_rows(samples / "sf0.01", "documents", "doc_id", "text")
-    assert tally(result, "doc_id", "text", "n_lines_removed") == brute_force(rows, 3)
+    expected = brute_force(rows, 3, min_documents=20)
+    assert tally(result, "doc_id", "text", "n_lines_removed") == expected
     assert result.where("n_chars != length(text)").isEmpty()
