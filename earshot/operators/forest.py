@@ -4,7 +4,8 @@ All trees share a trunk, which cuts the corpus into shards of similar vectors th
 Above it they differ, and each divides every shard into small leaves. One rule decides at both
 levels: a shard or leaf is opened as long as its likely best score is above the query's k-th so far.
 So easy queries open little, and hard ones as much as they need. More trees offer a query a better
-cut of each shard and widen the margin of that rule, so they find more and take longer.
+cut of each shard. Most of the recall depends on the margin of that rule, which unless given widens
+with the number of trees.
 
 Queries, corpus and answers are shaped as in :mod:`earshot.operators.exact_search`.
 """
@@ -102,10 +103,13 @@ class Forest:
             raise ValueError(f"cannot take {n_trees} of {self.n_trees} trees")
         return replace(self, leaves=self.leaves.where(f"tree < {n_trees}"), n_trees=n_trees)
 
-    def search(self, queries: DataFrame, k: int, n_queries: int | None = None) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int, n_queries: int | None = None, margin: float | None = None
+    ) -> DataFrame:
         """Exactly ``k`` distinct neighbors per query (all if fewer), in their true order.
 
-        An upper bound ``n_queries`` saves counting them.
+        An upper bound ``n_queries`` saves counting them. A wider ``margin`` finds more and takes
+        longer; the default is :func:`leaf_spreads` of the number of trees.
         """
         if not self.n_vectors:
             return answers(empty_lists(first_visits(queries), self.vectors))
@@ -113,7 +117,8 @@ class Forest:
         rows = self.vectors.withColumns(dict.fromkeys(_LEAF_LISTS, F.array()))
         leaves = self.leaves.withColumn("vector", F.array())
         both = rows.unionByName(leaves, allowMissingColumns=True)
-        shards, spreads = both.withColumnRenamed("shard", "block"), leaf_spreads(self.n_trees)
+        shards = both.withColumnRenamed("shard", "block")
+        spreads = leaf_spreads(self.n_trees) if margin is None else margin
 
         def visit(visits: DataFrame, counts: dict[int, int]) -> DataFrame:
             return search_tiles(visits, shards, counts, k, partial(_open_shard, k, spreads))

@@ -14,7 +14,7 @@ from time import perf_counter
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.operators.exact_search import ExactIndex
-from earshot.operators.forest import Forest, with_bars, with_recall
+from earshot.operators.forest import Forest, leaf_spreads, with_bars, with_recall
 from earshot.operators.frames import literal_rows
 from earshot.operators.numbering import Numbered, number_rows
 from earshot.session import together
@@ -32,6 +32,7 @@ from earshot.sources.staging import scratch_folder, stage, staging_scope
 from earshot.sources.tables import Data
 from earshot.sources.vector_files import read_vectors
 
+_USUAL_MARGIN = leaf_spreads(TREES)
 _TUNED_ANSWERS = (
     "query_line bigint, neighbors array<bigint>, "
     "n_trees int, exact_seconds double, forest_seconds double"
@@ -76,16 +77,20 @@ def search_benchmark_trees(
     *,
     tree_counts: Sequence[int] = BENCHMARK_TREE_COUNTS,
     query_count: int = BENCHMARK_QUERIES,
+    margin: float = _USUAL_MARGIN,
     k: int = LIST_LENGTH,
     dims: int = IMPLICIT.rank,
     seed: int = SEED,
 ) -> DataFrame:
-    """Measure how the recall and time of forest search change with the number of trees."""
+    """Measure how the recall and time of forest search change with the number of trees.
+
+    Every forest is searched with the same ``margin``, so that the rows differ by their trees alone.
+    """
     bench = _Bench.prepare(spark, data, max(tree_counts), k, dims, seed)
     n_queries, n_corpus = min(query_count, bench.queries.size), bench.forest.n_vectors
     if n_queries and n_corpus:
         bars, _ = bench.search_exactly(n_queries)
-        measures = [bench.search_forest(n_queries, n_trees, bars) for n_trees in tree_counts]
+        measures = [bench.search_forest(n_queries, count, bars, margin) for count in tree_counts]
     else:
         measures = [(None, None)] * len(tree_counts)
     rows = [(n_trees, n_queries, n_corpus, *own) for n_trees, own in zip(tree_counts, measures)]
@@ -169,12 +174,14 @@ class _Bench:
         bars = stage(with_bars(self.exact.search(queries, self.k, n_queries)))
         return bars, (perf_counter() - started) / n_queries
 
-    def search_forest(self, n_queries: int, n_trees: int, bars: DataFrame) -> tuple[float, float]:
+    def search_forest(
+        self, n_queries: int, n_trees: int, bars: DataFrame, margin: float | None = None
+    ) -> tuple[float, float]:
         """The mean recall of ``n_trees`` trees on those queries, and the seconds per query."""
         forest = self.forest.first_trees(n_trees)
         with staging_scope():
             started = perf_counter()
-            found = with_recall(forest.search(bars, self.k, n_queries))
+            found = with_recall(forest.search(bars, self.k, n_queries, margin))
             recalls = stage(found.drop("neighbors", "scores", "bar"))
             seconds = (perf_counter() - started) / n_queries
             return recalls.selectExpr("avg(recall)").first()[0], seconds

@@ -286,6 +286,17 @@ def test_the_benchmark_by_trees_shows_rising_recall(spark, samples):
     assert min(few.forest_seconds, many.forest_seconds) > 0
 
 
+def test_the_benchmark_by_trees_holds_the_margin_fixed(spark, samples):
+    def recalls(**margin):
+        options = {"tree_counts": (1, 10), "query_count": 100, **margin}
+        rows = search_benchmarks.search_benchmark_trees(spark, samples / "sf0.1", **options)
+        return [row.mean_recall for row in rows.collect()]
+
+    usual = recalls()
+    assert usual[0] == pytest.approx(usual[1], abs=0.03)
+    assert max(recalls(margin=0.5)) < min(usual)
+
+
 @pytest.mark.parametrize(("target", "tried"), [(0.9, [1, 10]), (1.01, [1, 10, 12])])
 def test_tuning_stores_the_smallest_forest_that_is_good_enough(
     spark, samples, tmp_path, output, target, tried
