@@ -5,7 +5,8 @@ from __future__ import annotations
 import csv
 import json
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from contextlib import suppress
 from math import isclose, isnan, sqrt
 from pathlib import Path
 from statistics import fmean
@@ -45,6 +46,21 @@ def plan_of(frame: DataFrame) -> str:
     return explain(frame._jdf.queryExecution(), "formatted")
 
 
+def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The size of the shuffle files that ``work`` leaves in a local session."""
+    disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+
+    def files() -> set[Path]:
+        return {file for disk in disks for file in Path(str(disk)).glob("*/shuffle_*.data")}
+
+    before, total = files(), 0
+    work()
+    for file in files() - before:
+        with suppress(FileNotFoundError):
+            total += file.stat().st_size
+    return total
+
+
 def lose_executors(spark):
     """Make Spark forget all shuffle output and cached blocks."""
     context = spark.sparkContext._jsc
