@@ -122,3 +122,18 @@ def test_leaves_with_a_wide_enough_margin_give_the_exact_scores(random, size, k)
     found, scores = leaves.search(queries, np.full(7, -np.inf), k, spreads=99)
     assert scores.tolist() == best_matches(queries, block, k)[1].tolist()
     assert all(len(set(rows)) == min(k, size) for rows in found)
+
+
+@pytest.mark.parametrize("nonnegative", [False, True])
+@pytest.mark.parametrize("rank", [1, 10, 30])
+def test_many_problems_are_solved_exactly_but_not_one_by_one(rank, nonnegative, monkeypatch):
+    random, singly, solve = np.random.default_rng(rank), [], np.linalg.solve
+    others, targets = random.random((500, 15, rank)), random.normal(1, size=(500, 15))
+    problems = error_matrices(others, np.ones((500, 15)), targets, np.zeros(500))
+    monkeypatch.setattr(np.linalg, "solve", lambda a, b: singly.append(len(a)) or solve(a, b))
+    x = minimise(problems, np.zeros((rank, rank)), np.full(500, 0.1), nonnegative).vectors
+
+    slopes = np.einsum("nij,nj->ni", problems[:, :-1, :-1], x) + 0.1 * x - problems[:, -1, :-1]
+    assert np.abs(slopes[x != 0]).max() < 1e-9 and slopes.min() > -1e-9
+    assert x.min() >= 0 or not nonnegative
+    assert sum(singly) < 250
