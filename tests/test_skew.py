@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from earshot.operators import skew
-from earshot.operators.skew import HotKeys, distinct_sets, lookup, narrowed
+from earshot.operators.skew import HotKeys, distinct_sets, lookup, lookup_popular, narrowed
 from earshot.plans import served, stored_models
-from tests.helpers import plan_of
+from tests.helpers import plan_of, shuffled_bytes
 
 
 def skewed(spark):
@@ -102,3 +102,17 @@ def test_a_small_table_is_broadcast_without_salt(spark):
 def test_joins_that_salting_would_falsify_are_refused(spark):
     with pytest.raises(ValueError, match="full"):
         lookup(skewed(spark), table(spark), "key", "full")
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_lookup_with_popular_keys_is_a_plain_join(cramped, how):
+    rows, values = skewed(cramped), table(cramped)
+    found = lookup_popular(rows, values, "key", how)
+    assert Counter(found.collect()) == Counter(rows.join(values, "key", how).collect())
+
+
+def test_rows_with_popular_keys_are_not_shuffled(cramped):
+    key = "if(id % 100 = 0, id, id % 20) AS key"
+    rows = cramped.range(0, 50_000, 1, 2).selectExpr(key, "xxhash64(id) AS payload")
+    found = lookup_popular(rows, table(cramped), "key", "left")
+    assert shuffled_bytes(cramped, found.toArrow) < 50_000
