@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from earshot.functions.measures import hit_positions
 from earshot.operators.exact_search import exact_search
@@ -11,16 +10,14 @@ from earshot.operators.models import stored_vectors
 from earshot.operators.numbering import number_rows
 from earshot.operators.plays import PAIR, distinct_ids, usable
 from earshot.operators.ranking import mean_measures, true_tracks, with_measures
-from earshot.operators.skew import distinct_sets, lookup
+from earshot.operators.skew import distinct_sets, lookup_popular
 from earshot.operators.tiles import without_self
-from earshot.session import ceil_div, task_slots
+from earshot.operators.votes import labelled_lists, most_voted
 from earshot.settings import IMPLICIT, LIST_LENGTH
 from earshot.sources.outputs import Output, OutputDir
 from earshot.sources.staging import stage
 from earshot.sources.tables import Data, read_tables
 
-_HISTORIES_PER_TASK = 1 << 16
-
 
 def recommend_from_neighbors(
     spark: SparkSession,
@@ -41,36 +38,20 @@ def recommend_from_neighbors(
     (train, test), users = map(usable, splits), stored_vectors(factors, "user", "features", dims)
     # Numbers in the order of the ids break ties as these do, and are far cheaper to count.
     tracks = number_rows(distinct_ids(train, "track"), ["track_id"], "track").rows
-    judged = stage(true_tracks(test, tracks).join(users, "id"))
-    closest = exact_search(judged.select("id", "vector"), users, n_neighbors + 1)
-    links = without_self(closest, n_neighbors).selectExpr("id", "explode(neighbors) AS user_id")
-
-    numbered = lookup(train.select(*PAIR), tracks, "track_id", like=train).drop("track_id")
-    histories = distinct_sets(numbered, "track", "tracks", like=train)
-    winners = lookup(stage(_most_voted(stage(links), histories, k)), tracks, "track")
-    in_order = F.expr("sort_array(collect_list(struct(pos, track_id, votes))) AS entries")
-    lists = judged.join(winners.groupBy("id").agg(in_order).hint("merge"), "id", "left").selectExpr(
-        "id AS user_id",
-        "coalesce(entries.track_id, array()) AS recommended",
-        "coalesce(entries.votes, array()) AS votes",
-        "true_tracks",
-        "size(true_tracks) AS n_true",
+    users = number_rows(users.toDF("user_id", "vector"), ["user_id"], "id").rows
+    truth = true_tracks(test, tracks).withColumnRenamed("id", "user_id")
+    closest = exact_search(stage(truth.join(users, "user_id")), users, n_neighbors + 1)
+    closest = without_self(closest, n_neighbors).select("user_id", "true_tracks", "neighbors")
+
+    numbered = lookup_popular(train.select(*PAIR), tracks, "track_id", like=train).drop("track_id")
+    histories = distinct_sets(numbered, "track", "tracks", like=train).hint("merge")
+    histories = histories.join(users, "user_id").select("id", "tracks")
+    winners = most_voted(closest, histories, n_neighbors, k)
+    lists = labelled_lists(winners, "tracks", k, tracks.select("track", "track_id")).selectExpr(
+        "user_id", "tracks AS recommended", "votes", "true_tracks", "size(true_tracks) AS n_true"
     )
     hits = lists.withColumn("hit_positions", hit_positions("recommended", "true_tracks"))
     measured = with_measures(hits, k).drop("true_tracks", "n_true", "hit_positions")
     written = output.table("neighbor_lists", measured)
     output.report(**mean_measures(written, k).first().asDict())
     return written.drop(f"precision_at_{k}")
-
-
-def _most_voted(links: DataFrame, histories: DataFrame, k: int) -> DataFrame:
-    """Per ``id``, the ``k`` tracks in most histories of its linked users, with ``votes``.
-
-    Histories travel as lists. They are unnested only where a user's votes are counted and cut.
-    """
-    n_tasks = max(task_slots(links.sparkSession), ceil_div(links.count(), _HISTORIES_PER_TASK))
-    gathered = lookup(links, histories, "user_id", long_lists=True).select("id", "tracks")
-    ballots = gathered.repartition(n_tasks, "id").selectExpr("id", "explode(tracks) AS track")
-    counted = ballots.groupBy("id", "track").agg(F.expr("int(count(*)) AS votes"))
-    pos = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("votes"), "track"))
-    return counted.withColumn("pos", pos).where(F.col("pos") <= k)
