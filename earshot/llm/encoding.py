@@ -104,7 +104,8 @@ class Encoder:
 
     def _slots(self, pieces: pa.StringArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Per batch: where the memo has its distinct pieces for now, and which each piece is."""
-        for batch in _even_batches(pieces, BATCH_BYTES):
+        # Every batch costs a pass over the memo, so one that is a little too large stays whole.
+        for batch in _even_batches(pieces, BATCH_BYTES + BATCH_BYTES // 8):
             coded = batch.dictionary_encode()
             # The memo is looked up in the batch, whose hash table is the smaller one to build.
             wanted_as = pc.index_in(self._known, coded.dictionary)

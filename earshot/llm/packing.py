@@ -7,7 +7,6 @@ A sequence costs its padding, and a cut that truncates a document costs a penalt
 from __future__ import annotations
 
 import os
-from collections import deque
 from collections.abc import Sequence
 from math import inf
 
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.llm.encoding import LINE_FEED, Encoder, shared_encoder
-from earshot.llm.texts import Texts, flat_bytes, ranges, text_of, to_binary
+from earshot.llm.texts import Texts, flat_bytes, ranges, run_offsets, text_of, to_binary
 from earshot.operators.numbering import number_rows
 from earshot.session import ceil_div
 from earshot.sources.staging import stage, staging_scope
@@ -69,16 +68,16 @@ def pack_documents(
     def pack(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
         block = block.sort_by("before")
         ids, doc_offsets, sentence_ends = _token_stream(get_encoder(), block["text"], end_id)
-        natural = np.union1d(doc_offsets, sentence_ends)
+        natural = _merged(doc_offsets, sentence_ends)
         too_long = np.flatnonzero(np.diff(natural) > window)
         forced = ranges(natural[too_long] + 1, np.diff(natural)[too_long] - 1)
-        places = np.sort(np.concatenate([natural, forced]))
+        places = _merged(natural, forced)
         penalties = np.full(len(places), sentence_penalty)
         penalties[np.searchsorted(places, forced)] = split_penalty
         penalties[np.searchsorted(places, doc_offsets)] = 0
 
-        cuts = np.array(cheapest_cuts(places.tolist(), penalties.tolist(), window))
-        edges = np.union1d(cuts, doc_offsets)
+        cuts = np.array(cheapest_cuts(places, penalties, window))
+        edges = _merged(cuts, doc_offsets)
         document = np.searchsorted(doc_offsets, edges[:-1], "right") - 1
         sequence = np.searchsorted(cuts, edges[:-1], "right") - 1
         first_id = (key[0].as_py() << _RANGE_SHIFT) + (key[1].as_py() << _BLOCK_SHIFT)
@@ -117,24 +116,29 @@ def cheapest_cuts(places: Sequence[int], penalties: Sequence[int], window: int)
 
     Places ascend from 0, at most ``window`` apart. Cutting at ``j`` after ``i`` costs
     ``cost[i] + window - (places[j] - places[i]) + penalties[j]``. So the best ``i`` is the one with
-    the least ``cost[i] + places[i]`` within reach, which heads a queue that ascends in that value.
+    the least ``cost[i] + places[i]`` within reach. That value only grows from cut to cut, so an
+    ``i`` stays the best as far as it reaches, and all those places are settled in one step.
     """
-    queue = deque([(0, 0, 0)])
-    previous = [0] * len(places)
-    for index in range(1, len(places)):
-        place = places[index]
-        while queue[0][1] < place - window:
-            queue.popleft()
-        least, _, previous[index] = queue[0]
-        value = least + window + penalties[index]
-        while queue[-1][0] >= value:
-            queue.pop()
-        queue.append((value, place, index))
+    places, steps = np.asarray(places), window + np.asarray(penalties)
+    values, previous = np.zeros_like(steps), np.zeros(len(places), int)
+    settled = 1
+    while settled < len(places):
+        first = places.searchsorted(places[settled] - window)
+        best = settled - 1 - values[first:settled][::-1].argmin()
+        end = places.searchsorted(places[best] + window, "right")
+        values[settled:end], previous[settled:end] = values[best] + steps[settled:end], best
+        settled = end
 
     chosen = [len(places) - 1]
     while chosen[-1]:
         chosen.append(previous[chosen[-1]])
-    return [places[index] for index in reversed(chosen)]
+    return places[chosen[::-1]].tolist()
+
+
+def _merged(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The distinct values of two ascending arrays, which a stable sort merges in one pass."""
+    values = np.sort(np.concatenate([first, second]), kind="stable")
+    return values[run_offsets(values)[:-1]]
 
 
 def _token_stream(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from itertools import accumulate, groupby, pairwise
 from random import Random
 from zlib import crc32
@@ -101,3 +102,15 @@ def test_the_sample_documents_need_little_padding(spark, samples, ids_of):
         assert piece.ids_crc32 == crc32(np.array(ids, "<u4").tobytes())
     room = 2048 * len({piece.sequence_id for piece in pieces})
     assert sum(piece.length for piece in pieces) > 0.97 * room
+
+
+def test_cuts_take_steps_per_sequence_and_not_per_token():
+    places, calls = list(range(100_001)), []
+    penalties = [0, *[256] * 99_999, 0]
+    sys.setprofile(lambda *event: calls.append(None))
+    try:
+        cuts = cheapest_cuts(places, penalties, 2000)
+    finally:
+        sys.setprofile(None)
+    assert cuts == places[::2000]
+    assert len(calls) < 5000
