@@ -3,6 +3,9 @@
 After Blum and Mitchell, "Combining Labeled and Unlabeled Data with Co-Training", COLT 1998. One
 model reads the content and another the metadata. In each exchange both score a new share of the
 unlabelled documents, and each hands its most confident answers to the other as labels.
+
+The features of the sample stay in the cluster, where a task per view fits them. Only the weights
+that are not zero and the scores of the held-out documents are collected.
 """
 
 from __future__ import annotations
@@ -14,13 +17,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.functions.arrays import rows_to_lists
+from earshot.functions.arrays import pack_arrays, rows_to_lists, unpack_arrays
 from earshot.llm.linear_models import Calibration, SparseModel, sigmoid
 from earshot.llm.texts import by_bytes, text_of
 from earshot.llm.views import VIEWS, Features, both_views
+from earshot.operators.frames import union_all
 from earshot.sources.staging import stage, staging_scope
 
 _BATCH_BYTES = 1 << 18
@@ -29,16 +34,33 @@ _HELD_OUT_EVERY = 4
 _HEATS = 64
 
 
-class Sample(NamedTuple):
-    """Some documents' packed features by view, and their labels by target and view, or NaN."""
+class ViewFit(NamedTuple):
+    """One view's model for one label, with its margins and the truth on the held-out documents."""
+
+    model: SparseModel
+    margins: np.ndarray
+    truth: np.ndarray
+
+    @classmethod
+    def of(cls, packed: Sequence[bytes], labels: np.ndarray, n_labelled: int) -> ViewFit:
+        """Fit to ``labels``, NaN where unknown, holding out some of the first ``n_labelled``."""
+        held_out = np.arange(_HELD_OUT_EVERY - 1, n_labelled, _HELD_OUT_EVERY)
+        taught = labels.copy()
+        taught[held_out] = np.nan
+        model = SparseModel.fit(packed, taught)
+        margins = [model.margins(Features.unpacked(packed, [row])) for row in held_out]
+        return cls(model, np.reshape(margins, (-1, 1)), labels[held_out])
 
-    views: list[list[bytes]]
-    labels: np.ndarray
+    @classmethod
+    def unpacked(cls, value: pa.BinaryScalar) -> ViewFit:
+        """The fit that :meth:`packed` gave."""
+        features, weights, (bias,), margins, truth = unpack_arrays(value)
+        return cls(SparseModel(features, weights, bias), margins[:, None], truth)
 
-    def plus(self, other: Sample) -> Sample:
-        """The documents of both."""
-        views = [ours + theirs for ours, theirs in zip(self.views, other.views)]
-        return Sample(views, np.concatenate([self.labels, other.labels]))
+    def packed(self) -> bytes:
+        """The fit as one value."""
+        model, margins, truth = self
+        return pack_arrays([model.features, model.weights, np.array([model.bias]), margins, truth])
 
 
 class Predictor(NamedTuple):
@@ -49,15 +71,9 @@ class Predictor(NamedTuple):
     combination: Calibration
 
     @classmethod
-    def fit(cls, sample: Sample, target: int, held_out: np.ndarray) -> Predictor:
-        """Fit each view to its own labels, and calibrate on the ``held_out`` documents."""
-        taught, truth = sample.labels[:, target].copy(), sample.labels[held_out, target, 0]
-        taught[held_out] = np.nan
-        models = [SparseModel.fit(view, column) for view, column in zip(sample.views, taught.T)]
-        margins = [
-            np.reshape([model.margins(Features.unpacked(view, [row])) for row in held_out], (-1, 1))
-            for model, view in zip(models, sample.views)
-        ]
+    def calibrated(cls, fits: Sequence[ViewFit]) -> Predictor:
+        """Calibrate and combine the views on their held-out documents."""
+        models, margins, (truth, _) = map(list, zip(*fits))
         calibrations = [Calibration.fit(column, truth, np.ones(1)) for column in margins]
         logits = np.column_stack([each.logits(of) for each, of in zip(calibrations, margins)])
         return cls(models, calibrations, Calibration.fit(logits, truth, np.full(2, 0.5)))
@@ -102,18 +118,18 @@ class CoTrainedClassifier:
         with staging_scope():
             known = stage(_known_labels(labels, targets).join(rows, "doc_id", "semi"))
             drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled)
-            sample = _collected(rows, drawn, len(targets))
-            held_out = np.arange(_HELD_OUT_EVERY - 1, len(sample.labels), _HELD_OUT_EVERY)
-            given = sample.labels[:, :, 0]
-            shares = (np.nansum(given, axis=0) + 1) / (np.isfinite(given).sum(axis=0) + 2)
+            samples = [_described(rows, drawn)]
+            given = (f"labels[{target * len(VIEWS)}]" for target in range(len(targets)))
+            smoothed = (f"(nvl(sum({label}), 0) + 1) / (count({label}) + 2)" for label in given)
+            shares = np.array(samples[0].selectExpr(*smoothed).first())
 
-            classifier = cls(_predictors(sample, held_out), metadata)
+            classifier = cls(_predictors(samples, len(targets)), metadata)
             for exchange in range(exchanges):
                 pool = rows.where(F.pmod(F.hash("doc_id"), exchanges) == exchange)
                 votes = classifier._votes(pool).join(known, "doc_id", "anti")
                 pseudo_labels = _most_confident(votes, shares, per_exchange, confidence)
-                sample = sample.plus(_collected(pool, pseudo_labels, len(targets)))
-                classifier = cls(_predictors(sample, held_out), metadata)
+                samples.append(_described(pool, pseudo_labels))
+                classifier = cls(_predictors(samples, len(targets)), metadata)
         return classifier
 
     def scores(self) -> Column:
@@ -163,8 +179,30 @@ def _origins(metadata: Sequence[str]) -> Column:
     return F.array(*(F.xxhash64(F.lit(name), name) for name in metadata)).cast("array<bigint>")
 
 
-def _predictors(sample: Sample, held_out: np.ndarray) -> list[Predictor]:
-    return [Predictor.fit(sample, target, held_out) for target in range(sample.labels.shape[1])]
+def _predictors(samples: Sequence[DataFrame], n_targets: int) -> list[Predictor]:
+    """Fit to the labelled sample, which comes first, and to those with pseudo-labels."""
+    views = f"posexplode(array({', '.join(VIEWS)})) AS (view, features)"
+    rows = union_all(
+        sample.selectExpr(f"{number} AS sample", "doc_id", "labels", views)
+        for number, sample in enumerate(samples)
+    )
+    by_view = rows.repartitionById(len(VIEWS), "view").groupBy("view")
+    found = sorted(by_view.applyInArrow(_fit_view, "slot int, fit binary").collect())
+    if not (fits := [ViewFit.unpacked(pa.scalar(row.fit)) for row in found]):
+        fits = [ViewFit.of([], np.empty(0), 0)] * (n_targets * len(VIEWS))
+    starts = range(0, len(fits), len(VIEWS))
+    return [Predictor.calibrated(fits[start : start + len(VIEWS)]) for start in starts]
+
+
+def _fit_view(rows: pa.Table) -> pa.Table:
+    """A packed fit for each target from the sample of one view, by its ``slot`` in the labels."""
+    order = pc.sort_indices(rows, [("sample", "ascending"), ("doc_id", "ascending")]).to_numpy()
+    features, n_labelled = rows["features"], (rows["sample"].to_numpy() == 0).sum()
+    packed = [features[row].as_buffer() for row in order]
+    labels = pc.list_flatten(rows["labels"]).to_numpy().reshape(len(rows), -1)[order]
+    slots = np.arange(rows["view"][0].as_py(), labels.shape[1], len(VIEWS), dtype=np.int32)
+    fits = [ViewFit.of(packed, labels[:, slot], n_labelled).packed() for slot in slots]
+    return pa.table({"slot": slots, "fit": fits})
 
 
 def _combined_chances(predictors: list[Predictor], views: Sequence[Features]) -> pa.Array:
@@ -198,7 +236,7 @@ def _known_labels(labels: DataFrame, targets: Sequence[str]) -> DataFrame:
     return known.where("exists(labels, label -> label IS NOT NULL)")
 
 
-def _collected(rows: DataFrame, chosen: DataFrame, n_targets: int) -> Sample:
+def _described(rows: DataFrame, chosen: DataFrame) -> DataFrame:
     """The ``labels`` and views of the ``chosen`` ids, whose number the caller has bounded."""
 
     def packed(views: Sequence[Features]) -> pa.Array:
@@ -208,9 +246,7 @@ def _collected(rows: DataFrame, chosen: DataFrame, n_targets: int) -> Sample:
     joined = rows.join(F.broadcast(stage(chosen)), "doc_id")
     described = joined.select("doc_id", "labels", views.alias("views"))
     one_each = described.groupBy("doc_id", "labels").agg(F.min("views").alias("views"))
-    found = sorted(one_each.collect(), key=lambda row: row.doc_id)
-    labels = np.array([row.labels for row in found], float).reshape(-1, n_targets, len(VIEWS))
-    return Sample([[row.views[name] for row in found] for name in VIEWS], labels)
+    return stage(one_each.select("doc_id", "labels", "views.*"))
 
 
 def _most_confident(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
@@ -22,11 +23,14 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-class SparseModel(NamedTuple):
-    """A weight for every hashed feature, and a bias."""
+@dataclass
+class SparseModel:
+    """The hashed features that have a weight other than zero, their weights, and a bias."""
 
+    features: np.ndarray
     weights: np.ndarray
     bias: float
+    _all_weights: np.ndarray | None = field(default=None, init=False, repr=False)
 
     @classmethod
     def fit(cls, packed: Sequence[bytes], labels: np.ndarray) -> SparseModel:
@@ -39,7 +43,7 @@ class SparseModel(NamedTuple):
         weights, bias = np.zeros(N_FEATURES), _log_odds(labels[known])
         n_batches = -(-len(known) // _BATCH_ROWS)
         if not n_batches:
-            return cls(weights.astype(np.float32), bias)
+            return cls._without_zeros(weights, bias)
 
         seen = np.zeros(2 * N_FEATURES, np.float32)
         for batch in np.array_split(known, n_batches):
@@ -57,13 +61,25 @@ class SparseModel(NamedTuple):
                 errors = labels[batch] - sigmoid(margins)
                 np.add.at(weights, columns, errors[rows] * values * rates[columns])
                 bias += errors.mean()
-        return cls(weights.astype(np.float32), bias)
+        return cls._without_zeros(weights, bias)
 
     def margins(self, features: Features) -> np.ndarray:
         """The uncalibrated log odds of each document."""
         rows, columns, values = features.cells()
         n_documents = len(features.offsets) - 1
-        return np.bincount(rows, self.weights[columns] * values, n_documents) + self.bias
+        return np.bincount(rows, self._by_feature()[columns] * values, n_documents) + self.bias
+
+    @classmethod
+    def _without_zeros(cls, weights: np.ndarray, bias: float) -> SparseModel:
+        features = np.flatnonzero(weights).astype(np.int32)
+        return cls(features, weights[features].astype(np.float32), bias)
+
+    def _by_feature(self) -> np.ndarray:
+        """All weights, which only the tasks that score documents spell out."""
+        if self._all_weights is None:
+            self._all_weights = np.zeros(N_FEATURES, np.float32)
+            self._all_weights[self.features] = self.weights
+        return self._all_weights
 
 
 class Calibration(NamedTuple):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import json
+import tracemalloc
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from contextlib import suppress
@@ -61,6 +62,16 @@ def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
     return total
 
 
+def peak_bytes(work: Callable[[], object]) -> int:
+    """The most memory that Python and NumPy take at a time for ``work``."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def lose_executors(spark):
     """Make Spark forget all shuffle output and cached blocks."""
     context = spark.sparkContext._jsc

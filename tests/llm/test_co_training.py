@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from random import Random
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from earshot.llm.co_training import CoTrainedClassifier, score_quality
 from earshot.llm.tables import read_table
-from tests.helpers import plan_of
+from tests.helpers import peak_bytes, plan_of
 from tests.llm.corpora import frame, prose, tally, with_odd_rows
 
 DOCUMENTS = "doc_id bigint, text string, source string, lang string"
@@ -78,3 +79,17 @@ def test_without_labels_or_documents(spark):
     scored = score_quality(frame(spark, [(1, "Text.", "a", None)], DOCUMENTS), no_labels)
     assert list(tally(scored, "quality_score", "keep")) == [(0.5, True)]
     assert score_quality(frame(spark, [], DOCUMENTS), no_labels, exchanges=1).count() == 0
+
+
+def test_neither_the_sample_nor_a_table_of_all_features_leaves_the_tasks(spark):
+    random, models = Random(3), []
+    rows = [(key, prose(random, 200), "site", "en") for key in range(100)]
+    documents = frame(spark, rows, DOCUMENTS)
+    labels = frame(spark, [(key, key % 2, None) for key in range(100)], LABELS)
+
+    def fit():
+        model = CoTrainedClassifier.fit(documents, labels, ["quality"], ["lang"], exchanges=0)
+        models.append(model)
+
+    assert peak_bytes(fit) < 8_000_000
+    assert len(pickle.dumps(models[0])) < 1_000_000
