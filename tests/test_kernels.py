@@ -14,7 +14,7 @@ from earshot.functions.arrays import padded_batches, to_matrix
 from earshot.functions.least_squares import error_matrices, minimise, solve_nonnegative
 from earshot.functions.top_k import best_matches
 from earshot.functions.trees import Leaves, grow_tree
-from tests.helpers import brute_force
+from tests.helpers import brute_force, peak_bytes
 
 examples = settings(deadline=None, max_examples=40, derandomize=True, database=None)
 generators = st.integers(0, 2**32).map(np.random.default_rng)
@@ -137,3 +137,20 @@ def test_many_problems_are_solved_exactly_but_not_one_by_one(rank, nonnegative,
     assert np.abs(slopes[x != 0]).max() < 1e-9 and slopes.min() > -1e-9
     assert x.min() >= 0 or not nonnegative
     assert sum(singly) < 250
+
+
+@pytest.mark.parametrize("scale", [1e-30, 1.0, 1e30])
+def test_many_sparse_minima_are_exact_and_need_no_copies_of_their_problems(scale):
+    random, n, rank = np.random.default_rng(3), 500, 30
+    tracks = random.random((300, rank)) * (random.random((300, rank)) < 0.3) * scale
+    weights = random.integers(1, 40, (n, 6)) / 1
+    targets = (1 + weights) * (np.arange(n) > 0)[:, None]
+    problems = error_matrices(tracks[random.integers(300, size=(n, 6))], weights, targets, 0.0)
+    shared, ridges = tracks.T @ tracks, random.random(n) * scale**2
+
+    x = minimise(problems, shared, ridges, True).vectors
+    a = problems[:, :-1, :-1] + shared + ridges[:, None, None] * np.eye(rank)
+    slopes = (np.einsum("nij,nj->ni", a, x) - problems[:, -1, :-1]) / scale
+    assert x.min() == 0 and not x[0].any()
+    assert np.abs(slopes[x > 0]).max() < 1e-9 and slopes.min() > -1e-8
+    assert peak_bytes(lambda: minimise(problems, shared, ridges, True)) < 2.5 * problems.nbytes
