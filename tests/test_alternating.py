@@ -6,6 +6,8 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from earshot.functions.arrays import unpack_arrays
 from earshot.functions.sides import Side
@@ -15,7 +17,7 @@ from earshot.operators.plays import pair_totals
 from earshot.session import ceil_div, task_slots
 from earshot.settings import EXPLICIT, IMPLICIT
 from earshot.sources.staging import stage
-from tests.helpers import shuffled_bytes, vector_frame
+from tests.helpers import peak_bytes, shuffled_bytes, vector_frame
 
 
 def pairs_of(spark, n_users, n_tracks):
@@ -53,3 +55,21 @@ def test_a_block_is_opened_in_bounded_slabs_with_the_same_result(spark, monkeypa
     in_slabs, most_pairs = fitted()
     assert all_pairs == pairs.count() and most_pairs < 400
     assert in_slabs == pytest.approx(whole, abs=1e-9)
+
+
+def test_parcels_are_made_without_a_second_copy_of_the_vectors_of_a_block(spark):
+    schema = to_arrow_schema(StructType.fromDDL(alternating._STEP.format("bigint")))
+    parts, n = alternating._Parts(alternating._Step("user", IMPLICIT, 16, schema), []), 5000
+    vectors, ones = np.random.default_rng(1).random((8, n, IMPLICIT.rank)), np.ones(n, int)
+    for slab, users in enumerate(vectors):
+        parts.add(Side(slab * n + np.arange(n), ones, ones / 1, np.arange(n), ones, ones, users))
+
+    def sides():
+        for parcel in parts.parcels(0, *np.zeros((2, IMPLICIT.rank, IMPLICIT.rank))):
+            yield Side(*unpack_arrays(parcel["content"][0])[3:])
+
+    assert peak_bytes(lambda: sum(len(side.ids) for side in sides())) < vectors.nbytes * 0.75
+    assert sorted(np.concatenate([side.ids for side in sides()])) == list(range(8 * n))
+    for side in sides():
+        sent = side.partners.reshape(-1, IMPLICIT.rank)[side.others]
+        assert (sent == np.vstack(vectors)[side.ids]).all()
