@@ -50,11 +50,10 @@ def compare_models(
     """Compare the implicit model, the explicit model and popularity on the same test users."""
     train, held_out = map(usable, read_tables(spark, data, "plays_train", "plays_test"))
     training = TrainingSet.of(train)
-    test, implicit, explicit = together(
+    test, (implicit, explicit) = together(
         spark,
         lambda: RankingTest.of(held_out, training),
-        lambda: training.fit(IMPLICIT, seed),
-        lambda: training.fit(EXPLICIT, seed),
+        lambda: training.fit_each((IMPLICIT, EXPLICIT), seed),
     )
     audiences = training.pairs.groupBy("track_id").count().toDF("track_idx", "listeners")
     top = chart(audiences.join(training.dictionaries.side("track"), "track_idx"), k)
