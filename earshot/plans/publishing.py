@@ -32,7 +32,7 @@ def publish_factor_tables(
     """
     output = Output.of(spark, "publish_factor_tables", data, output_dir)
     training = TrainingSet.of(usable(read_table(spark, data, "plays_train")))
-    models = side_by_side(spark, lambda setting: training.fit(setting, seed), (IMPLICIT, EXPLICIT))
+    models = training.fit_each((IMPLICIT, EXPLICIT), seed)
 
     def publish(kind: str) -> DataFrame:
         table = training.dictionaries.side(kind).toDF(f"{kind}_id", "id")

@@ -8,9 +8,10 @@ import pytest
 
 from earshot.operators.alternating import PairBlocks
 from earshot.plans.baselines import compare_models
+from earshot.plans.publishing import publish_factor_tables
 
 
-@pytest.mark.parametrize("job", [compare_models])
+@pytest.mark.parametrize("job", [compare_models, publish_factor_tables])
 def test_both_models_are_fitted_to_the_same_blocks(spark, messy, monkeypatch, job):
     used, both_began = {}, Barrier(2)
 
