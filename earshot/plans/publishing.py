@@ -70,17 +70,8 @@ def retrain_and_promote(
     training = TrainingSet.of(train.unionByName(events))
     new = training.labelled(training.fit(setting, seed))
     truth = stage(true_tracks(validation, training.dictionaries.side("track")))
-
-    def judged(model: FactorModel) -> DataFrame:
-        found = exact_search(stage(truth.join(model.users, "id")), model.tracks, k)
-        hits = found.withColumn("hits", hit_positions("neighbors", "true_tracks"))
-        precision = average_precision("hits", "size(true_tracks)")
-        return hits.select(F.col("id").alias("user_id"), "neighbors", precision.alias("ap"))
-
-    stored = judged(FactorModel.stored_implicit(spark, data, stored_dims))
-    rows = judged(new).toDF("user_id", "recommended", "new_ap")
-    rows = rows.join(stored.selectExpr("user_id", "ap AS stored_ap"), "user_id", "left")
-    rows = output.table("comparison", rows)
+    stored = FactorModel.stored_implicit(spark, data, stored_dims)
+    rows = output.table("comparison", _compared(truth, new, stored, k))
     shared = rows.where("stored_ap IS NOT NULL").selectExpr(
         "count(*) AS n_shared_users",
         "avg(new_ap) AS new_map",
@@ -96,3 +87,23 @@ def retrain_and_promote(
     current = output.path(f"models/{versions[-1]}") if versions else "stored"
     output.report(**asdict(setting), **decision, current=current)
     return rows.withColumn("promoted", F.lit(decision["promoted"]))
+
+
+def _compared(truth: DataFrame, new: FactorModel, stored: FactorModel, k: int) -> DataFrame:
+    """Each user's new list and both average precisions.
+
+    The stored model's goes along with the search for the new list, so that no list is shuffled.
+    """
+
+    def judged(model: FactorModel, users: DataFrame) -> DataFrame:
+        found = exact_search(stage(users.join(model.users, "id")), model.tracks, k)
+        hits = found.withColumn("hits", hit_positions("neighbors", "true_tracks"))
+        return hits.withColumn("ap", average_precision("hits", "size(true_tracks)"))
+
+    before = judged(stored, truth).groupBy("id").agg(F.expr("collect_list(ap) AS before"))
+    return judged(new, truth.join(before, "id", "left")).selectExpr(
+        "id AS user_id",
+        "neighbors AS recommended",
+        "ap AS new_ap",
+        "explode_outer(before) AS stored_ap",
+    )

@@ -8,6 +8,7 @@ import pytest
 from earshot.operators import ranking
 from earshot.operators.models import FactorModel
 from earshot.operators.training import TrainingSet
+from earshot.plans import publishing
 from earshot.session import KEY_ROWS
 from earshot.settings import IMPLICIT
 from tests.helpers import average_precision, shuffled_bytes, vector_frame
@@ -36,3 +37,16 @@ def test_a_prepared_split_judges_a_model_without_shuffling_its_lists(spark, case
     test = ranking.RankingTest.of(plays, TrainingSet.of(plays))
     assert shuffled_bytes(spark, lambda: found.update(test.measure(model, K))) < N_USERS * K
     assert (found["n_users"], found["mean_ap"]) == (N_USERS, pytest.approx(mean_ap))
+
+
+def test_two_models_are_compared_without_shuffling_their_lists(spark, case):
+    (plays, model, mean_ap), rows = case, []
+    truth = ranking.true_tracks(plays, plays.select("track_id").distinct())
+    stored = FactorModel(model.users.where("id > 0"), model.tracks, IMPLICIT)
+
+    def compare():
+        rows.extend(sorted(publishing._compared(truth, model, stored, K).collect()))
+
+    assert shuffled_bytes(spark, compare) < N_USERS * K
+    assert np.mean([row.new_ap for row in rows]) == pytest.approx(mean_ap)
+    assert [row.stored_ap for row in rows] == [None, *(row.new_ap for row in rows[1:])]
