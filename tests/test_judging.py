@@ -50,3 +50,14 @@ def test_two_models_are_compared_without_shuffling_their_lists(spark, case):
     assert shuffled_bytes(spark, compare) < N_USERS * K
     assert np.mean([row.new_ap for row in rows]) == pytest.approx(mean_ap)
     assert [row.stored_ap for row in rows] == [None, *(row.new_ap for row in rows[1:])]
+
+
+def test_held_out_plays_judge_a_model_without_shuffling_its_lists(spark, case):
+    (plays, model, mean_ap), rows = case, []
+
+    def judge():
+        rows.extend(ranking.judge_model(model, plays, K).collect())
+
+    assert shuffled_bytes(spark, judge) < N_USERS * K
+    assert sorted(row.n_true for row in rows) == [1] * (N_USERS - 1) + [N_TRACKS]
+    assert np.mean([row.average_precision for row in rows]) == pytest.approx(mean_ap)
