@@ -73,3 +73,15 @@ def test_parcels_are_made_without_a_second_copy_of_the_vectors_of_a_block(spark)
     for side in sides():
         sent = side.partners.reshape(-1, IMPLICIT.rank)[side.others]
         assert (sent == np.vstack(vectors)[side.ids]).all()
+
+
+def test_the_last_sweep_writes_each_track_vector_once(spark, monkeypatch):
+    blocks, n_written = PairBlocks.deal(pairs_of(spark, 300, 20)), []
+
+    def counting(frame):
+        n_written.append((table := stage(frame)).count())
+        return table
+
+    monkeypatch.setattr(alternating, "stage", counting)
+    sweep = blocks.last_sweep(start(spark, 20, EXPLICIT.rank), replace(EXPLICIT, iterations=1))
+    assert n_written[-1] == sweep.tracks.count() == 20
