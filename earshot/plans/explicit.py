@@ -110,16 +110,15 @@ def explicit_user_suggestions(
         return literal_rows(spark, [], _SUGGESTIONS)
 
     history = pair_totals(plays.where(F.col("user_id") == user.user_id)).select(plays.columns)
-    history, model = together(
-        spark,
-        lambda: output.table("history", history),
-        lambda: training.labelled(training.fit(setting, seed)),
+    history, fitted = together(
+        spark, lambda: output.table("history", history), lambda: training.fit(setting, seed)
     )
     extent = history.selectExpr("count(*) AS n_tracks_heard", "sum(count) AS plays").first()
     output.report(user_number=user_number, user_id=user.user_id, **extent.asDict())
 
-    vector = model.users.where(F.col("id") == user.user_id).first().vector
-    unheard = model.tracks.join(history.selectExpr("track_id AS id"), "id", "anti")
+    vector = fitted.users.where(F.col("id") == user_number).first().vector
+    tracks = training.labelled(fitted).tracks
+    unheard = tracks.join(history.selectExpr("track_id AS id"), "id", "anti")
     return search_one(unheard, vector, k).select(
         "pos",
         F.lit(user.user_id).alias("user_id"),
