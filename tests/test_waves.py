@@ -9,11 +9,14 @@ import pytest
 
 from earshot.operators import waves
 from earshot.operators.exact_search import exact_search
+from earshot.operators.forest import Forest
 from earshot.session import BLOCK_ROWS
+from earshot.sources.outputs import Output
 from earshot.sources.staging import stage
 from tests.helpers import brute_force, plan_of, vector_frame
 
 K = 50
+LONG_K = 150
 
 
 @pytest.fixture(scope="module")
@@ -47,3 +50,71 @@ def test_only_results_from_outside_the_home_block_are_written(staged):
 def test_no_task_needs_two_python_workers(staged):
     chained = re.compile(r"ArrowEvalPython((?!Exchange).)*MapInArrow", re.DOTALL)
     assert not any(chained.search(plan) for plan, _ in staged)
+
+
+@pytest.fixture(scope="module")
+def scattered(spark):
+    """A session, queries and a corpus of equally long vectors whose lists span its eight blocks."""
+    session, random = spark.newSession(), np.random.default_rng(2)
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    session.conf.set(BLOCK_ROWS.setting, 400)
+    points = random.standard_normal((3060, 12))
+    points = np.round(999 * points / np.linalg.norm(points, axis=1, keepdims=True))
+    return session, dict(enumerate(points[:60])), dict(enumerate(points[60:]))
+
+
+@pytest.fixture
+def moved(monkeypatch):
+    """The number of list entries in each frame that is staged, merged or taken to a home."""
+    sizes = []
+
+    def noting(step):
+        def noted(frame, *arguments):
+            if "neighbors" in frame.columns:
+                sizes.append(sum(len(row.neighbors or ()) for row in frame.collect()))
+            return step(frame, *arguments)
+
+        return noted
+
+    for name in ("stage", "merge_lists", "bringing_lists"):
+        monkeypatch.setattr(waves, name, noting(getattr(waves, name)))
+    return sizes
+
+
+def test_scattered_exact_results_are_moved_about_once(scattered, moved):
+    session, queries, corpus = scattered
+    found = exact_search(vector_frame(session, queries), vector_frame(session, corpus), LONG_K)
+    assert sorted((row.id, list(zip(row.neighbors, row.scores))) for row in found.collect()) == [
+        (key, brute_force(query, corpus, LONG_K)) for key, query in queries.items()
+    ]
+    assert sum(moved) < 1.25 * LONG_K * len(queries)
+
+
+def test_scattered_forest_results_are_moved_about_once(scattered, moved, output):
+    session, queries, corpus = scattered
+    forest = Forest.build(vector_frame(session, corpus), Output(session, output.folder))
+    found = forest.search(vector_frame(session, queries), LONG_K).collect()
+    assert sorted(row.id for row in found) == sorted(queries)
+    for row in found:
+        best = set(brute_force(queries[row.id], corpus, LONG_K))
+        assert len(set(row.neighbors)) == len(row.neighbors) == LONG_K
+        assert len(best & set(zip(row.neighbors, row.scores))) >= 0.9 * LONG_K
+    assert sum(moved) < 1.25 * LONG_K * len(queries)
+
+
+def test_a_query_that_needs_only_its_home_is_written_once(scattered, monkeypatch):
+    session, queries, corpus = scattered
+    corpus = {key: vector * (100 if key < 400 else 1) for key, vector in corpus.items()}
+    written = []
+
+    def noting(frame):
+        table = stage(frame)
+        written.extend(row.id for row in table.collect())
+        return table
+
+    monkeypatch.setattr(waves, "stage", noting)
+    found = exact_search(vector_frame(session, queries), vector_frame(session, corpus), K)
+    assert {row.id: list(zip(row.neighbors, row.scores)) for row in found.collect()} == {
+        key: brute_force(query, corpus, K) for key, query in queries.items()
+    }
+    assert sorted(written) == sorted(queries)
