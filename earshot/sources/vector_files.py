@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from earshot.functions.vectors import is_finite, is_usable, parse_numbers
 from earshot.operators.numbering import number_rows
 from earshot.sources.files import glob_literal
+from earshot.sources.staging import stage
 from earshot.sources.tables import Data, read_table, table_path
 
 
@@ -35,11 +36,7 @@ def read_lines(spark: SparkSession, data: Data, table: str) -> DataFrame:
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("read_order"),
     )
-    in_split = "row_number() OVER (PARTITION BY file_path, file_block_start ORDER BY read_order)"
-    is_header = F.expr(f"features = 'features' AND file_block_start = 0 AND {in_split} = 1")
-    placed = lines.withColumn("is_header", is_header).where("NOT is_header")
-    numbered = number_rows(placed, ["file_path", "file_block_start", "read_order"], "line_no")
-    return numbered.rows.select("line_no", "features")
+    return _numbered(stage(lines))
 
 
 def read_vectors(spark: SparkSession, data: Data, table: str, dims: int) -> DataFrame:
@@ -76,6 +73,19 @@ def valid_vectors(lines: DataFrame, dims: int) -> DataFrame:
     return valid.selectExpr("line_no AS id", "vector")
 
 
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Number lines where they lie: a split is read in order, so only its size is shuffled."""
+    split = ["file_path", "file_block_start"]
+    has_header = "file_block_start = 0 AND min_by(features = 'features', read_order)"
+    sizes = lines.groupBy(*split).agg(
+        F.expr(f"count(*) - int({has_header}) AS n_lines"), F.expr("max(read_order) AS last_read")
+    )
+    ends = number_rows(sizes, split, "split", weight="n_lines").rows
+    placed = lines.join(F.broadcast(ends), split).selectExpr("*", "last_read - read_order AS later")
+    below_header = placed.where("later < n_lines")
+    return below_header.selectExpr("running_n_lines - later - 1 AS line_no", "features")
+
+
 def _with_numbers(lines: DataFrame) -> DataFrame:
     # Behind a generator a line is parsed once; a pushed-down filter would parse it per condition.
     return lines.withColumn("vector", F.explode(F.array(parse_numbers("features"))))
